@@ -89,19 +89,19 @@ def anti_join_keep_nulls(child: DataFrame, parent_keys: DataFrame, on: str) -> D
     """
     keys = parent_keys.select(on).where(F.col(on).isNotNull())
     return child.where(F.col(on).isNull()).unionByName(
-        child.where(F.col(on).isNotNull()).join(keys, on, "left_anti"))
+        child.where(F.col(on).isNotNull()).join(keys, on, "left_anti").select(*child.columns))
 
 
 def semi_join(child: DataFrame, parent_keys: DataFrame, on: str) -> DataFrame:
     """Child rows whose non-NULL ``on`` equals some parent key."""
     keys = parent_keys.select(on).where(F.col(on).isNotNull())
-    return child.where(F.col(on).isNotNull()).join(keys, on, "left_semi")
+    return child.where(F.col(on).isNotNull()).join(keys, on, "left_semi").select(*child.columns)
 
 
 def anti_join(child: DataFrame, parent_keys: DataFrame, on: str) -> DataFrame:
     """Child rows whose non-NULL ``on`` equals no parent key (NULLs dropped)."""
     keys = parent_keys.select(on).where(F.col(on).isNotNull())
-    return child.where(F.col(on).isNotNull()).join(keys, on, "left_anti")
+    return child.where(F.col(on).isNotNull()).join(keys, on, "left_anti").select(*child.columns)
 
 
 def unpivot_one_row(df: DataFrame, id_cols: dict[str, str], value_name: str,

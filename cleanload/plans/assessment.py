@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cleanse as C
+from ..functions.sql import register_functions
 from ..operators import constraints as K
 from ..operators import profile as P
 from ..sources.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
@@ -45,6 +46,18 @@ def cleanse_orders(spark: SparkSession, root: str) -> DataFrame:
     return cleansed_orders(legacy_orders(spark, root))
 
 
+def sql_cleanser_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Register the SQL cleansers and apply them to the raw customers in SQL."""
+    register_functions(spark)
+    legacy_customers(spark, root).createOrReplaceTempView("legacy_customers")
+    return spark.sql("""
+        SELECT customer_id,
+               proper_case(first_name) AS first_name_proper,
+               proper_case(last_name) AS last_name_proper,
+               format_phone(phone) AS phone_formatted
+        FROM legacy_customers""")
+
+
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of both raw extracts, one row."""
     return P.row_count(legacy_customers(spark, root), "total_customers").crossJoin(
