@@ -4,6 +4,7 @@ where ``root`` holds the tables as ``<name>.parquet``."""
 from __future__ import annotations
 
 from .plans import assessment, migration, reporting, validation
+from .streaming import incremental, monitors
 
 QUERIES = {
     "cleanse_customers": assessment.cleanse_customers,
@@ -64,4 +65,12 @@ QUERIES = {
     "load_audit_log": migration.load_audit_log,
     "run_migration": migration.run_migration,
     "resume_interrupted_migration": migration.resume_interrupted_migration,
+    "incremental_customer_migration": incremental.incremental_customer_migration,
+    "incremental_order_migration": incremental.incremental_order_migration,
+    "feed_redelivery_dedup": monitors.feed_redelivery_dedup,
+    "feed_order_corrections": monitors.feed_order_corrections,
+    "feed_quality_by_hour": monitors.feed_quality_by_hour,
+    "late_order_arrivals": monitors.late_order_arrivals,
+    "orders_waiting_for_customer": monitors.orders_waiting_for_customer,
+    "running_customer_totals": monitors.running_customer_totals,
 }

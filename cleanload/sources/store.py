@@ -154,6 +154,11 @@ class TableStore:
         self.stage(name, df, batch_id)
         return self.publish(name, batch_id)
 
+    def read_batch(self, name: str, batch_id: str) -> DataFrame:
+        """Read one committed batch of a table."""
+        return self.spark.read.schema(self.schemas[name]).parquet(
+            f"{self.table_dir(name)}/batch={batch_id}")
+
     def staged(self, name: str, batch_id: str) -> DataFrame:
         """Read back a staged, not yet published batch."""
         return self.spark.read.schema(self.schemas[name]).parquet(
