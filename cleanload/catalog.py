@@ -3,7 +3,7 @@ where ``root`` holds the tables as ``<name>.parquet``."""
 
 from __future__ import annotations
 
-from .plans import assessment, migration, reporting, validation
+from .plans import assessment, entity, migration, reporting, validation
 from .streaming import incremental, monitors
 
 QUERIES = {
@@ -73,4 +73,12 @@ QUERIES = {
     "late_order_arrivals": monitors.late_order_arrivals,
     "orders_waiting_for_customer": monitors.orders_waiting_for_customer,
     "running_customer_totals": monitors.running_customer_totals,
+    "approx_distinct_profile": assessment.approx_distinct_profile,
+    "approx_amount_quantiles": assessment.approx_amount_quantiles,
+    "approx_top_customers": assessment.approx_top_customers,
+    "layout_reporting_orders": reporting.layout_reporting_orders,
+    "duplicate_customer_clusters": entity.duplicate_customer_clusters,
+    "near_duplicate_customers": entity.near_duplicate_customers,
+    "duplicate_match_model": entity.duplicate_match_model,
+    "duplicate_match_agreement": entity.duplicate_match_agreement,
 }

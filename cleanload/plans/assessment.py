@@ -306,3 +306,24 @@ def assess_legacy(spark: SparkSession, root: str) -> LegacyAssessment:
 def legacy_assessment(spark: SparkSession, root: str) -> DataFrame:
     """The one-row data quality scorecard of the raw tables."""
     return assess_legacy(spark, root).scorecard
+
+
+def approx_distinct_profile(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct values of every raw column, one scan per table."""
+    from ..operators.approx import approx_distinct
+    return approx_distinct(legacy_customers(spark, root), "legacy_customers", CUSTOMER_COLUMNS,
+                           lg_k).unionByName(
+        approx_distinct(legacy_orders(spark, root), "legacy_orders", ORDER_COLUMNS, lg_k))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per status."""
+    from ..operators.approx import approx_quantiles
+    return approx_quantiles(reporting_orders(spark, root), "order_status", "order_amount",
+                            [0.5, 0.9, 0.99], ["p50", "p90", "p99"], accuracy)
+
+
+def approx_top_customers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The customers holding the most raw orders: hot keys before joins."""
+    from ..operators.approx import top_keys
+    return top_keys(legacy_orders(spark, root), "customer_id", k, "approx_orders")

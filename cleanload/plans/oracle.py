@@ -550,3 +550,104 @@ ORACLE_SQL = {
     "source_row_outcomes": SOURCE_ROW_OUTCOMES_SQL,
     "resume_interrupted_migration": RESUME_INTERRUPTED_MIGRATION_SQL,
 }
+
+# ----------------------------------------------------------------------- feeds
+
+FEED_ORDER_CORRECTIONS_SQL = f"""
+WITH f AS (SELECT * FROM order_feed WHERE order_id IS NOT NULL),
+v AS (SELECT order_id, count(*) AS versions FROM (SELECT DISTINCT {ORDER_COLS} FROM f) GROUP BY order_id),
+t AS (SELECT order_id, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+      FROM f GROUP BY order_id)
+SELECT v.order_id, v.versions::BIGINT AS versions, t.first_ingested_at, t.last_ingested_at,
+       v.order_id IN (SELECT order_id FROM reporting_orders) AS already_loaded
+FROM v JOIN t USING (order_id) WHERE v.versions >= 2"""
+
+FEED_REDELIVERY_DEDUP_SQL = f"""
+WITH w AS (SELECT *, min(ingested_at) OVER (PARTITION BY {ORDER_COLS}) AS first_at FROM order_feed)
+SELECT {ORDER_COLS}, min(ingested_at) AS first_ingested_at,
+       min(CASE WHEN ingested_at = first_at THEN batch_file END) AS first_batch_file,
+       count(*)::BIGINT AS deliveries
+FROM w GROUP BY {ORDER_COLS}"""
+
+FEED_QUALITY_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', ingested_at) AS window_start, count(*)::BIGINT AS total_rows,
+       count_if(order_id IS NULL)::BIGINT AS null_order_ids,
+       count_if(customer_id IS NULL)::BIGINT AS null_customer_ids,
+       count_if({S.parse_date('order_date')} IS NULL)::BIGINT AS bad_dates,
+       count_if({S.parse_amount('order_amount')} IS NULL)::BIGINT AS bad_amounts,
+       count_if({S.standardize_status('order_status')} IS NULL)::BIGINT AS bad_statuses,
+       count_if(coalesce({S.parse_date('order_date')} + 7 < CAST(ingested_at AS DATE), false))::BIGINT AS late_rows
+FROM order_feed GROUP BY 1"""
+
+LATE_ORDER_ARRIVALS_SQL = f"""
+SELECT DISTINCT order_id, d AS order_date, ingested_at,
+       CAST(CAST(ingested_at AS DATE) - d AS INTEGER) AS days_late
+FROM (SELECT order_id, ingested_at, {S.parse_date('order_date')} AS d FROM order_feed)
+WHERE order_id IS NOT NULL AND d IS NOT NULL AND CAST(ingested_at AS DATE) - d > 7"""
+
+ORDER_FEED_FIRST_VERSIONS = f"""
+SELECT f.* FROM order_feed f
+JOIN (SELECT order_id, min(ingested_at) AS t FROM order_feed WHERE order_id IS NOT NULL
+      GROUP BY order_id) m ON f.order_id = m.order_id AND f.ingested_at = m.t"""
+
+RUNNING_CUSTOMER_TOTALS_SQL = f"""
+WITH fv AS ({ORDER_FEED_FIRST_VERSIONS}),
+v AS (SELECT order_id, count(*) AS versions FROM (SELECT DISTINCT {ORDER_COLS} FROM fv) GROUP BY order_id),
+counted AS (SELECT DISTINCT fv.order_id, fv.customer_id, {S.parse_amount('fv.order_amount')} AS amount,
+                   fv.ingested_at
+            FROM fv JOIN v USING (order_id) WHERE v.versions = 1)
+SELECT customer_id, count(*)::BIGINT AS orders,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS total_amount, max(ingested_at) AS last_order_at
+FROM counted WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+ORDERS_WAITING_FOR_CUSTOMER_SQL = f"""
+WITH oa AS (SELECT DISTINCT order_id, customer_id, ingested_at AS order_arrived_at
+            FROM ({ORDER_FEED_FIRST_VERSIONS}) WHERE customer_id IS NOT NULL)
+SELECT oa.order_id, oa.customer_id, oa.order_arrived_at,
+       (SELECT min(c.ingested_at) FROM customer_feed c
+        WHERE c.customer_id = oa.customer_id AND c.ingested_at > oa.order_arrived_at) AS customer_arrived_at,
+       (epoch_us((SELECT min(c.ingested_at) FROM customer_feed c
+                  WHERE c.customer_id = oa.customer_id AND c.ingested_at > oa.order_arrived_at))
+        - epoch_us(oa.order_arrived_at)) // 3600000000 AS waited_hours
+FROM oa
+WHERE oa.customer_id NOT IN (SELECT customer_id FROM reporting_customers)
+  AND NOT EXISTS (SELECT 1 FROM customer_feed c
+                  WHERE c.customer_id = oa.customer_id AND c.ingested_at <= oa.order_arrived_at)"""
+
+CUSTOMER_FEED_INSERTS = f"""
+WITH f AS (SELECT * FROM customer_feed WHERE customer_id IS NOT NULL
+           AND customer_id NOT IN (SELECT customer_id FROM reporting_customers)),
+fv AS (SELECT f.* FROM f JOIN (SELECT customer_id, min(ingested_at) AS t FROM f GROUP BY customer_id) m
+       ON f.customer_id = m.customer_id AND f.ingested_at = m.t),
+v AS (SELECT customer_id, count(*) AS versions FROM (SELECT DISTINCT {CUSTOMER_COLS} FROM fv)
+      GROUP BY customer_id),
+ok AS (SELECT {S.customer_select()}, batch_file FROM fv JOIN v USING (customer_id) WHERE v.versions = 1)
+SELECT {CUSTOMER_COLS}, min(batch_file) AS batch_file FROM ok
+WHERE NOT ({' OR '.join(f'coalesce(length({c}) > {w}, false)' for c, w in WIDTHS)})
+GROUP BY ALL"""
+
+INCREMENTAL_CUSTOMER_MIGRATION_SQL = CUSTOMER_FEED_INSERTS
+
+INCREMENTAL_ORDER_MIGRATION_SQL = f"""
+WITH known AS (SELECT customer_id FROM reporting_customers
+               UNION SELECT customer_id FROM ({CUSTOMER_FEED_INSERTS})),
+f AS (SELECT * FROM order_feed WHERE order_id IS NOT NULL
+      AND order_id NOT IN (SELECT order_id FROM reporting_orders)),
+fv AS (SELECT f.* FROM f JOIN (SELECT order_id, min(ingested_at) AS t FROM f GROUP BY order_id) m
+       ON f.order_id = m.order_id AND f.ingested_at = m.t),
+v AS (SELECT order_id, count(*) AS versions FROM (SELECT DISTINCT {ORDER_COLS} FROM fv) GROUP BY order_id)
+SELECT {S.order_select()}, min(batch_file) AS batch_file
+FROM fv JOIN v USING (order_id)
+WHERE v.versions = 1 AND customer_id IN (SELECT customer_id FROM known)
+GROUP BY ALL"""
+
+ORACLE_SQL.update({
+    "feed_order_corrections": FEED_ORDER_CORRECTIONS_SQL,
+    "feed_redelivery_dedup": FEED_REDELIVERY_DEDUP_SQL,
+    "feed_quality_by_hour": FEED_QUALITY_BY_HOUR_SQL,
+    "late_order_arrivals": LATE_ORDER_ARRIVALS_SQL,
+    "running_customer_totals": RUNNING_CUSTOMER_TOTALS_SQL,
+    "orders_waiting_for_customer": ORDERS_WAITING_FOR_CUSTOMER_SQL,
+    "incremental_customer_migration": INCREMENTAL_CUSTOMER_MIGRATION_SQL,
+    "incremental_order_migration": INCREMENTAL_ORDER_MIGRATION_SQL,
+})

@@ -189,3 +189,17 @@ def publish_reporting_views(spark: SparkSession, root: str) -> DataFrame:
         cols = ", ".join(f"`{f.name}`" for f in SCHEMAS[name].fields)
         return f"SELECT {cols} FROM parquet.`{table_path(root, name)}`"
     return publish_views(spark, src("reporting_customers"), src("reporting_orders"))
+
+
+def layout_reporting_orders(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Rewrite the reporting orders partitioned by status and bucketed by
+    customer; report rows and customers per status read back from the copy."""
+    from ..sources.layout import bucket_count, write_layout
+    from ..sources.tables import new_work_dir
+    source = table_path(root, "reporting_orders")
+    n = buckets or bucket_count(spark, [source])
+    table = write_layout(reporting_orders(spark, root), f"{new_work_dir(spark, 'layout')}/orders",
+                         "order_status", "customer_id", n)
+    return (spark.table(table).groupBy("order_status")
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.count_distinct("customer_id").alias("customers")))
