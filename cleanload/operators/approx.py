@@ -23,7 +23,13 @@ def approx_distinct(df: DataFrame, table: str, cols: Sequence[str],
     the default, so estimates stay well within 2%).  A sketch is one binary
     aggregation buffer, merged across tasks; only sketches are shuffled.
     """
-    wide = df.agg(*[F.hll_sketch_agg(F.col(c), lg_k).alias(c) for c in cols])
+    def sketched(c):
+        # The sketch skips empty strings; a fixed prefix keeps values
+        # one-to-one and makes '' count as the distinct value it is.
+        if dict(df.dtypes)[c] == "string":
+            return F.concat(F.lit("v"), F.col(c))
+        return F.col(c)
+    wide = df.agg(*[F.hll_sketch_agg(sketched(c), lg_k).alias(c) for c in cols])
     rows = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
                      F.hll_sketch_estimate(F.col(c)).cast("double").alias("approx_distinct"))
             for c in cols]
