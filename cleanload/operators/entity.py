@@ -75,39 +75,70 @@ def trigrams(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
+def trigram_codes(text: Column) -> Column:
+    """The trigram set as integers: three 21-bit code points packed into one
+    long, a one-to-one code that makes set operations work on primitives."""
+    n = F.length(text)
+
+    def code(i):
+        return (F.shiftleft(F.ascii(F.substring(text, i, 1)).cast("long"), 42)
+                + F.shiftleft(F.ascii(F.substring(text, i + 1, 1)).cast("long"), 21)
+                + F.ascii(F.substring(text, i + 2, 1)).cast("long"))
+    return F.when(n >= 3, F.array_distinct(F.transform(F.sequence(F.lit(1), n - 2), code))) \
+            .otherwise(F.array().cast("array<bigint>"))
+
+
 def trigram_similarity_pairs(strings: DataFrame, text: str, threshold: float) -> DataFrame:
     """All pairs ``(a, b)`` of distinct strings (``a < b``) whose trigram
     Jaccard similarity is at least ``threshold``, with the similarity.
 
-    Exact: prefix filtering loses no qualifying pair, and every candidate is
-    verified on its full gram sets.  The comparison is done in integers
+    Exact, by prefix filtering: grams are ordered rarest first; a pair can
+    only qualify if the longer string's first ``n - ceil(t n) + 1`` grams
+    meet the shorter string's first ``n - ceil(2t/(1+t) n) + 1`` grams.
+    Candidates then pass a size filter (``t |A| <= |B|``) and a positional
+    filter, and are verified on their full gram sets as they leave the join;
+    only qualifying pairs are de-duplicated.  Comparisons are in integers
     (``inter * den >= union * num``), so 0.8 is not blurred by rounding.
     """
     num, den = _as_fraction(threshold)
-    s = (strings.select(F.col(text).alias("s")).distinct()
-         .withColumn("grams", trigrams(F.col("s")))
-         .where(F.size("grams") > 0))
-    freq = (s.select("s", F.explode("grams").alias("g"))
-            .groupBy("g").agg(F.count(F.lit(1)).alias("f")))
-    ranked = (s.select("s", F.explode("grams").alias("g"))
-              .join(freq, "g", "inner")
-              .groupBy("s").agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("ordered")))
-    n = F.size("ordered")
-    # n - ceil(n * num / den) + 1, in integer arithmetic
-    prefix_len = (n - F.floor((n * num + (den - 1)) / den) + 1).cast("int")
-    prefixes = ranked.select("s", F.explode(F.slice("ordered", 1, prefix_len)).alias("p")) \
-                     .select("s", F.col("p.g").alias("g"))
-    cand = (prefixes.alias("x").join(prefixes.alias("y"), "g")
-            .where(F.col("x.s") < F.col("y.s"))
-            .select(F.col("x.s").alias("a"), F.col("y.s").alias("b")).distinct())
-    grams = s.select("s", "grams")
-    scored = (cand.join(grams.withColumnRenamed("s", "a").withColumnRenamed("grams", "ga"), "a")
-              .join(grams.withColumnRenamed("s", "b").withColumnRenamed("grams", "gb"), "b")
-              .select("a", "b",
-                      F.size(F.array_intersect("ga", "gb")).alias("inter"),
-                      F.size(F.array_union("ga", "gb")).alias("union")))
-    return (scored.where(F.col("inter") * den >= F.col("union") * num)
-                  .select("a", "b", (F.col("inter") / F.col("union")).cast("double").alias("similarity")))
+    exploded = (strings.select(F.col(text).alias("s")).distinct()
+                .select("s", F.explode(trigram_codes(F.col("s"))).alias("g")))
+    freq = exploded.groupBy("g").agg(F.count(F.lit(1)).alias("f"))
+    # One row per string: its grams ordered rarest first, built once and
+    # checkpointed because both sides of the candidate join read it.
+    base = _checkpointed(
+        exploded.join(freq, "g", "inner")
+        .groupBy("s").agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("ordered"))
+        .select("s", F.col("ordered.g").alias("ordered"))
+        .select("s", "ordered", F.array_sort("ordered").alias("grams"), F.size("ordered").alias("n")))
+    n = F.col("n")
+    # prefix lengths n - ceil(n * k) + 1, in integer arithmetic
+    probe_len = (n - F.floor((n * num + (den - 1)) / den) + 1).cast("int")
+    index_len = (n - F.floor((n * 2 * num + (den + num - 1)) / (den + num)) + 1).cast("int")
+
+    def prefix(length):
+        return base.select("s", "n", "grams",
+                           F.posexplode(F.slice(F.col("ordered"), F.lit(1), length)).alias("i", "g"))
+    x, y = prefix(probe_len).alias("x"), prefix(index_len).alias("y")
+    xn, yn, xi, yi = F.col("x.n"), F.col("y.n"), F.col("x.i"), F.col("y.i")
+    # Grams ahead of g come first in both orders, so a pair sharing g at
+    # positions (i, j) overlaps in at most min(i, j) + 1 + min(|x|-i-1, |y|-j-1)
+    # grams; Jaccard >= num/den needs overlap * (den + num) >= num * (|x| + |y|).
+    bound = F.least(xi, yi) + 1 + F.least(xn - xi - 1, yn - yi - 1)
+    # The cheap filters go in their own, earlier ``where``: Catalyst keeps
+    # that order when it folds both into the join condition, and the
+    # conjunction short-circuits before the set intersection is computed.
+    cand = (x.join(y, F.col("x.g") == F.col("y.g"), "inner")
+            .where(((yn < xn) | ((yn == xn) & (F.col("y.s") < F.col("x.s"))))
+                   & (yn * den >= xn * num)
+                   & (bound * (den + num) >= (xn + yn) * num)))
+    inter = F.size(F.array_intersect(F.col("x.grams"), F.col("y.grams")))
+    scored = cand.select(F.least("x.s", "y.s").alias("a"), F.greatest("x.s", "y.s").alias("b"),
+                         inter.alias("inter"), (xn + yn).alias("total"))
+    union = F.col("total") - F.col("inter")
+    return (scored.where(F.col("inter") * den >= union * num)
+                  .select("a", "b", (F.col("inter") / union).cast("double").alias("similarity"))
+                  .distinct())
 
 
 def _as_fraction(x: float, max_den: int = 1000) -> tuple[int, int]:

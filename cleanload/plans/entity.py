@@ -52,9 +52,11 @@ def near_duplicate_customers(spark: SparkSession, root: str,
     paired directly with similarity 1, and similar strings through the
     prefix-filtered similarity join.
     """
+    checkpoint_root(spark)
     names = (legacy_customers(spark, root).where(F.col("customer_id").isNotNull())
-             .select("customer_id", name_key().alias("name")).distinct()
-             .where(F.size(E.trigrams(F.col("name"))) > 0))
+             .select("customer_id", name_key().alias("name"))
+             .where(F.length("name") >= 3)   # shorter names have no trigram
+             .distinct())
     similar = E.trigram_similarity_pairs(names, "name", threshold)
     via_similar = (similar.join(names.withColumnRenamed("name", "a").withColumnRenamed("customer_id", "ia"), "a")
                    .join(names.withColumnRenamed("name", "b").withColumnRenamed("customer_id", "ib"), "b")
