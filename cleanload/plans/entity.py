@@ -112,7 +112,10 @@ def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 def score_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Train on labelled even review ids, score every review.
 
-    Columns: the review columns, ``match_score`` and ``predicted_same``.
+    A logistic regression is fitted by MLlib on the training rows; scoring
+    uses the learned weights in a native expression, so it runs inside
+    whole-stage codegen with no Python or model object shipped to tasks.
+    Columns: the review columns and ``match_score``.
     """
     reviews = read_table(spark, root, "duplicate_reviews")
     feats = pair_features(reviews.select("review_id", "customer_id_a", "customer_id_b"),
@@ -124,15 +127,13 @@ def score_reviews(spark: SparkSession, root: str) -> DataFrame:
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ]).fit(train)
-    scored = model.transform(data)
-    score = F.element_at(_vector_to_array("probability"), 2)
-    return scored.select("review_id", "customer_id_a", "customer_id_b", "same_person",
-                         score.alias("match_score"))
-
-
-def _vector_to_array(col: str):
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array(F.col(col))
+    lr = model.stages[-1]
+    margin = F.lit(float(lr.intercept))
+    for name, weight in zip(FEATURES, lr.coefficients.toArray()):
+        margin = margin + F.lit(float(weight)) * F.col(name)
+    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return data.select("review_id", "customer_id_a", "customer_id_b", "same_person",
+                       score.alias("match_score"))
 
 
 def duplicate_match_model(spark: SparkSession, root: str) -> DataFrame:
