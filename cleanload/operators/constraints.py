@@ -74,10 +74,10 @@ def column_violations(df: DataFrame, key: str, required: Sequence[str],
 
 
 def foreign_key_violations(child: DataFrame, parent: DataFrame, on: str,
-                           parent_on: str | None = None) -> DataFrame:
+                           parent_on: str | None = None, hot_split: bool = False) -> DataFrame:
     """Child rows whose non-NULL ``on`` has no parent row."""
     parent_keys = parent.select(F.col(parent_on or on).alias(on))
-    return anti_join(child, parent_keys, on)
+    return anti_join(child, parent_keys, on, hot_split)
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .constraints import row_versions
-from .profile import anti_join
+from .profile import anti_join, semi_join
+from .skew import salted_join
 
 
 class LoadInterrupted(RuntimeError):
@@ -50,22 +51,23 @@ def new_rows(src: DataFrame, tgt: DataFrame, key: str) -> DataFrame:
     return anti_join(src, tgt, key)
 
 
-def with_parent(df: DataFrame, parent: DataFrame, on: str) -> DataFrame:
+def with_parent(df: DataFrame, parent: DataFrame, on: str, hot_split: bool = False) -> DataFrame:
     """Rows whose non-NULL ``on`` exists in the parent."""
-    parent_keys = parent.select(on).where(F.col(on).isNotNull())
-    return df.where(F.col(on).isNotNull()).join(parent_keys, on, "left_semi").select(*df.columns)
+    return semi_join(df, parent, on, hot_split)
 
 
-def key_flag(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
+def key_flag(df: DataFrame, keys: DataFrame, on: str, flag: str,
+             hot_split: bool = False) -> DataFrame:
     """Add boolean ``flag``: whether the row's ``on`` is among ``keys``.
 
     The key side is de-duplicated first (its aggregate already partitions the
-    keys for the join), so the left join never multiplies rows.
+    keys for the join), so the left join never multiplies rows.  With
+    ``hot_split`` the keys holding a large share of ``df`` are salted.
     """
     k = (keys.select(on).where(F.col(on).isNotNull()).distinct()
          .withColumn(flag, F.lit(True)))
-    return (df.join(k, on, "left")
-              .select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)))
+    joined = salted_join(df, k, on, "left") if hot_split else df.join(k, on, "left")
+    return joined.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
 def candidates(new: DataFrame, cols: Sequence[str], key: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleanse import is_blank, trim_spaces
+from .skew import salted_join
 
 
 def row_count(df: DataFrame, alias: str = "row_count") -> DataFrame:
@@ -79,29 +80,39 @@ def value_distribution(df: DataFrame, col: str, count_name: str,
               .orderBy(F.desc(count_name), F.asc_nulls_first(col)))
 
 
-def anti_join_keep_nulls(child: DataFrame, parent_keys: DataFrame, on: str) -> DataFrame:
+def _key_join(child: DataFrame, keys: DataFrame, on: str, how: str, hot_split: bool) -> DataFrame:
+    if hot_split:
+        return salted_join(child, keys, on, how)
+    return child.join(keys, on, how).select(*child.columns)
+
+
+def anti_join_keep_nulls(child: DataFrame, parent_keys: DataFrame, on: str,
+                         hot_split: bool = False) -> DataFrame:
     """Child rows whose ``on`` is NULL or equals no parent key.
 
     NULL keys cannot match, so they are split off before the join instead of
     being hashed into one shuffle partition; the join itself sees only
-    non-NULL keys, and adaptive execution may broadcast the parent keys when
-    they are small or split a hot key's partition when they are not.
+    non-NULL keys.  ``hot_split`` salts keys holding a large share of the
+    child's rows (see ``salted_join``); use it where the child is a fact
+    table keyed by a skewed foreign key.
     """
     keys = parent_keys.select(on).where(F.col(on).isNotNull())
     return child.where(F.col(on).isNull()).unionByName(
-        child.where(F.col(on).isNotNull()).join(keys, on, "left_anti").select(*child.columns))
+        _key_join(child.where(F.col(on).isNotNull()), keys, on, "left_anti", hot_split))
 
 
-def semi_join(child: DataFrame, parent_keys: DataFrame, on: str) -> DataFrame:
+def semi_join(child: DataFrame, parent_keys: DataFrame, on: str,
+              hot_split: bool = False) -> DataFrame:
     """Child rows whose non-NULL ``on`` equals some parent key."""
     keys = parent_keys.select(on).where(F.col(on).isNotNull())
-    return child.where(F.col(on).isNotNull()).join(keys, on, "left_semi").select(*child.columns)
+    return _key_join(child.where(F.col(on).isNotNull()), keys, on, "left_semi", hot_split)
 
 
-def anti_join(child: DataFrame, parent_keys: DataFrame, on: str) -> DataFrame:
+def anti_join(child: DataFrame, parent_keys: DataFrame, on: str,
+              hot_split: bool = False) -> DataFrame:
     """Child rows whose non-NULL ``on`` equals no parent key (NULLs dropped)."""
     keys = parent_keys.select(on).where(F.col(on).isNotNull())
-    return child.where(F.col(on).isNotNull()).join(keys, on, "left_anti").select(*child.columns)
+    return _key_join(child.where(F.col(on).isNotNull()), keys, on, "left_anti", hot_split)
 
 
 def unpivot_one_row(df: DataFrame, id_cols: dict[str, str], value_name: str,

@@ -130,7 +130,7 @@ def source_orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     """Raw orders whose customer is NULL or not a raw customer."""
     return P.anti_join_keep_nulls(
         legacy_orders(spark, root).select("order_id", "customer_id"),
-        legacy_customers(spark, root), "customer_id")
+        legacy_customers(spark, root), "customer_id", hot_split=True)
 
 
 def orphan_orders_by_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +239,7 @@ def column_violations(spark: SparkSession, root: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Raw orders whose non-NULL customer is not a reporting customer."""
     return K.foreign_key_violations(legacy_orders(spark, root).select("order_id", "customer_id"),
-                                    reporting_customers(spark, root), "customer_id")
+                                    reporting_customers(spark, root), "customer_id", hot_split=True)
 
 
 @dataclass
@@ -278,8 +278,11 @@ def quality_scorecard(customers: DataFrame, orders: DataFrame) -> DataFrame:
          .alias("invalid_order_dates"))
     groups = P.duplicate_groups(customers, DUPLICATE_COLUMNS).agg(
         F.count(F.lit(1)).alias("duplicate_customer_groups"))
-    orphans = P.row_count(P.anti_join_keep_nulls(orders.select("customer_id"), customers,
-                                                 "customer_id"), "orphan_orders")
+    # Orders are counted per customer first, so the anti join sees one row
+    # per customer key, however many orders a key holds.
+    per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    orphans = (P.anti_join_keep_nulls(per_customer, customers, "customer_id")
+               .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_orders")))
     return (cust.crossJoin(ords).crossJoin(groups).crossJoin(orphans)
                 .select("total_customers", "total_orders", "duplicate_customer_groups",
                         "invalid_emails", "invalid_order_amounts", "invalid_order_dates",

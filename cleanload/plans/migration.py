@@ -202,7 +202,8 @@ def load_orders(store: TableStore, source: Source, *, load_time: dt.datetime | N
     started = dt.datetime.now(dt.timezone.utc)
     target = store.read(ORDERS)
     customers = store.read(CUSTOMERS)
-    new = L.with_parent(L.new_rows(source.orders, target, "order_id"), customers, "customer_id")
+    new = L.with_parent(L.new_rows(source.orders, target, "order_id"), customers, "customer_id",
+                        hot_split=True)
     cleansed = C.apply_mapping(new, C.cleanse_order_columns()).withColumn("load_date",
                                                                           _stamp(load_time))
     store.stage(ORDERS, cleansed, run_id)
@@ -255,7 +256,7 @@ def classify_orders(source: DataFrame, target: DataFrame, customers: DataFrame)
                          "_loaded")
     new = flagged.where(~F.col("_loaded")).drop("_loaded")
     cand = L.candidates(new, cols, "order_id")
-    cand = L.key_flag(cand, customers, "customer_id", "_has_parent")
+    cand = L.key_flag(cand, customers, "customer_id", "_has_parent", hot_split=True)
     mapping = C.cleanse_order_columns()
     cand = cand.select("*", *[mapping[c].alias(f"clean_{c}") for c in cols[1:]])
     cand = cand.withColumn(
@@ -265,13 +266,23 @@ def classify_orders(source: DataFrame, target: DataFrame, customers: DataFrame)
     return cand.drop("versions", "_has_parent")
 
 
-def _quarantine_load(store: TableStore, classified: DataFrame, table: str, quarantine: str, key: str, raw_cols, clean_cols,
-                     load_time, run_id, stop_at, started) -> L.LoadResult:
+def _quarantine_load(store: TableStore, classified: DataFrame, table: str, quarantine: str,
+                     key: str, raw_cols, clean_cols, load_time, run_id, stop_at, started,
+                     counts: tuple[int, int]) -> L.LoadResult:
     spark = store.spark
-    # Lineage cut: the classified candidates are written once, then both the
-    # target batch and the quarantine rows are read back from that table.
+    # Lineage cut: the classified candidates are written once (their outcome
+    # counts observed on the way), then both the target batch and the
+    # quarantine rows are read back from that table.
     scratch = f"{store.work_dir}/_scratch/{run_id}/{table}"
-    classified.write.mode("overwrite").parquet(scratch)
+    stats_obs = Observation(f"stats_{table}_{run_id}")
+    classified.observe(
+        stats_obs,
+        F.count_if(F.col("reason").isNull()).alias("appended"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+        F.count_if(F.col("reason") == REASON_ORPHAN).alias("orphans"),
+        F.count_if(F.col("reason") == REASON_DUPLICATE).alias("duplicates"),
+    ).write.mode("overwrite").parquet(scratch)
+    stats = stats_obs.get
     _stop(stop_at, f"{table}:classified")
     cand = spark.read.parquet(scratch)
     appended = (cand.where(F.col("reason").isNull())
@@ -289,18 +300,25 @@ def _quarantine_load(store: TableStore, classified: DataFrame, table: str, quara
          .join(recorded, ["row_hash", "reason"], "left_anti"))
     store.commit(quarantine, q, run_id)
     _stop(stop_at, f"{table}:quarantined")
-    stats = cand.agg(
-        F.count_if(F.col("reason").isNull()).alias("appended"),
-        F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
-        F.count_if(F.col("reason") == REASON_ORPHAN).alias("orphans"),
-        F.count_if(F.col("reason") == REASON_DUPLICATE).alias("duplicates")).first()
+    source_count, target_before = counts
     return L.LoadResult(table=table, run_id=run_id, started_at=started,
+                        source_count=source_count,
+                        target_count=target_before + stats["appended"],
                         migrated_count=stats["appended"],
+                        rejected_count=source_count - stats["appended"],
+                        finished_at=dt.datetime.now(dt.timezone.utc),
                         extra={"quarantined_count": stats["quarantined"],
                                "orphan_count": stats["orphans"],
                                "duplicate_key_count": stats["duplicates"]})
 
 
+def _counts(source: DataFrame, target: DataFrame) -> tuple[int, int]:
+    """Source and target row counts before the load, in one small job
+    (Parquet answers a count without reading any column)."""
+    row = P.row_count(source, "s").crossJoin(P.row_count(target, "t")).first()
+    return row["s"], row["t"]
+
+
 def load_customers_quarantine(store: TableStore, source: Source, *,
                               load_time: dt.datetime | None = None, run_id: str | None = None,
                               stop_at: str | None = None) -> L.LoadResult:
@@ -309,11 +327,12 @@ def load_customers_quarantine(store: TableStore, source: Source, *,
     commit.  Never fails on data."""
     run_id = run_id or _new_run_id()
     started = dt.datetime.now(dt.timezone.utc)
-    classified = classify_customers(source.customers, store.read(CUSTOMERS))
-    result = _quarantine_load(store, classified, CUSTOMERS, CUSTOMER_QUARANTINE,
-                              "customer_id", CUSTOMER_COLUMNS, CUSTOMER_COLUMNS,
-                              load_time or L.utc_now(), run_id, stop_at, started)
-    return _finish(store, source.customers, CUSTOMERS, result)
+    target = store.read(CUSTOMERS)
+    counts = _counts(source.customers, target)
+    classified = classify_customers(source.customers, target)
+    return _quarantine_load(store, classified, CUSTOMERS, CUSTOMER_QUARANTINE,
+                            "customer_id", CUSTOMER_COLUMNS, CUSTOMER_COLUMNS,
+                            load_time or L.utc_now(), run_id, stop_at, started, counts)
 
 
 def load_orders_quarantine(store: TableStore, source: Source, *,
@@ -323,20 +342,12 @@ def load_orders_quarantine(store: TableStore, source: Source, *,
     quarantined with a reason, everything else is appended in one commit."""
     run_id = run_id or _new_run_id()
     started = dt.datetime.now(dt.timezone.utc)
-    classified = classify_orders(source.orders, store.read(ORDERS), store.read(CUSTOMERS))
-    result = _quarantine_load(store, classified, ORDERS, ORDER_QUARANTINE,
-                              "order_id", ORDER_COLUMNS, ORDER_COLUMNS,
-                              load_time or L.utc_now(), run_id, stop_at, started)
-    return _finish(store, source.orders, ORDERS, result)
-
-
-def _finish(store: TableStore, source: DataFrame, table: str, result: L.LoadResult) -> L.LoadResult:
-    counts = P.row_count(source, "s").crossJoin(P.row_count(store.read(table), "t")).first()
-    result.source_count = counts["s"]
-    result.target_count = counts["t"]
-    result.rejected_count = result.source_count - result.migrated_count
-    result.finished_at = dt.datetime.now(dt.timezone.utc)
-    return result
+    target = store.read(ORDERS)
+    counts = _counts(source.orders, target)
+    classified = classify_orders(source.orders, target, store.read(CUSTOMERS))
+    return _quarantine_load(store, classified, ORDERS, ORDER_QUARANTINE,
+                            "order_id", ORDER_COLUMNS, ORDER_COLUMNS,
+                            load_time or L.utc_now(), run_id, stop_at, started, counts)
 
 
 def record_audit(store: TableStore, result: L.LoadResult) -> None:

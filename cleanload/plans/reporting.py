@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profile as P
+from ..operators.skew import salted_join
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import table_path
 from .assessment import DUPLICATE_COLUMNS
@@ -60,7 +61,7 @@ def summarize_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's full name; orders without a customer
     are left out (inner join)."""
     names = customers.select("customer_id", full_name().alias("customer_name"))
-    return (orders.join(names, "customer_id", "inner")
+    return (salted_join(orders, names, "customer_id", "inner")
             .select("order_id", "customer_id", "customer_name", "order_date", "order_amount",
                     "order_status"))
 
@@ -78,16 +79,18 @@ def legacy_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     """
     customers = legacy_customers(spark, root).select("customer_id").distinct()
     orders = cleansed_orders(legacy_orders(spark, root).distinct())
-    kept = P.semi_join(orders.select("customer_id", "order_amount"), customers, "customer_id")
-    totals = order_totals(kept)
+    # Totals per customer first; the left join from the customer keys then
+    # drops the totals of orphan keys, so no order row meets a join.
+    totals = order_totals(orders.select("customer_id", "order_amount"))
     return (customers.join(totals, "customer_id", "left")
             .select("customer_id", *_zero_filled(totals)))
 
 
 def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
     """Reporting customers that have no reporting orders at all."""
+    ordering = reporting_orders(spark, root).select("customer_id").distinct()
     return (reporting_customers(spark, root)
-            .join(reporting_orders(spark, root).select("customer_id"), "customer_id", "left_anti")
+            .join(ordering, "customer_id", "left_anti")
             .select("customer_id", full_name().alias("customer_name"), "created_date"))
 
 

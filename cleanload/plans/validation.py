@@ -48,7 +48,7 @@ def missing_customers(spark: SparkSession, root: str) -> DataFrame:
 def find_missing_orders(t: Tables) -> DataFrame:
     gaps = R.missing_rows(t.legacy_orders, t.reporting_orders, "order_id",
                           ["order_id", "customer_id"])
-    return P.semi_join(gaps, t.reporting_customers, "customer_id")
+    return P.semi_join(gaps, t.reporting_customers, "customer_id", hot_split=True)
 
 
 def missing_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def missing_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def find_target_orphans(t: Tables) -> DataFrame:
     return P.anti_join_keep_nulls(t.legacy_orders.select("order_id", "customer_id"),
-                                  t.reporting_customers, "customer_id")
+                                  t.reporting_customers, "customer_id", hot_split=True)
 
 
 def target_orphan_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -78,9 +78,17 @@ class TableStore:
         return f"{self.work_dir}/{name}"
 
     def _ensure(self, name: str) -> str:
-        """Create the table folder with an empty initial batch, so the table
-        has a readable schema before its first append."""
+        """Create the table folder (readers pass the declared schema, so an
+        empty folder reads as an empty table)."""
         d = self.table_dir(name)
+        if not self.fs.exists(d):
+            self.fs.mkdirs(d)
+        return d
+
+    def _ensure_schema_file(self, name: str) -> str:
+        """Give the table an empty initial batch, so SQL that infers the
+        schema from the files can read it before its first append."""
+        d = self._ensure(name)
         if not self.fs.exists(f"{d}/batch={EMPTY_BATCH}"):
             empty = self.spark.createDataFrame([], self.schemas[name])
             empty.coalesce(1).write.mode("overwrite").parquet(f"{d}/_staging-{EMPTY_BATCH}")
@@ -105,7 +113,7 @@ class TableStore:
         """SQL text that reads the table, for views that must see later
         commits: it is re-resolved (and the files re-listed) on every read."""
         cols = ", ".join(f"`{f.name}`" for f in self.schemas[name].fields)
-        d = self._ensure(name)
+        d = self._ensure_schema_file(name)
         parts = [f"SELECT {cols} FROM parquet.`{d}`"]
         if self.base_root is not None and self.fs.exists(table_path(self.base_root, name)):
             parts.insert(0, f"SELECT {cols} FROM parquet.`{table_path(self.base_root, name)}`")
