@@ -76,9 +76,12 @@ FEATURES = ["same_first", "same_last", "same_email", "same_phone", "same_city",
             "same_created", "name_similarity", "email_similarity"]
 
 
-def _profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Per legacy row of a key: the comparison values used as features."""
+def _profiles(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """Per legacy row of a key: the comparison values used as features,
+    for the keys in ``keys`` (all keys when omitted)."""
     raw = legacy_customers(spark, root).where(F.col("customer_id").isNotNull())
+    if keys is not None:
+        raw = raw.join(keys.select("customer_id").distinct(), "customer_id", "left_semi")
     clean = cleansed_customers(raw)
     return clean.select(
         "customer_id",
@@ -117,15 +120,20 @@ def score_reviews(spark: SparkSession, root: str) -> DataFrame:
     whole-stage codegen with no Python or model object shipped to tasks.
     Columns: the review columns and ``match_score``.
     """
+    checkpoint_root(spark)
     reviews = read_table(spark, root, "duplicate_reviews")
+    reviewed = (reviews.select(F.col("customer_id_a").alias("customer_id"))
+                .unionByName(reviews.select(F.col("customer_id_b").alias("customer_id"))))
     feats = pair_features(reviews.select("review_id", "customer_id_a", "customer_id_b"),
-                          _profiles(spark, root))
-    data = reviews.join(feats, "review_id", "left").na.fill(0.0, FEATURES)
+                          _profiles(spark, root, reviewed))
+    # One row per review; written once so that training iterations and
+    # scoring all read the same features instead of recomputing them.
+    data = E._checkpointed(reviews.join(feats, "review_id", "left").na.fill(0.0, FEATURES))
     train = (data.where(F.col("same_person").isNotNull() & (F.col("review_id") % 2 == 0))
                  .withColumn("label", F.col("same_person").cast("double")))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ]).fit(train)
     lr = model.stages[-1]
     margin = F.lit(float(lr.intercept))

@@ -123,11 +123,6 @@ def _any(flags) -> F.Column:
     return out
 
 
-def customer_width_failures(cleansed_cols: dict[str, str]) -> F.Column:
-    """True when any cleansed customer value is longer than its width."""
-    return _any(C.too_wide(cleansed_cols[c], w) for c, w in C.CUSTOMER_WIDTHS.items())
-
-
 # ------------------------------------------------------- all-or-nothing loads
 
 def load_customers(store: TableStore, source: Source, *, strict_names: bool = False,
@@ -154,10 +149,10 @@ def load_customers(store: TableStore, source: Source, *, strict_names: bool = Fa
         F.count(F.lit(1)).alias("rows"),
         F.count_if(_any(C.too_wide(c, w) for c, w in C.CUSTOMER_WIDTHS.items())).alias("too_wide"),
         F.count_if(F.col("first_name").isNull() | F.col("last_name").isNull()).alias("null_names"))
-    store.stage(CUSTOMERS, checked, run_id)
+    staging = store.stage(CUSTOMERS, checked, run_id)
     source_count = src_obs.get["rows"]
     chk = chk_obs.get
-    duplicates = (store.staged(CUSTOMERS, run_id).groupBy("customer_id").count()
+    duplicates = (store.staged(CUSTOMERS, staging).groupBy("customer_id").count()
                   .where(F.col("count") > 1).limit(1).count())
     error = None
     if chk["null_names"]:
@@ -167,10 +162,10 @@ def load_customers(store: TableStore, source: Source, *, strict_names: bool = Fa
     elif chk["too_wide"]:
         error = f"too wide: {chk['too_wide']} new rows have a value longer than its column width"
     if error:
-        store.discard(CUSTOMERS, run_id)
+        store.discard(staging)
         migrated_now = 0
     else:
-        store.publish(CUSTOMERS, run_id)
+        store.publish(CUSTOMERS, run_id, staging)
         migrated_now = chk["rows"]
     after = store.read(CUSTOMERS)
     result = L.LoadResult(table=CUSTOMERS, status=1 if error else 0, error=error,
@@ -206,14 +201,14 @@ def load_orders(store: TableStore, source: Source, *, load_time: dt.datetime | N
                         hot_split=True)
     cleansed = C.apply_mapping(new, C.cleanse_order_columns()).withColumn("load_date",
                                                                           _stamp(load_time))
-    store.stage(ORDERS, cleansed, run_id)
-    duplicates = (store.staged(ORDERS, run_id).groupBy("order_id").count()
+    staging = store.stage(ORDERS, cleansed, run_id)
+    duplicates = (store.staged(ORDERS, staging).groupBy("order_id").count()
                   .where(F.col("count") > 1).limit(1).count())
     error = "duplicate key: two or more new rows share an order_id" if duplicates else None
     if error:
-        store.discard(ORDERS, run_id)
+        store.discard(staging)
     else:
-        store.publish(ORDERS, run_id)
+        store.publish(ORDERS, run_id, staging)
     counts = V.cumulative_counts(source.orders, store.read(ORDERS), "order_id", ORDERS).first()
     return L.LoadResult(table=ORDERS, status=1 if error else 0, error=error,
                         source_count=counts["source_count"], target_count=counts["target_count"],
@@ -281,7 +276,7 @@ def _quarantine_load(store: TableStore, classified: DataFrame, table: str, quara
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
         F.count_if(F.col("reason") == REASON_ORPHAN).alias("orphans"),
         F.count_if(F.col("reason") == REASON_DUPLICATE).alias("duplicates"),
-    ).write.mode("overwrite").parquet(scratch)
+    ).write.mode("errorifexists").parquet(scratch)
     stats = stats_obs.get
     _stop(stop_at, f"{table}:classified")
     cand = spark.read.parquet(scratch)
@@ -289,9 +284,9 @@ def _quarantine_load(store: TableStore, classified: DataFrame, table: str, quara
                 .select(*[F.col(f"clean_{c}").alias(c) if c != key else F.col(c)
                           for c in clean_cols])
                 .withColumn("load_date", _stamp(load_time)))
-    store.stage(table, appended, run_id)
+    staging = store.stage(table, appended, run_id)
     _stop(stop_at, f"{table}:staged")
-    store.publish(table, run_id)
+    store.publish(table, run_id, staging)
     _stop(stop_at, f"{table}:committed")
     recorded = store.read(quarantine).select("row_hash", "reason")
     q = (cand.where(F.col("reason").isNotNull())

@@ -14,8 +14,7 @@ from ..operators import constraints as K
 from ..operators import profile as P
 from ..operators import reconcile as R
 from ..sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_CONTRACT, ORDER_COLUMNS, ORDER_CONTRACT
-from .retail import (cleansed_customers, cleansed_orders, legacy_customers, legacy_orders,
-                     reporting_customers, reporting_orders)
+from .retail import legacy_customers, legacy_orders, reporting_customers, reporting_orders
 
 
 class Tables:

@@ -3,8 +3,8 @@
 A target table is an optional read-only *base* snapshot (the table as an
 earlier load left it) plus the batches appended since, each in its own folder
 ``<work>/<table>/batch=<id>``.  An append is written by Spark into a hidden
-staging folder (``_staging-<id>``, skipped by every Parquet reader) and only
-then renamed into place: the rename is the commit, so readers see all of a
+staging folder (``_staging-<id>-<attempt>``, skipped by every Parquet reader)
+and only then renamed into place: the rename is the commit, so readers see all of a
 batch or none of it, and a stopped job leaves nothing half-written.  Commits
 are keyed by batch id, so repeating a commit after a crash is a no-op.
 
@@ -15,6 +15,8 @@ should take the place of this class; the loads only need ``read`` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -91,10 +93,15 @@ class TableStore:
         d = self._ensure(name)
         if not self.fs.exists(f"{d}/batch={EMPTY_BATCH}"):
             empty = self.spark.createDataFrame([], self.schemas[name])
-            empty.coalesce(1).write.mode("overwrite").parquet(f"{d}/_staging-{EMPTY_BATCH}")
-            self.fs.rename(f"{d}/_staging-{EMPTY_BATCH}", f"{d}/batch={EMPTY_BATCH}")
+            staging = self._staging_path(name, EMPTY_BATCH)
+            empty.coalesce(1).write.mode("errorifexists").parquet(staging)
+            self.fs.rename(staging, f"{d}/batch={EMPTY_BATCH}")
         return d
 
+    def _staging_path(self, name: str, batch_id: str) -> str:
+        """A hidden folder unique to this attempt at writing ``batch_id``."""
+        return f"{self.table_dir(name)}/_staging-{batch_id}-{uuid.uuid4().hex[:12]}"
+
     def read(self, name: str) -> DataFrame:
         """Base snapshot plus every committed batch, under the declared schema.
 
@@ -127,31 +134,29 @@ class TableStore:
                       if c.startswith("batch=") and c != f"batch={EMPTY_BATCH}")
 
     def stage(self, name: str, df: DataFrame, batch_id: str) -> str:
-        """Write ``df`` (projected to the table schema) into a hidden staging
-        folder; nothing is visible to readers yet.  Returns the folder."""
-        d = self._ensure(name)
-        staging = f"{d}/_staging-{batch_id}"
-        if self.fs.exists(staging):
-            self.fs.delete(staging)
+        """Write ``df`` (projected to the table schema) into a new hidden
+        staging folder; nothing is visible to readers yet.  Returns the
+        folder, which ``publish`` or ``discard`` takes."""
+        self._ensure(name)
+        staging = self._staging_path(name, batch_id)
         cols = [f.name for f in self.schemas[name].fields]
         df.select(*cols).write.mode("errorifexists").parquet(staging)
         return staging
 
-    def publish(self, name: str, batch_id: str) -> bool:
+    def publish(self, name: str, batch_id: str, staging: str) -> bool:
         """Make a staged batch visible by renaming it into place.  A batch
-        that is already committed is left as it is (idempotent retry)."""
-        d = self.table_dir(name)
-        final = f"{d}/batch={batch_id}"
+        that is already committed is left as it is (idempotent retry); the
+        staged copy of this attempt is then dropped."""
+        final = f"{self.table_dir(name)}/batch={batch_id}"
         if self.fs.exists(final):
+            self.discard(staging)
             return False
-        staging = f"{d}/_staging-{batch_id}"
         if not self.fs.rename(staging, final):
             raise OSError(f"could not commit batch {batch_id} of {name}")
         return True
 
-    def discard(self, name: str, batch_id: str) -> None:
-        """Remove a staged batch this store wrote and did not commit."""
-        staging = f"{self.table_dir(name)}/_staging-{batch_id}"
+    def discard(self, staging: str) -> None:
+        """Remove a staging folder this attempt wrote and did not commit."""
         if self.fs.exists(staging):
             self.fs.delete(staging)
 
@@ -159,15 +164,13 @@ class TableStore:
         """Stage and publish in one call; a committed batch is never rewritten."""
         if self.is_committed(name, batch_id):
             return False
-        self.stage(name, df, batch_id)
-        return self.publish(name, batch_id)
+        return self.publish(name, batch_id, self.stage(name, df, batch_id))
 
     def read_batch(self, name: str, batch_id: str) -> DataFrame:
         """Read one committed batch of a table."""
         return self.spark.read.schema(self.schemas[name]).parquet(
             f"{self.table_dir(name)}/batch={batch_id}")
 
-    def staged(self, name: str, batch_id: str) -> DataFrame:
+    def staged(self, name: str, staging: str) -> DataFrame:
         """Read back a staged, not yet published batch."""
-        return self.spark.read.schema(self.schemas[name]).parquet(
-            f"{self.table_dir(name)}/_staging-{batch_id}")
+        return self.spark.read.schema(self.schemas[name]).parquet(staging)

@@ -76,3 +76,16 @@ def version_counts(rows: DataFrame, key: str, content: list[str]) -> DataFrame:
     """Per key: number of distinct contents among ``rows`` (NULL equals NULL)."""
     return (rows.groupBy(key, *[c for c in content if c != key]).agg(F.count(F.lit(1)).alias("_n"))
                 .groupBy(key).agg(F.count(F.lit(1)).alias("versions")))
+
+
+def not_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is absent from the (large, growing) ``seen`` table.
+
+    The seen keys are first narrowed to the keys of ``rows`` -- a semi join
+    whose small side (one micro-batch's keys) adaptive execution broadcasts
+    once it has measured it -- and ``rows`` are then anti-joined with that
+    small result, so an epoch's cost follows the batch, not the history.
+    """
+    batch_keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    hits = seen.select(key).where(F.col(key).isNotNull()).join(batch_keys, key, "left_semi").distinct()
+    return rows.join(hits, key, "left_anti").select(*rows.columns)

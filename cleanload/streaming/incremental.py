@@ -33,7 +33,7 @@ from ..sources.schemas import (CUSTOMER_COLUMNS, CUSTOMER_FEED, ORDER_COLUMNS, O
                                REPORTING_CUSTOMERS, REPORTING_ORDERS)
 from ..sources.store import TableStore
 from ..sources.tables import new_work_dir
-from .feeds import first_versions, for_each_batch, read_feed_stream, version_counts
+from .feeds import first_versions, for_each_batch, not_seen, read_feed_stream, version_counts
 
 CUSTOMER_CLASSIFIED = "customer_feed_classified"
 CUSTOMER_INSERTS = "customer_feed_inserts"
@@ -76,7 +76,7 @@ def _undecided_first_versions(batch: DataFrame, key: str, decided: list[DataFram
     """First-version rows of keys that no earlier batch has decided."""
     first = first_versions(batch.where(F.col(key).isNotNull()), key)
     for d in decided:
-        first = first.join(_keys(d, key), key, "left_anti")
+        first = not_seen(first, d, key)
     return first
 
 
@@ -110,7 +110,7 @@ def classify_order_batch(store: TableStore, batch: DataFrame) -> DataFrame:
         store.read(M.ORDERS), store.read(ORDER_FEED_QUARANTINE), store.read(ORDER_PENDING)])
     versions = version_counts(first, key, content)
     classified = L.key_flag(first.join(versions, key, "inner"), store.read(M.CUSTOMERS),
-                            "customer_id", "_has_customer")
+                            "customer_id", "_has_customer", hot_split=True)
     classified = classified.withColumn(
         "outcome", F.when(F.col("versions") > 1, F.lit(M.REASON_DUPLICATE))
                     .when(F.col("_has_customer"), F.lit(INSERT))
@@ -178,6 +178,8 @@ def order_epoch(store: TableStore, batch: DataFrame, epoch: int,
 
 def release_pending_orders(store: TableStore, tag: str, load_time: dt.datetime) -> None:
     """Insert pending orders whose customer now exists in the target."""
+    if not store.committed_batches(ORDER_PENDING):
+        return
     def rows():
         waiting = store.read(ORDER_PENDING).join(_keys(store.read(ORDER_INSERTS), "order_id"),
                                                  "order_id", "left_anti")

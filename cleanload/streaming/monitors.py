@@ -24,8 +24,8 @@ from ..functions import cleanse as C
 from ..sources.schemas import ORDER_COLUMNS
 from ..sources.store import TableStore
 from ..sources.tables import new_work_dir, read_table
-from .feeds import (first_versions, for_each_batch, read_feed_stream, run_to_end, utc_date,
-                    version_counts)
+from .feeds import (first_versions, for_each_batch, not_seen, read_feed_stream, run_to_end,
+                    utc_date, version_counts)
 
 CONTENT = ORDER_COLUMNS
 
@@ -174,8 +174,7 @@ def order_first_versions(store: TableStore, batch: DataFrame, epoch: int) -> Non
     counted when its first-instant rows agree, skipped when they differ."""
     def rows():
         keyed = batch.where(F.col("order_id").isNotNull())
-        seen = store.read("order_firsts").select("order_id")
-        first = first_versions(keyed, "order_id").join(seen, "order_id", "left_anti")
+        first = not_seen(first_versions(keyed, "order_id"), store.read("order_firsts"), "order_id")
         versions = version_counts(first, "order_id", CONTENT)
         one = (first.join(versions, "order_id", "inner")
                .groupBy("order_id").agg(
@@ -219,8 +218,7 @@ CUSTOMER_ARRIVALS = T.StructType([
 def _record_order_arrivals(store: TableStore, batch: DataFrame, epoch: int) -> None:
     def rows():
         keyed = batch.where(F.col("order_id").isNotNull())
-        seen = store.read("order_arrivals").select("order_id").distinct()
-        first = first_versions(keyed, "order_id").join(seen, "order_id", "left_anti")
+        first = not_seen(first_versions(keyed, "order_id"), store.read("order_arrivals"), "order_id")
         return first.select("order_id", "customer_id",
                             F.col("ingested_at").alias("order_arrived_at")).distinct()
     store.commit("order_arrivals", rows(), f"o{epoch:09d}")
@@ -229,9 +227,8 @@ def _record_order_arrivals(store: TableStore, batch: DataFrame, epoch: int) -> N
 def _record_customer_arrivals(store: TableStore, batch: DataFrame, epoch: int) -> None:
     def rows():
         keyed = batch.where(F.col("customer_id").isNotNull())
-        seen = store.read("customer_arrivals").select("customer_id")
-        return (keyed.groupBy("customer_id").agg(F.min("ingested_at").alias("customer_arrived_at"))
-                .join(seen, "customer_id", "left_anti"))
+        firsts = keyed.groupBy("customer_id").agg(F.min("ingested_at").alias("customer_arrived_at"))
+        return not_seen(firsts, store.read("customer_arrivals"), "customer_id")
     store.commit("customer_arrivals", rows(), f"c{epoch:09d}")
 
 

@@ -1,6 +1,5 @@
 """Approximate and entity-resolution queries against brute-force answers."""
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
