@@ -170,27 +170,28 @@ def date_text_formats(spark: SparkSession, root: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("row_count")))
 
 
-def _impact_counts(raw_col: str, clean_text) -> dict:
-    raw = F.col(raw_col)
+def _impact_counts(raw_col: str, clean_col: str) -> dict:
+    raw, clean = F.col(raw_col), F.col(clean_col)
     return {
         "total_rows": F.lit(True),
         "null_in": raw.isNull(),
-        "unchanged": raw.isNotNull() & clean_text.isNotNull() & (raw == clean_text),
-        "changed": raw.isNotNull() & clean_text.isNotNull() & (raw != clean_text),
-        "nulled": raw.isNotNull() & clean_text.isNull(),
-        "filled": raw.isNull() & clean_text.isNotNull(),
+        "unchanged": raw.isNotNull() & clean.isNotNull() & (raw == clean),
+        "changed": raw.isNotNull() & clean.isNotNull() & (raw != clean),
+        "nulled": raw.isNotNull() & clean.isNull(),
+        "filled": raw.isNull() & clean.isNotNull(),
     }
 
 
 def _impact(df: DataFrame, table: str, cols: dict) -> DataFrame:
-    """One scan of ``df`` computing the impact counts of every column, then
-    one row per column."""
+    """One scan of ``df``: every column is cleansed once in a projection, the
+    impact counts of all columns are one aggregate, then one row per column."""
+    cleansed = df.select(*cols.keys(), *[e.alias(f"{c}__clean") for c, e in cols.items()])
     aggs = []
-    for col, clean_text in cols.items():
-        for metric, pred in _impact_counts(col, clean_text).items():
+    for col in cols:
+        for metric, pred in _impact_counts(col, f"{col}__clean").items():
             aggs.append(F.count_if(pred).alias(f"{col}__{metric}"))
-    wide = df.agg(*aggs)
-    metrics = list(_impact_counts("x", F.lit("x")).keys())
+    wide = cleansed.agg(*aggs)
+    metrics = list(_impact_counts("x", "y").keys())
     rows = [F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                      *[F.col(f"{col}__{m}").alias(m) for m in metrics]) for col in cols]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

@@ -50,6 +50,12 @@ REASON_ORPHAN = "orphan"
 REASON_REPEATED = "repeated row"
 APPENDED = "appended"
 
+# Errors of the all-or-nothing loads, each naming the rule a new row broke.
+ERROR_REQUIRED = "required: a new row has a NULL first_name or last_name"
+ERROR_DUPLICATE_CUSTOMER = "duplicate key: two or more new rows share a customer_id"
+ERROR_DUPLICATE_ORDER = "duplicate key: two or more new rows share an order_id"
+ERROR_TOO_WIDE = "too wide: a new row has a value longer than its column width"
+
 CUSTOMER_QUARANTINE_SCHEMA = T.StructType(
     list(LEGACY_CUSTOMERS.fields) + [T.StructField("reason", T.StringType()),
                                      T.StructField("row_hash", T.StringType()),
@@ -156,11 +162,11 @@ def load_customers(store: TableStore, source: Source, *, strict_names: bool = Fa
                   .where(F.col("count") > 1).limit(1).count())
     error = None
     if chk["null_names"]:
-        error = f"required: {chk['null_names']} new rows have a NULL first_name or last_name"
+        error = ERROR_REQUIRED
     elif duplicates:
-        error = "duplicate key: two or more new rows share a customer_id"
+        error = ERROR_DUPLICATE_CUSTOMER
     elif chk["too_wide"]:
-        error = f"too wide: {chk['too_wide']} new rows have a value longer than its column width"
+        error = ERROR_TOO_WIDE
     if error:
         store.discard(staging)
         migrated_now = 0
@@ -204,7 +210,7 @@ def load_orders(store: TableStore, source: Source, *, load_time: dt.datetime | N
     staging = store.stage(ORDERS, cleansed, run_id)
     duplicates = (store.staged(ORDERS, staging).groupBy("order_id").count()
                   .where(F.col("count") > 1).limit(1).count())
-    error = "duplicate key: two or more new rows share an order_id" if duplicates else None
+    error = ERROR_DUPLICATE_ORDER if duplicates else None
     if error:
         store.discard(staging)
     else:

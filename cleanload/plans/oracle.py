@@ -651,3 +651,74 @@ ORACLE_SQL.update({
     "incremental_customer_migration": INCREMENTAL_CUSTOMER_MIGRATION_SQL,
     "incremental_order_migration": INCREMENTAL_ORDER_MIGRATION_SQL,
 })
+
+
+# ---------------------------------------------------------- all-or-nothing loads
+
+def _new_customer_checks(strict: bool) -> str:
+    cleansed = S.customer_select(strict_names=strict)
+    wide = " OR ".join(f"coalesce(length({c}) > {w}, false)" for c, w in WIDTHS)
+    return f"""
+WITH new AS (SELECT * FROM legacy_customers l WHERE customer_id IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM reporting_customers r WHERE r.customer_id = l.customer_id)),
+c AS (SELECT {cleansed} FROM new),
+chk AS (SELECT count(*) AS n,
+               count_if(first_name IS NULL OR last_name IS NULL) AS null_names,
+               count_if({wide}) AS wide,
+               (SELECT count(*) FROM (SELECT customer_id FROM new GROUP BY customer_id
+                                      HAVING count(*) > 1)) AS dups
+        FROM c),
+e AS (SELECT *, CASE
+        {"WHEN null_names > 0 THEN 'required: a new row has a NULL first_name or last_name'" if strict else ""}
+        WHEN dups > 0 THEN 'duplicate key: two or more new rows share a customer_id'
+        WHEN wide > 0 THEN 'too wide: a new row has a value longer than its column width'
+      END AS error FROM chk)"""
+
+
+MIGRATE_CUSTOMERS_SQL = _new_customer_checks(False) + """
+SELECT CAST(CASE WHEN error IS NULL THEN 0 ELSE 1 END AS INTEGER) AS status, error,
+       (SELECT count(*) FROM legacy_customers) AS source_count,
+       (SELECT count(*) FROM reporting_customers) + CASE WHEN error IS NULL THEN n ELSE 0 END
+         AS target_count,
+       CASE WHEN error IS NULL THEN n ELSE 0 END AS migrated_count,
+       (SELECT count(*) FROM legacy_customers) - CASE WHEN error IS NULL THEN n ELSE 0 END
+         AS rejected_count
+FROM e"""
+
+MIGRATE_CUSTOMERS_STRICT_SQL = _new_customer_checks(True) + """,
+m AS (SELECT count_if(customer_id IN (SELECT customer_id FROM reporting_customers)) AS before,
+             count_if(customer_id IS NOT NULL) AS keyed FROM legacy_customers)
+SELECT CAST(CASE WHEN error IS NULL THEN 0 ELSE 1 END AS INTEGER) AS status, error,
+       (SELECT count(*) FROM legacy_customers) AS source_count,
+       (SELECT count(*) FROM reporting_customers) + CASE WHEN error IS NULL THEN n ELSE 0 END
+         AS target_count,
+       CASE WHEN error IS NULL THEN keyed ELSE before END AS migrated_count,
+       (SELECT count(*) FROM legacy_customers) - CASE WHEN error IS NULL THEN keyed ELSE before END
+         AS rejected_count
+FROM e, m"""
+
+MIGRATE_ORDERS_SQL = """
+WITH new AS (SELECT * FROM legacy_orders l WHERE order_id IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM reporting_orders r WHERE r.order_id = l.order_id)
+             AND customer_id IN (SELECT customer_id FROM reporting_customers)),
+chk AS (SELECT count(*) AS n,
+               (SELECT count(*) FROM (SELECT order_id FROM new GROUP BY order_id HAVING count(*) > 1))
+                 AS dups FROM new),
+e AS (SELECT *, CASE WHEN dups > 0 THEN 'duplicate key: two or more new rows share an order_id' END
+        AS error FROM chk),
+m AS (SELECT count_if(order_id IN (SELECT order_id FROM reporting_orders)) AS before,
+             count_if(order_id IN (SELECT order_id FROM reporting_orders)
+                      OR order_id IN (SELECT order_id FROM new)) AS after FROM legacy_orders)
+SELECT CAST(CASE WHEN error IS NULL THEN 0 ELSE 1 END AS INTEGER) AS status, error,
+       (SELECT count(*) FROM legacy_orders) AS source_count,
+       (SELECT count(*) FROM reporting_orders) + CASE WHEN error IS NULL THEN n ELSE 0 END AS target_count,
+       CASE WHEN error IS NULL THEN after ELSE before END AS migrated_count,
+       (SELECT count(*) FROM legacy_orders) - CASE WHEN error IS NULL THEN after ELSE before END
+         AS rejected_count
+FROM e, m"""
+
+ORACLE_SQL.update({
+    "migrate_customers": MIGRATE_CUSTOMERS_SQL,
+    "migrate_customers_strict": MIGRATE_CUSTOMERS_STRICT_SQL,
+    "migrate_orders": MIGRATE_ORDERS_SQL,
+})

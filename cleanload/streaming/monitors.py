@@ -81,15 +81,20 @@ def feed_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_counts(feed: DataFrame, window_col) -> DataFrame:
     """The hourly quality counts over ``feed`` grouped by ``window_col``."""
-    date = C.parse_date("order_date")
-    return (feed.groupBy(window_col.alias("w"))
+    # Cleanse once in a projection; the aggregate then reads plain columns.
+    rows = feed.select(window_col.alias("w"), "order_id", "customer_id",
+                       C.parse_date("order_date").alias("_date"),
+                       C.parse_amount("order_amount").alias("_amount"),
+                       C.standardize_status("order_status").alias("_status"),
+                       utc_date("ingested_at").alias("_ingest_date"))
+    return (rows.groupBy("w")
                 .agg(F.count(F.lit(1)).alias("total_rows"),
                      F.count_if(F.col("order_id").isNull()).alias("null_order_ids"),
                      F.count_if(F.col("customer_id").isNull()).alias("null_customer_ids"),
-                     F.count_if(date.isNull()).alias("bad_dates"),
-                     F.count_if(C.parse_amount("order_amount").isNull()).alias("bad_amounts"),
-                     F.count_if(C.standardize_status("order_status").isNull()).alias("bad_statuses"),
-                     F.count_if(F.date_add(date, 7) < utc_date("ingested_at")).alias("late_rows")))
+                     F.count_if(F.col("_date").isNull()).alias("bad_dates"),
+                     F.count_if(F.col("_amount").isNull()).alias("bad_amounts"),
+                     F.count_if(F.col("_status").isNull()).alias("bad_statuses"),
+                     F.count_if(F.date_add("_date", 7) < F.col("_ingest_date")).alias("late_rows")))
 
 
 def feed_quality_by_hour(spark: SparkSession, root: str, allowed_lateness: str = "1 hour") -> DataFrame:
