@@ -86,6 +86,6 @@ def not_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     once it has measured it -- and ``rows`` are then anti-joined with that
     small result, so an epoch's cost follows the batch, not the history.
     """
-    batch_keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
-    hits = seen.select(key).where(F.col(key).isNotNull()).join(batch_keys, key, "left_semi").distinct()
+    batch_keys = rows.select(key).where(F.col(key).isNotNull())
+    hits = seen.select(key).where(F.col(key).isNotNull()).join(batch_keys, key, "left_semi")
     return rows.join(hits, key, "left_anti").select(*rows.columns)

@@ -73,11 +73,32 @@ def _keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def _undecided_first_versions(batch: DataFrame, key: str, decided: list[DataFrame]) -> DataFrame:
-    """First-version rows of keys that no earlier batch has decided."""
+    """First-version rows of keys that no earlier batch has decided.
+
+    The result is read by several branches of the classification, so it is
+    persisted for the epoch instead of being recomputed by each of them.
+    """
     first = first_versions(batch.where(F.col(key).isNotNull()), key)
-    for d in decided:
-        first = not_seen(first, d, key)
-    return first
+    seen = decided[0].select(key)
+    for d in decided[1:]:
+        seen = seen.unionByName(d.select(key))
+    return not_seen(first, seen, key)
+
+
+class _Epoch:
+    """Frames persisted while one epoch is handled, released at its end."""
+
+    def __init__(self):
+        self.frames: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.frames.append(df.persist())
+        return self.frames[-1]
+
+    def release(self) -> None:
+        for df in self.frames:
+            df.unpersist()
+        self.frames.clear()
 
 
 def _one_row_per_key(rows: DataFrame, key: str, content: list[str]) -> DataFrame:
@@ -86,10 +107,10 @@ def _one_row_per_key(rows: DataFrame, key: str, content: list[str]) -> DataFrame
     return rows.groupBy(*content, "ingested_at").agg(F.min("batch_file").alias("batch_file"))
 
 
-def classify_customer_batch(store: TableStore, batch: DataFrame) -> DataFrame:
+def classify_customer_batch(store: TableStore, batch: DataFrame, epoch: _Epoch) -> DataFrame:
     key, content = "customer_id", CUSTOMER_COLUMNS
-    first = _undecided_first_versions(batch, key, [
-        store.read(M.CUSTOMERS), store.read(CUSTOMER_FEED_QUARANTINE)])
+    first = epoch.keep(_undecided_first_versions(batch, key, [
+        store.read(M.CUSTOMERS), store.read(CUSTOMER_FEED_QUARANTINE)]))
     versions = version_counts(first, key, content)
     mapping = C.cleanse_customer_columns()
     wide = M._any(C.too_wide(mapping[c], w) for c, w in C.CUSTOMER_WIDTHS.items())
@@ -104,10 +125,10 @@ def classify_customer_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     return decided.unionByName(null_keys)
 
 
-def classify_order_batch(store: TableStore, batch: DataFrame) -> DataFrame:
+def classify_order_batch(store: TableStore, batch: DataFrame, epoch: _Epoch) -> DataFrame:
     key, content = "order_id", ORDER_COLUMNS
-    first = _undecided_first_versions(batch, key, [
-        store.read(M.ORDERS), store.read(ORDER_FEED_QUARANTINE), store.read(ORDER_PENDING)])
+    first = epoch.keep(_undecided_first_versions(batch, key, [
+        store.read(M.ORDERS), store.read(ORDER_FEED_QUARANTINE), store.read(ORDER_PENDING)]))
     versions = version_counts(first, key, content)
     classified = L.key_flag(first.join(versions, key, "inner"), store.read(M.CUSTOMERS),
                             "customer_id", "_has_customer", hot_split=True)
@@ -125,8 +146,10 @@ def classify_order_batch(store: TableStore, batch: DataFrame) -> DataFrame:
 
 
 def _classified(store: TableStore, table: str, tag: str, compute) -> DataFrame:
-    """Classify an epoch once; a replayed epoch reads the committed result."""
-    store.commit(table, compute(), tag)
+    """Classify an epoch once; a replayed epoch reads the committed result.
+    Everything the classification persisted is released once it is written."""
+    if not store.is_committed(table, tag):
+        store.commit(table, compute(), tag)
     return store.read_batch(table, tag)
 
 
@@ -146,7 +169,11 @@ def customer_epoch(store: TableStore, batch: DataFrame, epoch: int,
     """Handle one micro-batch of the customer feed."""
     tag = f"c{epoch:09d}"
     load_time = load_time or L.utc_now()
-    cls = _classified(store, CUSTOMER_CLASSIFIED, tag, lambda: classify_customer_batch(store, batch))
+    frames = _Epoch()
+    batch = frames.keep(batch)
+    cls = _classified(store, CUSTOMER_CLASSIFIED, tag,
+                      lambda: classify_customer_batch(store, batch, frames))
+    frames.release()
     mapping = C.cleanse_customer_columns()
     _apply_inserts(store, CUSTOMER_INSERTS, M.CUSTOMERS, tag, lambda: (
         cls.where(F.col("outcome") == INSERT)
@@ -167,7 +194,10 @@ def order_epoch(store: TableStore, batch: DataFrame, epoch: int,
     """Handle one micro-batch of the order feed."""
     tag = f"o{epoch:09d}"
     load_time = load_time or L.utc_now()
-    cls = _classified(store, ORDER_CLASSIFIED, tag, lambda: classify_order_batch(store, batch))
+    frames = _Epoch()
+    batch = frames.keep(batch)
+    cls = _classified(store, ORDER_CLASSIFIED, tag, lambda: classify_order_batch(store, batch, frames))
+    frames.release()
     _apply_inserts(store, ORDER_INSERTS, M.ORDERS, tag,
                    lambda: _order_insert_rows(cls.where(F.col("outcome") == INSERT), load_time))
     store.commit(ORDER_PENDING, cls.where(F.col("outcome") == PENDING).drop("outcome"), tag)
