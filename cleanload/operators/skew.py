@@ -26,9 +26,9 @@ def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) ->
     Counting is a map-side combined aggregate; the result has at most
     ``1 / fraction`` rows.
     """
-    keyed = df.select(key).where(F.col(key).isNotNull())
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = keyed.agg(F.count(F.lit(1)).alias("_total"))
+    counts = (df.select(key).where(F.col(key).isNotNull())
+                .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n").alias("_total"))
     return (counts.crossJoin(total)
                   .where(F.col("_n") > F.col("_total") * F.lit(fraction))
                   .select(key, F.lit(True).alias("_hot")))
