@@ -56,7 +56,7 @@ def violation_array(checks: Sequence[tuple[Column, str, str]]) -> Column:
 
 
 def column_checks(required: Sequence[str], widths: dict[str, int]) -> list[tuple[Column, str, str]]:
-    """The ``required`` and ``too wide`` checks of a contract, in column order."""
+    """The ``required`` and ``too wide`` checks of a table, in column order."""
     checks = [(F.col(c).isNull(), c, "required") for c in required]
     checks += [(too_wide(c, w), c, "too wide") for c, w in widths.items()]
     return checks

@@ -13,7 +13,7 @@ from ..functions import cleanse as C
 from ..operators import constraints as K
 from ..operators import profile as P
 from ..operators import reconcile as R
-from ..sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_CONTRACT, ORDER_COLUMNS, ORDER_CONTRACT
+from ..sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_RULES, ORDER_COLUMNS, ORDER_RULES
 from .retail import legacy_customers, legacy_orders, reporting_customers, reporting_orders
 
 
@@ -190,21 +190,21 @@ def cumulative_load_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def integrity_audit(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every violation of the declared target rules, one row each."""
-    def per_table(df, contract, widths):
-        key = contract.key
+    def per_table(df, rules, widths):
+        key = rules.key
         dup = (K.duplicate_keys(df, key)
                .select(F.col(key).alias("key_value"), F.lit(key).alias("column_name"),
                        F.lit("duplicate key").alias("rule")))
-        cols = K.column_violations(df, key, contract.required, widths).select(
+        cols = K.column_violations(df, key, rules.required, widths).select(
             F.col(key).alias("key_value"), "column_name", "rule")
-        return dup.unionByName(cols).select(F.lit(contract.name).alias("table_name"), "*")
+        return dup.unionByName(cols).select(F.lit(rules.name).alias("table_name"), "*")
     parent = (K.foreign_key_violations(orders.select("order_id", "customer_id"), customers,
                                        "customer_id")
-              .select(F.lit(ORDER_CONTRACT.name).alias("table_name"),
+              .select(F.lit(ORDER_RULES.name).alias("table_name"),
                       F.col("order_id").alias("key_value"), F.lit("customer_id").alias("column_name"),
                       F.lit("missing parent").alias("rule")))
-    return (per_table(customers, CUSTOMER_CONTRACT, CUSTOMER_CONTRACT.widths)
-            .unionByName(per_table(orders, ORDER_CONTRACT, ORDER_CONTRACT.widths))
+    return (per_table(customers, CUSTOMER_RULES, CUSTOMER_RULES.widths)
+            .unionByName(per_table(orders, ORDER_RULES, ORDER_RULES.widths))
             .unionByName(parent))
 
 

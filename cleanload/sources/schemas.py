@@ -1,4 +1,4 @@
-"""Declared schemas and column contracts of the source and reporting tables.
+"""Declared schemas and column rules of the source and reporting tables.
 
 Schemas are fixed and declared, never inferred: raw extracts are read as text
 so that no value is lost or coerced before the cleansing rules see it.
@@ -82,7 +82,7 @@ ORDER_COLUMNS = [f.name for f in LEGACY_ORDERS.fields]
 
 
 @dataclass(frozen=True)
-class TableContract:
+class TableRules:
     """Declared rules of a typed target table: its key, required columns,
     text widths and foreign keys (column -> (parent table, parent column))."""
 
@@ -98,7 +98,7 @@ class TableContract:
         return [f.name for f in self.schema.fields]
 
 
-CUSTOMER_CONTRACT = TableContract(
+CUSTOMER_RULES = TableRules(
     name="reporting_customers",
     schema=REPORTING_CUSTOMERS,
     key="customer_id",
@@ -106,7 +106,7 @@ CUSTOMER_CONTRACT = TableContract(
     widths={"first_name": 50, "last_name": 50, "email": 100, "phone": 20, "city": 50, "state": 2},
 )
 
-ORDER_CONTRACT = TableContract(
+ORDER_RULES = TableRules(
     name="reporting_orders",
     schema=REPORTING_ORDERS,
     key="order_id",
