@@ -189,3 +189,16 @@ def test_audit_rows_written_per_run(spark):
     assert audit["reporting_orders"].source_count == o.source_count
     assert audit["reporting_customers"].finished_at <= audit["reporting_orders"].started_at
     assert all(r.status == 0 for r in audit.values())
+
+
+def test_failed_run_still_writes_its_audit_row(spark):
+    store, source = make_store(spark)
+
+    def broken():
+        raise RuntimeError("made-up failure for the test")
+    with pytest.raises(RuntimeError):
+        M.audited(store, M.CUSTOMERS, broken)
+    M.audited(store, M.CUSTOMERS, lambda: M.load_customers_quarantine(store, source))
+    rows = sorted(store.read(M.AUDIT).collect(), key=lambda r: r.started_at)
+    assert [r.status for r in rows] == [1, 0]
+    assert rows[0].run_id != rows[1].run_id
