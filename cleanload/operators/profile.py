@@ -114,14 +114,3 @@ def anti_join(child: DataFrame, parent_keys: DataFrame, on: str,
     keys = parent_keys.select(on).where(F.col(on).isNotNull())
     return _key_join(child.where(F.col(on).isNotNull()), keys, on, "left_anti", hot_split)
 
-
-def unpivot_one_row(df: DataFrame, id_cols: dict[str, str], value_name: str,
-                    name_col: str = "column_name") -> DataFrame:
-    """Turn a one-row frame of counts into one row per column."""
-    cols = df.columns
-    return df.select(
-        *[F.lit(v).alias(k) for k, v in id_cols.items()],
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias(name_col), F.col(c).alias(value_name)) for c in cols
-        ])).alias("kv"),
-    ).select(*id_cols.keys(), "kv.*")
