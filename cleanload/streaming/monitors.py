@@ -8,8 +8,9 @@
 * ``late_order_arrivals`` -- a filter plus watermarked de-duplication, written
   by the exactly-once Parquet file sink.
 * ``running_customer_totals`` and ``orders_waiting_for_customer`` -- stateful
-  jobs whose state (first versions of orders, first arrivals of customers)
-  is kept in committed tables, one keyed commit per epoch.
+  jobs whose state (first versions of orders, per-customer deltas, first
+  arrivals of customers) is kept in committed tables, one keyed commit per
+  epoch, so a replayed epoch adds nothing twice.
 """
 
 from __future__ import annotations
@@ -165,6 +166,13 @@ def late_order_arrivals(spark: SparkSession, root: str, max_days: int = 7,
 
 # ---------------------------------------------------- first-version state
 
+CUSTOMER_DELTAS = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("orders", T.LongType()),
+    T.StructField("total_amount", T.DecimalType(20, 2)),
+    T.StructField("last_order_at", T.TimestampType()),
+])
+
 ORDER_FIRSTS = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("customer_id", T.LongType()),
@@ -175,8 +183,9 @@ ORDER_FIRSTS = T.StructType([
 
 
 def order_first_versions(store: TableStore, batch: DataFrame, epoch: int) -> None:
-    """Record the first version of every order first seen in this epoch:
-    counted when its first-instant rows agree, skipped when they differ."""
+    """Record the first version of every order first seen in this epoch --
+    counted when its first-instant rows agree, skipped when they differ --
+    and the epoch's per-customer deltas (orders, spend, latest arrival)."""
     def rows():
         keyed = batch.where(F.col("order_id").isNotNull())
         first = not_seen(first_versions(keyed, "order_id"), store.read("order_firsts"), "order_id")
@@ -188,23 +197,29 @@ def order_first_versions(store: TableStore, batch: DataFrame, epoch: int) -> Non
                    F.min("ingested_at").alias("ingested_at"),
                    (F.max("versions") == 1).alias("counted")))
         return one
-    store.commit("order_firsts", rows(), f"e{epoch:09d}")
+    tag = f"e{epoch:09d}"
+    store.commit("order_firsts", rows(), tag)
+    # Per-customer state: this epoch's counted orders, summed per customer.
+    counted = store.read_batch("order_firsts", tag).where(
+        F.col("counted") & F.col("customer_id").isNotNull())
+    store.commit("customer_deltas", counted.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"),
+        F.max("ingested_at").alias("last_order_at")), tag)
 
 
 def running_customer_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per-customer order counts and spend from the order feed, each order
     counted once by its first version."""
     store = TableStore(spark, new_work_dir(spark, "running_customer_totals"), None,
-                       {"order_firsts": ORDER_FIRSTS})
+                       {"order_firsts": ORDER_FIRSTS, "customer_deltas": CUSTOMER_DELTAS})
     for_each_batch(read_feed_stream(spark, root, "order_feed"),
                    f"{store.work_dir}/_checkpoints/firsts",
                    lambda df, epoch: order_first_versions(store, df, epoch))
-    return (store.read("order_firsts")
-            .where(F.col("counted") & F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"),
-                 F.max("ingested_at").alias("last_order_at")))
+    return (store.read("customer_deltas").groupBy("customer_id")
+            .agg(F.sum("orders").cast("bigint").alias("orders"),
+                 F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"),
+                 F.max("last_order_at").alias("last_order_at")))
 
 
 # ------------------------------------------------- orders waiting for customer
