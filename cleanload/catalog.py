@@ -65,6 +65,7 @@ QUERIES = {
     "load_audit_log": migration.load_audit_log,
     "run_migration": migration.run_migration,
     "resume_interrupted_migration": migration.resume_interrupted_migration,
+    "quarantine_review": migration.quarantine_review,
     "incremental_customer_migration": incremental.incremental_customer_migration,
     "incremental_order_migration": incremental.incremental_order_migration,
     "feed_redelivery_dedup": monitors.feed_redelivery_dedup,

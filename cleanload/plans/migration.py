@@ -598,3 +598,20 @@ def resume_interrupted_migration(spark: SparkSession, root: str,
         pass
     run_loads(store, source)
     return resumed_state(store)
+
+
+def quarantine_review(spark: SparkSession, root: str) -> DataFrame:
+    """Run both quarantine loads and list what they set aside, for steward
+    follow-up: table, key, reason, the raw values as one text, the run that
+    recorded it, and whether the key is in the target after the loads."""
+    store = _store_for(spark, root, "quarantine_review")
+    run_loads(store, Source.at(spark, root))
+
+    def review(quarantine, table, key, cols):
+        rows = store.read(quarantine)
+        present = L.key_flag(rows, store.read(table), key, "key_in_target")
+        return present.select(
+            F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "reason",
+            F.to_json(F.struct(*cols)).alias("raw_values"), "run_id", "key_in_target")
+    return review(CUSTOMER_QUARANTINE, CUSTOMERS, "customer_id", CUSTOMER_COLUMNS).unionByName(
+        review(ORDER_QUARANTINE, ORDERS, "order_id", ORDER_COLUMNS))

@@ -202,3 +202,17 @@ def test_failed_run_still_writes_its_audit_row(spark):
     rows = sorted(store.read(M.AUDIT).collect(), key=lambda r: r.started_at)
     assert [r.status for r in rows] == [1, 0]
     assert rows[0].run_id != rows[1].run_id
+
+
+def test_quarantine_review_lists_every_set_aside_row(spark):
+    root = tables_dir("sf0.001")
+    review = M.quarantine_review(spark, root).collect()
+    store = M.open_store(spark, tempfile.mkdtemp(prefix="store-"), root)
+    c, o = M.run_loads(store, M.Source.at(spark, root))
+    per_table = {}
+    for r in review:
+        per_table[r.table_name] = per_table.get(r.table_name, 0) + 1
+    assert per_table.get("reporting_customers", 0) == c.extra["quarantined_count"]
+    assert per_table.get("reporting_orders", 0) == o.extra["quarantined_count"]
+    assert {r.reason for r in review} <= {"orphan", "duplicate key", "too wide"}
+    assert all(not r.key_in_target for r in review)
