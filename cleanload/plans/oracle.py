@@ -558,19 +558,21 @@ WITH f AS (SELECT * FROM order_feed WHERE order_id IS NOT NULL),
 v AS (SELECT order_id, count(*) AS versions FROM (SELECT DISTINCT {ORDER_COLS} FROM f) GROUP BY order_id),
 t AS (SELECT order_id, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
       FROM f GROUP BY order_id)
-SELECT v.order_id, v.versions::BIGINT AS versions, t.first_ingested_at, t.last_ingested_at,
+SELECT v.order_id, v.versions::BIGINT AS versions,
+       timezone('UTC', t.first_ingested_at) AS first_ingested_at,
+       timezone('UTC', t.last_ingested_at) AS last_ingested_at,
        v.order_id IN (SELECT order_id FROM reporting_orders) AS already_loaded
 FROM v JOIN t USING (order_id) WHERE v.versions >= 2"""
 
 FEED_REDELIVERY_DEDUP_SQL = f"""
 WITH w AS (SELECT *, min(ingested_at) OVER (PARTITION BY {ORDER_COLS}) AS first_at FROM order_feed)
-SELECT {ORDER_COLS}, min(ingested_at) AS first_ingested_at,
+SELECT {ORDER_COLS}, timezone('UTC', min(ingested_at)) AS first_ingested_at,
        min(CASE WHEN ingested_at = first_at THEN batch_file END) AS first_batch_file,
        count(*)::BIGINT AS deliveries
 FROM w GROUP BY {ORDER_COLS}"""
 
 FEED_QUALITY_BY_HOUR_SQL = f"""
-SELECT date_trunc('hour', ingested_at) AS window_start, count(*)::BIGINT AS total_rows,
+SELECT timezone('UTC', date_trunc('hour', ingested_at)) AS window_start, count(*)::BIGINT AS total_rows,
        count_if(order_id IS NULL)::BIGINT AS null_order_ids,
        count_if(customer_id IS NULL)::BIGINT AS null_customer_ids,
        count_if({S.parse_date('order_date')} IS NULL)::BIGINT AS bad_dates,
@@ -580,7 +582,7 @@ SELECT date_trunc('hour', ingested_at) AS window_start, count(*)::BIGINT AS tota
 FROM order_feed GROUP BY 1"""
 
 LATE_ORDER_ARRIVALS_SQL = f"""
-SELECT DISTINCT order_id, d AS order_date, ingested_at,
+SELECT DISTINCT order_id, d AS order_date, timezone('UTC', ingested_at) AS ingested_at,
        CAST(CAST(ingested_at AS DATE) - d AS INTEGER) AS days_late
 FROM (SELECT order_id, ingested_at, {S.parse_date('order_date')} AS d FROM order_feed)
 WHERE order_id IS NOT NULL AND d IS NOT NULL AND CAST(ingested_at AS DATE) - d > 7"""
@@ -597,15 +599,16 @@ counted AS (SELECT DISTINCT fv.order_id, fv.customer_id, {S.parse_amount('fv.ord
                    fv.ingested_at
             FROM fv JOIN v USING (order_id) WHERE v.versions = 1)
 SELECT customer_id, count(*)::BIGINT AS orders,
-       CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS total_amount, max(ingested_at) AS last_order_at
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS total_amount,
+       timezone('UTC', max(ingested_at)) AS last_order_at
 FROM counted WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 ORDERS_WAITING_FOR_CUSTOMER_SQL = f"""
 WITH oa AS (SELECT DISTINCT order_id, customer_id, ingested_at AS order_arrived_at
             FROM ({ORDER_FEED_FIRST_VERSIONS}) WHERE customer_id IS NOT NULL)
-SELECT oa.order_id, oa.customer_id, oa.order_arrived_at,
-       (SELECT min(c.ingested_at) FROM customer_feed c
-        WHERE c.customer_id = oa.customer_id AND c.ingested_at > oa.order_arrived_at) AS customer_arrived_at,
+SELECT oa.order_id, oa.customer_id, timezone('UTC', oa.order_arrived_at) AS order_arrived_at,
+       timezone('UTC', (SELECT min(c.ingested_at) FROM customer_feed c
+        WHERE c.customer_id = oa.customer_id AND c.ingested_at > oa.order_arrived_at)) AS customer_arrived_at,
        (epoch_us((SELECT min(c.ingested_at) FROM customer_feed c
                   WHERE c.customer_id = oa.customer_id AND c.ingested_at > oa.order_arrived_at))
         - epoch_us(oa.order_arrived_at)) // 3600000000 AS waited_hours
