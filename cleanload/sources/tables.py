@@ -47,13 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their intermediate and output tables below it so that every
     executor can reach them and lost executors never lose committed work.  A
-    session without the setting (a local run) gets a fresh folder of its own,
-    which is also registered as the session's checkpoint folder.
+    local-mode session without the setting gets a fresh folder of its own,
+    also registered as the session's checkpoint folder; a cluster session
+    without it is refused, since a machine-local folder would not be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="cleanload-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
