@@ -26,22 +26,6 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-class Tables:
-    """The tables of one source root, read lazily under declared schemas."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
-
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
