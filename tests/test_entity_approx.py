@@ -174,3 +174,11 @@ def test_layout_round_trip_and_pruning(spark):
     want = src.groupBy("order_status").agg(F.count(F.lit(1)).alias("n"),
                                            F.count_distinct("customer_id").alias("c")).collect()
     assert got == {r.order_status: (r.n, r.c) for r in want}
+
+
+def test_near_duplicates_match_brute_force_on_odd_rows(spark):
+    root = tables_dir("odd")
+    want = brute_force_pairs(names_of(spark, legacy_customers(spark, root).where("customer_id is not null")))
+    got = {(r.customer_id_a, r.customer_id_b): r.similarity
+           for r in entity.near_duplicate_customers(spark, root).collect()}
+    assert set(got) == set(want)
