@@ -5,8 +5,8 @@
   of the group (a star), which has the same connected components.
 * ``connected_components`` labels every node with the smallest node of its
   component by iterated min-label propagation with pointer jumping; each
-  round is a join and an aggregate, and the lineage is cut every round with a
-  reliable checkpoint.
+  round is two salted joins and an aggregate, and the lineage is cut every
+  round with a reliable checkpoint.
 * ``trigram_similarity_pairs`` finds all pairs of strings whose trigram sets
   have Jaccard similarity of at least a threshold, exactly, by prefix
   filtering: sets are ordered rarest gram first, and two sets that reach the
@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .skew import salted_join
+
 
 def link_by_shared_values(pairs: DataFrame, node: str, value: str) -> DataFrame:
     """Edges ``(src, dst)`` linking every node to the smallest node sharing
     one of its non-NULL values."""
     p = pairs.where(F.col(value).isNotNull()).select(node, value).distinct()
     hubs = p.groupBy(value).agg(F.min(node).alias("hub"))
-    return (p.join(hubs, value, "inner")
+    return (salted_join(p, hubs, value, "inner")
              .where(F.col(node) != F.col("hub"))
              .select(F.col(node).alias("src"), F.col("hub").alias("dst")))
 
@@ -49,15 +51,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
     labels = _checkpointed(nodes.select(F.col(node).alias("v")).distinct()
                            .withColumn("label", F.col("v")))
     for _ in range(max_rounds):
-        from_neighbours = (und.join(labels.withColumnRenamed("v", "b"), "b", "inner")
+        # A hub shared by a large share of the nodes is a hot join key on both
+        # joins of a round, so both are salted.
+        from_neighbours = (salted_join(und, labels.withColumnRenamed("v", "b"), "b", "inner")
                            .select(F.col("a").alias("v"), "label"))
         proposed = (labels.unionByName(from_neighbours)
                     .groupBy("v").agg(F.min("label").alias("label")))
-        jumped = (proposed.alias("p")
-                  .join(proposed.alias("q"), F.col("p.label") == F.col("q.v"), "left")
-                  .select(F.col("p.v").alias("v"),
-                          F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label")))
-                           .alias("label")))
+        targets = proposed.select(F.col("v").alias("label"), F.col("label").alias("next"))
+        jumped = (salted_join(proposed, targets, "label", "left")
+                  .select("v", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label")))
+                          .alias("label")))
         jumped = _checkpointed(jumped)
         changed = (jumped.alias("n").join(labels.alias("o"), "v")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())

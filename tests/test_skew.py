@@ -37,3 +37,36 @@ def test_salted_join_equals_plain_join(skewed, how):
     salted = salted_join(child, parent, "k", how, fraction=0.2, salts=8)
     assert sorted(salted.columns) == sorted(plain.columns)
     assert rows(salted) == rows(plain.select(*salted.columns))
+
+
+def test_components_with_a_value_shared_by_a_third_of_ids(spark):
+    from cleanload.operators.entity import connected_components, link_by_shared_values
+    # Made-up contact rows: every third id shares one junk email, ids also
+    # chain through phones in pairs, and some ids have no contact at all.
+    rows = []
+    for i in range(1, 601):
+        rows.append((i, "junk@x.zz" if i % 3 == 0 else f"u{i}@x.zz", f"p{(i + 1) // 2}" if i % 5 else None))
+    df = spark.createDataFrame(rows, "id long, email string, phone string")
+    edges = link_by_shared_values(df, "id", "email").unionByName(link_by_shared_values(df, "id", "phone"))
+    got = {r.id: r.component for r in connected_components(df.select("id"), edges, "id").collect()}
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    groups = {}
+    for i, email, phone in rows:
+        find(i)
+        for v in (("e", email), ("p", phone)):
+            if v[1] is not None:
+                groups.setdefault(v, []).append(i)
+    for ids in groups.values():
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    want = {i: min(j for j in parent if find(j) == find(i)) for i in parent}
+    assert got == want
