@@ -5,8 +5,8 @@
   of the group (a star), which has the same connected components.
 * ``connected_components`` labels every node with the smallest node of its
   component by iterated min-label propagation with pointer jumping; each
-  round is two salted joins and an aggregate, and the lineage is cut every
-  round with a reliable checkpoint.
+  round is two joins (edges into hub nodes salted) and an aggregate, and the
+  lineage is cut every round with a reliable checkpoint.
 * ``trigram_similarity_pairs`` finds all pairs of strings whose trigram sets
   have Jaccard similarity of at least a threshold, exactly, by prefix
   filtering: sets are ordered rarest gram first, and two sets that reach the
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .skew import salted_join
+from .skew import hot_keys, salted_join
 
 
 def link_by_shared_values(pairs: DataFrame, node: str, value: str) -> DataFrame:
@@ -48,17 +48,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .distinct())
     und = _checkpointed(und)
+    # Nodes with a large share of the edges (hubs of a widely shared value)
+    # are found once; the edges never change between rounds.
+    hubs = _checkpointed(hot_keys(und, "b"))
     labels = _checkpointed(nodes.select(F.col(node).alias("v")).distinct()
                            .withColumn("label", F.col("v")))
     for _ in range(max_rounds):
-        # A hub shared by a large share of the nodes is a hot join key on both
-        # joins of a round, so both are salted.
-        from_neighbours = (salted_join(und, labels.withColumnRenamed("v", "b"), "b", "inner")
+        # Edges into a hub are salted; the aggregate combines a hub's many
+        # proposals map-side; the label jump is left to adaptive skew splits.
+        from_neighbours = (salted_join(und, labels.withColumnRenamed("v", "b"), "b", "inner",
+                                       hot=hubs)
                            .select(F.col("a").alias("v"), "label"))
         proposed = (labels.unionByName(from_neighbours)
                     .groupBy("v").agg(F.min("label").alias("label")))
         targets = proposed.select(F.col("v").alias("label"), F.col("label").alias("next"))
-        jumped = (salted_join(proposed, targets, "label", "left")
+        jumped = (proposed.join(targets, "label", "left")
                   .select("v", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label")))
                           .alias("label")))
         jumped = _checkpointed(jumped)

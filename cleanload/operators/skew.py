@@ -35,13 +35,15 @@ def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) ->
 
 
 def salted_join(child: DataFrame, parent: DataFrame, on: str, how: str,
-                fraction: float = DEFAULT_HOT_FRACTION, salts: int = DEFAULT_SALTS) -> DataFrame:
+                fraction: float = DEFAULT_HOT_FRACTION, salts: int = DEFAULT_SALTS,
+                hot: DataFrame | None = None) -> DataFrame:
     """``child.join(parent, on, how)`` with hot keys of ``child`` salted.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  The output
-    has the columns the plain join would have.
+    has the columns the plain join would have.  ``hot`` may pass a hot-key set
+    (``hot_keys`` output) computed once for repeated joins on the same keys.
     """
-    hot = F.broadcast(hot_keys(child, on, fraction))
+    hot = F.broadcast(hot if hot is not None else hot_keys(child, on, fraction))
     salt_col = "_salt"
     c = (child.join(hot, on, "left")
               .withColumn(salt_col, F.when(F.col("_hot"), F.pmod(F.xxhash64(*child.columns), F.lit(salts)))
