@@ -4,8 +4,7 @@
   emitting all pairs of a value group: every id is linked to the smallest id
   of the group (a star), which has the same connected components.
 * ``connected_components`` labels every node with the smallest node of its
-  component by iterated min-label propagation with pointer jumping; each
-  round is two joins (edges into hub nodes salted) and an aggregate, and the
+  component by drawing each component into a star around that node; the
   lineage is cut every round with a reliable checkpoint.
 * ``trigram_similarity_pairs`` finds all pairs of strings whose trigram sets
   have Jaccard similarity of at least a threshold, exactly, by prefix
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .skew import hot_keys, salted_join
+from .skew import salted_join
 
 
 def link_by_shared_values(pairs: DataFrame, node: str, value: str) -> DataFrame:
@@ -35,43 +34,43 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """``(node, component)`` with the component's smallest node as label.
 
-    Every round, each node takes the smallest label among itself and its
-    neighbours (one join and one aggregate), then jumps to its label's label.
-    Rounds stop when no label changes; the number of rounds grows with the
-    logarithm of the component diameter, not with the data.
+    Alternates two steps until no edge changes.  The first links every larger
+    neighbour of a node to the smallest node next to it, the second does the
+    same for the smaller neighbours.  Both keep the components and pull them
+    towards stars around their smallest node, so a chain of n nodes needs
+    rounds in the order of log n, and a component of any length is finished.
+    Each step is one pre-aggregated minimum per node and a join back on the
+    node, whose skewed partitions adaptive execution splits.
     """
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .distinct())
-    und = _checkpointed(und)
-    # Nodes with a large share of the edges (hubs of a widely shared value)
-    # are found once; the edges never change between rounds.
-    hubs = _checkpointed(hot_keys(und, "b"))
-    labels = _checkpointed(nodes.select(F.col(node).alias("v")).distinct()
-                           .withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
-        # Edges into a hub are salted; the aggregate combines a hub's many
-        # proposals map-side; the label jump is left to adaptive skew splits.
-        from_neighbours = (salted_join(und, labels.withColumnRenamed("v", "b"), "b", "inner",
-                                       hot=hubs)
-                           .select(F.col("a").alias("v"), "label"))
-        proposed = (labels.unionByName(from_neighbours)
-                    .groupBy("v").agg(F.min("label").alias("label")))
-        targets = proposed.select(F.col("v").alias("label"), F.col("label").alias("next"))
-        jumped = (proposed.join(targets, "label", "left")
-                  .select("v", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label")))
-                          .alias("label")))
-        jumped = _checkpointed(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), "v")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if not changed:
+    e = _checkpointed(edges.where(F.col("src") != F.col("dst"))
+                      .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                      .distinct())
+    seen = _fingerprint(e)
+    while True:
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.where(F.col("v") > F.col("u")).join(low, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        linked = large.join(least, "u")
+        small = (linked.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        e = _checkpointed(small)
+        now = _fingerprint(e)
+        if now == seen:
             break
-    return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
+        seen = now
+    labels = e.groupBy(F.col("u").alias(node)).agg(F.min("v").alias("component"))
+    return (nodes.select(node).distinct().join(labels, node, "left")
+            .select(node, F.coalesce("component", node).alias("component")))
+
+
+def _fingerprint(edges: DataFrame):
+    """Row count and an order-free checksum, equal for equal edge sets."""
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
 
 
 def trigrams(text: Column) -> Column:

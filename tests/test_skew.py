@@ -70,3 +70,15 @@ def test_components_with_a_value_shared_by_a_third_of_ids(spark):
                 parent[max(a, b)] = min(a, b)
     want = {i: min(j for j in parent if find(j) == find(i)) for i in parent}
     assert got == want
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    import random
+
+    from cleanload.operators.entity import connected_components
+    ids = list(range(1000))
+    random.Random(5).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in [*ids, 5000]], "id long")
+    got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {**{i: 0 for i in ids}, 5000: 5000}
