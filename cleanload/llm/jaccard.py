@@ -8,14 +8,14 @@ distance, which is a metric, is at most 0.2.
    shingle first; two linked sets must share one of their first
    ``n - ceil(0.8 n) + 1`` shingles, so a document joins the regions of those
    and no others.  Shingles that occur once form no region.
-2. In each region a pivot document is picked and the distance of every member
-   to it is computed.  Members within 0.2 are linked through the pivot.
-   A member beyond can only link with members whose distance to the pivot
-   differs by at most 0.2: these windows, boundary documents included, make up
-   the region that is joined next, with a pivot of its own.
-3. Regions with few members left beyond their pivots compare those members
-   with their windows directly.  What counts as few grows fourfold a round, so
-   regions that pivots don't thin out end as well.
+2. Each region picks the member with the fewest shingles of its own as pivot.
+   All members that meet one pivot form its cell.  They keep what tells them from
+   the pivot: by those differences any two of them can be compared exactly.
+3. Members within 0.2 of the pivot are linked through it.  A member beyond can
+   only link with members whose distance to the pivot differs by at most 0.2:
+   this window, boundary documents included, is joined next, by a pivot of its
+   own or, once few members lie beyond all pivots, directly.  What counts as few
+   grows each round, so cells that pivots can't thin out end as well.
 
 Documents with equal sets count as one throughout, so thousands of copies cost
 one row each.
@@ -35,7 +35,8 @@ from .counts import corpus_levels
 from .words import WordHashes, texts, windows
 
 SHINGLE = 5
-FEW = 16
+FEW = 64
+GROWTH = 8
 
 
 def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -45,11 +46,11 @@ def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``(id, n, digest, regions, places, shingles)`` for every document.
+    """``(id, n, own, digest, regions, shingles)`` for every document.
 
-    ``regions`` are the shared shingles that the document must meet any partner
-    at and ``places`` their places in its order; the set itself is kept only
-    where there are any.
+    ``own`` counts the shingles that no other document has, and ``regions`` are
+    the shared ones at one of which the document must meet any partner.  The set
+    itself is kept only where there are any.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
@@ -68,38 +69,57 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 n = len(found)
                 level = levels.value.of(found)
                 first = np.lexsort((found, level))[:n - -(-4 * n // 5) + 1] if n else np.empty(0, np.int64)
-                places = np.flatnonzero(level[first])
-                out.append((n, xxhash.xxh3_128_digest(found.tobytes()), found[first[places]].view(np.int64),
-                            places.astype(np.int32), found.tobytes() if len(places) else None))
-            n, digest, regions, places, sets = zip(*out) if out else ((),) * 5
+                shared = found[first[level[first] > 0]]
+                out.append((n, int(np.count_nonzero(level == 0)), xxhash.xxh3_128_digest(found.tobytes()),
+                            shared.view(np.int64), found.tobytes() if len(shared) else None))
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                 pa.array(regions, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32())),
-                 pa.array(sets, pa.binary())], ["id", "n", "digest", "regions", "places", "shingles"])
+                [batch.column(0), *(pa.array(c, kind) for c, kind in zip(zip(*out) if out else [()] * 5, kinds))],
+                ["id", "n", "own", "digest", "regions", "shingles"])
 
-    return rows.mapInArrow(ordered, "id long, n long, digest binary, regions array<long>, places array<int>, "
-                                    "shingles binary")
+    return rows.mapInArrow(ordered, "id long, n long, own long, digest binary, regions array<long>, shingles binary")
 
 
-def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(a, b, shared, total)``: the shingles two sets share, and have in all."""
-    def meet(batches):
+def around_pivots(members: DataFrame) -> DataFrame:
+    """Cell members with ``apart``, the shingles that only one of ``mine`` and
+    ``pivots`` holds, and how far that puts them from the pivot."""
+    own = ["cell", "id", "n", "own", "via", "pivot", "m"]
+
+    def differ(batches):
         for batch in batches:
-            x, y = batch.column("x"), batch.column("y")
-            shared = [len(np.intersect1d(np.frombuffer(p.as_py(), np.uint64), np.frombuffer(q.as_py(), np.uint64), True))
-                      for p, q in zip(x, y)]
-            total = [(len(p.as_buffer()) + len(q.as_buffer())) // 8 - s for p, q, s in zip(x, y, shared)]
+            apart = [np.setxor1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), True)
+                     for x, y in zip(batch.column("mine"), batch.column("pivots"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(total, pa.int64())],
-                ["a", "b", "shared", "total"])
-
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(meet, "a long, b long, shared long, total long")
-
+                [*map(batch.column, own), pa.array([len(x) for x in apart], pa.int64()),
+                 pa.array([x.tobytes() for x in apart], pa.binary())], [*own, "size", "apart"])
+
+    found = members.select(*own, "mine", "pivots").mapInArrow(
+        differ, ", ".join(f"{c} long" for c in [*own, "size"]) + ", apart binary")
+    # |x or y| = (n + m + size) / 2, so similarity 0.8 is 9 * size <= n + m.
+    near = 9 * F.col("size") <= F.col("n") + F.col("m")
+    return found.select("cell", "id", "n", "own", "via", "pivot", "size", "apart", near.alias("near"),
+                        (2 * F.col("size") / (F.col("n") + F.col("m") + F.col("size"))).alias("distance"))
+
+
+def cell_links(cells: DataFrame) -> DataFrame:
+    """Links between members of a cell that no pivot connects, compared directly."""
+    x, y = cells.where("away").alias("x"), cells.alias("y")
+    window = 9 * F.abs(F.col("x.size") - F.col("y.size")) <= F.col("x.n") + F.col("y.n")
+    alike = 10 * F.least("x.n", "y.n") >= 8 * F.greatest("x.n", "y.n")
+    pairs = x.join(y, F.col("x.cell") == F.col("y.cell")).where(
+        (~F.col("y.away") | (F.col("x.id") < F.col("y.id"))) & ~F.coalesce(F.col("x.via") == F.col("y.via"), F.lit(False))
+        & window & alike).select(
+        F.col("x.id").alias("src"), F.col("y.id").alias("dst"), (F.col("x.n") + F.col("y.n")).alias("total"),
+        F.col("x.apart").alias("p"), F.col("y.apart").alias("q"))
+
+    def link(batches):
+        for batch in batches:
+            size = [len(np.setxor1d(np.frombuffer(p.as_buffer(), np.uint64), np.frombuffer(q.as_buffer(), np.uint64), True))
+                    for p, q in zip(batch.column("p"), batch.column("q"))]
+            near = pa.array(9 * np.array(size, np.int64) <= batch.column("total").to_numpy())
+            yield batch.select(["src", "dst"]).filter(near)
 
-def linked(pairs: DataFrame) -> DataFrame:
-    return pairs.where("100 * shared >= 80 * total").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return pairs.mapInArrow(link, "src long, dst long")
 
 
 def region_links(sets: DataFrame) -> DataFrame:
@@ -108,41 +128,40 @@ def region_links(sets: DataFrame) -> DataFrame:
     Links between two documents that both link to a pivot are left out, since
     the pivot connects them.
     """
-    members = sets.select("id", "n", F.explode(F.arrays_zip("regions", "places")).alias("r")).select(
-        F.col("r.regions").alias("region"), "id", "n", F.col("r.places").alias("place"), F.lit(1.0).alias("distance"))
-    shared = members.groupBy("region").agg(F.count("*").alias("size")).where("size > 1").select("region")
-    members = members.join(shared, "region").checkpoint()
-    links, most = [], FEW
+    def first(*cells):
+        # The hash makes regions with the same members agree on a pivot.
+        return F.min(F.struct(F.col("own"), F.xxhash64("id"), F.col("id"), *cells))
+
+    members = sets.select("id", "own", F.explode("regions").alias("region"))
+    pivots = (members.groupBy("region").agg(first()["id"].alias("pivot"), F.count("*").alias("size"))
+              .where("size > 1").select("region", "pivot"))
+    met = members.join(pivots, "region").where("id != pivot").select("id", "pivot").distinct()
+    cells = around_pivots(
+        met.join(sets.select("id", "n", "own", F.col("shingles").alias("mine")), "id")
+        .join(sets.select(F.col("id").alias("pivot"), F.col("n").alias("m"), F.col("shingles").alias("pivots")), "pivot")
+        .withColumns({"cell": F.col("pivot"), "via": F.lit(None).cast("long")})).checkpoint()
+    links, few = [], FEW
     while True:
-        # Documents beyond all pivots so far go first; the hash makes regions with the same members agree on one.
-        rank = F.struct(F.col("distance") <= 0.2, F.xxhash64("id"), "id")
-        pivots = members.groupBy("region").agg(F.min(rank)["id"].alias("pivot"))
-        placed = members.join(pivots, "region")
-        pairs = measured(placed.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-                         .distinct(), sets).checkpoint()
-        links.append(linked(pairs))
-        near = pairs.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "shared", "total")
-        around = placed.where("id != pivot").drop("distance").join(near, ["id", "pivot"]).select(
-            "region", "id", "n", "place", (100 * F.col("shared") >= 80 * F.col("total")).alias("near"),
-            (1 - F.col("shared") / F.col("total")).alias("distance"))
-        beyond = around.where("not near").groupBy("region").agg(
-            F.count("*").alias("beyond"), F.min("distance").alias("closest"))
+        links.append(cells.where("near").select(F.col("id").alias("src"), F.col("pivot").alias("dst")))
+        # ``via`` names members that pivots connect: the cell itself, or a later pivot not connected to it so far.
+        home = F.expr("near and (pivot = cell or via <=> cell)")
+        pivot = cells.groupBy("cell").agg(F.max(home).alias("home"), F.min(F.when(~F.col("near"), F.col("distance")))
+                                          .alias("closest"))
         # 1e-9 keeps rounding from closing a window on a document at its very edge.
-        left = around.join(beyond, "region").where("not near or distance >= closest - 0.2 - 1e-9").checkpoint()
-        few = left.where(F.col("beyond") <= most)
-        x, y = few.where("not near").alias("x"), few.alias("y")
-        bound = (F.least("x.place", "y.place") + 1
-                 + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) - 1)
-        rest = (x.join(y, "region").where((F.col("y.near") | (F.col("x.id") < F.col("y.id")))
-                                          & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 0.2 + 1e-9)
-                                          & (10 * F.least("x.n", "y.n") >= 8 * F.greatest("x.n", "y.n"))
-                                          & (9 * bound >= 4 * (F.col("x.n") + F.col("y.n"))))
-                .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-        links.append(linked(measured(rest, sets)).checkpoint())
-        members = left.where(F.col("beyond") > most).select("region", "id", "n", "place", "distance")
-        if members.isEmpty():
+        left = cells.join(pivot, "cell").where("not near or distance >= closest - 0.2 - 1e-9").withColumn(
+            "via", F.expr("if(near and home, cell, coalesce(via, if(near, pivot, null)))")).withColumn(
+            "away", F.coalesce(F.col("via") != F.col("cell"), F.lit(True))).drop("home", "closest")
+        left = left.join(left.groupBy("cell").agg(F.count_if("away").alias("beyond")).where("beyond > 0"), "cell")
+        links.append(cell_links(left.where(F.col("beyond") <= few)).checkpoint())
+        large = left.where(F.col("beyond") > few)
+        new = large.where("away").groupBy("cell").agg(first(F.col("n"), F.col("apart")).alias("p"))
+        cells = around_pivots(
+            large.drop("pivot").join(new, "cell").where("id != p.id")
+            .select("cell", "id", "n", "own", "via", F.col("p.id").alias("pivot"), F.col("p.n").alias("m"),
+                    F.col("apart").alias("mine"), F.col("p.apart").alias("pivots"))).checkpoint()
+        if cells.isEmpty():
             break
-        most *= 4
+        few *= GROWTH
     out = links[0]
     for more in links[1:]:
         out = out.unionByName(more)
@@ -161,7 +180,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     equal = found.where("n > 0").groupBy("digest").agg(F.min("id").alias("same_as"))
     first = found.where("n > 0").select("id", "digest").join(equal, "digest").select("id", "same_as").checkpoint()
     sets = (found.where("shingles is not null").join(first.where("id = same_as").select("id"), "id")
-            .select("id", "n", "regions", "places", "shingles").checkpoint())
+            .select("id", "n", "own", "regions", "shingles").checkpoint())
     links = region_links(sets)
     nodes = links.select(F.col("src").alias("same_as")).union(links.select("dst")).distinct()
     groups = connected_components(nodes, links, "same_as")

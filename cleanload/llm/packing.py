@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right
 from collections import Counter, defaultdict
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -34,37 +35,67 @@ from .words import texts
 SEQUENCE = 4096
 END_OF_TEXT = 1
 TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 TRIES = 400
 
 
+class WordEncoder:
+    """Encodes texts word by word and remembers the words.
+
+    The tokenizer drops white space and case, and keeps a full stop or comma
+    after a letter apart, so the ids of a text are those of its parts in a row.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.words, self.parts = Tokenizer.from_file(path), {}, {}
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers."""
+        words = text.split()
+        new = {w for w in words if w not in self.words}
+        if new:
+            self.learn(new)
+        ids = b"".join(map(self.words.__getitem__, words))
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+            self.parts.clear()
+        return ids
+
+    def learn(self, words: set[bytes]) -> None:
+        split = {}
+        for w in words:
+            low = w.lower()
+            split[w] = (low[:-1], low[-1:]) if low[-1:] in (b".", b",") and low[-2:-1].isalpha() else (low, b"")
+        new = list({part for parts in split.values() for part in parts if part not in self.parts})
+        found = self.tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
+        self.parts.update((part, np.array(f.ids, "<u4").tobytes()) for part, f in zip(new, found))
+        self.words.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in split.items())
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
                  size: int = SEQUENCE) -> DataFrame:
     """``(key, piece, start, length, ids)``: token ids in pieces of at most ``size``.
 
     ``ids`` are little-endian unsigned 32-bit numbers.  Every document ends in
     ``END_OF_TEXT``, which is all there is of a NULL or blank text.  Documents
-    that fit are one piece.  The tokenizer drops white space, so each word is
-    encoded once and remembered.
+    that fit are one piece.
     """
     def cut(batches):
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, known = Tokenizer.from_file(tokenizer), {}
-        end = np.uint32(END_OF_TEXT).tobytes()
+        encoder, end = word_encoder(tokenizer), np.uint32(END_OF_TEXT).tobytes()
         for batch in batches:
             out = []
             for doc, t in zip(batch.column(0).to_pylist(), texts(batch)):
-                words = t.split()
-                new = list({w for w in words if w not in known})
-                if new:
-                    found = encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                    known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found))
-                ids = b"".join(map(known.__getitem__, words)) + end
+                ids = encoder.encode(t) + end
                 out += [(doc, at // (4 * size), at // 4, min(size, (len(ids) - at) // 4), ids[at:at + 4 * size])
                         for at in range(0, len(ids), 4 * size)]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, kind) for c, kind in zip(zip(*out), [batch.schema.field(0).type, pa.int32(), pa.int64(),
@@ -189,7 +220,8 @@ def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     checksum of its token ids.  ``tokenizer`` defaults to the one in TOKENIZER_DIR."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = token_pieces(docs, tokenizer).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces)
+    checkpoint_root(docs.sparkSession)
+    return pack(pieces.checkpoint())  # sorting reads its input twice
 
 
 def document_packing(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,10 @@ def documents(seed: int = 1, n: int = 60, words: int = 40) -> list[tuple[int, st
             for _ in range(r.choice([0, 1, 1, 2, 5])):
                 near[r.randrange(len(near))] = r.choice(["new", "NEW", f"n{r.randrange(99)}"])
             rows.append(r.choice([" ", "\n", "  "]).join(near))
+    drift = fresh(60)
+    for at in r.sample(range(60), 40):  # a chain in which only neighbours are alike
+        drift[at] = f"d{at}"
+        rows.append(" ".join(drift))
     rows += ["x y " * 900, "x y " * 901, "long " + " ".join(fresh(9000))]
     ids = r.sample(range(10 * len(rows)), len(rows))
     return list(zip(ids, rows))

@@ -33,9 +33,10 @@ def groups(rows):
     return {i: (len(sets[i]), find(i)) for i in ids}
 
 
-@pytest.mark.parametrize("few", [1, 16])
+@pytest.mark.parametrize("few", [0, 64])
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch, few):
     monkeypatch.setattr(J, "FEW", few)
+    monkeypatch.setattr(J, "GROWTH", 8 if few else 1)
     rows = documents()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, region string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in J.near_duplicates(docs).collect()}

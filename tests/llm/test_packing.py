@@ -56,8 +56,18 @@ def test_plan_uses_every_piece_and_few_sequences():
             for n in lengths:
                 used[n] += times
         assert used == counts and len(steps) <= 2 * len(counts)
-        if spread < 100:
-            assert sum(s.times for s in steps) <= -(-sum(n * k for n, k in counts.items()) // 4096) * 1.002 + 1
+        assert sum(s.times for s in steps) <= best_fit(counts)
+
+
+def best_fit(counts):
+    """Sequences that best fit needs, longest piece first."""
+    room = Counter()
+    for n in sorted(counts.elements(), reverse=True):
+        at = next((r for r in range(n, 4097) if room[r] > 0), 4096)
+        if room[at] > 0:
+            room[at] -= 1
+        room[at - n] += 1
+    return sum(room.values())
 
 
 def test_empty_table(spark):
