@@ -29,7 +29,7 @@ from .words import MULTIPLIER, mix, texts
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 SEED = 7
-PREPARED = 1_000_000  # bytes of text whose words are prepared together
+PREPARED = 3_000_000  # bytes of text whose words are prepared together
 SPACE = "▁"
 WORD = re.compile(rb" *[^ ]+| +")
 
@@ -108,15 +108,17 @@ class Lattice:
             top = ways.max(1)
             total[at] = top + np.log(np.exp(ways - top[:, None]).sum(1))
             score[at, :most] = ways - total[at, None]
-        self.chance = np.exp(score)
-        self.upto = np.cumsum(self.chance, axis=1)
-        self.upto /= self.upto[:, -1:]
+        self.chance = np.exp(score, out=score)
+        self.upto = self.chance.copy()
+        for k in range(1, longest):
+            self.upto[:, k] += self.upto[:, k - 1]
+        self.upto /= self.upto[:, -1:].copy()
 
     def draw(self, at: np.ndarray, ends: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Pieces from each ``at`` to its end: their first characters, lengths and words."""
         word, steps = np.arange(len(at)), [np.empty((3, 0), np.int64)]
         while len(at):
-            length = (self.upto[at] <= random.random(len(at), np.float32)[:, None]).sum(1) + 1
+            length = (self.upto.take(at, axis=0) > random.random(len(at), np.float32)[:, None]).argmax(1) + 1
             steps.append(np.array([at, length, word]))
             at = at + length
             more = at < ends
@@ -137,17 +139,21 @@ def sample(lattice: Lattice, words: np.ndarray, samples: int, random: np.random.
     path, value, split, ruled_out = lattice.draw(begins, ends, random), random.gumbel(), 0, []
     while True:
         starts, lengths, _ = path
-        before = np.append(0, np.cumsum(np.log(lattice.chance[starts, lengths - 1], dtype=np.float64)))
+        chances = lattice.chance.take(starts * lattice.chance.shape[1] + lengths - 1).astype(np.float64)
+        before = np.append(0, np.cumsum(np.log(chances)))
         found.append((path, before[-1]))
         # Regions beside this path: the same start and another next piece than those drawn there.
-        others = lattice.chance[starts[split:]]
-        others[np.arange(len(others)), lengths[split:] - 1] = 0
-        if len(others):
-            others[0, np.array(ruled_out, int) - 1] = 0
+        beside = 1 - chances[split:]
+        exact = np.flatnonzero(beside < 0.01)  # a small rest is summed up, not left to rounding
+        others = lattice.chance[starts[split + exact]]
+        others[np.arange(len(exact)), lengths[split + exact] - 1] = 0
+        beside[exact] = others.sum(1)
+        if ruled_out:
+            beside[0] = np.delete(lattice.chance[starts[split]], np.array([*ruled_out, lengths[split]]) - 1).sum()
         with np.errstate(divide="ignore"):
-            mass = before[split:-1] + np.log(others.sum(1, dtype=np.float64))
+            mass = before[split:-1] + np.log(beside)
         noisy = -np.logaddexp(-value, -(mass + random.gumbel(size=len(mass))))  # never above this region's own value
-        for t in np.argsort(-noisy)[:samples].tolist():
+        for t in np.argpartition(-noisy, min(samples, len(noisy) - 1))[:samples].tolist() if len(noisy) else ():
             if mass[t] > -np.inf:
                 out = [*(ruled_out if t == 0 else []), int(lengths[split + t])]
                 heappush(regions, (-noisy[t], len(found), t, path, split + t, out))
@@ -169,7 +175,7 @@ def sample(lattice: Lattice, words: np.ndarray, samples: int, random: np.random.
 
 def piece_ids(vocabulary: Vocabulary, lattice: Lattice, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Ids of pieces; characters outside the vocabulary become their bytes."""
-    ids = lattice.ids[starts, lengths - 1]
+    ids = lattice.ids.take(starts * lattice.ids.shape[1] + lengths - 1)
     unknown = np.flatnonzero(ids < 0)
     if not len(unknown):
         return ids

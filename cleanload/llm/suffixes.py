@@ -88,10 +88,18 @@ def sorted_runs(parts: int, held: list[tuple[np.ndarray, ...]]) -> Iterator[tupl
         differs = suffixes[1:] != suffixes[:-1]
         shared = np.append(0, np.where(differs.any(1), differs.argmax(1), LENGTH))
         rest = suffixes[np.arange(LENGTH) >= shared[:, None]]
-        yield (int(p), shared.astype(np.uint8).tobytes(), rest.tobytes(), context[now, LENGTH:].tobytes(),
+        yield (int(p), shared.astype(np.uint8).tobytes(), squeezed(rest), squeezed(context[now, LENGTH:]),
                doc[now].tobytes(), np.array([at[now], most[now], least[now]]).T.tobytes())
 
 
+def squeezed(data: np.ndarray) -> bytes:
+    return data.nbytes.to_bytes(8) + pa.compress(data.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8]), codec="zstd", asbytes=True)
+
+
 def run_suffixes(shared: np.ndarray, rest: bytes) -> Iterator[tuple[int, bytes]]:
     """The suffixes of a run, each with the length shared with the one before."""
     suffix, at = b"", 0
@@ -226,10 +234,10 @@ def repeated_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def merge(held):
         shared = [np.frombuffer(r[1], np.uint8) for r in held]
-        order = np.array(list(merged([run_suffixes(s, r[2]) for s, r in zip(shared, held)])), np.int64)
+        order = np.array(list(merged([run_suffixes(s, unsqueezed(r[2])) for s, r in zip(shared, held)])), np.int64)
         place = np.empty(len(order), np.int64)
         place[np.argsort(order[:, 0], kind="stable")] = np.arange(len(order))  # runs lie in a row, each in order
-        before = np.frombuffer(b"".join(r[3] for r in held), np.uint8).reshape(-1, BEFORE)[place]
+        before = np.frombuffer(b"".join(unsqueezed(r[3]) for r in held), np.uint8).reshape(-1, BEFORE)[place]
         doc = np.frombuffer(b"".join(r[4] for r in held), np.int64)[place]
         at, most, least = np.frombuffer(b"".join(r[5] for r in held), np.int64).reshape(-1, 3)[place].T
         far, near = repeats_around(order[:, 1], before, most, least)
