@@ -1,9 +1,10 @@
 """How often hashed items occur in a whole corpus, as one small table.
 
-Every task counts its items in the cells of a count-min row, the rows are
+Every task counts its items in the cells of a count-min sketch, the sketches are
 added up slice by slice, and each cell keeps a level of two bits: 0 when it
-was hit at most once, then 1 to 15, 255 and more hits.  Items that share a
-cell can only raise its level, so an item at level 0 occurs once for certain.
+was hit at most once, then up to 15, up to 255 and more hits.  An item has a cell
+in each row of the sketch and its level is the least of them.  Items that share a
+cell can only raise it, so an item at level 0 occurs once for certain.
 The table takes a quarter of a byte a cell whatever the corpus holds.
 """
 
@@ -15,38 +16,49 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from .words import mix
+
 CELL_BITS = 27
 SLICE = 1 << 16
 LEVELS = np.array([2, 16, 256], np.uint32)
-FLUSH = 4_000_000
+FLUSH = 2_000_000
+
+
+def cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
+    """The cell of each hash in a row of the sketch; rows lie one after the other."""
+    return ((mix(hashes + np.uint64(row)) if row else hashes) >> np.uint64(64 - bits)) + np.uint64(row << bits)
 
 
 class Levels:
     """The merged table, as sent to every task."""
 
-    def __init__(self, packed: np.ndarray, bits: int):
-        self.packed, self.bits = packed, bits
+    def __init__(self, packed: np.ndarray, rows: int, bits: int):
+        self.packed, self.rows, self.bits = packed, rows, bits
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
-        cells = hashes >> np.uint64(64 - self.bits)
-        return (self.packed[cells >> np.uint64(2)] >> ((cells & np.uint64(3)) << np.uint64(1)).astype(np.uint8)) & 3
+        found = []
+        for row in range(self.rows):
+            at = cells(hashes, row, self.bits)
+            found.append((self.packed[at >> np.uint64(2)] >> ((at & np.uint64(3)) << np.uint64(1)).astype(np.uint8)) & 3)
+        return np.minimum.reduce(found)
 
 
-def _slices(hashes: list[np.ndarray], bits: int) -> pa.RecordBatch:
-    cells = np.sort((np.concatenate(hashes) >> np.uint64(64 - bits)).astype(np.uint32))
-    cuts = np.searchsorted(cells, np.arange(0, (1 << bits) + 1, SLICE, dtype=np.int64))
+def _slices(hashes: list[np.ndarray], rows: int, bits: int) -> pa.RecordBatch:
+    every = np.concatenate(hashes)
+    hit = np.sort(np.concatenate([cells(every, row, bits).astype(np.uint32) for row in range(rows)]))
+    cuts = np.searchsorted(hit, np.arange(0, (rows << bits) + 1, SLICE, dtype=np.int64))
     full = np.flatnonzero(np.diff(cuts))
-    places = (cells & np.uint32(SLICE - 1)).astype(np.uint16)
+    places = (hit & np.uint32(SLICE - 1)).astype(np.uint16)
     return pa.record_batch({"slice": pa.array(full, pa.int32()),
                             "places": pa.array([places[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())})
 
 
 def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
-                  bits: int = CELL_BITS) -> Levels:
+                  sketch_rows: int = 1, bits: int = CELL_BITS) -> Levels:
     """Count the hashed items that ``items`` finds in each batch of ``rows``.
 
-    ``bits`` fixes the number of cells and so the size of the result, 32 MB by
-    default; a corpus with many more items than cells is still never under-counted.
+    ``sketch_rows`` and ``bits`` fix the number of cells and so the size of the
+    result, 32 MB a row by default; a corpus with many more items than cells is still never under-counted.
     """
     def count(batches):
         held, n = [], 0
@@ -55,10 +67,10 @@ def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np
                 held.append(found)
                 n += len(found)
                 if n >= FLUSH:
-                    yield _slices(held, bits)
+                    yield _slices(held, sketch_rows, bits)
                     held, n = [], 0
         if n:
-            yield _slices(held, bits)
+            yield _slices(held, sketch_rows, bits)
 
     def merge(batches):
         sums: dict[int, np.ndarray] = {}
@@ -73,7 +85,7 @@ def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np
 
     merged = (rows.mapInArrow(count, "slice int, places binary").repartition("slice")
               .mapInArrow(merge, "slice int, levels binary"))
-    packed = np.zeros((1 << bits) // 4, np.uint8)
+    packed = np.zeros((sketch_rows << bits) // 4, np.uint8)
     for row in merged.collect():
         packed[row["slice"] * SLICE // 4:(row["slice"] + 1) * SLICE // 4] = np.frombuffer(row["levels"], np.uint8)
-    return Levels(packed, bits)
+    return Levels(packed, sketch_rows, bits)

@@ -132,10 +132,12 @@ def region_links(sets: DataFrame) -> DataFrame:
         # The hash makes regions with the same members agree on a pivot.
         return F.min(F.struct(F.col("own"), F.xxhash64("id"), F.col("id"), *cells))
 
-    members = sets.select("id", "own", F.explode("regions").alias("region"))
-    pivots = (members.groupBy("region").agg(first()["id"].alias("pivot"), F.count("*").alias("size"))
-              .where("size > 1").select("region", "pivot"))
-    met = members.join(pivots, "region").where("id != pivot").select("id", "pivot").distinct()
+    members = sets.select("id", "n", "own", F.explode("regions").alias("region"))
+    pivots = (members.groupBy("region").agg(first(F.col("n")).alias("p"), F.count("*").alias("size"))
+              .where("size > 1").select("region", F.col("p.id").alias("pivot"), F.col("p.n").alias("m"), "size"))
+    # Two members of very different size can't link, and there is nobody else to compare them with.
+    met = (members.join(pivots, "region").where("id != pivot and (size > 2 or 10 * least(n, m) >= 8 * greatest(n, m))")
+           .select("id", "pivot").distinct())
     cells = around_pivots(
         met.join(sets.select("id", "n", "own", F.col("shingles").alias("mine")), "id")
         .join(sets.select(F.col("id").alias("pivot"), F.col("n").alias("m"), F.col("shingles").alias("pivots")), "pivot")

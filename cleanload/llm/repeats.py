@@ -76,7 +76,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
             low = least_inner(hashes.of(t.split()))
             yield low[np.append(True, low[1:] != low[:-1])] if len(low) else low
 
-    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items))
+    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, sketch_rows=2))
 
     def candidates(batches):
         hashes, held, n = WordHashes(), [], 0

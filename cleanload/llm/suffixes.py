@@ -183,7 +183,7 @@ def repeated_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
             at = anchors(found)[0]
             yield following(found, at) if len(at) else at.astype(np.uint64)
 
-    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items))
+    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, sketch_rows=2))
     names = ["part", "shared", "rest", "before", "docs", "places"]
 
     def send(held):

@@ -13,7 +13,7 @@ import pyarrow as pa
 import xxhash
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
