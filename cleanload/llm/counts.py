@@ -21,7 +21,7 @@ from .words import mix
 CELL_BITS = 27
 SLICE = 1 << 16
 LEVELS = np.array([2, 16, 256], np.uint32)
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 
 
 def cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:

@@ -27,7 +27,7 @@ from .words import WordHashes, mix, texts, windows
 
 WINDOW = 13
 INNER = 7
-HELD = 2_000_000
+HELD = 500_000
 
 
 def least_inner(hashes: np.ndarray) -> np.ndarray:
