@@ -3,7 +3,7 @@ where ``root`` holds the tables as ``<name>.parquet``."""
 
 from __future__ import annotations
 
-from .plans import assessment, entity, migration, reporting, validation
+from .plans import assessment, entity, migration, reporting, runs, validation
 from .streaming import incremental, monitors
 
 QUERIES = {
@@ -45,6 +45,8 @@ QUERIES = {
     "cumulative_load_counts": validation.cumulative_load_counts,
     "validate_migration": validation.validate_migration,
     "validation_verdict": validation.validation_verdict,
+    "validation_report": validation.validation_report,
+    "load_run_history": runs.load_run_history,
     "reconcile_counts": validation.reconcile_counts,
     "customer_summary": reporting.customer_summary,
     "order_summary": reporting.order_summary,

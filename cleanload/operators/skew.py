@@ -24,8 +24,11 @@ def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) ->
     """Non-NULL keys holding more than ``fraction`` of the non-NULL-key rows.
 
     Counting is a map-side combined aggregate; the result has at most
-    ``1 / fraction`` rows.
+    ``1 / fraction`` rows.  With many shuffle partitions the fraction falls to one
+    partition's share, since a key above that share outgrows its task.
     """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(fraction, 1 / partitions) if partitions > 1 / DEFAULT_HOT_FRACTION else fraction
     counts = (df.select(key).where(F.col(key).isNotNull())
                 .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n").alias("_total"))

@@ -432,8 +432,9 @@ def outcome_counts(cand: DataFrame, table: str) -> DataFrame:
 
 # ------------------------------------------------------------- query entries
 
-def _store_for(spark: SparkSession, root: str, label: str) -> TableStore:
-    return open_store(spark, new_work_dir(spark, label), root)
+def _store_for(spark: SparkSession, root: str, label: str, work_dir: str | None = None) -> TableStore:
+    """The target under ``work_dir``, which keeps what earlier runs loaded, or a fresh one."""
+    return open_store(spark, work_dir or new_work_dir(spark, label), root)
 
 
 def _result_frame(spark: SparkSession, result: L.LoadResult, columns: list[tuple[str, str]]) -> DataFrame:
@@ -447,39 +448,39 @@ _ALL_OR_NOTHING = [("status", "int"), ("error", "string"), ("source_count", "big
                    ("rejected_count", "bigint")]
 
 
-def migrate_customers(spark: SparkSession, root: str) -> DataFrame:
+def migrate_customers(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Load new legacy customers as one all-or-nothing append; this run's counts."""
-    store = _store_for(spark, root, "migrate_customers")
+    store = _store_for(spark, root, "migrate_customers", work_dir)
     result = load_customers(store, Source.at(spark, root))
     return _result_frame(spark, result, _ALL_OR_NOTHING)
 
 
-def migrate_customers_strict(spark: SparkSession, root: str) -> DataFrame:
+def migrate_customers_strict(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Procedure form of the customer load: bare proper-case names, cumulative counts."""
-    store = _store_for(spark, root, "migrate_customers_strict")
+    store = _store_for(spark, root, "migrate_customers_strict", work_dir)
     result = load_customers(store, Source.at(spark, root), strict_names=True)
     return _result_frame(spark, result, _ALL_OR_NOTHING)
 
 
-def migrate_orders(spark: SparkSession, root: str) -> DataFrame:
+def migrate_orders(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Load new orders whose customer is in the target, all or nothing."""
-    store = _store_for(spark, root, "migrate_orders")
+    store = _store_for(spark, root, "migrate_orders", work_dir)
     result = load_orders(store, Source.at(spark, root))
     return _result_frame(spark, result, _ALL_OR_NOTHING)
 
 
-def migrate_customers_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def migrate_customers_quarantine(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Customer load that quarantines bad rows and loads the rest."""
-    store = _store_for(spark, root, "migrate_customers_quarantine")
+    store = _store_for(spark, root, "migrate_customers_quarantine", work_dir)
     result = load_customers_quarantine(store, Source.at(spark, root))
     return _result_frame(spark, result, [
         ("source_count", "bigint"), ("target_count", "bigint"), ("migrated_count", "bigint"),
         ("quarantined_count", "bigint"), ("rejected_count", "bigint")])
 
 
-def migrate_orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def migrate_orders_quarantine(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Order load that quarantines orphans and conflicting keys, loads the rest."""
-    store = _store_for(spark, root, "migrate_orders_quarantine")
+    store = _store_for(spark, root, "migrate_orders_quarantine", work_dir)
     result = load_orders_quarantine(store, Source.at(spark, root))
     return _result_frame(spark, result, [
         ("source_count", "bigint"), ("target_count", "bigint"), ("migrated_count", "bigint"),
@@ -532,9 +533,9 @@ def run_loads(store: TableStore, source: Source, *, stop_at: str | None = None,
     return cust, orders
 
 
-def load_audit_log(spark: SparkSession, root: str) -> DataFrame:
+def load_audit_log(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Run both quarantine loads and return the audit rows they appended."""
-    store = _store_for(spark, root, "load_audit_log")
+    store = _store_for(spark, root, "load_audit_log", work_dir)
     run_loads(store, Source.at(spark, root))
     return store.read(AUDIT)
 
@@ -560,9 +561,9 @@ def run_migration_job(store: TableStore, source: Source, spark: SparkSession,
             "validation_status": status, "views_published": published}
 
 
-def run_migration(spark: SparkSession, root: str) -> DataFrame:
+def run_migration(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Assess, load customers, load orders, validate, publish views on PASS."""
-    store = _store_for(spark, root, "run_migration")
+    store = _store_for(spark, root, "run_migration", work_dir)
     out = run_migration_job(store, Source.at(spark, root), spark)
     schema = ("customers_migrated bigint, orders_migrated bigint, customers_rejected bigint, "
               "orders_rejected bigint, validation_status string, views_published boolean")
@@ -600,11 +601,11 @@ def resume_interrupted_migration(spark: SparkSession, root: str,
     return resumed_state(store)
 
 
-def quarantine_review(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_review(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Run both quarantine loads and list what they set aside, for steward
     follow-up: table, key, reason, the raw values as one text, the run that
     recorded it, and whether the key is in the target after the loads."""
-    store = _store_for(spark, root, "quarantine_review")
+    store = _store_for(spark, root, "quarantine_review", work_dir)
     run_loads(store, Source.at(spark, root))
 
     def review(quarantine, table, key, cols):

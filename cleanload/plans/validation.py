@@ -252,3 +252,47 @@ def order_value_mismatches(spark: SparkSession, root: str) -> DataFrame:
         return col
     columns = {c: (F.col(f"src_{c}").cast("string"), text(c, "exp"), text(c, "tgt")) for c in cols}
     return R.value_mismatches(expected, stored, "order_id", columns)
+
+
+def findings(t: Tables) -> DataFrame:
+    """Every missing, orphan and lost-value finding as one list."""
+    def listed(check, table, rows, key, value, explained):
+        return rows.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
+                           F.col(key).alias("key_value"), value.cast("string").alias("source_value"),
+                           explained.cast("boolean").alias("explained"))
+
+    def missing(check, table, rows, source, key, columns, value):
+        conflicts = _conflict_keys(source, key, columns).withColumn("_conflict", F.lit(True))
+        return listed(check, table, rows.join(conflicts, key, "left"), key, value,
+                      F.coalesce(F.col("_conflict"), F.lit(False)))
+
+    out = [
+        missing("missing_customers", "legacy_customers", find_missing_customers(t), t.legacy_customers, "customer_id",
+                CUSTOMER_COLUMNS, F.lit(None)),
+        missing("missing_orders", "legacy_orders", find_missing_orders(t), t.legacy_orders, "order_id", ORDER_COLUMNS,
+                F.col("customer_id")),
+        listed("target_orphan_orders", "legacy_orders", find_target_orphans(t), "order_id", F.col("customer_id"),
+               F.lit(True)),
+    ]
+    for check, source, target, key, column in (
+            ("lost_created_dates", "legacy_customers", t.reporting_customers, "customer_id", "created_date"),
+            ("lost_emails", "legacy_customers", t.reporting_customers, "customer_id", "email"),
+            ("lost_phones", "legacy_customers", t.reporting_customers, "customer_id", "phone"),
+            ("lost_order_dates", "legacy_orders", t.reporting_orders, "order_id", "order_date"),
+            ("lost_amounts", "legacy_orders", t.reporting_orders, "order_id", "order_amount")):
+        lost = R.lost_values(getattr(t, source), target, key, column, "_source", "_target")
+        out.append(listed(check, source, lost, key, F.col("_source"), F.lit(None)))
+    rows = out[0]
+    for more in out[1:]:
+        rows = rows.unionByName(more)
+    return rows
+
+
+def full_validation(t: Tables) -> dict[str, DataFrame]:
+    """The validation in one piece: its ``summary`` row and all ``findings``."""
+    return {"summary": validation_summary(t), "findings": findings(t)}
+
+
+def validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every finding of the post-load validation, for investigating a FAIL."""
+    return full_validation(Tables(spark, root))["findings"]

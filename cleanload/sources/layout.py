@@ -3,7 +3,9 @@
 Rows are written partitioned by a low-cardinality filter column (a filtered
 read lists and opens only that partition's folder) and bucketed and sorted by
 a join key (a later join or aggregation on that key reads bucket ``i`` of
-both sides in one task, with no shuffle).
+both sides in one task, with no shuffle).  Folder names can't tell an empty text
+from NULL, so partitions are named by ``partition_value`` and the column itself
+is stored with the rows.
 """
 
 from __future__ import annotations
@@ -11,32 +13,42 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from .store import HadoopFS
 
 TARGET_BUCKET_BYTES = 256 * 1024 * 1024
 
 
-def bucket_count(spark, input_paths: list[str], target_bytes: int = TARGET_BUCKET_BYTES,
-                 max_buckets: int = 4096) -> int:
+def bucket_count(spark, input_paths: list[str], target_bytes: int = TARGET_BUCKET_BYTES) -> int:
     """Buckets so that each holds about ``target_bytes`` of input."""
     fs = HadoopFS(spark)
     total = 0
     for p in input_paths:
         path, filesystem = fs._path(p)
         total += int(filesystem.getContentSummary(path).getLength())
-    return max(1, min(max_buckets, math.ceil(total / target_bytes)))
+    return max(1, math.ceil(total / target_bytes))
+
+
+def partition_value(value: Column) -> Column:
+    """The partition that rows with ``value`` lie in; filter on it to read no other."""
+    return F.coalesce(F.concat(F.lit("="), value), F.lit("null"))
 
 
 def write_layout(df: DataFrame, path: str, partition_by: str, bucket_by: str,
                  buckets: int, table: str | None = None) -> str:
     """Write ``df`` to ``path`` partitioned by ``partition_by`` and bucketed
     and sorted by ``bucket_by``, registered as catalog table ``table``
-    (bucketing is catalog metadata).  Returns the table name."""
+    (bucketing is catalog metadata).  Returns the table name.
+
+    The table has one more column, ``<partition_by>_partition``.  Rows are
+    gathered by bucket first, so there is one file for each partition and bucket."""
     table = table or f"layout_{uuid.uuid4().hex[:12]}"
-    (df.write.mode("errorifexists")
-       .partitionBy(partition_by)
+    folder = f"{partition_by}_partition"
+    (df.withColumn(folder, partition_value(F.col(partition_by)))
+       .repartition(buckets, bucket_by).write.mode("errorifexists")
+       .partitionBy(folder)
        .bucketBy(buckets, bucket_by)
        .sortBy(bucket_by)
        .option("path", path)

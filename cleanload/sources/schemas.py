@@ -67,6 +67,17 @@ DUPLICATE_REVIEWS = T.StructType([
     T.StructField("reviewed_at", T.TimestampNTZType()),
 ])
 
+LOAD_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("source_count", T.LongType()),
+    T.StructField("migrated_count", T.LongType()),
+    T.StructField("rejected_count", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "legacy_customers": LEGACY_CUSTOMERS,
     "legacy_orders": LEGACY_ORDERS,
@@ -75,6 +86,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "customer_feed": CUSTOMER_FEED,
     "order_feed": ORDER_FEED,
     "duplicate_reviews": DUPLICATE_REVIEWS,
+    "load_runs": LOAD_RUNS,
 }
 
 CUSTOMER_COLUMNS = [f.name for f in LEGACY_CUSTOMERS.fields]

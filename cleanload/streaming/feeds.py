@@ -1,10 +1,10 @@
 """Reading the hourly feed files as streams, and running stream jobs.
 
 Feeds land as Parquet files; a job reads them with Structured Streaming's
-file source under the declared schema, one file per micro-batch in arrival
-order, and keeps its progress in a checkpoint folder: after a restart it
-resumes with the first file it has not committed, so no row is lost or read
-twice.  Jobs run with the ``availableNow`` trigger -- process everything that
+file source under the declared schema and keeps its progress in a checkpoint
+folder: after a restart it resumes with the files it has not committed, so no
+row is lost or read twice.  All files that have arrived are one batch, because
+the order of files says nothing about when their rows were ingested.  Jobs run with the ``availableNow`` trigger -- process everything that
 has arrived, then stop -- which suits scheduled incremental loads; the same
 job runs continuously with a processing-time trigger instead.
 """
@@ -30,12 +30,9 @@ def feed_glob(root: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_feed_stream(spark: SparkSession, root: str, name: str,
-                     files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Stream the feed ``name`` under its declared schema."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(feed_glob(root, name)))
+    return spark.readStream.schema(SCHEMAS[name]).parquet(feed_glob(root, name))
 
 
 def run_to_end(writer) -> dict | None:

@@ -230,18 +230,18 @@ def run_order_feed(store: TableStore, spark: SparkSession, root: str) -> None:
                    lambda df, epoch: order_epoch(store, df, epoch))
 
 
-def incremental_customer_migration(spark: SparkSession, root: str) -> DataFrame:
+def incremental_customer_migration(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Stream the customer feed into the reporting customers, insert-only;
     returns the inserted keys with the feed file of their first version."""
-    store = open_feed_store(spark, new_work_dir(spark, "incremental_customers"), root)
+    store = open_feed_store(spark, work_dir or new_work_dir(spark, "incremental_customers"), root)
     run_customer_feed(store, spark, root)
     return store.read(CUSTOMER_INSERTS).drop("load_date")
 
 
-def incremental_order_migration(spark: SparkSession, root: str) -> DataFrame:
+def incremental_order_migration(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Stream both feeds; orders wait until their customer exists.  Returns
     the inserted orders with the feed file of their first version."""
-    store = open_feed_store(spark, new_work_dir(spark, "incremental_orders"), root)
+    store = open_feed_store(spark, work_dir or new_work_dir(spark, "incremental_orders"), root)
     run_customer_feed(store, spark, root)
     run_order_feed(store, spark, root)
     return store.read(ORDER_INSERTS).drop("load_date")

@@ -3,10 +3,10 @@
 * ``feed_redelivery_dedup`` -- a streaming aggregate over delivery contents
   (state in the checkpoint), emitted in update mode to a change log; the
   exactly-once view is the latest change per content.
-* ``feed_quality_by_hour`` -- event-time windows of one hour with a
-  watermark, in append mode: an hour is written once it can no longer change.
-* ``late_order_arrivals`` -- a filter plus watermarked de-duplication, written
-  by the exactly-once Parquet file sink.
+* ``feed_quality_by_hour`` -- counts per hour of each batch, added up on
+  reading, so a row that arrives late still counts in its hour.
+* ``late_order_arrivals`` -- a filter; repeats are dropped on reading, however
+  far apart they arrive.
 * ``running_customer_totals`` and ``orders_waiting_for_customer`` -- stateful
   jobs whose state (first versions of orders, per-customer deltas, first
   arrivals of customers) is kept in committed tables, one keyed commit per
@@ -15,8 +15,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,9 +61,9 @@ def latest_changes(changes: DataFrame, key: list[str]) -> DataFrame:
                    .select(*key, "_last.*"))
 
 
-def feed_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
+def feed_redelivery_dedup(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Exactly-once view of the order feed: one row per distinct content."""
-    store = TableStore(spark, new_work_dir(spark, "feed_redelivery_dedup"), None,
+    store = TableStore(spark, work_dir or new_work_dir(spark, "feed_redelivery_dedup"), None,
                        {"dedup_changes": DEDUP_CHANGES})
     agg = delivery_aggregate(read_feed_stream(spark, root, "order_feed"))
 
@@ -80,15 +78,21 @@ def feed_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ hourly quality
 
-def quality_counts(feed: DataFrame, window_col) -> DataFrame:
-    """The hourly quality counts over ``feed`` grouped by ``window_col``."""
+QUALITY_COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()), *[
+    T.StructField(c, T.LongType()) for c in ("total_rows", "null_order_ids", "null_customer_ids", "bad_dates",
+                                             "bad_amounts", "bad_statuses", "late_rows")]])
+
+
+def quality_counts(feed: DataFrame) -> DataFrame:
+    """The quality counts of ``feed`` by UTC hour of arrival."""
     # Cleanse once in a projection; the aggregate then reads plain columns.
-    rows = feed.select(window_col.alias("w"), "order_id", "customer_id",
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ingested_at") / 3600) * 3600)
+    rows = feed.select(hour.alias("window_start"), "order_id", "customer_id",
                        C.parse_date("order_date").alias("_date"),
                        C.parse_amount("order_amount").alias("_amount"),
                        C.standardize_status("order_status").alias("_status"),
                        utc_date("ingested_at").alias("_ingest_date"))
-    return (rows.groupBy("w")
+    return (rows.groupBy("window_start")
                 .agg(F.count(F.lit(1)).alias("total_rows"),
                      F.count_if(F.col("order_id").isNull()).alias("null_order_ids"),
                      F.count_if(F.col("customer_id").isNull()).alias("null_customer_ids"),
@@ -98,39 +102,14 @@ def quality_counts(feed: DataFrame, window_col) -> DataFrame:
                      F.count_if(F.date_add("_date", 7) < F.col("_ingest_date")).alias("late_rows")))
 
 
-def feed_quality_by_hour(spark: SparkSession, root: str, allowed_lateness: str = "1 hour") -> DataFrame:
-    """Hourly quality counts of the order feed by ingest hour.
-
-    The stream writes each hour once the watermark has passed its end; the
-    hours still open when the stream stops are computed from the rows at or
-    after the watermark's hour, with the same aggregate.
-    """
-    work = new_work_dir(spark, "feed_quality_by_hour")
-    stream = read_feed_stream(spark, root, "order_feed").withWatermark("ingested_at", allowed_lateness)
-    hourly = quality_counts(stream, F.window("ingested_at", "1 hour"))
-    out = f"{work}/hourly"
-    progress = run_to_end(hourly.withColumn("window_start", F.col("w.start")).drop("w")
-                          .writeStream.outputMode("append").format("parquet")
-                          .option("path", out).option("checkpointLocation", f"{work}/_checkpoints/q"))
-    closed = spark.read.parquet(out) if _has_files(spark, out) else None
-    feed = read_table(spark, root, "order_feed")
-    watermark = (progress or {}).get("eventTime", {}).get("watermark")
-    if watermark:
-        wm = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00"))
-        feed = feed.where(F.col("ingested_at") >= F.lit(wm.replace(minute=0, second=0, microsecond=0)))
-    open_hours = (quality_counts(feed, F.window("ingested_at", "1 hour"))
-                  .withColumn("window_start", F.col("w.start")).drop("w"))
-    cols = ["window_start", "total_rows", "null_order_ids", "null_customer_ids", "bad_dates",
-            "bad_amounts", "bad_statuses", "late_rows"]
-    if closed is None:
-        return open_hours.select(*cols)
-    return closed.select(*cols).unionByName(
-        open_hours.join(closed.select("window_start"), "window_start", "left_anti").select(*cols))
-
-
-def _has_files(spark: SparkSession, path: str) -> bool:
-    from ..sources.store import HadoopFS
-    return HadoopFS(spark).exists(f"{path}/_spark_metadata")
+def feed_quality_by_hour(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Hourly quality counts of the order feed by ingest hour."""
+    store = TableStore(spark, work_dir or new_work_dir(spark, "feed_quality_by_hour"), None,
+                       {"quality_counts": QUALITY_COUNTS})
+    for_each_batch(read_feed_stream(spark, root, "order_feed"), f"{store.work_dir}/_checkpoints/quality",
+                   lambda df, epoch: store.commit("quality_counts", quality_counts(df), f"e{epoch:09d}"))
+    sums = [F.sum(f.name).alias(f.name) for f in QUALITY_COUNTS.fields[1:]]
+    return store.read("quality_counts").groupBy("window_start").agg(*sums)
 
 
 # ------------------------------------------------------------- late orders
@@ -144,24 +123,20 @@ def late_rows(feed: DataFrame, max_days: int) -> DataFrame:
                 .where(F.col("order_date").isNotNull() & (F.col("days_late") > max_days)))
 
 
-def late_order_arrivals(spark: SparkSession, root: str, max_days: int = 7,
-                        allowed_lateness: str = "1 hour") -> DataFrame:
-    """Feed orders arriving more than ``max_days`` after their order date.
+LATE_ORDERS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("days_late", T.IntegerType()),
+])
 
-    Repeats of the same order, date and arrival instant are dropped with a
-    watermark on the arrival time, so the de-duplication state stays small.
-    """
-    work = new_work_dir(spark, "late_order_arrivals")
-    stream = (late_rows(read_feed_stream(spark, root, "order_feed"), max_days)
-              .withWatermark("ingested_at", allowed_lateness)
-              .dropDuplicates(["order_id", "order_date", "ingested_at"]))
-    out = f"{work}/late"
-    run_to_end(stream.writeStream.outputMode("append").format("parquet").option("path", out)
-               .option("checkpointLocation", f"{work}/_checkpoints/late"))
-    schema = "order_id bigint, order_date date, ingested_at timestamp, days_late int"
-    if not _has_files(spark, out):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out)
+
+def late_order_arrivals(spark: SparkSession, root: str, max_days: int = 7, work_dir: str | None = None) -> DataFrame:
+    """Feed orders arriving more than ``max_days`` after their order date."""
+    store = TableStore(spark, work_dir or new_work_dir(spark, "late_order_arrivals"), None, {"late_orders": LATE_ORDERS})
+    for_each_batch(read_feed_stream(spark, root, "order_feed"), f"{store.work_dir}/_checkpoints/late",
+                   lambda df, epoch: store.commit("late_orders", late_rows(df, max_days).distinct(), f"e{epoch:09d}"))
+    return store.read("late_orders").distinct()
 
 
 # ---------------------------------------------------- first-version state
@@ -208,10 +183,10 @@ def order_first_versions(store: TableStore, batch: DataFrame, epoch: int) -> Non
         F.max("ingested_at").alias("last_order_at")), tag)
 
 
-def running_customer_totals(spark: SparkSession, root: str) -> DataFrame:
+def running_customer_totals(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Per-customer order counts and spend from the order feed, each order
     counted once by its first version."""
-    store = TableStore(spark, new_work_dir(spark, "running_customer_totals"), None,
+    store = TableStore(spark, work_dir or new_work_dir(spark, "running_customer_totals"), None,
                        {"order_firsts": ORDER_FIRSTS, "customer_deltas": CUSTOMER_DELTAS})
     for_each_batch(read_feed_stream(spark, root, "order_feed"),
                    f"{store.work_dir}/_checkpoints/firsts",
@@ -266,13 +241,13 @@ def waiting_orders(order_arrivals: DataFrame, customer_arrivals: DataFrame,
                         waited.alias("waited_hours"))
 
 
-def orders_waiting_for_customer(spark: SparkSession, root: str) -> DataFrame:
+def orders_waiting_for_customer(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Feed orders that arrived before their customer, and when it came.
 
     Both feeds are read as streams; each keeps the first arrival of every
     key as committed state, and the match joins the two states.
     """
-    store = TableStore(spark, new_work_dir(spark, "orders_waiting"), None,
+    store = TableStore(spark, work_dir or new_work_dir(spark, "orders_waiting"), None,
                        {"order_arrivals": ORDER_ARRIVALS, "customer_arrivals": CUSTOMER_ARRIVALS})
     for_each_batch(read_feed_stream(spark, root, "customer_feed"),
                    f"{store.work_dir}/_checkpoints/customers",

@@ -8,7 +8,7 @@ import duckdb
 from cleanload.sources.tables import table_path
 
 TABLES = ["legacy_customers", "legacy_orders", "reporting_customers", "reporting_orders",
-          "customer_feed", "order_feed", "duplicate_reviews"]
+          "customer_feed", "order_feed", "duplicate_reviews", "load_runs"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -161,14 +161,20 @@ def test_match_model_quality_and_symmetry(spark):
 
 def test_layout_round_trip_and_pruning(spark):
     root = tables_dir("sf0.01")
-    from cleanload.sources.layout import write_layout
+    from cleanload.sources.layout import partition_value, write_layout
     from cleanload.sources.tables import new_work_dir
-    src = spark.read.parquet(f"{root}/reporting_orders.parquet")
+    src = spark.read.parquet(f"{root}/reporting_orders.parquet").withColumn(
+        "order_status", F.expr("if(order_id % 50 = 0, '', order_status)"))
     table = write_layout(src, f"{new_work_dir(spark, 'layout-test')}/o", "order_status", "customer_id", 4)
     back = spark.table(table).select(*src.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.collect()))
-    plan = spark.table(table).where("order_status = 'Shipped'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(order_status" in plan and "Shipped" in plan
+    assert back.where("order_status = ''").count() and back.where("order_status is null").count()
+    shipped = spark.table(table).where(F.col("order_status_partition") == partition_value(F.lit("Shipped")))
+    plan = shipped._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_status_partition" in plan and "=Shipped" in plan
+    assert shipped.select("order_status").distinct().collect() == [("Shipped",)]
+    assert len(spark.table(table).inputFiles()) <= 4 * src.select("order_status").distinct().count()
+    src = spark.read.parquet(f"{root}/reporting_orders.parquet")
     got = {r.order_status: (r.row_count, r.customers)
            for r in reporting.layout_reporting_orders(spark, root).collect()}
     want = src.groupBy("order_status").agg(F.count(F.lit(1)).alias("n"),

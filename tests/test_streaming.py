@@ -83,3 +83,28 @@ def test_state_jobs_restarted_match_one_shot(spark, job):
     want = sorted(map(tuple, job(spark, source).collect()))
     got = sorted(map(tuple, job(spark, root).collect()))
     assert got == want
+
+
+@pytest.mark.parametrize("job", [
+    MON.late_order_arrivals, MON.feed_quality_by_hour, MON.running_customer_totals, MON.orders_waiting_for_customer,
+    MON.feed_redelivery_dedup, I.incremental_customer_migration, I.incremental_order_migration])
+def test_results_do_not_depend_on_the_order_of_files(spark, job):
+    source = tables_dir("sf0.001")
+    root, batches = feed_root(spark, source, parts=3)
+    for feed in batches:
+        parts = spark.read.parquet(table_path(source, feed)).repartition(3, F.xxhash64("ingested_at"))
+        parts.write.mode("overwrite").parquet(table_path(root, feed))
+    assert sorted(map(str, job(spark, root).collect())) == sorted(map(str, job(spark, source).collect()))
+
+
+def test_loads_and_feed_jobs_go_on_in_their_folder(spark):
+    from cleanload.plans import migration as M
+    root, work = tables_dir("sf0.001"), tempfile.mkdtemp(prefix="target-")
+    assert M.migrate_customers_quarantine(spark, root, work_dir=work).first().migrated_count > 0
+    assert M.migrate_customers_quarantine(spark, root, work_dir=work).first().migrated_count == 0
+    alone = M.migrate_orders_quarantine(spark, root).first()
+    after = M.migrate_orders_quarantine(spark, root, work_dir=work).first()
+    assert after.migrated_count > alone.migrated_count
+    quality = tempfile.mkdtemp(prefix="feed-")
+    once = sorted(map(tuple, MON.feed_quality_by_hour(spark, root, work_dir=quality).collect()))
+    assert once == sorted(map(tuple, MON.feed_quality_by_hour(spark, root, work_dir=quality).collect()))
