@@ -122,8 +122,11 @@ def cell_links(cells: DataFrame) -> DataFrame:
     return pairs.mapInArrow(link, "src long, dst long")
 
 
-def region_links(sets: DataFrame) -> DataFrame:
-    """Links ``(src, dst)`` that connect all linked documents of ``sets``.
+def region_links(places: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``(src, dst)`` that connect all linked documents of ``places``.
+
+    ``places`` has the regions of each document and ``sets`` its shingles, which
+    only move for documents that meet a pivot.
 
     Links between two documents that both link to a pivot are left out, since
     the pivot connects them.
@@ -132,7 +135,7 @@ def region_links(sets: DataFrame) -> DataFrame:
         # The hash makes regions with the same members agree on a pivot.
         return F.min(F.struct(F.col("own"), F.xxhash64("id"), F.col("id"), *cells))
 
-    members = sets.select("id", "n", "own", F.explode("regions").alias("region"))
+    members = places.select("id", "n", "own", F.explode("regions").alias("region"))
     pivots = (members.groupBy("region").agg(first(F.col("n")).alias("p"), F.count("*").alias("size"))
               .where("size > 1").select("region", F.col("p.id").alias("pivot"), F.col("p.n").alias("m"), "size"))
     # Two members of very different size can't link, and there is nobody else to compare them with.
@@ -181,9 +184,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = shingle_sets(docs, key, text).checkpoint()
     equal = found.where("n > 0").groupBy("digest").agg(F.min("id").alias("same_as"))
     first = found.where("n > 0").select("id", "digest").join(equal, "digest").select("id", "same_as").checkpoint()
-    sets = (found.where("shingles is not null").join(first.where("id = same_as").select("id"), "id")
-            .select("id", "n", "own", "regions", "shingles").checkpoint())
-    links = region_links(sets)
+    sets = found.where("shingles is not null")
+    places = sets.select("id", "n", "own", "regions").join(first.where("id = same_as").select("id"), "id")
+    links = region_links(places, sets)
     nodes = links.select(F.col("src").alias("same_as")).union(links.select("dst")).distinct()
     groups = connected_components(nodes, links, "same_as")
     joined = first.join(groups, "same_as", "left").select("id", F.coalesce("component", "same_as").alias("component_id"))
