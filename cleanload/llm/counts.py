@@ -10,6 +10,8 @@ The table takes a quarter of a byte a cell whatever the corpus holds.
 
 from __future__ import annotations
 
+import itertools
+import operator
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,8 +22,9 @@ from .words import mix
 
 CELL_BITS = 27
 SLICE = 1 << 16
-LEVELS = np.array([2, 16, 256], np.uint32)
+LEVELS = np.array([2, 16, 256])
 FLUSH = 1_000_000
+JOINED = 64
 
 
 def cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -73,17 +76,18 @@ def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np
             yield _slices(held, sketch_rows, bits)
 
     def merge(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hits = np.bincount(np.frombuffer(places, np.uint16), minlength=SLICE).astype(np.uint32)
-                sums[k] = np.minimum(sums[k] + hits, LEVELS[-1]) if k in sums else np.minimum(hits, LEVELS[-1])
-        for k, hits in sums.items():
+        """Rows come sorted by slice, so only one slice is held at a time."""
+        found = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1)))
+        for k, rows in itertools.groupby(found, key=operator.itemgetter(0)):
+            hits = np.zeros(SLICE, np.int64)
+            for some in itertools.batched(rows, JOINED):
+                places = np.frombuffer(b"".join(p.as_py() for _, p in some), np.uint16)
+                hits += np.bincount(places, minlength=SLICE)
             level = np.searchsorted(LEVELS, hits, side="right").astype(np.uint8).reshape(-1, 4)
             packed = level[:, 0] | level[:, 1] << 2 | level[:, 2] << 4 | level[:, 3] << 6
             yield pa.record_batch({"slice": pa.array([k], pa.int32()), "levels": pa.array([packed.tobytes()])})
 
-    merged = (rows.mapInArrow(count, "slice int, places binary").repartition("slice")
+    merged = (rows.mapInArrow(count, "slice int, places binary").repartition("slice").sortWithinPartitions("slice")
               .mapInArrow(merge, "slice int, levels binary"))
     packed = np.zeros((sketch_rows << bits) // 4, np.uint8)
     for row in merged.collect():
