@@ -6,7 +6,8 @@ finds the hot keys first -- a pre-aggregated count per key, keeping keys
 above ``fraction`` of the rows; at most ``1 / fraction`` keys can qualify, so
 the set is small by construction and safe to broadcast -- then spreads each
 hot key's child rows over ``salts`` sub-keys and repeats the matching parent
-rows once per sub-key.  Cold keys join exactly as before (salt 0).  Every
+rows once per sub-key.  NULL keys, which match nothing, are spread as well.
+Cold keys join exactly as before (salt 0).  Every
 child row still meets every parent row of its key, so inner, left, semi and
 anti joins keep their meaning.
 """
@@ -49,7 +50,7 @@ def salted_join(child: DataFrame, parent: DataFrame, on: str, how: str,
     hot = F.broadcast(hot if hot is not None else hot_keys(child, on, fraction))
     salt_col = "_salt"
     c = (child.join(hot, on, "left")
-              .withColumn(salt_col, F.when(F.col("_hot"), F.pmod(F.xxhash64(*child.columns), F.lit(salts)))
+              .withColumn(salt_col, F.when(F.col("_hot") | F.col(on).isNull(), F.pmod(F.xxhash64(*child.columns), F.lit(salts)))
                                      .otherwise(F.lit(0)).cast("int"))
               .drop("_hot"))
     p = (parent.join(hot, on, "left")

@@ -135,9 +135,9 @@ def load_customers(store: TableStore, source: Source, *, strict_names: bool = Fa
                    load_time: dt.datetime | None = None, run_id: str | None = None) -> L.LoadResult:
     """All-or-nothing customer load.
 
-    One job reads the source once: it counts the source (observed), keeps the
-    new rows, cleanses and stamps them, counts over-wide values and NULL names
-    on the way (observed), and writes the batch to staging.  A second, small
+    One job reads the source once: it keeps the new rows, cleanses and stamps
+    them, counts over-wide values and NULL names on the way (observed), and
+    writes the batch to staging.  A second, small
     job checks key uniqueness on the staged keys.  Only then is the batch
     committed; on any failure the staged files are dropped.
     """
@@ -145,9 +145,8 @@ def load_customers(store: TableStore, source: Source, *, strict_names: bool = Fa
     load_time = load_time or L.utc_now()
     started = dt.datetime.now(dt.timezone.utc)
     target = store.read(CUSTOMERS)
-    src_obs, chk_obs = Observation(f"src_{run_id}"), Observation(f"chk_{run_id}")
-    src = source.customers.observe(src_obs, F.count(F.lit(1)).alias("rows"))
-    new = L.new_rows(src, target, "customer_id")
+    chk_obs = Observation(f"chk_{run_id}")
+    new = L.new_rows(source.customers, target, "customer_id")
     cleansed = (_cleanse_customers(new, strict_names)
                 .withColumn("load_date", _stamp(load_time)))
     checked = cleansed.observe(
@@ -156,7 +155,7 @@ def load_customers(store: TableStore, source: Source, *, strict_names: bool = Fa
         F.count_if(_any(C.too_wide(c, w) for c, w in C.CUSTOMER_WIDTHS.items())).alias("too_wide"),
         F.count_if(F.col("first_name").isNull() | F.col("last_name").isNull()).alias("null_names"))
     staging = store.stage(CUSTOMERS, checked, run_id)
-    source_count = src_obs.get["rows"]
+    source_count = source.customers.count()
     chk = chk_obs.get
     duplicates = (store.staged(CUSTOMERS, staging).groupBy("customer_id").count()
                   .where(F.col("count") > 1).limit(1).count())
@@ -300,6 +299,7 @@ def _quarantine_load(store: TableStore, classified: DataFrame, table: str, quara
                  F.lit(run_id).alias("run_id"))
          .join(recorded, ["row_hash", "reason"], "left_anti"))
     store.commit(quarantine, q, run_id)
+    store.discard(scratch)
     _stop(stop_at, f"{table}:quarantined")
     source_count, target_before = counts
     return L.LoadResult(table=table, run_id=run_id, started_at=started,

@@ -199,7 +199,7 @@ def integrity_audit(customers: DataFrame, orders: DataFrame) -> DataFrame:
             F.col(key).alias("key_value"), "column_name", "rule")
         return dup.unionByName(cols).select(F.lit(rules.name).alias("table_name"), "*")
     parent = (K.foreign_key_violations(orders.select("order_id", "customer_id"), customers,
-                                       "customer_id")
+                                       "customer_id", hot_split=True)
               .select(F.lit(ORDER_RULES.name).alias("table_name"),
                       F.col("order_id").alias("key_value"), F.lit("customer_id").alias("column_name"),
                       F.lit("missing parent").alias("rule")))
@@ -217,8 +217,7 @@ def target_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 def customer_value_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Stored customer values that differ from the re-cleansed source."""
     t = Tables(spark, root)
-    src = P.semi_join(R.unique_rows(t.legacy_customers, "customer_id"), t.reporting_customers,
-                      "customer_id")
+    src = R.unique_rows(t.legacy_customers, "customer_id")
     m = C.cleanse_customer_columns()
     expected = src.select("customer_id",
                           *[F.col(c).alias(f"src_{c}") for c in CUSTOMER_COLUMNS[1:]],
@@ -236,7 +235,7 @@ def customer_value_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def order_value_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Stored order values that differ from the re-cleansed source."""
     t = Tables(spark, root)
-    src = P.semi_join(R.unique_rows(t.legacy_orders, "order_id"), t.reporting_orders, "order_id")
+    src = R.unique_rows(t.legacy_orders, "order_id")
     m = C.cleanse_order_columns()
     cols = ORDER_COLUMNS[1:]
     expected = src.select("order_id", *[F.col(c).alias(f"src_{c}") for c in cols],

@@ -156,7 +156,7 @@ class TableStore:
         return True
 
     def discard(self, staging: str) -> None:
-        """Remove a staging folder this attempt wrote and did not commit."""
+        """Remove a folder this attempt wrote and needs no more."""
         if self.fs.exists(staging):
             self.fs.delete(staging)
 

@@ -82,3 +82,12 @@ def test_components_of_a_long_shuffled_chain(spark):
     nodes = spark.createDataFrame([(i,) for i in [*ids, 5000]], "id long")
     got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {**{i: 0 for i in ids}, 5000: 5000}
+
+
+def test_null_keys_are_spread_and_match_nothing(spark):
+    child = spark.range(600).selectExpr("id", "if(id % 3 = 0, null, id % 7) AS k")
+    parent = spark.range(5).selectExpr("id AS k", "id * 10 AS v")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = salted_join(child, parent, "k", how)
+        want = child.join(parent, "k", how).select(*got.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
