@@ -136,11 +136,14 @@ def region_links(places: DataFrame, sets: DataFrame) -> DataFrame:
         return F.min(F.struct(F.col("own"), F.xxhash64("id"), F.col("id"), *cells))
 
     members = places.select("id", "n", "own", F.explode("regions").alias("region"))
-    pivots = (members.groupBy("region").agg(first(F.col("n")).alias("p"), F.count("*").alias("size"))
-              .where("size > 1").select("region", F.col("p.id").alias("pivot"), F.col("p.n").alias("m"), "size"))
-    # Two members of very different size can't link, and there is nobody else to compare them with.
-    met = (members.join(pivots, "region").where("id != pivot and (size > 2 or 10 * least(n, m) >= 8 * greatest(n, m))")
-           .select("id", "pivot").distinct())
+    place = F.struct("own", F.xxhash64("id"), "id", "n")  # as ``first`` orders them
+    regions = members.groupBy("region").agg(F.min(place).alias("p"), F.max(place).alias("q"), F.count("*").alias("size"))
+    # Most regions have two members, which the aggregate names already.  They can't link if they differ much in
+    # size, and there is nobody else to compare them with.
+    two = regions.where("size = 2 and 10 * least(p.n, q.n) >= 8 * greatest(p.n, q.n)").select("q.id", F.col("p.id").alias("pivot"))
+    # Naming ``q`` here as well lets both uses share one aggregate.
+    more = regions.where("size > 2 and p.id != q.id").select("region", F.col("p.id").alias("pivot"))
+    met = two.union(members.join(more, "region").where("id != pivot").select("id", "pivot")).distinct()
     cells = around_pivots(
         met.join(sets.select("id", "n", "own", F.col("shingles").alias("mine")), "id")
         .join(sets.select(F.col("id").alias("pivot"), F.col("n").alias("m"), F.col("shingles").alias("pivots")), "pivot")
