@@ -184,6 +184,7 @@ def pack(pieces: DataFrame, length: str = "length", size: int = SEQUENCE) -> Dat
     """
     checkpoint_root(pieces.sparkSession)
     own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = pieces.checkpoint()  # sorting reads its input twice
     # Sorting puts the pieces of a length side by side in as many partitions as they need.
     rows = pieces.select(F.col(length).cast("long").alias("length"), F.struct(*own).alias("row"))
     rows = (rows.withColumn("spread", F.xxhash64("row")).sort("length", "spread")
@@ -216,14 +217,17 @@ def pack(pieces: DataFrame, length: str = "length", size: int = SEQUENCE) -> Dat
 
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every piece of every document with its sequence, its place there and a
-    checksum of its token ids.  ``tokenizer`` defaults to the one in TOKENIZER_DIR."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    checkpoint_root(docs.sparkSession)
-    return pack(pieces.checkpoint())  # sorting reads its input twice
+    """Every piece of every document with its token ids, its sequence and its place
+    there.  ``tokenizer`` defaults to the one in TOKENIZER_DIR."""
+    return pack(document_pieces(docs, tokenizer))
+
+
+def document_pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    return token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
 def document_packing(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return packed_documents(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    """The place of all documents in sequences of 4096 tokens, with a checksum of
+    the token ids of every piece."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return pack(document_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

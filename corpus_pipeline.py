@@ -31,7 +31,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of a document in the training sequences."""
+    """The token ids of every piece of a document and their place in the training sequences."""
     return packing.packed_documents(docs)
 
 

@@ -35,8 +35,8 @@ def test_sequences_have_no_gaps(spark):
     docs = spark.createDataFrame(documents(4) * 2, "doc_id long, text string").withColumn("offset", F.lit("own"))
     rows = P.packed_documents(docs, TOKENIZER).collect()
     whole = P.token_pieces(docs, TOKENIZER).collect()
-    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == Counter(
-        (r.doc_id, r.piece, r.start, r.length, zlib.crc32(r.ids)) for r in whole)
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids) for r in rows) == Counter(
+        (r.doc_id, r.piece, r.start, r.length, r.ids) for r in whole)
     ends = defaultdict(int)
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends[r.sequence_id]
@@ -45,6 +45,13 @@ def test_sequences_have_no_gaps(spark):
     assert len(ends) <= -(-sum(ends.values()) // P.SEQUENCE) + 1
 
 
+def test_places_come_with_a_checksum(spark, tmp_path):
+    docs = spark.createDataFrame(documents(5), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {(r.doc_id, r.piece): r.ids_crc32 for r in P.document_packing(spark, str(tmp_path)).collect()}
+    assert got == {(r.doc_id, r.piece): zlib.crc32(r.ids) for r in P.token_pieces(docs, TOKENIZER).collect()}
+
+
 def test_plan_uses_every_piece_and_few_sequences():
     r = random.Random(1)
     for spread in (5, 60, 2000):
