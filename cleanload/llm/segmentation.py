@@ -47,6 +47,9 @@ class Vocabulary:
         ids = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.pieces = [model.id_to_piece(i) for i in range(len(model))]
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        self.spelled = [p.encode() for p in self.pieces]
+        for b, i in enumerate(self.bytes.tolist()):
+            self.spelled[i] = bytes([b])
         scores = np.array([model.get_score(i) for i in ids])
         scores[scores < -1e8] = scores[scores > -1e8].min()
         if (scores == np.round(scores)).all():
@@ -69,8 +72,7 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that pieces spell."""
-        single = {int(i): bytes([b]) for b, i in enumerate(self.bytes)}
-        text = b"".join(single.get(i) or self.pieces[i].encode() for i in ids.tolist()).decode(errors="replace")
+        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode(errors="replace")
         return text.replace(SPACE, " ")[1:]
 
 
@@ -241,8 +243,7 @@ def decode_pieces(pieces: DataFrame, model: str, ids: str = "ids") -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
-    """Sampled segmentations of every document, with a checksum of their ids."""
+    """Sampled segmentations of every document, with the text that each one spells."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return sample_pieces(docs, model).select("doc_id", "sample", "n_pieces", "log_probability", "score",
-                                             F.crc32("ids").alias("ids_crc32"))
+    return decode_pieces(sample_pieces(docs, model), model)

@@ -51,6 +51,14 @@ def test_segmentations_spell_the_text(spark):
     assert again == {(i, k): ids for i, v in got.items() for k, ids, _, _ in v}
 
 
+def test_documents_get_ids_and_text(spark, tmp_path):
+    rows = documents(7)[:40]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got, plain = S.document_segmentations(spark, str(tmp_path)).collect(), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    assert {(r.doc_id, r.text) for r in got} == {(i, t or "") for i, t in rows}
+    assert all(plain.decode(np.frombuffer(r.ids, "<i4").tolist()) == r.text for r in got)
+
+
 def test_samples_follow_the_probabilities():
     vocabulary = S.vocabulary_at(MODEL)
     want = all_ways(vocabulary, "▁then")
