@@ -4,10 +4,9 @@ Only lengths matter to a packing, and there are no more different lengths than
 a sequence has places.  So the corpus is counted by length, a plan is made for
 the counts by bin completion, and every piece looks up its place in the plan:
 
-* Around the largest length left, fillings are enumerated largest piece first.
-  The first one is the best-fit filling and is the one to beat; a filling is
-  only followed while it can still waste less, and one piece is never tried
-  where a larger single piece fits as well.
+* Around the largest length left goes the filling that wastes least.  It is found
+  exactly: lengths are added largest first to the set of all sums that pieces can
+  have, until one fills the sequence or no length is left.
 * The best filling is repeated for as many sequences as the counts allow, which
   uses up a length or leaves less of it than one filling takes.  So the number of
   steps follows the number of lengths.
@@ -36,7 +35,6 @@ SEQUENCE = 4096
 END_OF_TEXT = 1
 TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1_000_000
-TRIES = 400
 
 
 class WordEncoder:
@@ -116,32 +114,22 @@ class Step(NamedTuple):
 
 def filling(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
     """The pieces that fill ``room`` best; ``sizes`` are the lengths left, ascending."""
-    best, waste, tries = [], room, TRIES
-    chosen: list[int] = []
-    taken: Counter = Counter()
-
-    def follow(room: int, most: int) -> None:
-        nonlocal best, waste, tries
-        if room < waste:
-            best, waste = list(chosen), room
-        at = bisect_right(sizes, min(room, most)) - 1
-        while at >= 0 and waste and tries > 0:
-            size = sizes[at]
-            at -= 1
-            if taken[size] == left[size]:
-                continue
-            if room - size >= waste and room < 2 * size and room - size < sizes[0]:
-                break  # nothing else fits beside it or any smaller piece so close
-            tries -= 1
-            chosen.append(size)
-            taken[size] += 1
-            follow(room - size, size)
-            chosen.pop()
-            taken[size] -= 1
-            if room - size < sizes[0]:
-                break  # alone with a smaller piece would waste more
-    follow(room, room)
-    return best
+    sums, full, steps = 1, (2 << room) - 1, []  # bit n: some of the pieces so far are n long together
+    for size in reversed(sizes[:bisect_right(sizes, room)]):
+        most, times = min(left[size], room // size), 1
+        while most and not sums >> room:
+            times = min(times, most)  # 1, 2, 4, ... and a rest make up any number of pieces
+            steps.append((sums, size, times))
+            sums |= sums << size * times & full
+            most, times = most - times, 2 * times
+        if sums >> room:
+            break
+    best, total = [], sums.bit_length() - 1
+    for before, size, times in reversed(steps):
+        if not before >> total & 1:
+            best += [size] * times
+            total -= size * times
+    return best[::-1]
 
 
 def plan(counts: dict[int, int], size: int = SEQUENCE) -> list[Step]:

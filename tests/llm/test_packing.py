@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
@@ -66,6 +67,12 @@ def test_plan_uses_every_piece_and_few_sequences():
         assert sum(s.times for s in steps) <= best_fit(counts)
 
 
+@pytest.mark.parametrize("counts, sequences", [
+    ({1: 4096}, 1), ({1: 10_000, 3: 5000}, 7), (dict.fromkeys([2700, 2650, 1390, 700, 696, 56], 1), 2)])
+def test_no_sequence_too_many(counts, sequences):
+    assert sum(s.times for s in P.plan(counts)) == sequences
+
+
 def best_fit(counts):
     """Sequences that best fit needs, longest piece first."""
     room = Counter()
