@@ -4,7 +4,8 @@ Vectors of one label are dealt to shards of bounded size, and each shard becomes
 a hierarchical navigable small-world graph.  Every shard of a label searches
 every graph of that label.  A search keeps a beam of the nearest vectors seen;
 beams are widened until an audit of sampled vectors against the whole shard finds
-its recall high enough.  Vectors with more near duplicates than the beam holds, and
+its recall high enough.  A graph is first audited with its own vectors, which should
+at least find themselves; other shards search it with no narrower beam.  Vectors with more near duplicates than the beam holds, and
 all of a shard that fails every audit, are compared with the whole shard.  What is found is checked by cosine
 in double precision, and links are joined into components.
 """
@@ -131,16 +132,22 @@ class Graph:
         """All vectors at least as similar, by comparing with every one."""
         return np.nonzero(queries @ self.vectors.T >= similarity)
 
-    def similar(self, queries: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-        """``(query, vector)`` pairs at least as similar as asked."""
+    def audit(self, queries: np.ndarray, similarity: float, least: int = BEAMS[0]) -> int:
+        """The narrowest beam from ``least`` on that finds what sampled queries should; 0 if none does."""
         sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
         row, hit = self.scan(queries[sample], similarity)
         truth = set(zip(sample[row].tolist(), hit.tolist()))
-        for beam in BEAMS:
+        for beam in BEAMS[BEAMS.index(least):]:
             seen = set(zip(*(x.tolist() for x in self.beams(queries, sample, beam, similarity))))
             if len(truth & seen) >= RECALL * len(truth):
-                return self.beams(queries, np.arange(len(queries)), beam, similarity)
-        return self.beams(queries, np.arange(len(queries)), 0, similarity)
+                return beam
+        return 0
+
+    def similar(self, queries: np.ndarray, similarity: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(query, vector)`` pairs at least as similar as asked; ``least`` is the
+        beam that the audit of the graph's own vectors gave."""
+        beam = least and self.audit(queries, similarity, least)
+        return self.beams(queries, np.arange(len(queries)), beam, similarity)
 
     def beams(self, queries: np.ndarray, which: np.ndarray, beam: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
         found = []
@@ -159,8 +166,8 @@ class Graph:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def build_shard(shard: pa.Table) -> pa.Table:
-    """One row with a shard's ids, unit vectors and graph."""
+def build_shard(shard: pa.Table, similarity: float) -> pa.Table:
+    """One row with a shard's ids, unit vectors, graph and the beam that it needs."""
     ids = shard["vec_id"].to_numpy()
     vectors = np.array(shard["vector"].to_pylist(), np.float64)
     vectors /= np.sqrt((vectors * vectors).sum(1, keepdims=True))
@@ -169,7 +176,8 @@ def build_shard(shard: pa.Table) -> pa.Table:
     return pa.table({"label": shard["label"][:1], "size": pa.array([vectors.shape[1]], pa.int32()),
                      "shard": shard["shard"][:1], "ids": pa.array([ids[order].tobytes()]),
                      "vectors": pa.array([graph.vectors.tobytes()]),
-                     "layers": pa.array([[x.tobytes() for x in graph.layers]], pa.list_(pa.binary()))})
+                     "layers": pa.array([[x.tobytes() for x in graph.layers]], pa.list_(pa.binary())),
+                     "beam": pa.array([graph.audit(graph.vectors, similarity)], pa.int32())})
 
 
 def search_shards(similarity: float):
@@ -179,7 +187,7 @@ def search_shards(similarity: float):
                 own, ids = np.frombuffer(r["own_ids"], np.int64), np.frombuffer(r["ids"], np.int64)
                 graph = Graph(np.frombuffer(r["vectors"]).reshape(-1, r["size"]),
                               [np.frombuffer(x, np.int32).reshape(-1, LINKS) for x in r["layers"]])
-                row, hit = graph.similar(np.frombuffer(r["own_vectors"]).reshape(-1, r["size"]), similarity)
+                row, hit = graph.similar(np.frombuffer(r["own_vectors"]).reshape(-1, r["size"]), similarity, r["beam"])
                 other = own[row] != ids[hit]
                 row, hit = row[other], hit[other]
                 # Components within these two shards: every vector takes the least id next to it until none changes.
@@ -215,7 +223,8 @@ def similar_vectors(table: DataFrame, similarity: float = SIMILARITY) -> DataFra
     dealt = rows.join(shards, ["label", "size"]).withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards"))
     kind = table.schema["label"].dataType.simpleString()
     graphs = dealt.select("vec_id", "label", "size", "shard", "vector").groupBy("label", "size", "shard").applyInArrow(
-        build_shard, f"label {kind}, size int, shard long, ids binary, vectors binary, layers array<binary>").checkpoint()
+        lambda shard: build_shard(shard, similarity),
+        f"label {kind}, size int, shard long, ids binary, vectors binary, layers array<binary>, beam int").checkpoint()
     own = graphs.select("label", "size", F.col("shard").alias("own"), F.col("ids").alias("own_ids"),
                         F.col("vectors").alias("own_vectors"))
     found = (own.join(graphs, ["label", "size"]).repartition("label", "size", "own", "shard")

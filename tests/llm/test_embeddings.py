@@ -59,5 +59,16 @@ def test_graph_search_has_high_recall():
     assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(ids.tolist(), truth.tolist())]) > 0.9
 
 
+def test_other_shards_search_a_weak_graph_widely():
+    r = np.random.default_rng(3)
+    x, queries = r.normal(size=(3000, 16)), r.normal(size=(1000, 16))
+    queries[1] = x[2999]  # the only near duplicate, and not among the audited queries
+    x, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, queries))
+    graph = V.Graph(x)
+    graph.layers[-1][:] = -1  # most vectors can't be reached
+    pairs = graph.similar(queries, 0.98, graph.audit(graph.vectors, 0.98))
+    assert (1, 2999) in zip(*(p.tolist() for p in pairs))
+
+
 def test_empty_table(spark):
     assert V.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
