@@ -40,7 +40,8 @@ HOST_RULES = [
 PATTERN_RULES = [
     PatternRule("casino", ("casino",), r"://[^/?#]*\bcasino\b"),
     PatternRule("cheap_pills", ("cheap", "pills"), r"://[^/?#]*\bcheap-pills\b"),
-    PatternRule("pharmacy", ("online", "pharmacy"), r"\bonline-?pharmacy\b"),
+    PatternRule("pharmacy", ("online", "pharmacy"), r"\bonline-pharmacy\b"),
+    PatternRule("pharmacy", ("onlinepharmacy",), r"\bonlinepharmacy\b"),
     PatternRule("free_bets", ("free", "bets"), r"://[^/?#]*\bfree-bets\b"),
     PatternRule("poker", ("poker",), r"://[^/?#]*\bpoker\b"),
     PatternRule("porn", ("porn",), r"://[^/?#]*\bporn\b"),

@@ -8,7 +8,8 @@ URLS = [None, "", "no scheme", "http://", "http://net", "http://NET/", "https://
         "https://example.net/en", "https://example.net/de/?q=/en/", "http://myexample.com/de/1", "http://x.example.com/de/1",
         "http://m.casino-win.example.com/en/1", "http://Casino.org/fr/", "http://casinos.org/", "a://b://c.net/x",
         "http://example.org?u=http://casino.com/", "//x.net/", "http://cheap-pills.example.com#z", "http://a\nb.net/\n?",
-        "http://cheap.pills.com/", "http://user@org:80/fr/", "ftp://org/fr/x", "http://É.org/fr/É"]
+        "http://cheap.pills.com/", "http://user@org:80/fr/", "ftp://org/fr/x", "http://É.org/fr/É",
+        "http://onlinepharmacy.example.org/", "http://example.org/Online-Pharmacy"]
 
 
 def plain(url):
@@ -27,6 +28,7 @@ def test_verdicts_equal_plain_string_handling(spark):
     got = {r.page_id: tuple(r)[1:] for r in U.judge(pages, keep=["page_id"]).select(
         "row.page_id", "host", "path", "rule", "verdict", "pattern").collect()}
     assert got == {i: plain(u) for i, u in enumerate(URLS * 3)}
+    assert [got[i][3:] for i in range(len(URLS) - 2, len(URLS))] == [("block", "pharmacy")] * 2
     assert U.judge(pages).schema["row"].dataType.names == pages.columns
 
 
