@@ -1,10 +1,11 @@
 """The main text of web pages, by the distribution of text over their lines.
 
-Markup is stripped and every block element becomes a line.  Lines weigh as much
-as they have text, or nothing where the markup says that they are no part of the
-article: menus, page headers, footers, sidebars, notices, adverts, forms and
-reader comments.  Sums over a sliding window of lines surge where the article
-starts and dive where it ends; the lines with weight between are its text.
+Markup is stripped and every block element becomes a line, except where the markup
+says that it is no part of the article: menus, page headers, footers, sidebars,
+notices, adverts, forms and reader comments.  If an element marks the article, its
+lines are the text.  Otherwise lines weigh as much as they have text outside links,
+and sums over a sliding window of lines surge where the article starts and dive
+where it ends; all lines with weight from the first to the last are its text.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 WINDOW = 3
-#: Where no element marks the article, windows below this share of the fullest one end it.
+#: Windows up to this share of the fullest one lie outside the article.
 QUIET = 0.1
+#: Longer lines weigh no more than this, so that a huge paragraph doesn't make normal ones look quiet.
+FULL_LINE = 200
 
 MARKUP = re.compile(
     r"""(?xis) <!--.*?(?:-->|\Z) | <(script|style|noscript|template|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)
@@ -112,12 +115,15 @@ def page_lines(html: str, open_ended: frozenset[str] = frozenset()) -> list[Line
 def main_text(html: str | None) -> str:
     """The article of a page: its lines joined by one space, empty if there is none."""
     lines = page_lines(html or "")
-    marked = any(line.in_article for line in lines)
-    weights = [len(x.text) * x.in_article if marked else max(len(x.text) - x.linked, 0) for x in lines]
+    if any(line.in_article for line in lines):
+        return " ".join(line.text for line in lines if line.in_article)
+    weights = [min(max(len(x.text) - x.linked, 0), FULL_LINE) for x in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
-    quiet = 0 if marked else QUIET * max(sums, default=0)
-    # The sums surge at a line whose window is full and dive at one whose window is quiet.
-    return " ".join(line.text for line, weight, total in zip(lines, weights, sums) if total > quiet and weight)
+    quiet = QUIET * max(sums, default=0)
+    # The article starts with the first full window and ends with the last line of the last one.
+    full = [i for i, total in enumerate(sums) if total > quiet]
+    inside = slice(full[0], full[-1] + WINDOW) if full else slice(0)
+    return " ".join(line.text for line, weight in zip(lines[inside], weights[inside]) if weight)
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -15,6 +15,11 @@ PAGES = {  # pages made up for the test
         "a <b> &amp; cde f",
     f"<div id=menu><a href=1>One</a><a href=2>Two</a></div><div>{LONG}</div><div>{SHORT}</div><div>{LONG}</div>"
     "<div class='cookie-notice'>We use cookies</div><form><p>Name</p></form>": f"{LONG}{SHORT} {LONG}".strip(),
+    f"<p>{LONG}<p>Short.<p>Words.<p>Here.<p>{LONG * 40}<p>{LONG}<p>{SHORT}":
+        f"{LONG}Short. Words. Here. {LONG * 41}{SHORT}",
+    f"<p>{LONG}<p>A normal paragraph of a few words, as most are.<p>It has a second sentence in a line.<p>And a third."
+    f"<p>{LONG * 40}": f"{LONG}A normal paragraph of a few words, as most are. It has a second sentence in a line. And a third. "
+                       f"{LONG * 40}".strip(),
     "<aside>side<article>x</article></aside><article><aside>no</aside>yes<footer>by</footer></article>": "yes",
     "<article>open <p class=ad>buy<p>text": "open text",
     "<div class=ad>never closed <article>kept</article>": "kept",
