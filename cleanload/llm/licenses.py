@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from .words import texts
 
 CONTAINMENT = 0.8
+BLOCK = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("label", pa.string()), ("containment", pa.float64())])
 
 #: Phrases that count wherever their words stand in a row, and their labels.
 PHRASES = {
@@ -80,9 +81,9 @@ class Templates:
             for place, w in enumerate(words[:len(words) - needed + 1]):
                 self.filed.setdefault(w, []).append((place, words, needed, size, label))
 
-    def scan(self, words: list[bytes]) -> dict[str, float]:
-        """The labels of all matching blocks, each with its best containment."""
-        out: dict[str, float] = {}
+    def scan(self, words: list[bytes]) -> dict[tuple[int, int, str], float]:
+        """Start, length and label of all matching blocks, each with its containment."""
+        out: dict[tuple[int, int, str], float] = {}
         hits = self.filed.keys() & words if len(words) < 50 else set(self.filed).intersection(words)
         for w in hits:
             at = -1
@@ -91,12 +92,13 @@ class Templates:
                 for place, template, needed, size, label in self.filed[w]:
                     # Words before this place in the order have their own turn.
                     rest = set(template[place:])
-                    if out.get(label, 0) == 1 or len(rest.intersection(words[max(at - size + 1, 0):at + size])) < needed:
+                    if len(rest.intersection(words[max(at - size + 1, 0):at + size])) < needed:
                         continue
                     for start in range(max(at - size + 1, 0), at + 1):
                         shared = len(set(template).intersection(words[start:start + size]))
                         if shared >= needed:
-                            out[label] = max(out.get(label, 0), shared / len(template))
+                            block = start, min(size, len(words) - start), label
+                            out[block] = max(out.get(block, 0), shared / len(template))
         return out
 
 
@@ -112,8 +114,9 @@ def places(joined: bytes, phrase: bytes) -> list[int]:
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, str] | None = None,
                   containment: float = CONTAINMENT) -> DataFrame:
     """One row for every row of ``docs``: its key, ``n_words``, the number of
-    places of the phrases with the first and last, their labels, all labels and
-    ``score``, the best containment of a template or phrase.
+    places of the phrases with the first and last, their labels, all labels,
+    ``score``, the best containment of a template or phrase, and ``blocks``, every
+    place where one matches: start and length in words, label and containment.
 
     A NULL, empty or blank text has no words, no labels and score 0.
     """
@@ -131,19 +134,24 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
                 found = {label: places(joined, phrase.encode()) for phrase, label in PHRASES.items()}
                 base = {label for label, at in found.items() if at}
                 at = [x for p in found.values() for x in p]
-                more = filed.scan(words)
+                blocks = filed.scan(words)
+                more = {label for _, _, label in blocks}
+                score = 1.0 if base else max(blocks.values(), default=0.0)
+                blocks.update(((x, len(phrase.split()), label), 1.0) for phrase, label in PHRASES.items() for x in found[label])
                 out.append((len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted(base)),
-                            ",".join(sorted(base | more.keys())), 1.0 if base else max(more.values(), default=0.0)))
-            kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+                            ",".join(sorted(base | more)), score,
+                            [dict(zip(BLOCK.names, (*block, share))) for block, share in sorted(blocks.items())]))
+            kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(BLOCK)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 7, kinds))],
-                ["key", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+                [batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 8, kinds))],
+                ["key", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "blocks"])
 
     kind = docs.schema[key].dataType.simpleString()
     return rows.mapInArrow(scan, f"key {kind}, n_words long, n_base long, first_word long, last_word long, "
-                                 "base_labels string, labels string, score double").withColumnRenamed("key", key)
+                                 "base_labels string, labels string, score double, blocks array<struct<start: long, "
+                                 "length: long, label: string, containment: double>>").withColumnRenamed("key", key)
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licence notices of every document."""
-    return scan_licenses(spark.read.parquet(f"{root}/documents.parquet"))
+    return scan_licenses(spark.read.parquet(f"{root}/documents.parquet")).drop("blocks")

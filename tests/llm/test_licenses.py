@@ -42,10 +42,18 @@ def plain(text):
 def test_scan_equals_trying_every_block(spark):
     rows = list(enumerate([*ODD, *made_up()]))
     docs = spark.createDataFrame([(i, t, 1.5) for i, t in rows], "doc_id long, text string, score double")
-    got = {r.doc_id: tuple(r)[1:] for r in L.scan_licenses(docs).collect()}
+    got = {r.doc_id: tuple(r)[1:] for r in L.scan_licenses(docs).drop("blocks").collect()}
     assert got == {i: plain(t) for i, t in rows}
     assert len({g[5] for g in got.values()}) > 8
 
 
+def test_every_block_has_its_place(spark):
+    notice = "released under the mit license"
+    docs = spark.createDataFrame([(1, f"{notice} a b c d e f {notice} x all rights reserved")], "doc_id long, text string")
+    blocks = [tuple(b) for b in L.scan_licenses(docs).first().blocks]
+    assert [b for b in blocks if b[3] == 1] == [(0, 5, "mit", 1), (11, 5, "mit", 1), (17, 3, "reserved", 1)]
+    assert (1, 5, "mit", 0.8) in blocks and (10, 5, "mit", 0.8) in blocks
+
+
 def test_empty_table(spark):
     assert L.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
