@@ -3,7 +3,7 @@ where ``root`` holds the tables as ``<name>.parquet``."""
 
 from __future__ import annotations
 
-from .plans import assessment, entity, migration, reporting, runs, validation
+from .plans import assessment, cutover, entity, migration, rebuild, reporting, runs, validation
 from .streaming import incremental, monitors
 
 QUERIES = {
@@ -68,6 +68,8 @@ QUERIES = {
     "run_migration": migration.run_migration,
     "resume_interrupted_migration": migration.resume_interrupted_migration,
     "quarantine_review": migration.quarantine_review,
+    "rebuild_reporting_store": rebuild.rebuild_reporting_store,
+    "legacy_cutover": cutover.legacy_cutover,
     "incremental_customer_migration": incremental.incremental_customer_migration,
     "incremental_order_migration": incremental.incremental_order_migration,
     "feed_redelivery_dedup": monitors.feed_redelivery_dedup,

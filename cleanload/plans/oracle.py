@@ -725,3 +725,44 @@ ORACLE_SQL.update({
     "migrate_customers_strict": MIGRATE_CUSTOMERS_STRICT_SQL,
     "migrate_orders": MIGRATE_ORDERS_SQL,
 })
+
+
+# ------------------------------------------------------- upkeep of the whole store
+
+REBUILD_REPORTING_STORE_SQL = f"""
+WITH no_customers AS (SELECT NULL::BIGINT AS customer_id WHERE false),
+no_orders AS (SELECT NULL::BIGINT AS order_id WHERE false),
+loaded_customers AS ({CUSTOMER_CLASSIFIED.replace('reporting_customers', 'no_customers')}),
+good AS (SELECT * FROM loaded_customers WHERE reason IS NULL),
+orders AS (SELECT *, count(*) OVER (PARTITION BY order_id) AS versions
+           FROM ({ORDER_CANDIDATES.replace('reporting_orders', 'no_orders')})),
+cleansed AS (SELECT {S.order_select()} FROM orders WHERE versions = 1)
+SELECT order_id, customer_id, clean_first_name || ' ' || clean_last_name AS customer_name,
+       cleansed.order_date, cleansed.order_amount, cleansed.order_status
+FROM cleansed JOIN good USING (customer_id)"""
+
+#: Customers and orders of a target that took the legacy extracts and both feeds, in
+#: the order of the cutover's runs.
+FINAL_TARGET = f"""
+target_1 AS (SELECT customer_id, 'earlier' AS loaded_by FROM reporting_customers
+             UNION ALL SELECT customer_id, 'legacy' FROM ({CUSTOMER_CLASSIFIED}) WHERE reason IS NULL),
+target_customers AS (SELECT * FROM target_1 UNION ALL SELECT customer_id, 'feed'
+                     FROM ({CUSTOMER_FEED_INSERTS.replace('reporting_customers', 'target_1')})),
+legacy_new AS ({ORDER_CLASSIFIED.replace('reporting_customers', 'target_customers')}),
+orders_1 AS (SELECT {ORDER_COLS}, 'earlier' AS loaded_by FROM reporting_orders
+             UNION ALL SELECT {S.order_select()}, 'legacy' FROM legacy_new WHERE reason IS NULL),
+target_orders AS (SELECT * FROM orders_1 UNION ALL SELECT {ORDER_COLS}, 'feed' FROM ({
+    INCREMENTAL_ORDER_MIGRATION_SQL.replace('reporting_customers', 'target_customers')
+                                   .replace('reporting_orders', 'orders_1')}))"""
+
+LEGACY_CUTOVER_SQL = f"""
+WITH {FINAL_TARGET},
+totals AS (SELECT customer_id, count(*) AS n, sum(order_amount) AS amount FROM target_orders GROUP BY customer_id)
+SELECT customer_id, loaded_by, coalesce(n, 0)::BIGINT AS total_orders,
+       coalesce(amount, 0)::DECIMAL(20,2) AS total_order_amount
+FROM target_customers LEFT JOIN totals USING (customer_id)"""
+
+ORACLE_SQL.update({
+    "legacy_cutover": LEGACY_CUTOVER_SQL,
+    "rebuild_reporting_store": REBUILD_REPORTING_STORE_SQL,
+})

@@ -35,13 +35,10 @@ def order_totals(orders: DataFrame, key: str = "customer_id") -> DataFrame:
         F.avg("order_amount").alias("average_order_amount"))
 
 
-def _zero_filled(df: DataFrame) -> list:
-    return [
-        F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.coalesce(F.col("total_order_amount"), F.lit(0)).cast(AMOUNT_TOTAL).alias("total_order_amount"),
-        F.coalesce(F.col("average_order_amount").cast(AMOUNT_AVERAGE), F.lit(0))
-         .cast(AMOUNT_AVERAGE).alias("average_order_amount"),
-    ]
+def zero_filled(*names: str) -> list:
+    """Columns of ``order_totals`` (all by default), 0 for a customer without orders."""
+    types = {"total_orders": "bigint", "total_order_amount": AMOUNT_TOTAL, "average_order_amount": AMOUNT_AVERAGE}
+    return [F.coalesce(F.col(n).cast(types[n]), F.lit(0)).cast(types[n]).alias(n) for n in names or types]
 
 
 def summarize_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -49,7 +46,7 @@ def summarize_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     totals = order_totals(orders.select("customer_id", "order_amount"))
     return (customers.join(totals, "customer_id", "left")
             .select("customer_id", full_name().alias("customer_name"), "email", "phone", "city",
-                    "state", *_zero_filled(totals)))
+                    "state", *zero_filled()))
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +80,7 @@ def legacy_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     # drops the totals of orphan keys, so no order row meets a join.
     totals = order_totals(orders.select("customer_id", "order_amount"))
     return (customers.join(totals, "customer_id", "left")
-            .select("customer_id", *_zero_filled(totals)))
+            .select("customer_id", *zero_filled()))
 
 
 def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -186,6 +183,16 @@ def publish_views(spark: SparkSession, customers_sql: str, orders_sql: str) -> D
     return counts[0].unionByName(counts[1])
 
 
+def publish_shared_views(spark: SparkSession, customers_sql: str, orders_sql: str, database: str) -> None:
+    """Publish the two summaries in ``database`` of the session's catalog, replacing
+    earlier ones, for every session that uses the catalog."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for view, body in ((CUSTOMER_SUMMARY_VIEW, CUSTOMER_SUMMARY_BODY),
+                       (ORDER_SUMMARY_VIEW, ORDER_SUMMARY_BODY)):
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{view} AS "
+                  + body.format(customers=customers_sql, orders=orders_sql))
+
+
 def publish_reporting_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish the customer and order summary views over the reporting tables."""
     def src(name):

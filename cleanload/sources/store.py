@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .tables import table_path
@@ -116,6 +117,17 @@ class TableStore:
             return base.unionByName(appended)
         return appended
 
+    def read_by_batch(self, name: str) -> DataFrame:
+        """Like ``read``, with the id of the ``batch`` that brought each row, NULL
+        for the base snapshot."""
+        schema, d = self.schemas[name], self._ensure(name)
+        with_batch = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+        rows = self.spark.read.schema(with_batch).option("basePath", d).parquet(d)
+        if self.base_root is not None and self.fs.exists(table_path(self.base_root, name)):
+            base = self.spark.read.schema(schema).parquet(table_path(self.base_root, name))
+            rows = rows.unionByName(base.withColumn("batch", F.lit(None).cast("string")))
+        return rows
+
     def sources_sql(self, name: str) -> str:
         """SQL text that reads the table, for views that must see later
         commits: it is re-resolved (and the files re-listed) on every read."""
