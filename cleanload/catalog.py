@@ -3,7 +3,7 @@ where ``root`` holds the tables as ``<name>.parquet``."""
 
 from __future__ import annotations
 
-from .plans import assessment, cutover, entity, migration, rebuild, reporting, runs, validation
+from .plans import assessment, cutover, entity, migration, rebuild, repairs, reporting, runs, validation
 from .streaming import incremental, monitors
 
 QUERIES = {
@@ -70,6 +70,8 @@ QUERIES = {
     "quarantine_review": migration.quarantine_review,
     "rebuild_reporting_store": rebuild.rebuild_reporting_store,
     "legacy_cutover": cutover.legacy_cutover,
+    "apply_order_corrections": repairs.apply_order_corrections,
+    "restore_lost_values": repairs.restore_lost_values,
     "incremental_customer_migration": incremental.incremental_customer_migration,
     "incremental_order_migration": incremental.incremental_order_migration,
     "feed_redelivery_dedup": monitors.feed_redelivery_dedup,

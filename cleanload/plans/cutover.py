@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.store import TableStore
-from ..sources.tables import new_work_dir
+from ..sources.tables import new_work_dir, read_table
 from ..streaming import incremental as I
 from . import migration as M
 from . import reporting as R
@@ -68,10 +68,11 @@ def run_next(spark: SparkSession, root: str, work_dir: str) -> list[str]:
     return left[1:]
 
 
-def loaded_by(batch: str = "batch"):
-    """Which kind of run inserted a row: batches of feed jobs begin with a letter,
-    those of legacy loads with the time of the run."""
-    return (F.when(F.col(batch).isNull(), "earlier").when(F.col(batch).rlike("^[a-z]"), "feed").otherwise("legacy"))
+def with_origin(rows: DataFrame, key: str, earlier: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add ``loaded_by``: ``earlier`` or ``feed`` for keys in those tables, else ``legacy``."""
+    origin = (earlier.select(key, F.lit("earlier").alias("origin"))
+              .unionByName(feed.select(key, F.lit("feed").alias("origin"))))
+    return rows.join(origin, key, "left").withColumn("loaded_by", F.coalesce("origin", F.lit("legacy"))).drop("origin")
 
 
 def legacy_cutover(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -81,7 +82,8 @@ def legacy_cutover(spark: SparkSession, root: str, work_dir: str | None = None)
     while run_next(spark, root, work_dir):
         pass
     store = open_target(spark, root, work_dir)
-    customers = store.read_by_batch(M.CUSTOMERS).select("customer_id", loaded_by().alias("loaded_by"))
+    customers = with_origin(store.read(M.CUSTOMERS).select("customer_id"), "customer_id",
+                            read_table(spark, root, M.CUSTOMERS), store.read(I.CUSTOMER_INSERTS))
     totals = R.order_totals(store.read(M.ORDERS).select("customer_id", "order_amount"))
     return (customers.join(totals, "customer_id", "left")
             .select("customer_id", "loaded_by", *R.zero_filled("total_orders", "total_order_amount")))

@@ -762,7 +762,40 @@ SELECT customer_id, loaded_by, coalesce(n, 0)::BIGINT AS total_orders,
        coalesce(amount, 0)::DECIMAL(20,2) AS total_order_amount
 FROM target_customers LEFT JOIN totals USING (customer_id)"""
 
+APPLY_ORDER_CORRECTIONS_SQL = f"""
+WITH known AS (SELECT customer_id FROM reporting_customers UNION SELECT customer_id FROM ({CUSTOMER_FEED_INSERTS})),
+stored AS (SELECT {ORDER_COLS} FROM reporting_orders
+           UNION ALL SELECT {ORDER_COLS} FROM ({INCREMENTAL_ORDER_MIGRATION_SQL})),
+contents AS (SELECT {ORDER_COLS}, min(ingested_at) AS came FROM order_feed WHERE order_id IS NOT NULL GROUP BY ALL),
+last AS (SELECT * FROM contents QUALIFY came = max(came) OVER (PARTITION BY order_id)),
+one AS (SELECT * FROM last QUALIFY count(*) OVER (PARTITION BY order_id) = 1),
+fresh AS (SELECT {S.order_select()}, came FROM one WHERE customer_id IN (SELECT customer_id FROM known))
+SELECT f.order_id, f.customer_id, f.order_date, f.order_amount, f.order_status,
+       s.order_status AS previous_status, timezone('UTC', f.came) AS corrected_at
+FROM fresh f JOIN stored s USING (order_id)
+WHERE (f.customer_id, f.order_date, f.order_amount, f.order_status)
+      IS DISTINCT FROM (s.customer_id, s.order_date, s.order_amount, s.order_status)"""
+
+
+def _restored(target: str, key: str, source: str, columns: dict[str, str], widths: dict[str, int]) -> str:
+    """Every NULL of ``target`` for which the rows of ``source`` agree on a value."""
+    return " UNION ALL ".join(f"""
+SELECT '{target}' AS table_name, t.{key} AS key_value, '{c}' AS column_name, max(v)::VARCHAR AS restored_value
+FROM {target} t JOIN (SELECT {key}, {expr} AS v FROM {source}) s USING ({key})
+WHERE t.{c} IS NULL GROUP BY t.{key}
+HAVING count(DISTINCT v) = 1 AND length(max(v)::VARCHAR) <= {widths.get(c, 99)}""" for c, expr in columns.items())
+
+
+RESTORE_LOST_VALUES_SQL = _restored("reporting_customers", "customer_id", "legacy_customers", {
+    "email": S.clean_email("email"), "phone": S.format_phone("phone"), "city": S.clean_city("city"),
+    "state": S.clean_state("state"), "created_date": S.parse_date("created_date")}, dict(WIDTHS)) + " UNION ALL " + _restored(
+    "reporting_orders", "order_id", "legacy_orders", {
+        "order_date": S.parse_date("order_date"), "order_amount": S.parse_amount("order_amount"),
+        "order_status": S.standardize_status("order_status")}, {})
+
 ORACLE_SQL.update({
+    "apply_order_corrections": APPLY_ORDER_CORRECTIONS_SQL,
+    "restore_lost_values": RESTORE_LOST_VALUES_SQL,
     "legacy_cutover": LEGACY_CUTOVER_SQL,
     "rebuild_reporting_store": REBUILD_REPORTING_STORE_SQL,
 })

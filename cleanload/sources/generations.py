@@ -62,6 +62,10 @@ class Generation(TableStore):
         """Create the table, typed and empty."""
         self._ensure_schema_file(name)
 
+    def revise(self, *_) -> bool:
+        """Not for generations, whose views don't look for replaced files."""
+        raise NotImplementedError("replace the generation instead")
+
     def make_current(self) -> None:
         """Let readers see this generation instead of the one before."""
         row = self.spark.createDataFrame([(self.generation, dt.datetime.now(dt.timezone.utc))], SWITCHES_SCHEMA)

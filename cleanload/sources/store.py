@@ -1,4 +1,4 @@
-"""Append-only typed tables with all-or-nothing batch commits.
+"""Typed tables with all-or-nothing commits.
 
 A target table is an optional read-only *base* snapshot (the table as an
 earlier load left it) plus the batches appended since, each in its own folder
@@ -8,6 +8,9 @@ and only then renamed into place: the rename is the commit, so readers see all o
 batch or none of it, and a stopped job leaves nothing half-written.  Commits
 are keyed by batch id, so repeating a commit after a crash is a no-op.
 
+Loads only append.  Repairs and corrections are *revisions*: they write the files
+that hold changed rows anew and list the old ones, for several tables at once.
+
 On object stores without atomic directory rename a transactional table format
 should take the place of this class; the loads only need ``read`` and
 ``commit``.
@@ -24,6 +27,13 @@ from pyspark.sql import types as T
 from .tables import table_path
 
 EMPTY_BATCH = "0-empty"
+FILE = "_file"
+REVISIONS = "revisions"
+REPLACED = "replaced_files"
+REPLACED_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("file", T.StringType()),
+])
 
 
 class HadoopFS:
@@ -109,34 +119,83 @@ class TableStore:
         Files are listed when the DataFrame is made; re-read (or use a view
         over SQL text) to see batches committed later.
         """
-        schema = self.schemas[name]
-        d = self._ensure(name)
-        appended = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(d)
-        if self.base_root is not None and self.fs.exists(table_path(self.base_root, name)):
-            base = self.spark.read.schema(schema).parquet(table_path(self.base_root, name))
-            return base.unionByName(appended)
-        return appended
-
-    def read_by_batch(self, name: str) -> DataFrame:
-        """Like ``read``, with the id of the ``batch`` that brought each row, NULL
-        for the base snapshot."""
-        schema, d = self.schemas[name], self._ensure(name)
-        with_batch = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
-        rows = self.spark.read.schema(with_batch).option("basePath", d).parquet(d)
+        return self.read_files(name).drop(FILE)
+
+    def read_files(self, name: str) -> DataFrame:
+        """Like ``read``, with the file that holds each row."""
+        roots, replaced = self._folders(name)
+        path, out = F.col("_metadata.file_path"), None
+        for root in roots:
+            rows = self.spark.read.schema(self.schemas[name]).option("recursiveFileLookup", "true").parquet(root)
+            rows = rows.where(~path.isin(replaced)) if replaced else rows  # skips whole files
+            rows = rows.select("*", path.alias(FILE))
+            out = out.unionByName(rows) if out else rows
+        return out
+
+    def _folders(self, name: str) -> tuple[list[str], list[str]]:
+        """The folders that hold a table, and files in them that revisions replaced."""
+        folders, replaced = [self._ensure(name)], []
         if self.base_root is not None and self.fs.exists(table_path(self.base_root, name)):
-            base = self.spark.read.schema(schema).parquet(table_path(self.base_root, name))
-            rows = rows.unionByName(base.withColumn("batch", F.lit(None).cast("string")))
-        return rows
+            folders.insert(0, table_path(self.base_root, name))
+        for revision in self.revisions():
+            files = self.spark.read.schema(REPLACED_SCHEMA).parquet(f"{revision}/{REPLACED}")
+            replaced += [r.file for r in files.where(F.col("table_name") == name).collect()]
+            if self.fs.exists(f"{revision}/{name}"):
+                folders.append(f"{revision}/{name}")
+        return folders, replaced
+
+    # ------------------------------------------------------------------ revisions
+
+    def revisions(self) -> list[str]:
+        """The folders of committed revisions, oldest first."""
+        d = f"{self.work_dir}/{REVISIONS}"
+        return [f"{d}/{c}" for c in sorted(self.fs.children(d)) if not c.startswith("_")]
+
+    def revise(self, revision: str, changed: dict[str, tuple[str, DataFrame]], added: dict[str, DataFrame]) -> bool:
+        """Replace stored rows of several tables and append rows to others, in one commit.
+
+        ``changed`` gives for each table its unique key and the new rows of keys that
+        it has.  Only files that hold such a key are written anew; readers then skip
+        the old ones.  Everything becomes visible by one rename, so after a stop
+        either all tables are revised or none.  One writer at a time.
+        """
+        final, staging = f"{self.work_dir}/{REVISIONS}/{revision}", f"{self.work_dir}/{REVISIONS}/_staging-{uuid.uuid4().hex[:12]}"
+        if self.fs.exists(final):
+            return False
+        for name, rows in added.items():
+            rows.select(*self.schemas[name].names).write.parquet(f"{staging}/{name}")
+        replaced = []
+        for name, (key, rows) in changed.items():
+            cols = self.schemas[name].names
+            rows.select(*cols).write.parquet(f"{staging}/_changed/{name}")
+            new = self.staged(name, f"{staging}/_changed/{name}").select(key, F.struct(*cols).alias("_new"))
+            stored = self.read_files(name)
+            files = [r[0] for r in stored.join(new, key, "left_semi").select(FILE).distinct().collect()]
+            if files:
+                (stored.where(F.col(FILE).isin(files)).join(new, key, "left")
+                 .select(*[F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in cols])
+                 .write.parquet(f"{staging}/{name}"))
+                replaced += [(name, f) for f in files]
+        self.spark.createDataFrame(replaced, REPLACED_SCHEMA).coalesce(1).write.parquet(f"{staging}/{REPLACED}")
+        self.discard(f"{staging}/_changed")
+        if not self.fs.rename(staging, final):
+            raise OSError(f"could not commit revision {revision}")
+        return True
+
+    def read_added(self, name: str, revision: str) -> DataFrame:
+        """The rows that a revision appended to a table."""
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.work_dir}/{REVISIONS}/{revision}/{name}")
 
     def sources_sql(self, name: str) -> str:
         """SQL text that reads the table, for views that must see later
-        commits: it is re-resolved (and the files re-listed) on every read."""
+        appends: it is re-resolved (and the files re-listed) on every read.  After a
+        revision of the table, publish its views again."""
         cols = ", ".join(f"`{f.name}`" for f in self.schemas[name].fields)
-        d = self._ensure_schema_file(name)
-        parts = [f"SELECT {cols} FROM parquet.`{d}`"]
-        if self.base_root is not None and self.fs.exists(table_path(self.base_root, name)):
-            parts.insert(0, f"SELECT {cols} FROM parquet.`{table_path(self.base_root, name)}`")
-        return " UNION ALL ".join(parts)
+        self._ensure_schema_file(name)
+        folders, replaced = self._folders(name)
+        files = ", ".join("'" + f.replace("'", "\\'") + "'" for f in replaced)
+        where = f" WHERE _metadata.file_path NOT IN ({files})" if replaced else ""
+        return " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{f}`{where}" for f in folders)
 
     def is_committed(self, name: str, batch_id: str) -> bool:
         return self.fs.exists(f"{self.table_dir(name)}/batch={batch_id}")
