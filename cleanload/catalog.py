@@ -3,7 +3,7 @@ where ``root`` holds the tables as ``<name>.parquet``."""
 
 from __future__ import annotations
 
-from .plans import assessment, cutover, entity, migration, rebuild, repairs, reporting, runs, validation
+from .plans import assessment, cutover, entity, history, merges, migration, rebuild, repairs, reporting, runs, validation
 from .streaming import incremental, monitors
 
 QUERIES = {
@@ -72,6 +72,9 @@ QUERIES = {
     "legacy_cutover": cutover.legacy_cutover,
     "apply_order_corrections": repairs.apply_order_corrections,
     "restore_lost_values": repairs.restore_lost_values,
+    "customer_history": history.customer_history,
+    "customer_merge_proposals": merges.customer_merge_proposals,
+    "feed_backlog_by_customer": incremental.feed_backlog_by_customer,
     "incremental_customer_migration": incremental.incremental_customer_migration,
     "incremental_order_migration": incremental.incremental_order_migration,
     "feed_redelivery_dedup": monitors.feed_redelivery_dedup,

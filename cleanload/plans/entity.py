@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import entity as E
@@ -91,9 +91,10 @@ def _profiles(spark: SparkSession, root: str, keys: DataFrame | None = None) ->
         E.trigrams(F.coalesce(F.col("email"), F.lit(""))).alias("email_grams")).distinct()
 
 
-def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+def pair_features(pairs: DataFrame, profiles: DataFrame, by: tuple[str, ...] = ("review_id",)) -> DataFrame:
     """Symmetric features of a key pair: the best agreement over the rows of
-    the two keys (swapping a and b gives the same features)."""
+    the two keys (swapping a and b gives the same features).  ``by`` names the
+    columns that tell pairs apart."""
     a = profiles.select(*[F.col(c).alias(f"a_{c}") for c in profiles.columns])
     b = profiles.select(*[F.col(c).alias(f"b_{c}") for c in profiles.columns])
 
@@ -102,33 +103,36 @@ def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     joined = (pairs.join(a, pairs.customer_id_a == a.a_customer_id, "left")
                    .join(b, pairs.customer_id_b == b.b_customer_id, "left"))
     feats = joined.select(
-        "review_id",
+        *by,
         same("first").alias("same_first"), same("last").alias("same_last"),
         same("email").alias("same_email"), same("phone").alias("same_phone"),
         same("city").alias("same_city"), same("state").alias("same_state"),
         same("created_date").alias("same_created"),
         F.coalesce(E.jaccard(F.col("a_name_grams"), F.col("b_name_grams")), F.lit(0.0)).alias("name_similarity"),
         F.coalesce(E.jaccard(F.col("a_email_grams"), F.col("b_email_grams")), F.lit(0.0)).alias("email_similarity"))
-    return feats.groupBy("review_id").agg(*[F.max(c).alias(c) for c in FEATURES])
+    return feats.groupBy(*by).agg(*[F.max(c).alias(c) for c in FEATURES])
 
 
-def score_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Train on labelled even review ids, score every review.
-
-    A logistic regression is fitted by MLlib on the training rows; scoring
-    uses the learned weights in a native expression, so it runs inside
-    whole-stage codegen with no Python or model object shipped to tasks.
-    Columns: the review columns and ``match_score``.
-    """
+def review_features(spark: SparkSession, root: str) -> DataFrame:
+    """The steward reviews with the features of their pairs.  One row per review;
+    written once so that training iterations and scoring all read the same
+    features instead of recomputing them."""
     checkpoint_root(spark)
     reviews = read_table(spark, root, "duplicate_reviews")
     reviewed = (reviews.select(F.col("customer_id_a").alias("customer_id"))
                 .unionByName(reviews.select(F.col("customer_id_b").alias("customer_id"))))
     feats = pair_features(reviews.select("review_id", "customer_id_a", "customer_id_b"),
                           _profiles(spark, root, reviewed))
-    # One row per review; written once so that training iterations and
-    # scoring all read the same features instead of recomputing them.
-    data = E._checkpointed(reviews.join(feats, "review_id", "left").na.fill(0.0, FEATURES))
+    return E._checkpointed(reviews.join(feats, "review_id", "left").na.fill(0.0, FEATURES))
+
+
+def learned_score(data: DataFrame) -> Column:
+    """Train on labelled even review ids; the score of a pair from its features.
+
+    A logistic regression is fitted by MLlib on the training rows; scoring
+    uses the learned weights in a native expression, so it runs inside
+    whole-stage codegen with no Python or model object shipped to tasks.
+    """
     train = (data.where(F.col("same_person").isNotNull() & (F.col("review_id") % 2 == 0))
                  .withColumn("label", F.col("same_person").cast("double")))
     model = Pipeline(stages=[
@@ -139,9 +143,22 @@ def score_reviews(spark: SparkSession, root: str) -> DataFrame:
     margin = F.lit(float(lr.intercept))
     for name, weight in zip(FEATURES, lr.coefficients.toArray()):
         margin = margin + F.lit(float(weight)) * F.col(name)
-    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def score_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Every review with its ``match_score``."""
+    data = review_features(spark, root)
     return data.select("review_id", "customer_id_a", "customer_id_b", "same_person",
-                       score.alias("match_score"))
+                       learned_score(data).alias("match_score"))
+
+
+def score_pairs(spark: SparkSession, root: str, pairs: DataFrame) -> DataFrame:
+    """Any pairs of keys with the ``match_score`` learned from the reviews."""
+    keys = pairs.select(F.explode(F.array("customer_id_a", "customer_id_b")).alias("customer_id"))
+    feats = pair_features(pairs, _profiles(spark, root, keys), ("customer_id_a", "customer_id_b"))
+    return feats.select("customer_id_a", "customer_id_b",
+                        learned_score(review_features(spark, root)).alias("match_score"))
 
 
 def duplicate_match_model(spark: SparkSession, root: str) -> DataFrame:

@@ -793,7 +793,37 @@ RESTORE_LOST_VALUES_SQL = _restored("reporting_customers", "customer_id", "legac
         "order_date": S.parse_date("order_date"), "order_amount": S.parse_amount("order_amount"),
         "order_status": S.standardize_status("order_status")}, {})
 
+VALUES = "first_name, last_name, email, phone, city, state, created_date"
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH contents AS (SELECT {CUSTOMER_COLS}, min(ingested_at) AS came FROM customer_feed
+                  WHERE customer_id IS NOT NULL GROUP BY ALL),
+alone AS (SELECT * FROM contents QUALIFY count(*) OVER (PARTITION BY customer_id, came) = 1),
+clean AS (SELECT {S.customer_select()}, came FROM alone),
+steps AS (SELECT customer_id, {VALUES}, NULL::TIMESTAMPTZ AS came FROM reporting_customers
+          UNION ALL SELECT customer_id, {VALUES}, came FROM clean
+          WHERE NOT ({' OR '.join(f'coalesce(length({c}) > {w}, false)' for c, w in WIDTHS)})),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY came NULLS FIRST) AS i FROM steps),
+versions AS (SELECT b.* FROM numbered b LEFT JOIN numbered a ON a.customer_id = b.customer_id AND a.i = b.i - 1
+             WHERE a.i IS NULL OR {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in VALUES.split(', '))})
+SELECT customer_id, row_number() OVER w AS version, {VALUES}, timezone('UTC', came) AS valid_from,
+       timezone('UTC', lead(came) OVER w) AS valid_to
+FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY came NULLS FIRST)"""
+
+FEED_BACKLOG_BY_CUSTOMER_SQL = f"""
+WITH known AS (SELECT customer_id FROM reporting_customers UNION SELECT customer_id FROM ({CUSTOMER_FEED_INSERTS})),
+fresh AS (SELECT * FROM ({ORDER_FEED_FIRST_VERSIONS}) v WHERE order_id NOT IN (SELECT order_id FROM reporting_orders)),
+single AS (SELECT order_id, any_value(customer_id) AS customer_id, min(ingested_at) AS came FROM fresh
+           GROUP BY order_id HAVING count(DISTINCT ({ORDER_COLS})) = 1),
+waiting AS (SELECT * FROM single s WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.customer_id = s.customer_id))
+SELECT customer_id, count(*) AS pending_orders, timezone('UTC', min(came)) AS oldest_arrived_at,
+       (epoch_us((SELECT max(ingested_at) FROM order_feed)) - epoch_us(min(came))) // 3600000000 AS waited_hours,
+       coalesce(customer_id IN (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL), false) AS customer_refused
+FROM waiting GROUP BY customer_id"""
+
 ORACLE_SQL.update({
+    "customer_history": CUSTOMER_HISTORY_SQL,
+    "feed_backlog_by_customer": FEED_BACKLOG_BY_CUSTOMER_SQL,
     "apply_order_corrections": APPLY_ORDER_CORRECTIONS_SQL,
     "restore_lost_values": RESTORE_LOST_VALUES_SQL,
     "legacy_cutover": LEGACY_CUTOVER_SQL,

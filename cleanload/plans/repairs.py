@@ -24,8 +24,6 @@ CORRECTIONS = "order_corrections"
 REFUSED_CORRECTIONS = "refused_order_corrections"
 RESTORED = "restored_values"
 
-REASON_SAME_TIME = "several contents at one time"
-
 REPAIR_SCHEMAS = {
     CORRECTIONS: T.StructType([*REPORTING_ORDERS.fields[:-1], T.StructField("previous_status", T.StringType()),
                                T.StructField("corrected_at", T.TimestampType())]),
@@ -71,7 +69,7 @@ def correct_orders(store: TableStore, feed: DataFrame) -> str:
     stored = store.read(M.ORDERS)
     latest = latest_contents(feed, "order_id", ORDER_COLUMNS).join(stored.select("order_id"), "order_id", "left_semi")
     latest = L.key_flag(latest, store.read(M.CUSTOMERS), "customer_id", "has_customer", hot_split=True)
-    latest = latest.withColumn("reason", F.when(F.col("contents") > 1, REASON_SAME_TIME)
+    latest = latest.withColumn("reason", F.when(F.col("contents") > 1, M.REASON_SAME_TIME)
                                .when(~F.col("has_customer"), M.REASON_ORPHAN))
     usable = latest.where(F.col("reason").isNull())
     clean = usable.select(*[e.alias(c) for c, e in C.cleanse_order_columns().items()], "corrected_at")

@@ -32,7 +32,7 @@ from ..plans import migration as M
 from ..sources.schemas import (CUSTOMER_COLUMNS, CUSTOMER_FEED, ORDER_COLUMNS, ORDER_FEED,
                                REPORTING_CUSTOMERS, REPORTING_ORDERS)
 from ..sources.store import TableStore
-from ..sources.tables import new_work_dir
+from ..sources.tables import new_work_dir, read_table
 from .feeds import first_versions, for_each_batch, not_seen, read_feed_stream, version_counts
 
 CUSTOMER_CLASSIFIED = "customer_feed_classified"
@@ -211,9 +211,7 @@ def release_pending_orders(store: TableStore, tag: str, load_time: dt.datetime)
     if not store.committed_batches(ORDER_PENDING):
         return
     def rows():
-        waiting = store.read(ORDER_PENDING).join(_keys(store.read(ORDER_INSERTS), "order_id"),
-                                                 "order_id", "left_anti")
-        ready = L.with_parent(waiting, store.read(M.CUSTOMERS), "customer_id")
+        ready = L.with_parent(waiting_orders(store), store.read(M.CUSTOMERS), "customer_id")
         return _order_insert_rows(ready, load_time)
     _apply_inserts(store, ORDER_INSERTS, M.ORDERS, tag, rows)
 
@@ -245,3 +243,23 @@ def incremental_order_migration(spark: SparkSession, root: str, work_dir: str |
     run_customer_feed(store, spark, root)
     run_order_feed(store, spark, root)
     return store.read(ORDER_INSERTS).drop("load_date")
+
+
+def waiting_orders(store: TableStore) -> DataFrame:
+    """Feed orders whose customer has not come yet, each in its first version."""
+    return store.read(ORDER_PENDING).join(_keys(store.read(ORDER_INSERTS), "order_id"), "order_id", "left_anti")
+
+
+def feed_backlog_by_customer(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Load both feeds, then count the orders that still wait, by the customer they
+    wait for, with the oldest wait and whether the customer load refused that customer."""
+    store = open_feed_store(spark, work_dir or new_work_dir(spark, "feed_backlog"), root)
+    run_customer_feed(store, spark, root)
+    run_order_feed(store, spark, root)
+    backlog = waiting_orders(store).groupBy("customer_id").agg(
+        F.count("*").alias("pending_orders"), F.min("ingested_at").alias("oldest_arrived_at"))
+    latest = read_table(spark, root, "order_feed").agg(F.max("ingested_at").alias("latest"))
+    refused = L.key_flag(backlog, read_table(spark, root, "customer_feed"), "customer_id", "customer_refused")
+    waited = F.floor((F.unix_micros("latest") - F.unix_micros("oldest_arrived_at")) / 3_600_000_000)
+    return refused.crossJoin(latest).select("customer_id", "pending_orders", "oldest_arrived_at",
+                                            waited.cast("long").alias("waited_hours"), "customer_refused")

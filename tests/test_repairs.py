@@ -99,4 +99,16 @@ def test_unusable_corrections_are_set_aside(spark):
     twice = feed.where("order_id = 98").withColumn("customer_id", F.lit(98).cast("long")).withColumn("ingested_at", F.current_timestamp())
     twice = twice.unionByName(twice.withColumn("order_amount", F.lit("3")))
     R.correct_orders(store, twice)
-    assert R.REASON_SAME_TIME in {r.reason for r in store.read(R.REFUSED_CORRECTIONS).collect()}
+    assert M.REASON_SAME_TIME in {r.reason for r in store.read(R.REFUSED_CORRECTIONS).collect()}
+
+
+def test_history_sets_unusable_contents_aside(spark):
+    from cleanload.plans import history
+    day = ["2024-01-01 00:00:00", "2024-01-02 00:00:00"]
+    feed = spark.createDataFrame([(1, "a", day[0]), (1, "b", day[0]), (1, "a", day[1]), (2, "c" * 51, day[0]), (2, "d", day[0 + 1]),
+                                  (None, "e", day[0])], "customer_id long, first_name string, ingested_at string")
+    feed = feed.select("customer_id", "first_name", *[F.lit(None).cast("string").alias(c) for c in LEGACY_CUSTOMERS.names[2:]],
+                       F.to_timestamp("ingested_at").alias("ingested_at"))
+    got = sorted((r.customer_id or 0, r.first_name[0], r.reason or "") for r in history.feed_contents(feed).collect())
+    assert got == [(0, "e", M.REASON_NULL_KEY), (1, "a", M.REASON_SAME_TIME), (1, "b", M.REASON_SAME_TIME),
+                   (2, "c", M.REASON_TOO_WIDE), (2, "d", "")]
