@@ -4,7 +4,7 @@ where ``root`` holds the tables as ``<name>.parquet``."""
 from __future__ import annotations
 
 from .plans import assessment, cutover, entity, history, merges, migration, rebuild, repairs, reporting, runs, validation
-from .streaming import incremental, monitors
+from .streaming import incremental, monitors, profiles
 
 QUERIES = {
     "cleanse_customers": assessment.cleanse_customers,
@@ -75,6 +75,7 @@ QUERIES = {
     "customer_history": history.customer_history,
     "customer_merge_proposals": merges.customer_merge_proposals,
     "feed_backlog_by_customer": incremental.feed_backlog_by_customer,
+    "delivery_profile_history": profiles.delivery_profile_history,
     "incremental_customer_migration": incremental.incremental_customer_migration,
     "incremental_order_migration": incremental.incremental_order_migration,
     "feed_redelivery_dedup": monitors.feed_redelivery_dedup,
