@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .profile import anti_join
+from .skew import salted_join
 from ..functions.cleanse import too_wide
 
+COPIES_AT_ONCE = 10_000
+
 
 def row_versions(df: DataFrame, cols: Sequence[str], count_name: str = "copies") -> DataFrame:
     """Distinct whole rows with their multiplicity (NULL equals NULL).
@@ -26,6 +29,33 @@ def row_versions(df: DataFrame, cols: Sequence[str], count_name: str = "copies")
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def expand_copies(df: DataFrame, count: str) -> DataFrame:
+    """Repeat each row ``count`` times (no row is emitted for 0), numbered from 0
+    in ``copy``.  No array is longer than ``COPIES_AT_ONCE`` or the number of them."""
+    at_once = F.lit(COPIES_AT_ONCE)
+    runs = df.where(F.col(count) > 0).withColumn("_run", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col(count) - 1) / at_once))))
+    last = F.least(at_once, F.col(count) - F.col("_run") * at_once) - 1
+    return (runs.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))))
+                .withColumn("copy", F.col("copy") + F.col("_run") * at_once).drop("_run"))
+
+
+def versions_per_key(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
+    """``row_versions`` with ``versions``, how many different rows share the key;
+    NULL for rows without a key.
+
+    The count is a small aggregate joined back on the key.  It needs every row and
+    ``copies``, as the other side does, so Spark reads and shuffles the source once
+    for the two.  That is why the keys are compared as texts, with '' for none: a join
+    on the key itself would filter one of the sides.
+    """
+    rows = row_versions(df, cols).withColumn("_key", F.coalesce(F.col(key).cast("string"), F.lit("")))
+    per_key = (rows.groupBy("_key").agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("_rows"))
+               .where(F.col("_rows") > 0).drop("_rows"))
+    return (salted_join(rows, per_key, "_key", "left", hot=[""])
+            .select(*cols, "copies", F.when(F.col(key).isNotNull(), F.col("versions")).alias("versions")))
+
+
 def key_violations(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Key values that are NULL or on more than one row.
 
@@ -74,10 +104,10 @@ def column_violations(df: DataFrame, key: str, required: Sequence[str],
 
 
 def foreign_key_violations(child: DataFrame, parent: DataFrame, on: str,
-                           parent_on: str | None = None, hot_split: bool = False) -> DataFrame:
+                           parent_on: str | None = None, hot: Sequence | None = None) -> DataFrame:
     """Child rows whose non-NULL ``on`` has no parent row."""
     parent_keys = parent.select(F.col(parent_on or on).alias(on))
-    return anti_join(child, parent_keys, on, hot_split)
+    return anti_join(child, parent_keys, on, hot)
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:

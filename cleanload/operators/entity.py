@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .skew import salted_join
+from .skew import hot_keys, salted_join
 
 
 def link_by_shared_values(pairs: DataFrame, node: str, value: str) -> DataFrame:
@@ -25,7 +25,7 @@ def link_by_shared_values(pairs: DataFrame, node: str, value: str) -> DataFrame:
     one of its non-NULL values."""
     p = pairs.where(F.col(value).isNotNull()).select(node, value).distinct()
     hubs = p.groupBy(value).agg(F.min(node).alias("hub"))
-    return (salted_join(p, hubs, value, "inner")
+    return (salted_join(p, hubs, value, "inner", hot_keys(pairs, value))
              .where(F.col(node) != F.col("hub"))
              .select(F.col(node).alias("src"), F.col("hub").alias("dst")))
 

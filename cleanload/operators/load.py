@@ -15,7 +15,6 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .constraints import row_versions
 from .profile import anti_join, semi_join
 from .skew import salted_join
 
@@ -51,45 +50,25 @@ def new_rows(src: DataFrame, tgt: DataFrame, key: str) -> DataFrame:
     return anti_join(src, tgt, key)
 
 
-def with_parent(df: DataFrame, parent: DataFrame, on: str, hot_split: bool = False) -> DataFrame:
+def with_parent(df: DataFrame, parent: DataFrame, on: str, hot: Sequence | None = None) -> DataFrame:
     """Rows whose non-NULL ``on`` exists in the parent."""
-    return semi_join(df, parent, on, hot_split)
+    return semi_join(df, parent, on, hot)
 
 
 def key_flag(df: DataFrame, keys: DataFrame, on: str, flag: str,
-             hot_split: bool = False) -> DataFrame:
+             hot: Sequence | None = None) -> DataFrame:
     """Add boolean ``flag``: whether the row's ``on`` is among ``keys``.
 
     The key side is de-duplicated first (its aggregate already partitions the
-    keys for the join), so the left join never multiplies rows.  With
-    ``hot_split`` the keys holding a large share of ``df`` are salted.
+    keys for the join), so the left join never multiplies rows.  Rows of ``hot``
+    keys and without a key are spread over tasks unless ``hot`` is None.
     """
     k = (keys.select(on).where(F.col(on).isNotNull()).distinct()
          .withColumn(flag, F.lit(True)))
-    joined = salted_join(df, k, on, "left") if hot_split else df.join(k, on, "left")
+    joined = salted_join(df, k, on, "left", hot) if hot is not None else df.join(k, on, "left")
     return joined.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
-def candidates(new: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
-    """Distinct new rows (identical repeats collapsed) with ``copies``, their
-    multiplicity, and ``versions``, the number of different rows of the key.
-
-    Distinct rows are hashed on every column, so even a key with a third of
-    all rows is spread over many tasks; the per-key version count is a small
-    aggregate joined back on the key.
-    """
-    distinct_rows = row_versions(new, cols, "copies")
-    per_key = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
-    return distinct_rows.join(per_key, key, "inner").select(*distinct_rows.columns, "versions")
-
-
-def expand_copies(df: DataFrame, count: str) -> DataFrame:
-    """Repeat each row ``count`` times (no row is emitted for 0)."""
-    return (df.where(F.col(count) > 0)
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count).cast("int"))))
-              .drop("_copy"))
-
-
 def utc_now() -> dt.datetime:
     """Current UTC time without zone, the load stamp of the reporting tables."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)

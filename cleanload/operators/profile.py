@@ -80,37 +80,27 @@ def value_distribution(df: DataFrame, col: str, count_name: str,
               .orderBy(F.desc(count_name), F.asc_nulls_first(col)))
 
 
-def _key_join(child: DataFrame, keys: DataFrame, on: str, how: str, hot_split: bool) -> DataFrame:
-    if hot_split:
-        return salted_join(child, keys, on, how)
+def _key_join(child: DataFrame, keys: DataFrame, on: str, how: str, hot: Sequence | None) -> DataFrame:
+    keys = keys.select(on).where(F.col(on).isNotNull())
+    if hot is not None:
+        return salted_join(child, keys, on, how, hot)
     return child.join(keys, on, how).select(*child.columns)
 
 
-def anti_join_keep_nulls(child: DataFrame, parent_keys: DataFrame, on: str,
-                         hot_split: bool = False) -> DataFrame:
-    """Child rows whose ``on`` is NULL or equals no parent key.
+def anti_join_keep_nulls(child: DataFrame, parent_keys: DataFrame, on: str, hot: Sequence = ()) -> DataFrame:
+    """Child rows whose ``on`` is NULL or equals no parent key, in one pass.
 
-    NULL keys cannot match, so they are split off before the join instead of
-    being hashed into one shuffle partition; the join itself sees only
-    non-NULL keys.  ``hot_split`` salts keys holding a large share of the
-    child's rows (see ``salted_join``); use it where the child is a fact
-    table keyed by a skewed foreign key.
+    ``hot`` are keys that hold a large share of the child's rows (see
+    ``skew.hot_keys``); their rows and those without a key are spread over tasks.
     """
-    keys = parent_keys.select(on).where(F.col(on).isNotNull())
-    return child.where(F.col(on).isNull()).unionByName(
-        _key_join(child.where(F.col(on).isNotNull()), keys, on, "left_anti", hot_split))
+    return _key_join(child, parent_keys, on, "left_anti", hot)
 
 
-def semi_join(child: DataFrame, parent_keys: DataFrame, on: str,
-              hot_split: bool = False) -> DataFrame:
+def semi_join(child: DataFrame, parent_keys: DataFrame, on: str, hot: Sequence | None = None) -> DataFrame:
     """Child rows whose non-NULL ``on`` equals some parent key."""
-    keys = parent_keys.select(on).where(F.col(on).isNotNull())
-    return _key_join(child.where(F.col(on).isNotNull()), keys, on, "left_semi", hot_split)
+    return _key_join(child.where(F.col(on).isNotNull()), parent_keys, on, "left_semi", hot)
 
 
-def anti_join(child: DataFrame, parent_keys: DataFrame, on: str,
-              hot_split: bool = False) -> DataFrame:
+def anti_join(child: DataFrame, parent_keys: DataFrame, on: str, hot: Sequence | None = None) -> DataFrame:
     """Child rows whose non-NULL ``on`` equals no parent key (NULLs dropped)."""
-    keys = parent_keys.select(on).where(F.col(on).isNotNull())
-    return _key_join(child.where(F.col(on).isNotNull()), keys, on, "left_anti", hot_split)
-
+    return _key_join(child.where(F.col(on).isNotNull()), parent_keys, on, "left_anti", hot)

@@ -16,6 +16,7 @@ from ..functions import cleanse as C
 from ..functions.sql import register_functions
 from ..operators import constraints as K
 from ..operators import profile as P
+from ..operators.skew import hot_keys
 from ..sources.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
 from .retail import (cleansed_customers, cleansed_orders, legacy_customers, legacy_orders,
                      reporting_customers, reporting_orders)
@@ -128,9 +129,8 @@ def invalid_created_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def source_orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     """Raw orders whose customer is NULL or not a raw customer."""
-    return P.anti_join_keep_nulls(
-        legacy_orders(spark, root).select("order_id", "customer_id"),
-        legacy_customers(spark, root), "customer_id", hot_split=True)
+    orders = legacy_orders(spark, root).select("order_id", "customer_id")
+    return P.anti_join_keep_nulls(orders, legacy_customers(spark, root), "customer_id", hot_keys(orders, "customer_id"))
 
 
 def orphan_orders_by_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -239,8 +239,9 @@ def column_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Raw orders whose non-NULL customer is not a reporting customer."""
-    return K.foreign_key_violations(legacy_orders(spark, root).select("order_id", "customer_id"),
-                                    reporting_customers(spark, root), "customer_id", hot_split=True)
+    orders = legacy_orders(spark, root).select("order_id", "customer_id")
+    return K.foreign_key_violations(orders, reporting_customers(spark, root), "customer_id",
+                                    hot=hot_keys(orders, "customer_id"))
 
 
 @dataclass

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import entity as E
-from ..operators.skew import salted_join
+from ..operators.skew import hot_keys, salted_join
 from ..sources.store import TableStore
 from ..sources.tables import checkpoint_root, new_work_dir
 from . import entity
@@ -63,7 +63,7 @@ def customer_merge_proposals(spark: SparkSession, root: str, work_dir: str | Non
 
     store = TableStore(spark, work_dir or new_work_dir(spark, "merge_proposals"), schemas={MOVES: MOVES_SCHEMA})
     run = M._new_run_id()
-    store.commit(MOVES, salted_join(orders, merged, "customer_id", "inner").select(
+    store.commit(MOVES, salted_join(orders, merged, "customer_id", "inner", hot_keys(legacy_orders(spark, root), "customer_id")).select(
         "order_id", F.col("customer_id").alias("from_customer_id"), F.col("surviving_customer_id").alias("to_customer_id")), run)
     moving = (store.read_batch(MOVES, run).select("order_id", "to_customer_id").distinct()
               .groupBy(F.col("to_customer_id").alias("surviving_customer_id")).agg(F.count("*").alias("orders_to_move")))

@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import cleanse as C
+from ..operators import constraints as K
 from ..operators import load as L
 from ..operators import profile as P
+from ..operators.skew import hot_keys
 from ..sources.schemas import (CUSTOMER_COLUMNS, LEGACY_CUSTOMERS, LEGACY_ORDERS, ORDER_COLUMNS,
                                REPORTING_CUSTOMERS, REPORTING_ORDERS)
 from ..sources.store import TableStore
@@ -204,7 +206,7 @@ def load_orders(store: TableStore, source: Source, *, load_time: dt.datetime | N
     target = store.read(ORDERS)
     customers = store.read(CUSTOMERS)
     new = L.with_parent(L.new_rows(source.orders, target, "order_id"), customers, "customer_id",
-                        hot_split=True)
+                        hot_keys(source.orders, "customer_id"))
     cleansed = C.apply_mapping(new, C.cleanse_order_columns()).withColumn("load_date",
                                                                           _stamp(load_time))
     staging = store.stage(ORDERS, cleansed, run_id)
@@ -225,46 +227,43 @@ def load_orders(store: TableStore, source: Source, *, load_time: dt.datetime | N
 
 # ------------------------------------------------------------ quarantine loads
 
-def classify_customers(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Every distinct raw customer row with its outcome under the documented
-    rules, before anything is written.
+def judge(rows: DataFrame, cols, mapping: dict, refused) -> DataFrame:
+    """Distinct rows (see ``constraints.versions_per_key``) with their cleansed columns prefixed
+    ``clean_`` and ``reason``, the first of the ``refused`` conditions that holds; NULL
+    for a row to append."""
+    reason = F.lit(None).cast("string")
+    for name, condition in reversed(refused):
+        reason = F.when(condition, F.lit(name)).otherwise(reason)
+    return (rows.select("*", *[mapping[c].alias(f"clean_{c}") for c in cols[1:]])
+            .withColumn("reason", reason).drop("versions"))
 
-    Columns: the raw columns, ``copies`` (identical rows), ``reason`` (NULL
-    for a row to append) and the cleansed columns prefixed ``clean_``.  Rows
-    with a NULL key or an already loaded key are classified row by row; new
-    rows as distinct candidates.
-    """
-    cols = CUSTOMER_COLUMNS
-    flagged = L.key_flag(source.where(F.col("customer_id").isNotNull()), target, "customer_id",
-                         "_loaded")
-    new = flagged.where(~F.col("_loaded")).drop("_loaded")
-    cand = L.candidates(new, cols, "customer_id")
-    mapping = C.cleanse_customer_columns()
-    cand = cand.select("*", *[mapping[c].alias(f"clean_{c}") for c in cols[1:]])
+
+def judge_customers(rows: DataFrame, *before) -> DataFrame:
+    """Customer rows under the documented rules; ``before`` are conditions that come first."""
     wide = _any(C.too_wide(f"clean_{c}", w) for c, w in C.CUSTOMER_WIDTHS.items())
-    cand = cand.withColumn(
-        "reason",
-        F.when(F.col("versions") > 1, F.lit(REASON_DUPLICATE))
-         .when(wide, F.lit(REASON_TOO_WIDE)))
-    return cand.drop("versions")
+    return judge(rows, CUSTOMER_COLUMNS, C.cleanse_customer_columns(),
+                 [*before, (REASON_DUPLICATE, F.col("versions") > 1), (REASON_TOO_WIDE, wide)])
+
+
+def judge_orders(rows: DataFrame, customers: DataFrame, hot, *before) -> DataFrame:
+    """Order rows under the documented rules: ``orphan`` first, then ``duplicate key``.
+    ``hot`` are the customers with a large share of the orders."""
+    rows = L.key_flag(rows, customers, "customer_id", "_has_parent", hot)
+    return judge(rows, ORDER_COLUMNS, C.cleanse_order_columns(),
+                 [*before, (REASON_ORPHAN, ~F.col("_has_parent")), (REASON_DUPLICATE, F.col("versions") > 1)]).drop("_has_parent")
+
+
+def classify_customers(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Every distinct new raw customer row with its outcome under the documented
+    rules, before anything is written: the raw columns, ``copies`` (identical rows),
+    ``reason`` (NULL for a row to append) and the cleansed columns."""
+    return judge_customers(K.versions_per_key(L.new_rows(source, target, "customer_id"), CUSTOMER_COLUMNS, "customer_id"))
 
 
 def classify_orders(source: DataFrame, target: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every distinct new raw order row with its outcome: ``orphan`` first,
-    then ``duplicate key``; NULL reason means append."""
-    cols = ORDER_COLUMNS
-    flagged = L.key_flag(source.where(F.col("order_id").isNotNull()), target, "order_id",
-                         "_loaded")
-    new = flagged.where(~F.col("_loaded")).drop("_loaded")
-    cand = L.candidates(new, cols, "order_id")
-    cand = L.key_flag(cand, customers, "customer_id", "_has_parent", hot_split=True)
-    mapping = C.cleanse_order_columns()
-    cand = cand.select("*", *[mapping[c].alias(f"clean_{c}") for c in cols[1:]])
-    cand = cand.withColumn(
-        "reason",
-        F.when(~F.col("_has_parent"), F.lit(REASON_ORPHAN))
-         .when(F.col("versions") > 1, F.lit(REASON_DUPLICATE)))
-    return cand.drop("versions", "_has_parent")
+    """Every distinct new raw order row with its outcome."""
+    new = K.versions_per_key(L.new_rows(source, target, "order_id"), ORDER_COLUMNS, "order_id")
+    return judge_orders(new, customers, hot_keys(source, "customer_id"))
 
 
 def _quarantine_load(store: TableStore, classified: DataFrame, table: str, quarantine: str,
@@ -379,56 +378,40 @@ def audited(store: TableStore, table: str, run):
 
 # -------------------------------------------------------- row-level accounting
 
-def customer_outcomes(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Every raw customer row (repeats kept) with its outcome: a rejection
-    reason, or ``appended`` for the one copy of each appended row."""
-    null_keys = source.where(F.col("customer_id").isNull()).withColumn("outcome",
-                                                                       F.lit(REASON_NULL_KEY))
-    loaded = (L.key_flag(source.where(F.col("customer_id").isNotNull()), target, "customer_id",
-                         "_loaded").where(F.col("_loaded")).drop("_loaded")
-              .withColumn("outcome", F.lit(REASON_LOADED)))
-    return null_keys.unionByName(loaded).unionByName(
-        _expand_candidates(classify_customers(source, target), CUSTOMER_COLUMNS))
-
-
-def order_outcomes(source: DataFrame, target: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every raw order row (repeats kept) with its outcome."""
-    null_keys = source.where(F.col("order_id").isNull()).withColumn("outcome",
-                                                                    F.lit(REASON_NULL_KEY))
-    loaded = (L.key_flag(source.where(F.col("order_id").isNotNull()), target, "order_id",
-                         "_loaded").where(F.col("_loaded")).drop("_loaded")
-              .withColumn("outcome", F.lit(REASON_LOADED)))
-    return null_keys.unionByName(loaded).unionByName(
-        _expand_candidates(classify_orders(source, target, customers), ORDER_COLUMNS))
-
-
-def _expand_candidates(cand: DataFrame, cols) -> DataFrame:
-    """Back from distinct candidates to source rows: a rejected candidate
-    stands for all its copies; an appended one for one ``appended`` row and
-    ``copies - 1`` repeated rows."""
-    rejected = L.expand_copies(cand.where(F.col("reason").isNotNull()), "copies").select(
-        *cols, F.col("reason").alias("outcome"))
-    ok = cand.where(F.col("reason").isNull())
-    appended = ok.select(*cols, F.lit(APPENDED).alias("outcome"))
-    repeated = (L.expand_copies(ok.withColumn("_extra", F.col("copies") - 1), "_extra")
-                .select(*cols, F.lit(REASON_REPEATED).alias("outcome")))
-    return rejected.unionByName(appended).unionByName(repeated)
-
-
-def outcome_counts(cand: DataFrame, table: str) -> DataFrame:
-    """Outcome counts straight from distinct candidates, without expanding."""
-    return (cand.select(
-                F.explode(F.array(
-                    F.struct(F.coalesce(F.col("reason"), F.lit(APPENDED)).alias("outcome"),
-                             F.when(F.col("reason").isNull(), F.lit(1))
-                              .otherwise(F.col("copies")).alias("n")),
-                    F.struct(F.lit(REASON_REPEATED).alias("outcome"),
-                             F.when(F.col("reason").isNull(), F.col("copies") - 1)
-                              .otherwise(F.lit(0)).alias("n")))).alias("o"))
-            .select("o.*")
-            .groupBy("outcome").agg(F.sum("n").cast("bigint").alias("row_count"))
-            .where(F.col("row_count") > 0)
-            .select(F.lit(table).alias("table_name"), "outcome", "row_count"))
+def _known(rows: DataFrame, target: DataFrame, key: str) -> tuple[DataFrame, list]:
+    """Distinct rows flagged by whether the target has their key, and the reasons
+    that come before all others."""
+    return (L.key_flag(rows, target, key, "_loaded", hot=()),
+            [(REASON_NULL_KEY, F.col(key).isNull()), (REASON_LOADED, F.col("_loaded"))])
+
+
+def judged_customers(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Every distinct raw customer row, loaded ones and NULL keys too, with its outcome."""
+    rows, before = _known(K.versions_per_key(source, CUSTOMER_COLUMNS, "customer_id"), target, "customer_id")
+    return judge_customers(rows, *before)
+
+
+def judged_orders(source: DataFrame, target: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every distinct raw order row, loaded ones and NULL keys too, with its outcome."""
+    rows, before = _known(K.versions_per_key(source, ORDER_COLUMNS, "order_id"), target, "order_id")
+    return judge_orders(rows, customers, hot_keys(source, "customer_id"), *before)
+
+
+def row_outcomes(judged: DataFrame, cols) -> DataFrame:
+    """Every source row (repeats kept) with its outcome: its reason, or for a row to
+    append ``appended`` on one copy and ``repeated row`` on the others."""
+    fresh = F.when(F.col("copy") == 0, APPENDED).otherwise(REASON_REPEATED)
+    return K.expand_copies(judged, "copies").select(*cols, F.coalesce("reason", fresh).alias("outcome"))
+
+
+def outcome_counts(judged: DataFrame, table: str) -> DataFrame:
+    """Source rows by outcome, counted without repeating any row."""
+    sums = judged.groupBy("reason").agg(F.count("*").alias("n"), F.sum("copies").alias("copies"))
+    fresh = F.array(F.struct(F.lit(APPENDED).alias("outcome"), F.col("n").alias("row_count")),
+                    F.struct(F.lit(REASON_REPEATED).alias("outcome"), (F.col("copies") - F.col("n")).alias("row_count")))
+    refused = F.array(F.struct(F.col("reason").alias("outcome"), F.col("copies").alias("row_count")))
+    return (sums.select(F.explode(F.when(F.col("reason").isNull(), fresh).otherwise(refused)).alias("o")).select("o.*")
+            .where(F.col("row_count") > 0).select(F.lit(table).alias("table_name"), "outcome", "row_count"))
 
 
 # ------------------------------------------------------------- query entries
@@ -491,37 +474,24 @@ def migrate_orders_quarantine(spark: SparkSession, root: str, work_dir: str | No
 
 def rejected_customer_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every raw customer row the quarantine load would not append, with why."""
-    src = read_table(spark, root, "legacy_customers")
-    out = customer_outcomes(src, read_table(spark, root, CUSTOMERS))
-    return out.where(F.col("outcome") != APPENDED).withColumnRenamed("outcome", "reason")
+    judged = judged_customers(read_table(spark, root, "legacy_customers"), read_table(spark, root, CUSTOMERS))
+    return (row_outcomes(judged, CUSTOMER_COLUMNS).where(F.col("outcome") != APPENDED)
+            .withColumnRenamed("outcome", "reason"))
 
 
 def rejected_order_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every raw order row the quarantine load would not append, with why."""
-    src = read_table(spark, root, "legacy_orders")
-    out = order_outcomes(src, read_table(spark, root, ORDERS), read_table(spark, root, CUSTOMERS))
-    return out.where(F.col("outcome") != APPENDED).withColumnRenamed("outcome", "reason")
+    judged = judged_orders(*[read_table(spark, root, t) for t in ("legacy_orders", ORDERS, CUSTOMERS)])
+    return (row_outcomes(judged, ORDER_COLUMNS).where(F.col("outcome") != APPENDED)
+            .withColumnRenamed("outcome", "reason"))
 
 
 def source_row_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How many raw rows each outcome takes, per table; counts sum to the
     table's row count."""
-    cust = read_table(spark, root, "legacy_customers")
-    orders = read_table(spark, root, "legacy_orders")
-    rc, ro = read_table(spark, root, CUSTOMERS), read_table(spark, root, ORDERS)
-
-    def direct(src, target, key, table):
-        nulls = src.where(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), F.lit(REASON_NULL_KEY).alias("outcome"), "row_count")
-        loaded = (L.key_flag(src.where(F.col(key).isNotNull()), target, key, "_loaded")
-                  .where(F.col("_loaded")).agg(F.count(F.lit(1)).alias("row_count"))
-                  .select(F.lit(table).alias("table_name"), F.lit(REASON_LOADED).alias("outcome"),
-                          "row_count"))
-        return nulls.unionByName(loaded).where(F.col("row_count") > 0)
-    return (direct(cust, rc, "customer_id", "legacy_customers")
-            .unionByName(outcome_counts(classify_customers(cust, rc), "legacy_customers"))
-            .unionByName(direct(orders, ro, "order_id", "legacy_orders"))
-            .unionByName(outcome_counts(classify_orders(orders, ro, rc), "legacy_orders")))
+    cust, orders, rc, ro = (read_table(spark, root, t) for t in ("legacy_customers", "legacy_orders", CUSTOMERS, ORDERS))
+    return (outcome_counts(judged_customers(cust, rc), "legacy_customers")
+            .unionByName(outcome_counts(judged_orders(orders, ro, rc), "legacy_orders")))
 
 
 def run_loads(store: TableStore, source: Source, *, stop_at: str | None = None,

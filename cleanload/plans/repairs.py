@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ..functions import cleanse as C
 from ..operators import load as L
+from ..operators.skew import hot_keys
 from ..sources.schemas import ORDER_COLUMNS, ORDER_FEED, REPORTING_ORDERS
 from ..sources.store import TableStore
 from ..sources.tables import new_work_dir, read_table
@@ -68,7 +69,7 @@ def correct_orders(store: TableStore, feed: DataFrame) -> str:
     revision = M._new_run_id()
     stored = store.read(M.ORDERS)
     latest = latest_contents(feed, "order_id", ORDER_COLUMNS).join(stored.select("order_id"), "order_id", "left_semi")
-    latest = L.key_flag(latest, store.read(M.CUSTOMERS), "customer_id", "has_customer", hot_split=True)
+    latest = L.key_flag(latest, store.read(M.CUSTOMERS), "customer_id", "has_customer", hot_keys(feed, "customer_id"))
     latest = latest.withColumn("reason", F.when(F.col("contents") > 1, M.REASON_SAME_TIME)
                                .when(~F.col("has_customer"), M.REASON_ORPHAN))
     usable = latest.where(F.col("reason").isNull())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profile as P
-from ..operators.skew import salted_join
+from ..operators.skew import hot_keys, salted_join
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import table_path
 from .assessment import DUPLICATE_COLUMNS
@@ -58,7 +58,7 @@ def summarize_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's full name; orders without a customer
     are left out (inner join)."""
     names = customers.select("customer_id", full_name().alias("customer_name"))
-    return (salted_join(orders, names, "customer_id", "inner")
+    return (salted_join(orders, names, "customer_id", "inner", hot_keys(orders, "customer_id"))
             .select("order_id", "customer_id", "customer_name", "order_date", "order_amount",
                     "order_status"))
 

@@ -6,6 +6,8 @@ verifies loads it did not run.  None of them writes anything.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ..functions import cleanse as C
 from ..operators import constraints as K
 from ..operators import profile as P
 from ..operators import reconcile as R
+from ..operators.skew import hot_keys, salted_join
 from ..sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_RULES, ORDER_COLUMNS, ORDER_RULES
 from .retail import legacy_customers, legacy_orders, reporting_customers, reporting_orders
 
@@ -31,6 +34,11 @@ class Tables:
         self.reporting_orders = (reporting_orders_df if reporting_orders_df is not None
                                  else reporting_orders(spark, root))
 
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customers with a large share of the legacy orders, found once."""
+        return hot_keys(self.legacy_orders, "customer_id")
+
 
 # ---------------------------------------------------------------- key checks
 
@@ -47,7 +55,7 @@ def missing_customers(spark: SparkSession, root: str) -> DataFrame:
 def find_missing_orders(t: Tables) -> DataFrame:
     gaps = R.missing_rows(t.legacy_orders, t.reporting_orders, "order_id",
                           ["order_id", "customer_id"])
-    return P.semi_join(gaps, t.reporting_customers, "customer_id", hot_split=True)
+    return P.semi_join(gaps, t.reporting_customers, "customer_id", t.hot_customers)
 
 
 def missing_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +65,7 @@ def missing_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def find_target_orphans(t: Tables) -> DataFrame:
     return P.anti_join_keep_nulls(t.legacy_orders.select("order_id", "customer_id"),
-                                  t.reporting_customers, "customer_id", hot_split=True)
+                                  t.reporting_customers, "customer_id", t.hot_customers)
 
 
 def target_orphan_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -136,23 +144,39 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
         one("orders", t.legacy_orders, t.reporting_orders))
 
 
-def _conflict_keys(df: DataFrame, key: str, cols) -> DataFrame:
-    """Keys on two or more different rows (NULL equals NULL)."""
-    return (K.key_violations(df, key, cols)
-            .where(F.col("kind") == "conflict")
-            .select(F.col("key_value").alias(key)))
+def checked_rows(source: DataFrame, target: DataFrame, key: str, cols, losable=()) -> DataFrame:
+    """Every distinct source row with its ``copies`` and what the target says of it:
+    ``missing`` (its key is not there), ``conflict`` (its key has other rows as well)
+    and ``lost``, a struct of the ``losable`` columns that are NULL there."""
+    stored = target.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.struct(F.lit(True).alias("_there"), *[F.bool_or(F.col(c).isNull()).alias(c) for c in losable]).alias("lost"))
+    rows = salted_join(K.versions_per_key(source, cols, key), stored, key, "left", hot=())
+    return rows.withColumns({"missing": F.col(key).isNotNull() & F.col("lost").isNull(),
+                             "conflict": F.coalesce(F.col("versions") > 1, F.lit(False))})
+
+
+def checked_customers(t: Tables) -> DataFrame:
+    return checked_rows(t.legacy_customers, t.reporting_customers, "customer_id", CUSTOMER_COLUMNS,
+                        ["created_date", "email", "phone"])
+
+
+def checked_orders(t: Tables) -> DataFrame:
+    """As ``checked_rows``, with ``orphan``: the target lacks the order's customer."""
+    rows = checked_rows(t.legacy_orders, t.reporting_orders, "order_id", ORDER_COLUMNS, ["order_date", "order_amount"])
+    parents = t.reporting_customers.select("customer_id").distinct().withColumn("_parent", F.lit(True))
+    return (salted_join(rows, parents, "customer_id", "left", t.hot_customers)
+            .withColumn("orphan", F.col("_parent").isNull()))
 
 
 def verdict(t: Tables) -> DataFrame:
     """The documented PASS rule: no source row missing without an expected
     rejection (NULL key, conflicting duplicate key, or orphan order)."""
-    conflict_c = _conflict_keys(t.legacy_customers, "customer_id", CUSTOMER_COLUMNS)
-    conflict_o = _conflict_keys(t.legacy_orders, "order_id", ORDER_COLUMNS)
-    miss_c = P.anti_join(find_missing_customers(t), conflict_c, "customer_id")
-    miss_o = P.anti_join(find_missing_orders(t), conflict_o, "order_id")
-    return (P.row_count(miss_c, "missing_customers")
-            .crossJoin(P.row_count(miss_o, "missing_orders"))
-            .crossJoin(P.row_count(find_target_orphans(t), "orphan_orders"))
+    def rows(condition, name):
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0)).alias(name)
+    unexplained = F.col("missing") & ~F.col("conflict")
+    return (checked_customers(t).agg(rows(unexplained, "missing_customers"))
+            .crossJoin(checked_orders(t).agg(rows(unexplained & ~F.col("orphan"), "missing_orders"),
+                                             rows(F.col("orphan"), "orphan_orders")))
             .select("missing_customers", "missing_orders", "orphan_orders",
                     F.when((F.col("missing_customers") == 0) & (F.col("missing_orders") == 0),
                            F.lit("PASS")).otherwise(F.lit("FAIL")).alias("validation_status")))
@@ -199,7 +223,7 @@ def integrity_audit(customers: DataFrame, orders: DataFrame) -> DataFrame:
             F.col(key).alias("key_value"), "column_name", "rule")
         return dup.unionByName(cols).select(F.lit(rules.name).alias("table_name"), "*")
     parent = (K.foreign_key_violations(orders.select("order_id", "customer_id"), customers,
-                                       "customer_id", hot_split=True)
+                                       "customer_id", hot=hot_keys(orders, "customer_id"))
               .select(F.lit(ORDER_RULES.name).alias("table_name"),
                       F.col("order_id").alias("key_value"), F.lit("customer_id").alias("column_name"),
                       F.lit("missing parent").alias("rule")))
@@ -254,37 +278,25 @@ def order_value_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def findings(t: Tables) -> DataFrame:
-    """Every missing, orphan and lost-value finding as one list."""
-    def listed(check, table, rows, key, value, explained):
-        return rows.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                           F.col(key).alias("key_value"), value.cast("string").alias("source_value"),
-                           explained.cast("boolean").alias("explained"))
-
-    def missing(check, table, rows, source, key, columns, value):
-        conflicts = _conflict_keys(source, key, columns).withColumn("_conflict", F.lit(True))
-        return listed(check, table, rows.join(conflicts, key, "left"), key, value,
-                      F.coalesce(F.col("_conflict"), F.lit(False)))
-
-    out = [
-        missing("missing_customers", "legacy_customers", find_missing_customers(t), t.legacy_customers, "customer_id",
-                CUSTOMER_COLUMNS, F.lit(None)),
-        missing("missing_orders", "legacy_orders", find_missing_orders(t), t.legacy_orders, "order_id", ORDER_COLUMNS,
-                F.col("customer_id")),
-        listed("target_orphan_orders", "legacy_orders", find_target_orphans(t), "order_id", F.col("customer_id"),
-               F.lit(True)),
-    ]
-    for check, source, target, key, column in (
-            ("lost_created_dates", "legacy_customers", t.reporting_customers, "customer_id", "created_date"),
-            ("lost_emails", "legacy_customers", t.reporting_customers, "customer_id", "email"),
-            ("lost_phones", "legacy_customers", t.reporting_customers, "customer_id", "phone"),
-            ("lost_order_dates", "legacy_orders", t.reporting_orders, "order_id", "order_date"),
-            ("lost_amounts", "legacy_orders", t.reporting_orders, "order_id", "order_amount")):
-        lost = R.lost_values(getattr(t, source), target, key, column, "_source", "_target")
-        out.append(listed(check, source, lost, key, F.col("_source"), F.lit(None)))
-    rows = out[0]
-    for more in out[1:]:
-        rows = rows.unionByName(more)
-    return rows
+    """Every missing, orphan and lost-value finding as one list, from one pass over
+    each source table."""
+    def listed(rows, table, key, checks):
+        found = F.array_compact(F.array(*[
+            F.when(condition, F.struct(F.lit(name).alias("check_name"), value.cast("string").alias("source_value"),
+                                       explained.cast("boolean").alias("explained")))
+            for name, condition, value, explained in checks]))
+        return (K.expand_copies(rows, "copies").select(F.col(key).alias("key_value"), F.explode(found).alias("f"))
+                .select("f.check_name", F.lit(table).alias("table_name"), "key_value", "f.source_value", "f.explained"))
+
+    def lost(name, column):
+        return name, F.coalesce(F.col(f"lost.{column}"), F.lit(False)) & F.col(column).isNotNull(), F.col(column), F.lit(None)
+    return listed(checked_customers(t), "legacy_customers", "customer_id", [
+        ("missing_customers", F.col("missing"), F.lit(None), F.col("conflict")),
+        lost("lost_created_dates", "created_date"), lost("lost_emails", "email"), lost("lost_phones", "phone"),
+    ]).unionByName(listed(checked_orders(t), "legacy_orders", "order_id", [
+        ("missing_orders", F.col("missing") & ~F.col("orphan"), F.col("customer_id"), F.col("conflict")),
+        ("target_orphan_orders", F.col("orphan"), F.col("customer_id"), F.lit(True)),
+        lost("lost_order_dates", "order_date"), lost("lost_amounts", "order_amount")]))
 
 
 def full_validation(t: Tables) -> dict[str, DataFrame]:

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from ..functions import cleanse as C
 from ..operators import load as L
+from ..operators.skew import hot_keys
 from ..plans import migration as M
 from ..sources.schemas import (CUSTOMER_COLUMNS, CUSTOMER_FEED, ORDER_COLUMNS, ORDER_FEED,
                                REPORTING_CUSTOMERS, REPORTING_ORDERS)
@@ -131,7 +132,7 @@ def classify_order_batch(store: TableStore, batch: DataFrame, epoch: _Epoch) ->
         store.read(M.ORDERS), store.read(ORDER_FEED_QUARANTINE), store.read(ORDER_PENDING)]))
     versions = version_counts(first, key, content)
     classified = L.key_flag(first.join(versions, key, "inner"), store.read(M.CUSTOMERS),
-                            "customer_id", "_has_customer", hot_split=True)
+                            "customer_id", "_has_customer", hot_keys(batch, "customer_id"))
     classified = classified.withColumn(
         "outcome", F.when(F.col("versions") > 1, F.lit(M.REASON_DUPLICATE))
                     .when(F.col("_has_customer"), F.lit(INSERT))

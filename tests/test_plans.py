@@ -39,3 +39,14 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_match_model_scores_without_python(spark):
     plan = plan_of(entity.duplicate_match_model(spark, tables_dir("sf0.01")))
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan)
+
+
+@pytest.mark.parametrize("name", [
+    "rejected_order_rows", "source_row_outcomes", "validation_report", "validation_verdict", "missing_orders",
+    "source_orphan_orders", "target_orphan_orders", "order_summary", "foreign_key_violations", "orphan_orders_by_customer"])
+def test_orders_are_read_once(spark, name):
+    df = QUERIES[name](spark, tables_dir("sf0.01"))
+    df.collect()
+    plan = plan_of(df).split("== Initial Plan ==")[0]  # as it ran, with shared shuffles
+    table = "reporting_orders" if name == "order_summary" else "legacy_orders"
+    assert len(re.findall(rf"FileScan [^\n]*/{table}.parquet", plan)) == 1

@@ -27,14 +27,14 @@ def rows(df):
 
 def test_hot_keys_finds_the_heavy_key(skewed):
     child, _ = skewed
-    assert [r.k for r in hot_keys(child, "k", 0.2).collect()] == [7]
+    assert hot_keys(child, "k", 0.2) == [7]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(skewed, how):
     child, parent = skewed
     plain = child.join(parent, "k", how)
-    salted = salted_join(child, parent, "k", how, fraction=0.2, salts=8)
+    salted = salted_join(child, parent, "k", how, hot=[7], salts=8)
     assert sorted(salted.columns) == sorted(plain.columns)
     assert rows(salted) == rows(plain.select(*salted.columns))
 
@@ -88,6 +88,14 @@ def test_null_keys_are_spread_and_match_nothing(spark):
     child = spark.range(600).selectExpr("id", "if(id % 3 = 0, null, id % 7) AS k")
     parent = spark.range(5).selectExpr("id AS k", "id * 10 AS v")
     for how in ("inner", "left", "left_semi", "left_anti"):
-        got = salted_join(child, parent, "k", how)
+        got = salted_join(child, parent, "k", how, hot=())
         want = child.join(parent, "k", how).select(*got.columns)
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_copies_come_back_whatever_their_number(spark, monkeypatch):
+    from cleanload.operators import constraints as K
+    monkeypatch.setattr(K, "COPIES_AT_ONCE", 10)
+    rows = spark.createDataFrame([("a", 1), ("b", 10), ("c", 37), ("d", 0)], "k string, n long")
+    got = sorted((r.k, r.copy) for r in K.expand_copies(rows, "n").collect())
+    assert got == [(k, i) for k, n in (("a", 1), ("b", 10), ("c", 37)) for i in range(n)]
