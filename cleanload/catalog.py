@@ -70,6 +70,7 @@ QUERIES = {
     "quarantine_review": migration.quarantine_review,
     "rebuild_reporting_store": rebuild.rebuild_reporting_store,
     "legacy_cutover": cutover.legacy_cutover,
+    "load_into_layout": cutover.load_into_layout,
     "apply_order_corrections": repairs.apply_order_corrections,
     "restore_lost_values": repairs.restore_lost_values,
     "customer_history": history.customer_history,

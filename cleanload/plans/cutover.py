@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.layout import LaidOutStore
 from ..sources.store import TableStore
 from ..sources.tables import new_work_dir, read_table
 from ..streaming import incremental as I
@@ -45,13 +46,12 @@ def open_runs(store: TableStore) -> tuple[int, list[str]]:
     return (number, left) if left else (number + 1, list(RUNS))
 
 
-def run_next(spark: SparkSession, root: str, work_dir: str) -> list[str]:
+def run_next(store: TableStore, spark: SparkSession, root: str) -> list[str]:
     """Make the next run of the cutover; returns the runs that the pass then needs.
 
     Each load commits its rows in one step and skips keys that the target has, so
     a run that stopped before the ledger knew of it is simply made again.
     """
-    store = open_target(spark, root, work_dir)
     number, left = open_runs(store)
     if left[0] == "legacy_customers":
         M.audited(store, M.CUSTOMERS, lambda: M.load_customers_quarantine(store, M.Source.at(spark, root)))
@@ -79,7 +79,7 @@ def legacy_cutover(spark: SparkSession, root: str, work_dir: str | None = None)
     """Make or finish a cutover into the target under ``work_dir`` (a fresh one by
     default): every customer, what loaded it, and its orders in the final target."""
     work_dir = work_dir or new_work_dir(spark, "cutover")
-    while run_next(spark, root, work_dir):
+    while run_next(open_target(spark, root, work_dir), spark, root):
         pass
     store = open_target(spark, root, work_dir)
     customers = with_origin(store.read(M.CUSTOMERS).select("customer_id"), "customer_id",
@@ -87,3 +87,24 @@ def legacy_cutover(spark: SparkSession, root: str, work_dir: str | None = None)
     totals = R.order_totals(store.read(M.ORDERS).select("customer_id", "order_amount"))
     return (customers.join(totals, "customer_id", "left")
             .select("customer_id", "loaded_by", *R.zero_filled("total_orders", "total_order_amount")))
+
+
+def open_laid_out_target(spark: SparkSession, root: str, work_dir: str, buckets: int | None = None) -> LaidOutStore:
+    """As ``open_target``, with the orders partitioned by status and bucketed by customer."""
+    schemas = {**M.STORE_SCHEMAS, **I.FEED_SCHEMAS, LEDGER: LEDGER_SCHEMA}
+    return LaidOutStore(spark, work_dir, root, schemas, M.ORDERS, "order_id", "order_status", "customer_id", buckets)
+
+
+def load_into_layout(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Make a cutover whose orders go straight into the layout that reports read:
+    for each status, the orders by what loaded them, and their customers."""
+    work_dir = work_dir or new_work_dir(spark, "layout_cutover")
+    while run_next(open_laid_out_target(spark, root, work_dir), spark, root):
+        pass
+    store = open_laid_out_target(spark, root, work_dir)
+    orders = with_origin(store.read(M.ORDERS).select("order_id", "customer_id", "order_status"), "order_id",
+                         read_table(spark, root, M.ORDERS), store.read(I.ORDER_INSERTS))
+    return orders.groupBy("order_status").agg(
+        *[F.count_if(F.col("loaded_by") == by).alias(name)
+          for by, name in (("earlier", "earlier_orders"), ("legacy", "legacy_loaded"), ("feed", "feed_loaded"))],
+        F.count_distinct("customer_id").alias("customers"))

@@ -821,7 +821,15 @@ SELECT customer_id, count(*) AS pending_orders, timezone('UTC', min(came)) AS ol
        coalesce(customer_id IN (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL), false) AS customer_refused
 FROM waiting GROUP BY customer_id"""
 
+LOAD_INTO_LAYOUT_SQL = f"""
+WITH {FINAL_TARGET}
+SELECT order_status, count_if(loaded_by = 'earlier')::BIGINT AS earlier_orders,
+       count_if(loaded_by = 'legacy')::BIGINT AS legacy_loaded, count_if(loaded_by = 'feed')::BIGINT AS feed_loaded,
+       count(DISTINCT customer_id) AS customers
+FROM target_orders GROUP BY order_status"""
+
 ORACLE_SQL.update({
+    "load_into_layout": LOAD_INTO_LAYOUT_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,
     "feed_backlog_by_customer": FEED_BACKLOG_BY_CUSTOMER_SQL,
     "apply_order_corrections": APPLY_ORDER_CORRECTIONS_SQL,
