@@ -23,6 +23,9 @@ one row each.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -36,6 +39,7 @@ from .words import WordHashes, texts, windows
 
 SHINGLE = 5
 FEW = 64
+BLOCK = 256
 GROWTH = 8
 
 
@@ -101,24 +105,62 @@ def around_pivots(members: DataFrame) -> DataFrame:
                         (2 * F.col("size") / (F.col("n") + F.col("m") + F.col("size"))).alias("distance"))
 
 
+class Block(NamedTuple):
+    """Members of a cell side by side; ``owner`` says whose each entry of ``apart`` is."""
+    id: np.ndarray
+    n: np.ndarray
+    via: np.ndarray  # -1 for none
+    size: np.ndarray
+    away: np.ndarray
+    apart: np.ndarray
+    owner: np.ndarray
+
+    @classmethod
+    def read(cls, members: pa.StructArray) -> "Block":
+        size = members.field("size").to_numpy()
+        return cls(members.field("id").to_numpy(), members.field("n").to_numpy(),
+                   members.field("via").fill_null(-1).to_numpy(), size, members.field("away").to_numpy(zero_copy_only=False),
+                   np.frombuffer(b"".join(members.field("apart").to_pylist()), np.uint64), np.arange(len(size)).repeat(size))
+
+
+def block_links(x: Block, y: Block) -> Iterator[tuple[int, int]]:
+    """Links from members of ``x`` to members of ``y`` that no pivot connects with them,
+    one to each group that pivots have connected already."""
+    ends = np.cumsum(x.size)
+    for i in np.flatnonzero(x.away):
+        own = x.apart[ends[i] - x.size[i]:ends[i]]  # sorted
+        total = x.n[i] + y.n
+        fits = (~y.away | (x.id[i] < y.id)) & ((x.via[i] < 0) | (x.via[i] != y.via)) & (x.id[i] != y.id)
+        fits &= (9 * abs(x.size[i] - y.size) <= total) & (10 * np.minimum(x.n[i], y.n) >= 8 * np.maximum(x.n[i], y.n))
+        if not fits.any():
+            continue
+        at = np.searchsorted(own, y.apart)
+        shared = np.bincount(y.owner[own.take(at, mode="clip") == y.apart], minlength=len(y.id)) if len(own) else 0
+        linked = np.flatnonzero(fits & (9 * (x.size[i] + y.size - 2 * shared) <= total))
+        group = np.where(y.via[linked] < 0, -1 - linked, y.via[linked])
+        for j in linked[np.unique(group, return_index=True)[1]]:
+            yield int(x.id[i]), int(y.id[j])
+
+
 def cell_links(cells: DataFrame) -> DataFrame:
-    """Links between members of a cell that no pivot connects, compared directly."""
-    x, y = cells.where("away").alias("x"), cells.alias("y")
-    window = 9 * F.abs(F.col("x.size") - F.col("y.size")) <= F.col("x.n") + F.col("y.n")
-    alike = 10 * F.least("x.n", "y.n") >= 8 * F.greatest("x.n", "y.n")
-    pairs = x.join(y, F.col("x.cell") == F.col("y.cell")).where(
-        (~F.col("y.away") | (F.col("x.id") < F.col("y.id"))) & ~F.coalesce(F.col("x.via") == F.col("y.via"), F.lit(False))
-        & window & alike).select(
-        F.col("x.id").alias("src"), F.col("y.id").alias("dst"), (F.col("x.n") + F.col("y.n")).alias("total"),
-        F.col("x.apart").alias("p"), F.col("y.apart").alias("q"))
+    """Links between members of a cell that no pivot connects, compared directly.
+
+    Members lie in blocks of about ``BLOCK``, and blocks are joined, so no pair of
+    members is ever a row.  ``members`` is the size of the cell."""
+    def blocks(rows, name):
+        block = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK))
+        return rows.groupBy("cell", block.alias(f"{name}_block")).agg(
+            F.collect_list(F.struct("id", "n", "via", "size", "away", "apart")).alias(name))
 
     def link(batches):
         for batch in batches:
-            size = [len(np.setxor1d(np.frombuffer(p.as_buffer(), np.uint64), np.frombuffer(q.as_buffer(), np.uint64), True))
-                    for p, q in zip(batch.column("p"), batch.column("q"))]
-            near = pa.array(9 * np.array(size, np.int64) <= batch.column("total").to_numpy())
-            yield batch.select(["src", "dst"]).filter(near)
+            for i in range(batch.num_rows):
+                x, y = (Block.read(batch.column(c)[i].values) for c in ("x", "y"))
+                found = list(block_links(x, y))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["src", "dst"])
 
+    pairs = blocks(cells.where("away"), "x").join(blocks(cells, "y"), "cell").select("x", "y")
     return pairs.mapInArrow(link, "src long, dst long")
 
 
@@ -159,7 +201,8 @@ def region_links(places: DataFrame, sets: DataFrame) -> DataFrame:
         left = cells.join(pivot, "cell").where("not near or distance >= closest - 0.2 - 1e-9").withColumn(
             "via", F.expr("if(near and home, cell, coalesce(via, if(near, pivot, null)))")).withColumn(
             "away", F.coalesce(F.col("via") != F.col("cell"), F.lit(True))).drop("home", "closest")
-        left = left.join(left.groupBy("cell").agg(F.count_if("away").alias("beyond")).where("beyond > 0"), "cell")
+        left = left.join(left.groupBy("cell").agg(F.count_if("away").alias("beyond"), F.count("*").alias("members"))
+                         .where("beyond > 0"), "cell")
         links.append(cell_links(left.where(F.col("beyond") <= few)).checkpoint())
         large = left.where(F.col("beyond") > few)
         new = large.where("away").groupBy("cell").agg(first(F.col("n"), F.col("apart")).alias("p"))

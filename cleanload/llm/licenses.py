@@ -2,7 +2,7 @@
 
 A notice is a template, taken as a set of words.  A text block is a run of as
 many consecutive words as the template has, and it matches if it holds at least
-``CONTAINMENT`` of them.  The join of all blocks with all templates is exact:
+``CONTAINMENT`` of them, those that name the licence included.  The join of all blocks with all templates is exact:
 
 * The words of the templates are counted over the whole corpus and each
   template is ordered rarest word first.  A matching block holds ``k`` of the
@@ -33,18 +33,27 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Customary wording of licence notices, and their labels.
+#: Customary wording of licence notices, and their labels.  Words in capitals name the
+#: licence: a block without them is another one's notice.
 TEMPLATES = {
-    "licensed under the apache license version 2.0": "apache",
-    "released under the mit license": "mit",
+    "licensed under the APACHE license version 2.0": "apache",
+    "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache",
+    "released under the MIT license": "mit",
+    "licensed under the MIT license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions": "mit",
+    "released under the BSD license": "bsd",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under the gnu general public license version 3": "gpl",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under a creative commons attribution license": "cc-by",
-    "licensed under cc by 4.0": "cc-by",
-    "licensed under cc by nc 4.0": "cc-by-nc",
-    "dedicated to the public domain under cc0": "cc0",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this work is licensed under the GNU GENERAL public license version 3": "gpl",
+    "you can redistribute it and or modify it under the terms of the GNU GENERAL public license": "gpl",
+    "this source code form is subject to the terms of the MOZILLA public license": "mpl",
+    "licensed under a creative commons ATTRIBUTION license": "cc-by",
+    "licensed under CC BY 4.0": "cc-by",
+    "licensed under CC BY NC 4.0": "cc-by-nc",
+    "licensed under CC BY SA 4.0": "cc-by-sa",
+    "licensed under CC BY ND 4.0": "cc-by-nd",
+    "dedicated to the public domain under CC0": "cc0",
 }
 
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -78,8 +87,9 @@ class Templates:
             words = sorted(set(plain_words(text.encode())), key=lambda w: (counts.get(w, 0), w))
             needed = math.ceil(containment * len(words) - 1e-9)
             size = len(plain_words(text.encode()))
+            naming = set(plain_words(" ".join(w for w in text.split() if w.isupper()).encode()))
             for place, w in enumerate(words[:len(words) - needed + 1]):
-                self.filed.setdefault(w, []).append((place, words, needed, size, label))
+                self.filed.setdefault(w, []).append((place, words, needed, size, label, naming))
 
     def scan(self, words: list[bytes]) -> dict[tuple[int, int, str], float]:
         """Start, length and label of all matching blocks, each with its containment."""
@@ -89,14 +99,14 @@ class Templates:
             at = -1
             for _ in range(words.count(w)):
                 at = words.index(w, at + 1)
-                for place, template, needed, size, label in self.filed[w]:
+                for place, template, needed, size, label, naming in self.filed[w]:
                     # Words before this place in the order have their own turn.
                     rest = set(template[place:])
                     if len(rest.intersection(words[max(at - size + 1, 0):at + size])) < needed:
                         continue
                     for start in range(max(at - size + 1, 0), at + 1):
-                        shared = len(set(template).intersection(words[start:start + size]))
-                        if shared >= needed:
+                        held = set(template).intersection(words[start:start + size])
+                        if (shared := len(held)) >= needed and naming <= held:
                             block = start, min(size, len(words) - start), label
                             out[block] = max(out.get(block, 0), shared / len(template))
         return out
@@ -104,9 +114,12 @@ class Templates:
 
 def places(joined: bytes, phrase: bytes) -> list[int]:
     """Where a phrase starts, in words; ``joined`` has one space around each word."""
-    out, at = [], joined.find(b" " + phrase + b" ")
+    out, counted, before = [], 0, 0
+    at = joined.find(b" " + phrase + b" ")
     while at >= 0:
-        out.append(joined.count(b" ", 0, at))
+        before += joined.count(b" ", counted, at)
+        counted = at
+        out.append(before)
         at = joined.find(b" " + phrase + b" ", at + 1)
     return out
 

@@ -2,15 +2,16 @@
 
 Markup is stripped and every block element becomes a line, except where the markup
 says that it is no part of the article: menus, page headers, footers, sidebars,
-notices, adverts, forms and reader comments.  If an element marks the article, its
-lines are the text.  Otherwise lines weigh as much as they have text outside links,
-and sums over a sliding window of lines surge where the article starts and dive
+notices, adverts, forms and reader comments.  Lines weigh as much as they have text
+outside links; if an element marks the article, its lines have full weight and others
+none.  Sums over a sliding window of lines surge where the article starts and dive
 where it ends; all lines with weight from the first to the last are its text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -25,9 +26,14 @@ QUIET = 0.1
 #: Longer lines weigh no more than this, so that a huge paragraph doesn't make normal ones look quiet.
 FULL_LINE = 200
 
+#: Only three attributes of a tag may hold a ``>``, in up to 1000 characters, so that a
+#: page full of open quotes takes no longer than others.
 MARKUP = re.compile(
     r"""(?xis) <!--.*?(?:-->|\Z) | <(script|style|noscript|template|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)
-    | <(/?)([a-z][^\s/>]*) ((?: [^>"'] | "[^"]*" | '[^']*' )*+ | [^>]*) > | <[!?/][^>]*>""")
+    | <(/?)([a-z][^\s/>]*)
+      ((?: [^>"'] | "[^">]*" | '[^'>]*' )*+ (?: (?: "[^"]{0,1000}" | '[^']{0,1000}' ) (?: [^>"'] | "[^">]*" | '[^'>]*' )*+ ){0,3}+
+       | [^>]*) >
+    | <[!?/][^>]*>""")
 NAMES = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -42,6 +48,12 @@ BESIDE_WORDS = set(
     "notice alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs pagination sidebar aside footer "
     "masthead toolbar comment comments disqus respond replies share sharing social related recommended newsletter "
     "subscribe subscription signup login search".split())
+#: Words that say nothing about what a named element holds.  ``related-posts`` lies beside
+#: the article, ``related-work`` and ``notice-period`` may be part of it.
+NEUTRAL_WORDS = set(
+    "a area article articles bar block body bottom box btn button buttons card column container content dialog entry form "
+    "global group header icons inner item items js left link links list main message mobile page panel placeholder post posts "
+    "primary reader right row secondary section site slot sticky text thread title top unit user widget wrap wrapper".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -57,14 +69,34 @@ def beside(tag: str, attributes: str, in_article: bool) -> bool:
         return tag != "header" or not in_article
     if tag in WHOLE or "=" not in attributes:
         return False
-    return any(w.lower() in BESIDE_WORDS for name in NAMES.findall(attributes) for w in WORDS.findall(name))
+    for found in NAMES.findall(attributes):
+        for name in found.strip("\"'").split():
+            words = {w.lower() for w in WORDS.findall(name)} - NEUTRAL_WORDS
+            if words and words <= BESIDE_WORDS:
+                return True
+    return False
 
 
-def page_lines(html: str, open_ended: frozenset[str] = frozenset()) -> list[Line]:
+def closed_tags(html: str) -> set[int]:
+    """Where elements start that have an end tag."""
+    open_at, closed = defaultdict(list), set()
+    for found in MARKUP.finditer(html):
+        tag = (found[3] or "").lower()
+        if tag and not found[2]:
+            open_at[tag].append(found.start())
+        elif tag and open_at[tag]:
+            closed.add(open_at[tag].pop())
+    return closed
+
+
+def page_lines(html: str) -> list[Line]:
     """The lines of a page that its markup doesn't put beside the article.
 
-    ``open_ended`` are elements that this page doesn't close; they hide nothing.
+    An element without an end tag hides nothing, except a paragraph or the head, which
+    need none.
     """
+    html = html if html.endswith(">") else html + "<br>"  # a tag that never ends is found at once
+    closed = closed_tags(html)
     lines, text = [], []
     at = articles = links = linked = 0
     hidden, depth = "", 0
@@ -101,11 +133,10 @@ def page_lines(html: str, open_ended: frozenset[str] = frozenset()) -> list[Line
             articles = max(articles + (-1 if closes else 1), 0)
         elif tag == "a":
             links = not closes
-        if not closes and tag not in VOID and tag not in open_ended and beside(tag, found[4] or "", articles > 0):
+        ends = tag in ("p", "head") or found.start() in closed
+        if not closes and tag not in VOID and ends and beside(tag, found[4] or "", articles > 0):
             end_line()
             hidden, depth = tag, 1
-    if hidden and hidden not in open_ended:
-        return page_lines(html, open_ended | {hidden})
     if not hidden:
         text.append(html[at:])
     end_line()
@@ -116,8 +147,9 @@ def main_text(html: str | None) -> str:
     """The article of a page: its lines joined by one space, empty if there is none."""
     lines = page_lines(html or "")
     if any(line.in_article for line in lines):
-        return " ".join(line.text for line in lines if line.in_article)
-    weights = [min(max(len(x.text) - x.linked, 0), FULL_LINE) for x in lines]
+        weights = [FULL_LINE * line.in_article for line in lines]
+    else:
+        weights = [min(max(len(x.text) - x.linked, 0), FULL_LINE) for x in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
     quiet = QUIET * max(sums, default=0)
     # The article starts with the first full window and ends with the last line of the last one.

@@ -33,8 +33,9 @@ def groups(rows):
     return {i: (len(sets[i]), find(i)) for i in ids}
 
 
-@pytest.mark.parametrize("few", [0, 64])
-def test_groups_equal_comparing_all_pairs(spark, monkeypatch, few):
+@pytest.mark.parametrize("few,block", [(0, 256), (64, 256), (64, 5)])
+def test_groups_equal_comparing_all_pairs(spark, monkeypatch, few, block):
+    monkeypatch.setattr(J, "BLOCK", block)
     monkeypatch.setattr(J, "FEW", few)
     monkeypatch.setattr(J, "GROWTH", 8 if few else 1)
     rows = documents()

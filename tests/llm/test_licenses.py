@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -13,10 +14,10 @@ ODD = [None, "", " .,- ", "CC BY", "cc-by cc by", "general public licence genera
 
 
 def made_up():
-    r, words = random.Random(4), [w for t in L.TEMPLATES for w in t.split()]
+    r, words = random.Random(4), [w for t in L.TEMPLATES for w in t.lower().split()]
     for t in L.TEMPLATES:
         for _ in range(6):
-            block = t.split()
+            block = t.lower().split()
             for _ in range(r.randrange(5)):
                 block[r.randrange(len(block))] = r.choice(words)
             yield " ".join(["start", *block, "end", *r.choices(words, k=r.randrange(40))])
@@ -29,10 +30,12 @@ def plain(text):
     base, every, best = {k for k, v in at.items() if v}, [i for v in at.values() for i in v], 0.0
     labels = set(base)
     for t, label in L.TEMPLATES.items():
-        own = re.findall(rb"[0-9a-z]+", t.encode())
+        own = re.findall(rb"[0-9a-z]+", t.lower().encode())
+        naming = {w.lower().encode() for w in t.split() if w.isupper()}
         for i in range(-len(own), len(words)):
-            share = len(set(own) & set(words[max(i, 0):i + len(own)])) / len(set(own))
-            if share >= 0.8 - 1e-9:
+            block = set(words[max(i, 0):i + len(own)])
+            share = len(set(own) & block) / len(set(own))
+            if share >= 0.8 - 1e-9 and {w for n in naming for w in re.findall(rb"[0-9a-z]+", n)} <= block:
                 labels.add(label)
                 best = max(best, share)
     return (len(words), len(every), min(every, default=None), max(every, default=None), ",".join(sorted(base)),
@@ -55,5 +58,23 @@ def test_every_block_has_its_place(spark):
     assert (1, 5, "mit", 0.8) in blocks and (10, 5, "mit", 0.8) in blocks
 
 
+@pytest.mark.parametrize("notice,label", [
+    ("Released under the BSD license.", "bsd"), ("Released under the MIT license.", "mit"),
+    ("Licensed under the MIT license, version 2.0", "mit"), ("Licensed under the Apache License, Version 2.0", "apache"),
+    ("Licensed under CC BY-SA 4.0", "cc-by,cc-by-sa"), ("Licensed under CC BY-NC 4.0", "cc-by,cc-by-nc"),
+    ("Licensed under CC BY 4.0", "cc-by"), ("Released under the ISC license", "")])
+def test_a_notice_gets_no_neighbouring_label(spark, notice, label):
+    docs = spark.createDataFrame([(1, f"some words before it {notice} and some more after")], "doc_id long, text string")
+    assert L.scan_licenses(docs).first().labels == label
+
+
+def test_a_phrase_repeated_many_times(spark):
+    docs = spark.createDataFrame([(1, "cc by " * 200_000)], "doc_id long, text string")
+    start = time.perf_counter()
+    row = L.scan_licenses(docs).drop("blocks").first()
+    assert (row.n_base, row.first_word, row.last_word) == (200_000, 0, 399_998)
+    assert time.perf_counter() - start < 60
+
+
 def test_empty_table(spark):
     assert L.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,5 +1,7 @@
 """Article text from pages whose article is known."""
 
+import time
+
 import pytest
 
 from cleanload.llm import pages as P
@@ -40,6 +42,26 @@ def test_very_long_page():
     assert P.main_text(html) == " ".join(["word"] * 50_000)
 
 
+@pytest.mark.parametrize("html", [
+    "<a " * 350_000, "<a ' >" * 200_000, '<a "x=' * 170_000 + ">", "<!--" * 250_000,
+    "".join(f"<x{i} class=ad>" for i in range(60_000)), "".join(f"<x{i} class=ad><x{i}></x{i}>" for i in range(40_000))])
+def test_a_megabyte_of_broken_markup_takes_seconds(html):
+    start = time.perf_counter()
+    P.main_text(html)
+    assert time.perf_counter() - start < 20
+
+
+def test_names_hide_only_what_they_name():
+    kept = ["notice-period", "share-price", "related-work", "search-results", "article-body", "lead"]
+    gone = ["cookie-notice", "related-posts", "reader-comments", "ad-slot", "sidebar", "x sharing", "siteFooter"]
+    html = "".join(f"<div class='{name}'>{name.upper()}</div>" for name in kept + gone)
+    assert P.main_text(f"<article>{html}</article>") == " ".join(kept).upper()
+
+
+def test_empty_table(spark):
+    assert P.extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_every_page_has_a_row(spark):
     rows = [(i, h, "own") for i, h in enumerate(PAGES)] * 2
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
