@@ -17,10 +17,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .words import mix
 
 CELL_BITS = 27
+LEAST_BITS, MOST_BITS = 20, 30
 SLICE = 1 << 16
 LEVELS = np.array([2, 16, 256])
 FLUSH = 1_000_000
@@ -56,6 +58,14 @@ def _slices(hashes: list[np.ndarray], rows: int, bits: int) -> pa.RecordBatch:
                             "places": pa.array([places[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())})
 
 
+def bits_for(rows: DataFrame, text: str = "text", item_bytes: int = 6) -> int:
+    """Sketch bits that give a corpus two to four cells for each item, if items take
+    ``item_bytes`` of text.  So the share of items that meet another in their cell stays
+    alike while a corpus grows, up to ``MOST_BITS``, a table of 256 MB."""
+    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return min(max((2 * size // item_bytes).bit_length(), LEAST_BITS), MOST_BITS)
+
+
 def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
                   sketch_rows: int = 1, bits: int = CELL_BITS) -> Levels:
     """Count the hashed items that ``items`` finds in each batch of ``rows``.

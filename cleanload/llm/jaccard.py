@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ..operators.entity import connected_components
 from ..sources.tables import checkpoint_root
-from .counts import corpus_levels
+from .counts import bits_for, corpus_levels
 from .words import WordHashes, texts, windows
 
 SHINGLE = 5
@@ -62,7 +62,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
         hashes = WordHashes()
         return (shingles(t, hashes) for t in texts(batch))
 
-    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items))
+    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, bits=bits_for(rows)))
 
     def ordered(batches):
         hashes = WordHashes()

@@ -49,3 +49,20 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, few, block):
 
 def test_empty_table(spark):
     assert J.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_the_sketch_grows_with_the_corpus(spark):
+    """With two cells an item, 1 - exp(-1/2) of single items meet another one, however many there are."""
+    import numpy as np
+
+    from cleanload.llm import counts
+    for n in (2_000, 2_000_000):
+        docs = spark.range(n // 1000).selectExpr("id", "repeat('abcde ', 1000) AS text")
+
+        def items(batch):
+            for i in batch.column("id").to_pylist():
+                yield counts.mix(np.arange(1000, dtype=np.uint64) + np.uint64(i * 1000))
+        bits = counts.bits_for(docs)
+        levels = counts.corpus_levels(docs, items, bits=bits)
+        seen = levels.of(counts.mix(np.arange(n, dtype=np.uint64)))
+        assert np.count_nonzero(seen) < 0.4 * n and bits < 24
