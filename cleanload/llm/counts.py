@@ -48,6 +48,18 @@ class Levels:
         return np.minimum.reduce(found)
 
 
+def _pack(places: np.ndarray) -> bytes:
+    """Sorted places as steps, all low bytes before all high ones.  Steps are small,
+    so the high bytes are mostly 0 and shrink to little in a shuffle."""
+    steps = np.diff(places, prepend=np.uint16(0))
+    return steps.astype(np.uint8).tobytes() + (steps >> np.uint16(8)).astype(np.uint8).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    low, high = np.frombuffer(packed, np.uint8).reshape(2, -1)
+    return np.cumsum(low + (high.astype(np.uint16) << np.uint16(8)), dtype=np.uint16)
+
+
 def _slices(hashes: list[np.ndarray], rows: int, bits: int) -> pa.RecordBatch:
     every = np.concatenate(hashes)
     hit = np.sort(np.concatenate([cells(every, row, bits).astype(np.uint32) for row in range(rows)]))
@@ -55,7 +67,7 @@ def _slices(hashes: list[np.ndarray], rows: int, bits: int) -> pa.RecordBatch:
     full = np.flatnonzero(np.diff(cuts))
     places = (hit & np.uint32(SLICE - 1)).astype(np.uint16)
     return pa.record_batch({"slice": pa.array(full, pa.int32()),
-                            "places": pa.array([places[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())})
+                            "places": pa.array([_pack(places[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())})
 
 
 def bits_for(rows: DataFrame, text: str = "text", item_bytes: int = 6) -> int:
@@ -73,13 +85,15 @@ def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np
     ``sketch_rows`` and ``bits`` fix the number of cells and so the size of the
     result, 32 MB a row by default; a corpus with many more items than cells is still never under-counted.
     """
+    flush = max(FLUSH, (1 << bits) >> 7)  # rows of slices grow no faster than the items
+
     def count(batches):
         held, n = [], 0
         for batch in batches:
             for found in items(batch):
                 held.append(found)
                 n += len(found)
-                if n >= FLUSH:
+                if n >= flush:
                     yield _slices(held, sketch_rows, bits)
                     held, n = [], 0
         if n:
@@ -91,7 +105,7 @@ def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np
         for k, rows in itertools.groupby(found, key=operator.itemgetter(0)):
             hits = np.zeros(SLICE, np.int64)
             for some in itertools.batched(rows, JOINED):
-                places = np.frombuffer(b"".join(p.as_py() for _, p in some), np.uint16)
+                places = np.concatenate([_unpack(p.as_py()) for _, p in some])
                 hits += np.bincount(places, minlength=SLICE)
             level = np.searchsorted(LEVELS, hits, side="right").astype(np.uint8).reshape(-1, 4)
             packed = level[:, 0] | level[:, 1] << 2 | level[:, 2] << 4 | level[:, 3] << 6
