@@ -79,13 +79,15 @@ def ledger(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -
     fails rule i.  A NULL text is an empty one: all measures are 0 and only
     ``too_few_words`` fails.  Repeated rows stay, each with its own entry.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
-                       F.col(text).alias("text"))
+    keep = keep or docs.columns
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
+                       *[F.col(text).alias("text")] * (text not in keep))  # no text is sent twice
 
     def measured(batches):
         hashes = WordHashes()
         for batch in batches:
-            found = [measure(t, hashes) for t in texts(batch)]
+            inside = {"text": batch.column("row").field(text)} if text in keep else None
+            found = [measure(t, hashes) for t in texts(pa.record_batch(inside) if inside else batch)]
             columns = np.array(found, np.int64).reshape(-1, len(MEASURES)).T
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["row", *MEASURES])
 

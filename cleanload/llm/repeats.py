@@ -116,12 +116,14 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
             .mapInArrow(resolve, "doc long, place long, length long"))
 
 
-def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: list[str] | None = None,
+                rejoin: bool = True) -> DataFrame:
     """``(row, n_words, n_removed, kept)`` for every row of ``docs``.
 
     ``row`` holds the columns named in ``keep``, all by default; ``kept`` is
     the words left, joined by one space.  A NULL text has no words.  Keys are
-    unique integers; windows are judged on the texts as given.
+    unique integers; windows are judged on the texts as given.  Without ``rejoin``
+    a text that loses no word is kept as it is.
     """
     checkpoint_root(docs.sparkSession)
     runs = repeated_windows(docs, key, text).groupBy("doc").agg(
@@ -133,7 +135,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep:
     def cut(batches):
         for batch in batches:
             out = []
-            for t, runs in zip(texts(batch), batch.column("runs")):
+            for t, given, runs in zip(texts(batch), batch.column("text").is_valid().to_pylist(), batch.column("runs")):
                 words = t.split()
                 n = kept = len(words)
                 if runs.is_valid:
@@ -141,7 +143,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep:
                     gone = covered_runs(packed >> 32, packed & 0xFFFFFFFF, n)
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                     kept = len(words)
-                out.append((n, n - kept, b" ".join(words)))
+                out.append((n, n - kept, b" ".join(words) if rejoin or kept < n else t if given else None))
             n, removed, left = zip(*out) if out else ((),) * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
@@ -169,6 +171,6 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; other texts stay as
     they are, and documents of which nothing is left go."""
-    found = cut_repeats(docs).where("n_removed < n_words or n_removed = 0")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    return found.select(*[text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    others = [c for c in docs.columns if c != "text"]
+    found = cut_repeats(docs, keep=others, rejoin=False).where("n_removed < n_words or n_removed = 0")
+    return found.select(*[F.col("kept").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
