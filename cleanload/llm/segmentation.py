@@ -14,6 +14,7 @@ row, and each different word is prepared once for many texts.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 from functools import lru_cache
@@ -55,20 +56,21 @@ class Vocabulary:
         if (scores == np.round(scores)).all():
             scores = -np.log(3 - scores)
         self.longest = max(len(self.pieces[i]) for i in ids)
-        hashes = np.array([self.hash(self.pieces[i]) for i in ids], np.uint64)
+        begun = [self.hashed(self.pieces[i]) for i in ids]
+        hashes = mix(np.array([h[-1] for h in begun], np.uint64))
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int32)[order]
         self.scores = (scores - np.log(np.exp(scores).sum()))[order]
         self.unknown = self.scores.min() - 10
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[hashes >> np.uint64(44)] = True
+        self.maybe, self.goes_on = np.zeros((2, 1 << 22), bool)
+        self.maybe[hashes >> np.uint64(42)] = True
+        self.goes_on[mix(np.array([x for h in begun for x in h[:-1]], np.uint64)) >> np.uint64(42)] = True
 
     @staticmethod
-    def hash(piece: str) -> int:
-        h = np.zeros(1, np.uint64)
-        for c in piece:
-            h = h * MULTIPLIER + np.uint64(ord(c) + 1)
-        return int(mix(h)[0])
+    def hashed(piece: str) -> list[int]:
+        """The hash of every beginning of a piece, the whole piece last."""
+        return list(itertools.accumulate(piece, lambda h, c: (h * int(MULTIPLIER) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF,
+                                         initial=0))[1:]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that pieces spell."""
@@ -91,14 +93,15 @@ class Lattice:
         score = np.full((n, longest), -np.inf, np.float32)
         h, at = np.zeros(n, np.uint64), np.arange(n)
         for k in range(longest):
-            at = at[left[at] > k]
-            h[at] = h[at] * MULTIPLIER + self.characters[at + k].astype(np.uint64) + np.uint64(1)
-            key = mix(h[at])
-            some = vocabulary.maybe[key >> np.uint64(44)]
+            h = h * MULTIPLIER + self.characters[at + k].astype(np.uint64) + np.uint64(1)
+            key = mix(h)
+            some = np.flatnonzero(vocabulary.maybe[key >> np.uint64(42)])
             place = np.minimum(np.searchsorted(vocabulary.hashes, key[some]), len(vocabulary.hashes) - 1)
             hit = vocabulary.hashes[place] == key[some]
-            self.ids[at[some][hit], k] = vocabulary.ids[place[hit]]
-            score[at[some][hit], k] = vocabulary.scores[place[hit]]
+            self.ids[at[some[hit]], k] = vocabulary.ids[place[hit]]
+            score[at[some[hit]], k] = vocabulary.scores[place[hit]]
+            more = np.flatnonzero(vocabulary.goes_on[key >> np.uint64(42)] & (left[at] > k + 1))
+            h, at = h[more], at[more]
         score[self.ids[:, 0] < 0, 0] = vocabulary.unknown  # spelled in bytes
         total = np.zeros(n + longest, np.float32)  # log of all ways from a character to the end of its word
         order = np.argsort(left, kind="stable")
@@ -193,13 +196,17 @@ def vocabulary_at(path: str) -> Vocabulary:
 
 
 def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", samples: int = SAMPLES,
-                  seed: int = SEED) -> DataFrame:
-    """``(key, sample, ids, n_pieces, log_probability, score)``.
+                  seed: int = SEED, decoded: bool = False) -> DataFrame:
+    """``(key, sample, ids, n_pieces, log_probability, score)``, and the ``text`` that
+    the ids spell if ``decoded``, which takes no second pass through Python.
 
     Every row of ``docs`` gets ``samples`` different segmentations, or all there
     are; ``ids`` are little-endian 32-bit numbers.  The noise depends on the seed
     and the integer key only.  A NULL or empty text has one segmentation without pieces.
     """
+    columns = {"key": pa.int64(), "sample": pa.int32(), "ids": pa.binary(), "n_pieces": pa.int64(),
+               "log_probability": pa.float64(), "score": pa.float64(), **({"text": pa.string()} if decoded else {})}
+
     def segment(batches):
         vocabulary = vocabulary_at(model)
 
@@ -211,10 +218,10 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
                 random = np.random.Generator(np.random.SFC64([seed, doc & 0xFFFFFFFFFFFFFFFF]))
                 for k, (path, log, score) in enumerate(sample(lattice, np.array(words, np.int64), samples, random)):
                     ids = piece_ids(vocabulary, lattice, path[0], path[1])
-                    out.append((doc, k, ids.tobytes(), len(ids), float(log), score))
-            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.float64(), pa.float64()]
-            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), kinds)],
-                                              ["key", "sample", "ids", "n_pieces", "log_probability", "score"])
+                    out.append((doc, k, ids.tobytes(), len(ids), float(log), score,
+                                *([vocabulary.decode(ids)] if decoded else [])))
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), columns.values())],
+                                              list(columns))
 
         for batch in batches:
             held, size = [], 0
@@ -229,7 +236,7 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(segment, "key long, sample int, ids binary, n_pieces long, log_probability double, "
-                                    "score double").withColumnRenamed("key", key)
+                                    "score double" + ", text string" * decoded).withColumnRenamed("key", key)
 
 
 def decode_pieces(pieces: DataFrame, model: str, ids: str = "ids") -> DataFrame:
@@ -246,4 +253,4 @@ def document_segmentations(spark: SparkSession, root: str, model: str | None = N
     """Sampled segmentations of every document, with the text that each one spells."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return decode_pieces(sample_pieces(docs, model), model)
+    return sample_pieces(docs, model, decoded=True)
