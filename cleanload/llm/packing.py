@@ -4,21 +4,26 @@ Only lengths matter to a packing, and there are no more different lengths than
 a sequence has places.  So the corpus is counted by length, a plan is made for
 the counts by bin completion, and every piece looks up its place in the plan:
 
-* Around the largest length left goes the filling that wastes least.  It is found
-  exactly: lengths are added largest first to the set of all sums that pieces can
-  have, until one fills the sequence or no length is left.
-* The best filling is repeated for as many sequences as the counts allow, which
-  uses up a length or leaves less of it than one filling takes.  So the number of
-  steps follows the number of lengths.
-
-The plan is the same size for a thousand documents as for a billion.
+* The first incumbents are best fit, longest piece first, and a first descent that puts
+  around the largest length left the filling that wastes least.  Both repeat a step for
+  as many sequences as the counts allow, so the number of steps follows the number of
+  lengths, not of pieces.
+* While the shorter one is above the least number that the lengths can need, a branch
+  and bound search repacks its emptiest sequences into one less.  It branches on the
+  undominated fillings around the largest piece left, and gives up a branch once
+  its fillings waste more than one sequence less allows.
+
+The plan is the same size for a thousand documents as for a billion.  With up to
+``SEARCHED`` pieces the search covers them all; it ends after ``TRIES`` fillings.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 from bisect import bisect_right
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -35,6 +40,8 @@ SEQUENCE = 4096
 END_OF_TEXT = 1
 TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1_000_000
+SEARCHED = 60
+TRIES = 50_000
 
 
 class WordEncoder:
@@ -132,8 +139,8 @@ def filling(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
     return best[::-1]
 
 
-def plan(counts: dict[int, int], size: int = SEQUENCE) -> list[Step]:
-    """Fillings that use up ``counts`` pieces of each length."""
+def descend(counts: dict[int, int], size: int) -> list[Step]:
+    """Around the largest length left goes the filling that wastes least."""
     left, sizes, steps = dict(counts), sorted(counts), []
     while sizes:
         largest = sizes[-1]
@@ -150,6 +157,117 @@ def plan(counts: dict[int, int], size: int = SEQUENCE) -> list[Step]:
     return steps
 
 
+def best_fit(counts: dict[int, int], size: int) -> list[Step]:
+    """Longest first, each piece goes where it leaves least room."""
+    rooms: dict[int, Counter] = defaultdict(Counter)  # sequences by the room left in them
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        for room in sorted(r for r in rooms if r >= length):
+            fit = room // length
+            for lengths, times in list(rooms[room].items()):
+                for each, used in ((fit, min(times, left // fit)), (left % fit, 1)):
+                    if each and used and each * used <= left and rooms[room][lengths]:
+                        rooms[room][lengths] -= used
+                        rooms[room - each * length][lengths + (length,) * each] += used
+                        left -= each * used
+            rooms[room] = +rooms[room]
+            if not rooms[room]:
+                del rooms[room]
+        fit = size // length
+        for each, used in ((fit, left // fit), (left % fit, 1)):
+            if each and used:
+                rooms[size - each * length][(length,) * each] += used
+    return [Step(lengths, times) for held in rooms.values() for lengths, times in held.items()]
+
+
+def least_sequences(counts: dict[int, int], size: int) -> int:
+    """No packing needs fewer.  For any ``small``, pieces over half a sequence lie apart, and
+    those of more than ``size - small`` have no room for others of ``small`` or more."""
+    number = np.zeros(size + 1, np.int64)
+    number[list(counts)] = list(counts.values())
+    upto, tokens = np.cumsum(number), np.cumsum(number * np.arange(size + 1))
+    small, half = np.arange(1, size // 2 + 1), size // 2
+    apart = upto[size] - upto[half]
+    room = (upto[size - small] - upto[half]) * size - (tokens[size - small] - tokens[half])
+    return int((apart + np.maximum(0, -((room - (tokens[half] - tokens[small - 1])) // size))).max(initial=apart))
+
+
+def dominated(chosen: list[int], others: list[int], room: int) -> bool:
+    """Whether one of ``others`` could stand in for some of the ``chosen`` pieces, be
+    no shorter than they are together, and fit in the ``room`` left."""
+    single, several = 1, 0  # bit n: no piece or one, and several pieces, are n long together
+    for length in chosen:
+        several |= (several | single & ~1) << length
+        single |= 1 << length
+    return any(several >> max(x - room, 0) & (2 << min(x, room)) - 1 or
+               single >> max(x - room, 0) & (1 << min(x, room)) - 1 for x in others)
+
+
+def fillings(room: int, pieces: list[int], waste: int, tries: Iterator[int]) -> list[tuple[int, list[int]]]:
+    """Undominated choices of ``pieces``, longest first, that leave at most ``waste`` of
+    ``room``, with what they leave, least first."""
+    found, after = [], [*itertools.accumulate(reversed(pieces), initial=0)][::-1]
+
+    def choose(at, room, chosen, others):
+        if room - after[at] > waste or next(tries, None) is None:
+            return
+        if at == len(pieces):
+            if not dominated(chosen, others, room):
+                found.append((room, chosen))
+            return
+        length = pieces[at]
+        if length <= room:
+            choose(at + 1, room - length, [*chosen, length], others)
+        same = at
+        while same < len(pieces) and pieces[same] == length:
+            same += 1
+        choose(same, room, chosen, [*others, length])
+
+    choose(0, room, [], [])
+    return sorted(found)
+
+
+def search(pieces: list[int], sequences: int, size: int, tries: Iterator[int]) -> list[list[int]] | None:
+    """``pieces``, longest first, in that many sequences; None if it finds no way."""
+    failed: set[tuple] = set()
+
+    def complete(pieces, sequences):
+        waste = sequences * size - sum(pieces)
+        if waste < 0 or (*pieces, -sequences) in failed:
+            return None
+        if not pieces:
+            return []
+        for _, chosen in fillings(size - pieces[0], pieces[1:], waste, tries):
+            rest = complete(sorted((Counter(pieces[1:]) - Counter(chosen)).elements(), reverse=True), sequences - 1)
+            if rest is not None:
+                return [[pieces[0], *chosen], *rest]
+        failed.add((*pieces, -sequences))
+        return None
+
+    return complete(pieces, sequences)
+
+
+def plan(counts: dict[int, int], size: int = SEQUENCE) -> list[Step]:
+    """Fillings that use up ``counts`` pieces of each length."""
+    def sequences(steps):
+        return sum(s.times for s in steps)
+
+    best = min(descend(counts, size), best_fit(counts, size), key=sequences)
+    tries = iter(range(TRIES))
+    while sequences(best) > least_sequences(counts, size):
+        kept, pieces, emptied = Counter({s.lengths: s.times for s in best}), [], 0
+        for lengths in sorted(kept, key=sum):
+            while kept[lengths] and len(pieces) + len(lengths) <= SEARCHED:
+                pieces += lengths
+                emptied += 1
+                kept[lengths] -= 1
+        found = search(sorted(pieces, reverse=True), emptied - 1, size, tries)
+        if found is None:
+            break
+        best = [Step(lengths, times) for lengths, times in (+kept + Counter(map(tuple, found))).items()]
+    return best
+
+
 def places(steps: list[Step]) -> np.ndarray:
     """Rows ``(length, rank, sequence, each, offset)``: pieces of a length from
     a rank on fill sequences from ``sequence`` on, ``each`` to a sequence."""

@@ -68,11 +68,45 @@ def test_plan_uses_every_piece_and_few_sequences():
 
 
 @pytest.mark.parametrize("counts, sequences", [
-    ({1: 4096}, 1), ({1: 10_000, 3: 5000}, 7), (dict.fromkeys([2700, 2650, 1390, 700, 696, 56], 1), 2)])
+    ({1: 4096}, 1), ({1: 10_000, 3: 5000}, 7), (dict.fromkeys([2700, 2650, 1390, 700, 696, 56], 1), 2),
+    (dict.fromkeys([2067, 1786, 1668, 1651, 1647, 1203, 832, 762], 1), 3), ({}, 0)])
 def test_no_sequence_too_many(counts, sequences):
     assert sum(s.times for s in P.plan(counts)) == sequences
 
 
+def test_few_pieces_get_the_least_number_of_sequences():
+    r = random.Random(2)
+    for _ in range(400):
+        size = r.choice([20, 101, 4096])
+        lengths = [r.randint(1, r.choice([size, size // 2])) for _ in range(r.randint(1, 9))]
+        steps = P.plan(Counter(lengths), size)
+        assert Counter(n for s in steps for n in s.lengths * s.times) == Counter(lengths)
+        assert all(sum(s.lengths) <= size for s in steps)
+        assert sum(s.times for s in steps) == fewest(lengths, size) >= P.least_sequences(Counter(lengths), size)
+
+
+def test_best_fit_places_pieces_one_by_one():
+    r = random.Random(3)
+    for top in (30, 900, 4096):
+        counts = Counter(r.randint(1, top) for _ in range(3000))
+        steps = P.best_fit(counts, 4096)
+        assert Counter(n for s in steps for n in s.lengths * s.times) == counts
+        assert sum(s.times for s in steps) == best_fit(counts)
+
+
+def fewest(lengths, size):
+    """The least number of sequences, from all subsets of the pieces."""
+    best = [(0, 0)]  # sequences and tokens in the last one
+    for chosen in range(1, 1 << len(lengths)):
+        ways = []
+        for i, n in enumerate(lengths):
+            if chosen >> i & 1:
+                full, last = best[chosen ^ 1 << i]
+                ways.append((full, last + n) if full and last + n <= size else (full + 1, n))
+        best.append(min(ways))
+    return best[-1][0]
+
+
 def best_fit(counts):
     """Sequences that best fit needs, longest piece first."""
     room = Counter()
