@@ -5,7 +5,7 @@ added up slice by slice, and each cell keeps a level of two bits: 0 when it
 was hit at most once, then up to 15, up to 255 and more hits.  An item has a cell
 in each row of the sketch and its level is the least of them.  Items that share a
 cell can only raise it, so an item at level 0 occurs once for certain.
-The table takes a quarter of a byte a cell whatever the corpus holds.
+The table takes a quarter of a byte a cell; ``bits_for`` fits it to the corpus.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from .words import mix
 
-CELL_BITS = 27
 LEAST_BITS, MOST_BITS = 20, 30
 SLICE = 1 << 16
 LEVELS = np.array([2, 16, 256])
@@ -70,20 +69,20 @@ def _slices(hashes: list[np.ndarray], rows: int, bits: int) -> pa.RecordBatch:
                             "places": pa.array([_pack(places[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())})
 
 
-def bits_for(rows: DataFrame, text: str = "text", item_bytes: int = 6) -> int:
-    """Sketch bits that give a corpus two to four cells for each item, if items take
-    ``item_bytes`` of text.  So the share of items that meet another in their cell stays
-    alike while a corpus grows, up to ``MOST_BITS``, a table of 256 MB."""
+def bits_for(rows: DataFrame, text: str = "text", item_bytes: int = 6, sketch_rows: int = 1) -> int:
+    """Bits that give a corpus two to four cells in each row of the sketch for each item,
+    if items take ``item_bytes`` of text.  So the share of items that meet another in their
+    cell stays alike while a corpus grows, up to a table of 256 MB for all rows."""
     size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return min(max((2 * size // item_bytes).bit_length(), LEAST_BITS), MOST_BITS)
+    return min(max((2 * size // item_bytes).bit_length(), LEAST_BITS), MOST_BITS + 1 - sketch_rows.bit_length())
 
 
 def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
-                  sketch_rows: int = 1, bits: int = CELL_BITS) -> Levels:
+                  bits: int, sketch_rows: int = 1) -> Levels:
     """Count the hashed items that ``items`` finds in each batch of ``rows``.
 
-    ``sketch_rows`` and ``bits`` fix the number of cells and so the size of the
-    result, 32 MB a row by default; a corpus with many more items than cells is still never under-counted.
+    ``sketch_rows`` and ``bits`` fix the number of cells and so the size of the result;
+    a corpus with many more items than cells is still never under-counted.
     """
     flush = max(FLUSH, (1 << bits) >> 7)  # rows of slices grow no faster than the items
 

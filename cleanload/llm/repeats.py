@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..sources.tables import checkpoint_root
-from .counts import corpus_levels
+from .counts import bits_for, corpus_levels
 from .words import WordHashes, mix, texts, windows
 
 WINDOW = 13
 INNER = 7
 HELD = 500_000
+ITEM_BYTES = 13  # half the text between two counted items, for twice the cells
 
 
 def least_inner(hashes: np.ndarray) -> np.ndarray:
@@ -76,7 +77,8 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
             low = least_inner(hashes.of(t.split()))
             yield low[np.append(True, low[1:] != low[:-1])] if len(low) else low
 
-    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, sketch_rows=2))
+    bits = bits_for(rows, item_bytes=ITEM_BYTES, sketch_rows=2)
+    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, bits, sketch_rows=2))
 
     def candidates(batches):
         hashes, held, n = WordHashes(), [], 0

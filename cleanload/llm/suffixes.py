@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from ..sources.tables import checkpoint_root
-from .counts import corpus_levels
+from .counts import bits_for, corpus_levels
 from .words import MULTIPLIER, mix, texts
 
 LENGTH = 200
@@ -33,6 +33,7 @@ BEFORE = 100  # an anchor is at most this far into a string
 KNOWN = 96  # bytes from an anchor on that are in every string around it
 GRAM = 12
 HELD = 50_000
+ITEM_BYTES = 23  # half the text between two anchors, for twice the cells
 RUNS_PER_PART = 4
 
 
@@ -183,7 +184,8 @@ def repeated_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
             at = anchors(found)[0]
             yield following(found, at) if len(at) else at.astype(np.uint64)
 
-    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, sketch_rows=2))
+    bits = bits_for(rows, item_bytes=ITEM_BYTES, sketch_rows=2)
+    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, bits, sketch_rows=2))
     names = ["part", "shared", "rest", "before", "docs", "places"]
 
     def send(held):
