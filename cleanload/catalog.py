@@ -22,6 +22,7 @@ QUERIES = {
     "invalid_amounts": assessment.invalid_amounts,
     "invalid_order_dates": assessment.invalid_order_dates,
     "invalid_created_dates": assessment.invalid_created_dates,
+    "doubtful_conversions": assessment.doubtful_conversions,
     "source_orphan_orders": assessment.source_orphan_orders,
     "status_distribution": assessment.status_distribution,
     "cleansing_impact": assessment.cleansing_impact,
@@ -75,6 +76,7 @@ QUERIES = {
     "restore_lost_values": repairs.restore_lost_values,
     "customer_history": history.customer_history,
     "customer_merge_proposals": merges.customer_merge_proposals,
+    "apply_customer_merges": merges.apply_customer_merges,
     "feed_backlog_by_customer": incremental.feed_backlog_by_customer,
     "delivery_profile_history": profiles.delivery_profile_history,
     "incremental_customer_migration": incremental.incremental_customer_migration,

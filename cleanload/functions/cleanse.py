@@ -149,6 +149,14 @@ def parse_date(c) -> Column:
     ])
 
 
+def other_day_first_date(c) -> Column:
+    """The date that slashed text such as ``03/04/2021`` names when its day comes first,
+    if that is a real date other than the one ``parse_date`` gives; else NULL."""
+    t = trim_spaces(c)
+    regex = next(regex for regex, fmt in DATE_FORMATS if fmt == "M/d/yyyy")
+    return F.nullif(F.when(t.rlike(regex), F.call_function("try_to_date", t, F.lit("d/M/yyyy"))), parse_date(c))
+
+
 def date_shape(c) -> Column:
     """Name the text layout of a raw date value, valid date or not:
     ``NULL``, ``blank``, one of the accepted layouts, or ``other``."""
@@ -173,6 +181,12 @@ def parse_amount(c, precision: int = 10, scale: int = 2) -> Column:
     return _amount_from_text(F.translate(_col(c), AMOUNT_STRIP_CHARS, ""), precision, scale)
 
 
+def misplaced_comma(c) -> Column:
+    """Whether some comma of an amount can't be a group separator: it comes after a
+    point or has not exactly three digits behind it, like the decimal comma of ``12,50``."""
+    return _col(c).rlike(r"(?s)\..*,|,(?![0-9]{3}(?![0-9]))")
+
+
 def parse_amount_as_written(c, precision: int = 10, scale: int = 2) -> Column:
     """Assessment form of the amount rule: only outer spaces are removed, so
     currency signs and group separators make the value unconvertible."""

@@ -127,6 +127,29 @@ def invalid_created_dates(spark: SparkSession, root: str) -> DataFrame:
                            C.parse_date)
 
 
+def _doubtful(raw: DataFrame, table: str, key: str, columns: dict) -> DataFrame:
+    """Different raw values whose conversion, given with its doubt for each column, may be wrong."""
+    values = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("source_value"),
+                 F.when(doubt, clean.cast("string")).alias("cleansed_value")) for c, (clean, doubt) in columns.items()]))
+    return (raw.select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), values.alias("v"))
+            .select("table_name", "key_value", "v.*").where(F.col("cleansed_value").isNotNull()).distinct())
+
+
+def doubtful_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values that cleansing turns into a valid but possibly wrong value: states cut to two
+    letters, decimal commas read as group separators, and dates that may have the day first."""
+    def date(c):
+        return C.parse_date(c), C.other_day_first_date(c).isNotNull()
+    return _doubtful(legacy_customers(spark, root), "legacy_customers", "customer_id", {
+        "state": (C.clean_state("state"), F.length(C.trim_spaces("state")) > 2),
+        "created_date": date("created_date"),
+    }).unionByName(_doubtful(legacy_orders(spark, root), "legacy_orders", "order_id", {
+        "order_amount": (C.parse_amount("order_amount"), C.misplaced_comma("order_amount")),
+        "order_date": date("order_date"),
+    }))
+
+
 def source_orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     """Raw orders whose customer is NULL or not a raw customer."""
     orders = legacy_orders(spark, root).select("order_id", "customer_id")

@@ -828,8 +828,31 @@ SELECT order_status, count_if(loaded_by = 'earlier')::BIGINT AS earlier_orders,
        count(DISTINCT customer_id) AS customers
 FROM target_orders GROUP BY order_status"""
 
+def _doubtful_sql(table: str, key: str, column: str, clean: str, doubt: str) -> str:
+    return (f"SELECT DISTINCT '{table}' AS table_name, {key} AS key_value, '{column}' AS column_name, "
+            f"{column} AS source_value, CAST({clean} AS VARCHAR) AS cleansed_value "
+            f"FROM {table} WHERE {clean} IS NOT NULL AND {doubt}")
+
+
+def _day_first_sql(c: str) -> str:
+    t = S.trim(c)
+    return (f"regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"AND CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) <> {S.parse_date(c)}")
+
+
+DOUBTFUL_CONVERSIONS_SQL = " UNION ALL ".join([
+    _doubtful_sql("legacy_customers", "customer_id", "state", S.clean_state("state"), f"length({S.trim('state')}) > 2"),
+    _doubtful_sql("legacy_customers", "customer_id", "created_date", S.parse_date("created_date"), _day_first_sql("created_date")),
+    _doubtful_sql("legacy_orders", "order_id", "order_date", S.parse_date("order_date"), _day_first_sql("order_date")),
+    _doubtful_sql("legacy_orders", "order_id", "order_amount", S.parse_amount("order_amount"),
+                  "(instr(split_part(reverse(order_amount), ',', 1), '.') = 0 AND instr(order_amount, ',') > 0 "
+                  "AND instr(order_amount, '.') > 0 OR len(list_filter(string_split(order_amount, ',')[2:], "
+                  "lambda p: NOT regexp_matches(p, '^[0-9]{3}([^0-9]|$)'))) > 0)"),
+])
+
 ORACLE_SQL.update({
     "load_into_layout": LOAD_INTO_LAYOUT_SQL,
+    "doubtful_conversions": DOUBTFUL_CONVERSIONS_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,
     "feed_backlog_by_customer": FEED_BACKLOG_BY_CUSTOMER_SQL,
     "apply_order_corrections": APPLY_ORDER_CORRECTIONS_SQL,

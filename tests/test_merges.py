@@ -1,10 +1,13 @@
 """Merge proposals against the stewards' labels, and what they promise to move."""
 
+import datetime as dt
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from cleanload.plans import merges as P
+from cleanload.plans import migration as M
 from cleanload.sources.store import TableStore
 
 from conftest import tables_dir
@@ -42,3 +45,66 @@ def test_the_key_with_most_orders_survives(spark):
     got = {r.customer_id: r.surviving_customer_id for r in P.merge_groups(pairs, orders).collect()}
     assert got == {1: 3, 2: 3, 3: 3, 7: 7, 8: 7}
     assert P.merge_groups(pairs.where(F.lit(False)), orders).count() == 0
+
+
+def plain_merges(reviews, customers, orders):
+    """``{key: (survivor, its orders)}`` and the keys of groups held back, one review at a time."""
+    pairs = {}
+    for r in reviews:
+        pair = frozenset((r.customer_id_a, r.customer_id_b))
+        if r.same_person is not None and len(pair) == 2 and pair <= customers:
+            pairs.setdefault(pair, {}).setdefault(r.reviewed_at, set()).add(r.same_person)
+    decided = {p: times[max(times)] for p, times in pairs.items()}
+    groups = {}
+    for pair in (p for p, d in decided.items() if d == {True}):
+        group = set().union(*(groups.get(k, {k}) for k in pair))
+        groups.update(dict.fromkeys(group, group))
+    count, moves, held = Counter(orders), {}, set()
+    for group in groups.values():
+        if any(p <= group and d == {False} for p, d in decided.items()):
+            held |= group
+            continue
+        best = min(group, key=lambda k: (-count[k], k))
+        moves.update({k: (best, count[k]) for k in group if k != best})
+    return moves, held
+
+
+def test_decided_merges_move_orders_once(spark):
+    root, work = tables_dir("sf0.01"), tempfile.mkdtemp(prefix="merges-")
+    store = P.open_merge_store(spark, work, root)
+    M.run_loads(store, M.Source.at(spark, root))
+    before = {r.order_id: r for r in store.read(M.ORDERS).collect()}
+    customers = {r.customer_id for r in store.read(M.CUSTOMERS).collect()}
+    reviews = spark.read.parquet(f"{root}/duplicate_reviews.parquet").collect()
+    want, _ = plain_merges(reviews, customers, [r.customer_id for r in before.values()])
+    got = {r.customer_id: (r.surviving_customer_id, r.orders_moved) for r in P.apply_customer_merges(spark, root, work).collect()}
+    assert got == want and sum(n for _, n in want.values()) > 20
+    after = {r.order_id: r for r in store.read(M.ORDERS).collect()}
+    assert after.keys() == before.keys() and {r.customer_id for r in store.read(M.CUSTOMERS).collect()} == customers
+    for k, old in before.items():
+        to = want.get(old.customer_id, (old.customer_id,))[0]
+        assert after[k].asDict() == {**old.asDict(), "customer_id": to}
+    again = P.apply_customer_merges(spark, root, work).collect()
+    assert {r.customer_id: r.surviving_customer_id for r in again} == {k: s for k, (s, _) in want.items()}
+    assert not any(r.orders_moved for r in again)
+
+
+def test_the_latest_review_decides_and_torn_groups_wait(spark):
+    """Made-up reviews: a pair taken back, one undecided, a group that holds two persons."""
+    day = dt.datetime(2024, 1, 1)
+    reviews = spark.createDataFrame([
+        (1, 2, True, day), (2, 1, False, day + dt.timedelta(1)),                    # taken back
+        (3, 4, True, day), (4, 3, False, day),                                      # undecided
+        (5, 6, True, day), (6, 7, True, day), (7, 5, False, day),                   # torn
+        (8, 9, True, day), (9, 10, True, day), (9, 9, True, day), (8, 99, True, day), (8, 1, None, day),
+    ], "customer_id_a long, customer_id_b long, same_person boolean, reviewed_at timestamp")
+    store, now = P.open_merge_store(spark, tempfile.mkdtemp(prefix="merges-"), None), M.L.utc_now()
+    store.commit(M.CUSTOMERS, spark.createDataFrame([(i, "A", "B", *[None] * 5, now) for i in range(1, 11)], M.REPORTING_CUSTOMERS), "a")
+    orders = [8, 9, 9, 10, 1, 5, 6, 7]
+    store.commit(M.ORDERS, spark.createDataFrame([(i, c, None, None, None, now) for i, c in enumerate(orders)], M.REPORTING_ORDERS), "a")
+    revision, merged = P.merge_customers(store, reviews)
+    assert {tuple(r) for r in merged.collect()} == {(8, 9), (10, 9)}
+    assert {r.customer_id for r in store.read_added(P.HELD_BACK, revision).collect()} == {5, 6, 7}
+    assert {(r.order_id, r.customer_id) for r in store.read(M.ORDERS).collect()} == {
+        (i, 9 if c in (8, 10) else c) for i, c in enumerate(orders)}
+    assert plain_merges(reviews.collect(), set(range(1, 11)), orders) == ({8: (9, 1), 10: (9, 1)}, {5, 6, 7})
