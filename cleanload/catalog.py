@@ -4,7 +4,7 @@ where ``root`` holds the tables as ``<name>.parquet``."""
 from __future__ import annotations
 
 from .plans import assessment, cutover, entity, history, merges, migration, rebuild, repairs, reporting, runs, validation
-from .streaming import incremental, monitors, profiles
+from .streaming import checks, incremental, monitors, profiles
 
 QUERIES = {
     "cleanse_customers": assessment.cleanse_customers,
@@ -79,6 +79,7 @@ QUERIES = {
     "apply_customer_merges": merges.apply_customer_merges,
     "feed_backlog_by_customer": incremental.feed_backlog_by_customer,
     "delivery_profile_history": profiles.delivery_profile_history,
+    "validate_feed_loads": checks.validate_feed_loads,
     "incremental_customer_migration": incremental.incremental_customer_migration,
     "incremental_order_migration": incremental.incremental_order_migration,
     "feed_redelivery_dedup": monitors.feed_redelivery_dedup,

@@ -850,8 +850,25 @@ DOUBTFUL_CONVERSIONS_SQL = " UNION ALL ".join([
                   "lambda p: NOT regexp_matches(p, '^[0-9]{3}([^0-9]|$)'))) > 0)"),
 ])
 
+VALIDATE_FEED_LOADS_SQL = f"""
+WITH known AS (SELECT customer_id FROM reporting_customers UNION SELECT customer_id FROM ({CUSTOMER_FEED_INSERTS})),
+stored AS (SELECT order_id FROM reporting_orders UNION SELECT order_id FROM ({INCREMENTAL_ORDER_MIGRATION_SQL})),
+torn AS (SELECT order_id FROM ({ORDER_FEED_FIRST_VERSIONS}) GROUP BY order_id HAVING count(DISTINCT ({ORDER_COLS})) > 1),
+states AS (
+  SELECT 'customer_feed' AS table_name, batch_file, CASE WHEN customer_id IS NULL THEN 'null'
+         WHEN customer_id IN (SELECT customer_id FROM known) THEN 'loaded' ELSE 'refused' END AS state FROM customer_feed
+  UNION ALL
+  SELECT 'order_feed', batch_file, CASE WHEN order_id IS NULL THEN 'null'
+         WHEN order_id IN (SELECT order_id FROM stored) THEN 'loaded'
+         WHEN order_id IN (SELECT order_id FROM torn) THEN 'refused' ELSE 'waiting' END FROM order_feed)
+SELECT table_name, batch_file, count(*) AS total_rows, count_if(state = 'null')::BIGINT AS null_key_rows,
+       count_if(state = 'loaded')::BIGINT AS loaded_rows, count_if(state = 'refused')::BIGINT AS refused_rows,
+       count_if(state = 'waiting')::BIGINT AS waiting_rows, 0::BIGINT AS missing_rows, 'PASS' AS validation_status
+FROM states GROUP BY table_name, batch_file"""
+
 ORACLE_SQL.update({
     "load_into_layout": LOAD_INTO_LAYOUT_SQL,
+    "validate_feed_loads": VALIDATE_FEED_LOADS_SQL,
     "doubtful_conversions": DOUBTFUL_CONVERSIONS_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,
     "feed_backlog_by_customer": FEED_BACKLOG_BY_CUSTOMER_SQL,
