@@ -65,7 +65,7 @@ def key_flag(df: DataFrame, keys: DataFrame, on: str, flag: str,
     """
     k = (keys.select(on).where(F.col(on).isNotNull()).distinct()
          .withColumn(flag, F.lit(True)))
-    joined = salted_join(df, k, on, "left", hot) if hot is not None else df.join(k, on, "left")
+    joined = salted_join(df, k, on, "left", hot) if hot is not None else df.join(k.hint("merge"), on, "left")
     return joined.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 

@@ -81,10 +81,12 @@ def value_distribution(df: DataFrame, col: str, count_name: str,
 
 
 def _key_join(child: DataFrame, keys: DataFrame, on: str, how: str, hot: Sequence | None) -> DataFrame:
+    """Without ``hot``, the rows left stay partitioned by ``on``.  Keys of whole tables are
+    never broadcast (see ``skew``)."""
     keys = keys.select(on).where(F.col(on).isNotNull())
     if hot is not None:
         return salted_join(child, keys, on, how, hot)
-    return child.join(keys, on, how).select(*child.columns)
+    return child.join(keys.hint("merge"), on, how).select(*child.columns)
 
 
 def anti_join_keep_nulls(child: DataFrame, parent_keys: DataFrame, on: str, hot: Sequence = ()) -> DataFrame:

@@ -8,6 +8,9 @@ spread as well.  Cold keys join exactly as before (salt 0).  Every child row sti
 meets every parent row of its key, so inner, left, semi and anti joins keep their
 meaning.
 
+The parent is never broadcast: the size of compressed files says little about the
+memory that a table of millions of keys takes on the driver and in every executor.
+
 ``hot_keys`` finds the keys above ``fraction`` of the rows by one count over the raw
 key column.  At most ``1 / fraction`` keys can qualify, so they are few by
 construction; found once, they serve every join of a query as plain values.
@@ -52,7 +55,7 @@ def salted_join(child: DataFrame, parent: DataFrame, on: str, how: str, hot: Seq
                                     .otherwise(F.lit(0)).cast("int"))
     p = parent.withColumn(salt_col, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
                                                .otherwise(F.array(F.lit(0)))) if hot else F.lit(0))
-    joined = c.join(p, [on, salt_col], how).drop(salt_col)
+    joined = c.join(p.hint("merge"), [on, salt_col], how).drop(salt_col)
     if how in ("left_semi", "left_anti"):
         return joined.select(*child.columns)
     return joined.select(on, *[x for x in child.columns if x != on],

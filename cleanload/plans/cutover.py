@@ -72,7 +72,7 @@ def with_origin(rows: DataFrame, key: str, earlier: DataFrame, feed: DataFrame)
     """Add ``loaded_by``: ``earlier`` or ``feed`` for keys in those tables, else ``legacy``."""
     origin = (earlier.select(key, F.lit("earlier").alias("origin"))
               .unionByName(feed.select(key, F.lit("feed").alias("origin"))))
-    return rows.join(origin, key, "left").withColumn("loaded_by", F.coalesce("origin", F.lit("legacy"))).drop("origin")
+    return rows.join(origin.hint("merge"), key, "left").withColumn("loaded_by", F.coalesce("origin", F.lit("legacy"))).drop("origin")
 
 
 def legacy_cutover(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

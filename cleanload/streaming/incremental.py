@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from ..functions import cleanse as C
 from ..operators import load as L
+from ..operators import profile as P
 from ..operators.skew import hot_keys
 from ..plans import migration as M
 from ..sources.schemas import (CUSTOMER_COLUMNS, CUSTOMER_FEED, ORDER_COLUMNS, ORDER_FEED,
@@ -69,10 +70,6 @@ def open_feed_store(spark: SparkSession, work_dir: str, base_root: str | None) -
     return store
 
 
-def _keys(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull())
-
-
 def _undecided_first_versions(batch: DataFrame, key: str, decided: list[DataFrame]) -> DataFrame:
     """First-version rows of keys that no earlier batch has decided.
 
@@ -248,7 +245,7 @@ def incremental_order_migration(spark: SparkSession, root: str, work_dir: str |
 
 def waiting_orders(store: TableStore) -> DataFrame:
     """Feed orders whose customer has not come yet, each in its first version."""
-    return store.read(ORDER_PENDING).join(_keys(store.read(ORDER_INSERTS), "order_id"), "order_id", "left_anti")
+    return P.anti_join(store.read(ORDER_PENDING), store.read(ORDER_INSERTS), "order_id")
 
 
 def feed_backlog_by_customer(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

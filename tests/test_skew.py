@@ -99,3 +99,12 @@ def test_copies_come_back_whatever_their_number(spark, monkeypatch):
     rows = spark.createDataFrame([("a", 1), ("b", 10), ("c", 37), ("d", 0)], "k string, n long")
     got = sorted((r.k, r.copy) for r in K.expand_copies(rows, "n").collect())
     assert got == [(k, i) for k, n in (("a", 1), ("b", 10), ("c", 37)) for i in range(n)]
+
+
+def test_keys_of_whole_tables_are_not_broadcast(spark):
+    from cleanload.operators.load import key_flag
+    from cleanload.operators.profile import anti_join, semi_join
+    rows, keys = (spark.range(n).withColumnRenamed("id", "k") for n in (100, 10))
+    for df in (anti_join(rows, keys, "k"), semi_join(rows, keys, "k", [1]), key_flag(rows, keys, "k", "known"),
+               salted_join(rows, keys, "k", "left", hot=())):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
