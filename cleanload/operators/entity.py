@@ -9,7 +9,7 @@
 * ``trigram_similarity_pairs`` finds all pairs of strings whose trigram sets
   have Jaccard similarity of at least a threshold, exactly, by prefix
   filtering: sets are ordered rarest gram first, and two sets that reach the
-  threshold must share a gram among their first ``n - ceil(t * n) + 1``.
+  threshold must share several grams among their first few.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from .skew import hot_keys, salted_join
 
+SHARED_GRAMS = 3
+
 
 def link_by_shared_values(pairs: DataFrame, node: str, value: str) -> DataFrame:
     """Edges ``(src, dst)`` linking every node to the smallest node sharing
@@ -94,17 +96,34 @@ def trigram_codes(text: Column) -> Column:
             .otherwise(F.array().cast("array<bigint>"))
 
 
+def signatures(base: DataFrame, prefix: Column, size: Column) -> DataFrame:
+    """Every combination of ``size`` grams among the first ``prefix`` of a string's
+    ``ordered`` grams, as a hash, with the position ``i`` of its last gram."""
+    picked = (base.withColumns({"p": prefix.cast("int"), "size": size.cast("int"), "i": F.lit(0), "sig": F.lit(0).cast("long")})
+              .where(F.col("size") <= F.col("p")))
+    done = None
+    for k in range(1, SHARED_GRAMS + 1):
+        left = F.col("p") - (F.col("size") - k)   # leaves room for the grams still to pick
+        picked = (picked.where(F.col("size") >= k)
+                  .withColumn("i", F.explode(F.sequence(F.col("i") + 1, left)))
+                  .withColumn("sig", F.xxhash64("sig", F.get("ordered", F.col("i") - 1))))
+        full = picked.where(F.col("size") == k).select("s", "n", "bits", "size", "i", "sig")
+        done = full if done is None else done.unionByName(full)
+    return done
+
+
 def trigram_similarity_pairs(strings: DataFrame, text: str, threshold: float) -> DataFrame:
     """All pairs ``(a, b)`` of distinct strings (``a < b``) whose trigram
     Jaccard similarity is at least ``threshold``, with the similarity.
 
-    Exact, by prefix filtering: grams are ordered rarest first; a pair can
-    only qualify if the longer string's first ``n - ceil(t n) + 1`` grams
-    meet the shorter string's first ``n - ceil(2t/(1+t) n) + 1`` grams.
-    Candidates then pass a size filter (``t |A| <= |B|``) and a positional
-    filter, and are verified on their full gram sets as they leave the join;
-    only qualifying pairs are de-duplicated.  Comparisons are in integers
-    (``inter * den >= union * num``), so 0.8 is not blurred by rounding.
+    Exact, by prefix filtering: grams are ordered rarest first.  A pair that
+    qualifies shares at least ``o`` grams, and its first k shared ones lie among
+    the first ``n - o + k`` of each string.  Strings meet on such combinations of
+    ``SHARED_GRAMS`` grams, which far fewer of them have in common than a single
+    gram (on fewer where ``o`` is smaller).  Candidates then pass a size filter
+    (``t |A| <= |B|``), a positional filter and a comparison of 64-bit gram
+    sketches, and are verified on their full gram sets.  Comparisons are in
+    integers (``inter * den >= union * num``), so 0.8 is not blurred by rounding.
     """
     num, den = _as_fraction(threshold)
     exploded = (strings.select(F.col(text).alias("s")).distinct()
@@ -113,38 +132,37 @@ def trigram_similarity_pairs(strings: DataFrame, text: str, threshold: float) ->
     # One row per string: its grams ordered rarest first, built once and
     # checkpointed because both sides of the candidate join read it.
     base = _checkpointed(
-        exploded.join(freq, "g", "inner")
-        .groupBy("s").agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("ordered"))
-        .select("s", F.col("ordered.g").alias("ordered"))
-        .select("s", "ordered", F.array_sort("ordered").alias("grams"), F.size("ordered").alias("n")))
+        exploded.join(F.broadcast(freq), "g", "inner")   # far fewer trigrams than strings
+        .groupBy("s").agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("ordered"),
+                          F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(g), 64) AS int))")).alias("bits"))
+        .select("s", F.col("ordered.g").alias("ordered"), "bits", F.size("ordered").alias("n")))
     n = F.col("n")
-    # prefix lengths n - ceil(n * k) + 1, in integer arithmetic
-    probe_len = (n - F.floor((n * num + (den - 1)) / den) + 1).cast("int")
-    index_len = (n - F.floor((n * 2 * num + (den + num - 1)) / (den + num)) + 1).cast("int")
-
-    def prefix(length):
-        return base.select("s", "n", "grams",
-                           F.posexplode(F.slice(F.col("ordered"), F.lit(1), length)).alias("i", "g"))
-    x, y = prefix(probe_len).alias("x"), prefix(index_len).alias("y")
-    xn, yn, xi, yi = F.col("x.n"), F.col("y.n"), F.col("x.i"), F.col("y.i")
-    # Grams ahead of g come first in both orders, so a pair sharing g at
-    # positions (i, j) overlaps in at most min(i, j) + 1 + min(|x|-i-1, |y|-j-1)
-    # grams; Jaccard >= num/den needs overlap * (den + num) >= num * (|x| + |y|).
-    bound = F.least(xi, yi) + 1 + F.least(xn - xi - 1, yn - yi - 1)
-    # The cheap filters go in their own, earlier ``where``: Catalyst keeps
-    # that order when it folds both into the join condition, and the
-    # conjunction short-circuits before the set intersection is computed.
-    cand = (x.join(y, F.col("x.g") == F.col("y.g"), "inner")
+    # The least overlap of a string with any shorter one, and with any longer one.
+    with_shorter = F.floor((n * num + (den - 1)) / den)
+    with_longer = F.floor((n * 2 * num + (den + num - 1)) / (den + num))
+    x = signatures(base, n - with_shorter + F.least(with_shorter, F.lit(SHARED_GRAMS)),
+                   F.least(with_shorter, F.lit(SHARED_GRAMS))).alias("x")
+    # The longer string sets the size, so the shorter one offers each size that may be asked for.
+    sizes = base.withColumn("k", F.explode(F.sequence(F.least(with_shorter, F.lit(SHARED_GRAMS)).cast("int"), F.lit(SHARED_GRAMS))))
+    y = signatures(sizes, F.least(n, n - with_longer + F.col("k")), F.col("k")).alias("y")
+    xn, yn = F.col("x.n"), F.col("y.n")
+    # The first ``size`` shared grams end at positions (i, j), so at most the grams behind
+    # them are shared too; Jaccard >= num/den needs overlap * (den + num) >= num * (|x| + |y|).
+    bound = F.col("x.size") + F.least(xn - F.col("x.i"), yn - F.col("y.i"))
+    # A gram that only one string has changes at most one bit.
+    apart = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits")))
+    cand = (x.join(y.hint("merge"), (F.col("x.sig") == F.col("y.sig")) & (F.col("x.size") == F.col("y.size")), "inner")
             .where(((yn < xn) | ((yn == xn) & (F.col("y.s") < F.col("x.s"))))
                    & (yn * den >= xn * num)
-                   & (bound * (den + num) >= (xn + yn) * num)))
-    inter = F.size(F.array_intersect(F.col("x.grams"), F.col("y.grams")))
-    scored = cand.select(F.least("x.s", "y.s").alias("a"), F.greatest("x.s", "y.s").alias("b"),
-                         inter.alias("inter"), (xn + yn).alias("total"))
+                   & (bound * (den + num) >= (xn + yn) * num)
+                   & (apart * (den + num) <= (xn + yn) * (den - num))))
+    # Written first, so that gram sets are compared for the few pairs left and not within the join.
+    pairs = _checkpointed(cand.select(F.least("x.s", "y.s").alias("a"), F.greatest("x.s", "y.s").alias("b"),
+                                      (xn + yn).alias("total")).distinct())
+    scored = pairs.withColumn("inter", F.size(F.array_intersect(trigram_codes(F.col("a")), trigram_codes(F.col("b")))))
     union = F.col("total") - F.col("inter")
     return (scored.where(F.col("inter") * den >= union * num)
-                  .select("a", "b", (F.col("inter") / union).cast("double").alias("similarity"))
-                  .distinct())
+                  .select("a", "b", (F.col("inter") / union).cast("double").alias("similarity")))
 
 
 def _as_fraction(x: float, max_den: int = 1000) -> tuple[int, int]:

@@ -56,7 +56,7 @@ def near_duplicate_customers(spark: SparkSession, root: str,
     names = (legacy_customers(spark, root).where(F.col("customer_id").isNotNull())
              .select("customer_id", name_key().alias("name"))
              .where(F.length("name") >= 3)   # shorter names have no trigram
-             .distinct())
+             .distinct()).hint("merge")
     similar = E.trigram_similarity_pairs(names, "name", threshold)
     via_similar = (similar.join(names.withColumnRenamed("name", "a").withColumnRenamed("customer_id", "ia"), "a")
                    .join(names.withColumnRenamed("name", "b").withColumnRenamed("customer_id", "ib"), "b")

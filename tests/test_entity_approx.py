@@ -182,6 +182,39 @@ def test_layout_round_trip_and_pruning(spark):
     assert got == {r.order_status: (r.n, r.c) for r in want}
 
 
+def test_a_key_with_most_rows_is_laid_out_by_several_tasks(spark):
+    import uuid
+
+    from cleanload.sources.layout import gather_buckets, write_layout
+    from cleanload.sources.tables import new_work_dir
+    rows = spark.range(2000).selectExpr("id", "if(id % 10 = 0, id, 7) AS k", "if(id % 3 = 0, 'a', 'b') AS s")
+    tasks = gather_buckets(rows, "k", 8).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) < 1200
+    table = write_layout(rows, f"{new_work_dir(spark, 'layout-test')}/{uuid.uuid4().hex}", "s", "k", 8)
+    counts = spark.table(table).groupBy("k").count()  # each bucket on its own, without a shuffle
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, rows.groupBy("k").count().collect()))
+
+
+def test_similar_strings_are_found_and_others_hardly_meet(spark):
+    import random
+
+    from cleanload.operators import entity as E
+    pick = random.Random(3)  # made-up names of few syllables, short ones too
+    texts = sorted({"".join(pick.choices(["an", "ber", "lo", "x", "mira", " "], k=pick.randint(1, 7))) for _ in range(400)})
+    grams = {t: {t[i:i + 3] for i in range(len(t) - 2)} for t in texts}
+    strings = spark.createDataFrame([(t,) for t in texts], "t string")
+    for threshold, num, den in ((0.3, 3, 10), (0.8, 4, 5)):
+        want = {(a, b) for a in texts for b in texts if a < b and grams[a] and grams[b]
+                and len(grams[a] & grams[b]) * den >= len(grams[a] | grams[b]) * num}
+        got = [(r.a, r.b) for r in E.trigram_similarity_pairs(strings, "t", threshold).collect()]
+        assert len(got) == len(set(got)) and set(got) == want
+    # Strings that share a rare gram and no more have no signature in common.
+    base = spark.createDataFrame([(f"s{i}", 12, 0, [1, *range(100 * i, 100 * i + 11)]) for i in range(1, 50)],
+                                 "s string, n int, bits long, ordered array<long>")
+    assert E.signatures(base, F.lit(5), F.lit(3)).groupBy("sig").count().where("count > 1").isEmpty()
+
+
 def test_near_duplicates_match_brute_force_on_odd_rows(spark):
     root = tables_dir("odd")
     want = brute_force_pairs(names_of(spark, legacy_customers(spark, root).where("customer_id is not null")))
