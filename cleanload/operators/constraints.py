@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .profile import anti_join
-from .skew import salted_join
 from ..functions.cleanse import too_wide
 
 COPIES_AT_ONCE = 10_000
@@ -44,16 +43,11 @@ def versions_per_key(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     """``row_versions`` with ``versions``, how many different rows share the key;
     NULL for rows without a key.
 
-    The count is a small aggregate joined back on the key.  It needs every row and
-    ``copies``, as the other side does, so Spark reads and shuffles the source once
-    for the two.  That is why the keys are compared as texts, with '' for none: a join
-    on the key itself would filter one of the sides.
+    Rows that a join on the key has just brought together are not shuffled again:
+    look keys up in other tables first, then count versions.
     """
-    rows = row_versions(df, cols).withColumn("_key", F.coalesce(F.col(key).cast("string"), F.lit("")))
-    per_key = (rows.groupBy("_key").agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("_rows"))
-               .where(F.col("_rows") > 0).drop("_rows"))
-    return (salted_join(rows, per_key, "_key", "left", hot=[""])
-            .select(*cols, "copies", F.when(F.col(key).isNotNull(), F.col("versions")).alias("versions")))
+    versions = F.count(F.lit(1)).over(Window.partitionBy(key))
+    return row_versions(df, cols).withColumn("versions", F.when(F.col(key).isNotNull(), versions))
 
 
 def key_violations(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:

@@ -50,3 +50,12 @@ def test_orders_are_read_once(spark, name):
     plan = plan_of(df).split("== Initial Plan ==")[0]  # as it ran, with shared shuffles
     table = "reporting_orders" if name == "order_summary" else "legacy_orders"
     assert len(re.findall(rf"FileScan [^\n]*/{table}.parquet", plan)) == 1
+
+
+def test_versions_of_a_key_are_counted_where_a_join_left_the_rows(spark):
+    from cleanload.operators.constraints import versions_per_key
+    from cleanload.operators.profile import anti_join
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (3, "d")], "k long, v string")
+    found = versions_per_key(anti_join(rows, spark.range(3, 9).withColumnRenamed("id", "k"), "k"), ["k", "v"], "k")
+    assert plan_of(found).count("Exchange hashpartitioning") == 2  # one for each side of the join
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 2, 2), (1, "b", 1, 2), (2, "c", 1, 1)]
