@@ -150,7 +150,7 @@ def checked_rows(source: DataFrame, target: DataFrame, key: str, cols, losable=(
     and ``lost``, a struct of the ``losable`` columns that are NULL there."""
     stored = target.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.struct(F.lit(True).alias("_there"), *[F.bool_or(F.col(c).isNull()).alias(c) for c in losable]).alias("lost"))
-    rows = salted_join(K.versions_per_key(source, cols, key), stored, key, "left", hot=())
+    rows = K.versions_per_key(source.join(stored.hint("merge"), key, "left"), [*cols, "lost"], key)
     return rows.withColumns({"missing": F.col(key).isNotNull() & F.col("lost").isNull(),
                              "conflict": F.coalesce(F.col("versions") > 1, F.lit(False))})
 
