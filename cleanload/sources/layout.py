@@ -17,10 +17,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.skew import hot_keys
 from .store import HadoopFS, TableStore
 from .tables import table_path
 
-TARGET_BUCKET_BYTES = 256 * 1024 * 1024
+# A task sorts the rows of a bucket; in memory they take about eight times their bytes in files.
+TARGET_BUCKET_BYTES = 32 * 1024 * 1024
 
 
 def bucket_count(spark, input_paths: list[str], target_bytes: int = TARGET_BUCKET_BYTES) -> int:
@@ -38,6 +40,18 @@ def partition_value(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value), F.lit("null"))
 
 
+def gather_buckets(df: DataFrame, bucket_by: str, buckets: int) -> DataFrame:
+    """``df`` with one task for each bucket.  Keys with more rows than a usual bucket are
+    dealt over further tasks, so that no task has to sort all rows of such a key."""
+    hot = hot_keys(df, bucket_by, 1 / buckets) if buckets > 1 else []
+    if not hot:
+        return df.repartition(buckets, bucket_by)
+    more = math.ceil(buckets / 4)
+    task = (F.when(F.col(bucket_by).isin(hot), buckets + F.pmod(F.xxhash64(*df.columns), F.lit(more)))
+            .otherwise(F.pmod(F.hash(bucket_by), F.lit(buckets))))
+    return df.withColumn("_task", task.cast("int")).repartitionById(buckets + more, "_task").drop("_task")
+
+
 def write_layout(df: DataFrame, path: str, partition_by: str, bucket_by: str,
                  buckets: int, table: str | None = None, mode: str = "errorifexists") -> str:
     """Write ``df`` to ``path`` partitioned by ``partition_by`` and bucketed
@@ -45,12 +59,13 @@ def write_layout(df: DataFrame, path: str, partition_by: str, bucket_by: str,
     (bucketing is catalog metadata).  Returns the table name.
 
     The table has one more column, ``<partition_by>_partition``.  Rows are
-    gathered by bucket first, so there is one file for each partition and bucket.
+    gathered by bucket first, so there is one file for each partition and bucket,
+    and a few more where one key outgrows a bucket.
     With ``mode`` ``append`` they take their place beside those already there."""
     table = table or f"layout_{uuid.uuid4().hex[:12]}"
     folder = f"{partition_by}_partition"
-    (df.withColumn(folder, partition_value(F.col(partition_by)))
-       .repartition(buckets, bucket_by).write.mode(mode)
+    (gather_buckets(df, bucket_by, buckets)
+       .withColumn(folder, partition_value(F.col(partition_by))).write.mode(mode)
        .partitionBy(folder)
        .bucketBy(buckets, bucket_by)
        .sortBy(bucket_by)
