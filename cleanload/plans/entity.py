@@ -7,12 +7,15 @@ learned from steward decisions that scores reviewed pairs.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.cleanse import cleanse_customer_columns
 from ..operators import entity as E
 from ..operators.profile import normalize_text
 from ..sources.tables import checkpoint_root, read_table
@@ -54,18 +57,25 @@ def near_duplicate_customers(spark: SparkSession, root: str,
     """
     checkpoint_root(spark)
     names = (legacy_customers(spark, root).where(F.col("customer_id").isNotNull())
-             .select("customer_id", name_key().alias("name"))
-             .where(F.length("name") >= 3)   # shorter names have no trigram
-             .distinct()).hint("merge")
+             .select(name_key().alias("name"), F.struct("customer_id").alias("key")).distinct())
+    return pairs_by_name(names, threshold)
+
+
+def pairs_by_name(names: DataFrame, threshold: float, wanted: Column | None = None) -> DataFrame:
+    """Pairs of keys with similar names, and how similar they are at best.
+
+    ``names`` has a ``name`` and a struct ``key`` with the ``customer_id``.  ``wanted``
+    may rule out pairs by the structs ``x`` and ``y`` of their keys while they are joined.
+    """
+    names = names.where(F.length("name") >= 3).hint("merge")   # shorter names have no trigram
+    wanted = F.lit(True) if wanted is None else wanted
+    x, y = (names.select(F.col("name").alias(name), F.col("key").alias(key)) for name, key in zip("ab", "xy"))
     similar = E.trigram_similarity_pairs(names, "name", threshold)
-    via_similar = (similar.join(names.withColumnRenamed("name", "a").withColumnRenamed("customer_id", "ia"), "a")
-                   .join(names.withColumnRenamed("name", "b").withColumnRenamed("customer_id", "ib"), "b")
-                   .select("ia", "ib", "similarity"))
-    same = (names.alias("x").join(names.alias("y"), "name")
-            .where(F.col("x.customer_id") < F.col("y.customer_id"))
-            .select(F.col("x.customer_id").alias("ia"), F.col("y.customer_id").alias("ib"),
-                    F.lit(1.0).alias("similarity")))
-    pairs = via_similar.unionByName(same).where(F.col("ia") != F.col("ib"))
+    via_similar = similar.join(x, "a").join(y, "b").where(wanted).select("x", "y", "similarity")
+    same = (x.join(y, (F.col("a") == F.col("b")) & (F.col("x.customer_id") < F.col("y.customer_id")) & wanted)
+            .select("x", "y", F.lit(1.0).alias("similarity")))
+    pairs = via_similar.unionByName(same).select(
+        F.col("x.customer_id").alias("ia"), F.col("y.customer_id").alias("ib"), "similarity").where(F.col("ia") != F.col("ib"))
     return (pairs.select(F.least("ia", "ib").alias("customer_id_a"),
                          F.greatest("ia", "ib").alias("customer_id_b"), "similarity")
                  .groupBy("customer_id_a", "customer_id_b")
@@ -74,6 +84,14 @@ def near_duplicate_customers(spark: SparkSession, root: str,
 
 FEATURES = ["same_first", "same_last", "same_email", "same_phone", "same_city", "same_state",
             "same_created", "name_similarity", "email_similarity"]
+TRAITS = {"same_first": "first", "same_last": "last", "same_email": "email", "same_phone": "phone",
+          "same_city": "city", "same_state": "state", "same_created": "created_date"}
+
+
+def _traits() -> list[Column]:
+    """The values of a cleansed row that features compare for equality."""
+    return [F.lower("first_name").alias("first"), F.lower("last_name").alias("last"), "email", "phone",
+            F.lower("city").alias("city"), "state", "created_date"]
 
 
 def _profiles(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
@@ -84,9 +102,7 @@ def _profiles(spark: SparkSession, root: str, keys: DataFrame | None = None) ->
         raw = raw.join(keys.select("customer_id").distinct(), "customer_id", "left_semi")
     clean = cleansed_customers(raw)
     return clean.select(
-        "customer_id",
-        F.lower(F.col("first_name")).alias("first"), F.lower(F.col("last_name")).alias("last"),
-        "email", "phone", F.lower(F.col("city")).alias("city"), "state", "created_date",
+        "customer_id", *_traits(),
         E.trigrams(F.lower(F.concat_ws(" ", "first_name", "last_name"))).alias("name_grams"),
         E.trigrams(F.coalesce(F.col("email"), F.lit(""))).alias("email_grams")).distinct()
 
@@ -126,13 +142,45 @@ def review_features(spark: SparkSession, root: str) -> DataFrame:
     return E._checkpointed(reviews.join(feats, "review_id", "left").na.fill(0.0, FEATURES))
 
 
-def learned_score(data: DataFrame) -> Column:
-    """Train on labelled even review ids; the score of a pair from its features.
+class MatchModel(NamedTuple):
+    """What each feature adds to the log odds that two keys are one person."""
+    intercept: float
+    weights: dict[str, float]
 
-    A logistic regression is fitted by MLlib on the training rows; scoring
-    uses the learned weights in a native expression, so it runs inside
-    whole-stage codegen with no Python or model object shipped to tasks.
-    """
+    def score(self) -> Column:
+        """The score of a pair from its features, as a native expression that runs inside
+        whole-stage codegen with no Python or model object shipped to tasks."""
+        margin = F.lit(self.intercept)
+        for name, weight in self.weights.items():
+            margin = margin + F.lit(weight) * F.col(name)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+    def may_accept(self) -> Column:
+        """Whether the keys ``x`` and ``y``, as ``key_traits`` gives them, could score 0.5.
+
+        Equal traits count as they are and similarities as well as they could turn out.
+        Keys with several profiles may always match."""
+        best = F.lit(self.intercept + sum(max(w, 0.0) for f, w in self.weights.items() if f not in TRAITS))
+        for feature, trait in TRAITS.items():
+            best = best + F.when(F.col(f"x.{trait}") == F.col(f"y.{trait}"), self.weights[feature]).otherwise(0.0)
+        return F.col("x.several") | F.col("y.several") | (best >= -1e-6)
+
+
+def key_traits(spark: SparkSession, root: str) -> DataFrame:
+    """For each legacy key its ``names``, ``emails`` and ``phones``, and as ``key`` its traits
+    and whether it has ``several`` profiles.  Each row is cleansed once."""
+    raw = legacy_customers(spark, root).where(F.col("customer_id").isNotNull())
+    clean = raw.select(name_key().alias("name"), *[e.alias(c) for c, e in cleanse_customer_columns().items()])
+    profiles = clean.select("customer_id", "name", F.struct(*_traits()).alias("traits")).distinct()
+    one = profiles.groupBy("customer_id").agg(
+        F.collect_set("name").alias("names"), F.collect_set("traits.email").alias("emails"),
+        F.collect_set("traits.phone").alias("phones"), F.min("traits").alias("t"),
+        (F.min("traits") != F.max("traits")).alias("several"))
+    return one.select("names", "emails", "phones", F.struct("customer_id", "several", "t.*").alias("key"))
+
+
+def learn_matches(data: DataFrame) -> MatchModel:
+    """Train MLlib's logistic regression on labelled even review ids."""
     train = (data.where(F.col("same_person").isNotNull() & (F.col("review_id") % 2 == 0))
                  .withColumn("label", F.col("same_person").cast("double")))
     model = Pipeline(stages=[
@@ -140,25 +188,21 @@ def learned_score(data: DataFrame) -> Column:
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ]).fit(train)
     lr = model.stages[-1]
-    margin = F.lit(float(lr.intercept))
-    for name, weight in zip(FEATURES, lr.coefficients.toArray()):
-        margin = margin + F.lit(float(weight)) * F.col(name)
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return MatchModel(float(lr.intercept), dict(zip(FEATURES, lr.coefficients.toArray().tolist())))
 
 
 def score_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Every review with its ``match_score``."""
     data = review_features(spark, root)
     return data.select("review_id", "customer_id_a", "customer_id_b", "same_person",
-                       learned_score(data).alias("match_score"))
+                       learn_matches(data).score().alias("match_score"))
 
 
-def score_pairs(spark: SparkSession, root: str, pairs: DataFrame) -> DataFrame:
-    """Any pairs of keys with the ``match_score`` learned from the reviews."""
+def score_pairs(spark: SparkSession, root: str, pairs: DataFrame, model: MatchModel) -> DataFrame:
+    """Any pairs of keys with the ``match_score`` that the model gives them."""
     keys = pairs.select(F.explode(F.array("customer_id_a", "customer_id_b")).alias("customer_id"))
     feats = pair_features(pairs, _profiles(spark, root, keys), ("customer_id_a", "customer_id_b"))
-    return feats.select("customer_id_a", "customer_id_b",
-                        learned_score(review_features(spark, root)).alias("match_score"))
+    return feats.select("customer_id_a", "customer_id_b", model.score().alias("match_score"))
 
 
 def duplicate_match_model(spark: SparkSession, root: str) -> DataFrame:

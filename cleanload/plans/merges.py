@@ -3,7 +3,7 @@ they decided."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ from ..sources.tables import checkpoint_root, new_work_dir, read_table
 from . import entity
 from . import migration as M
 from . import repairs
-from .retail import cleansed_customers, legacy_customers, legacy_orders
+from .retail import legacy_orders
 
 MOVES = "proposed_order_moves"
 MERGED = "merged_orders"
@@ -23,20 +23,23 @@ MOVES_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("order_id"
 HELD_BACK_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("customer_id", "surviving_customer_id")])
 
 
-def pairs_sharing(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Every two keys that share a non-NULL value.  Contact data of one person, so
-    few keys share one; their pairs grow with the square of that."""
-    p = rows.where(F.col(value).isNotNull()).select(key, value).distinct()
-    return (p.withColumnRenamed(key, "customer_id_a").join(p.withColumnRenamed(key, "customer_id_b"), value)
-            .where(F.col("customer_id_a") < F.col("customer_id_b")).select("customer_id_a", "customer_id_b"))
+def pairs_sharing(keys: DataFrame, values: str, wanted: Column) -> DataFrame:
+    """Every two keys that share one of their ``values`` and are ``wanted`` by their structs ``x`` and ``y``."""
+    x, y = (keys.select(F.explode(values).alias(f"{k}_value"), F.col("key").alias(k)) for k in "xy")
+    return (x.hint("merge").join(y, (F.col("x_value") == F.col("y_value"))
+                                 & (F.col("x.customer_id") < F.col("y.customer_id")) & wanted)
+            .select(F.col("x.customer_id").alias("customer_id_a"), F.col("y.customer_id").alias("customer_id_b")))
 
 
-def candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Keys that share an email or phone or have similar names."""
-    clean = cleansed_customers(legacy_customers(spark, root)).select("customer_id", "email", "phone")
-    similar = entity.near_duplicate_customers(spark, root).select("customer_id_a", "customer_id_b")
-    return (pairs_sharing(clean, "customer_id", "email").unionByName(pairs_sharing(clean, "customer_id", "phone"))
-            .unionByName(similar).distinct())
+def candidate_pairs(spark: SparkSession, root: str, model: entity.MatchModel) -> DataFrame:
+    """Keys that share an email or phone or have similar names, and that ``model`` may accept.
+
+    Most namesakes have nothing else in common.  Their number grows with the square of the
+    customers, so the joins drop them before they become rows."""
+    keys, wanted = entity.key_traits(spark, root).checkpoint(), model.may_accept()
+    similar = entity.pairs_by_name(keys.select(F.explode("names").alias("name"), "key"), entity.SIMILAR_NAME_THRESHOLD, wanted)
+    return (pairs_sharing(keys, "emails", wanted).unionByName(pairs_sharing(keys, "phones", wanted))
+            .unionByName(similar.drop("similarity")).distinct())
 
 
 def merge_groups(pairs: DataFrame, orders: DataFrame) -> DataFrame:
@@ -60,15 +63,20 @@ def customer_merge_proposals(spark: SparkSession, root: str, work_dir: str | Non
     Nothing is merged.
     """
     checkpoint_root(spark)
-    pairs = candidate_pairs(spark, root).checkpoint()
-    scored = entity.score_pairs(spark, root, pairs)
-    orders = legacy_orders(spark, root).select("order_id", "customer_id").distinct()
-    groups = merge_groups(scored.where(F.col("match_score") >= 0.5), orders).checkpoint()
+    model = entity.learn_matches(entity.review_features(spark, root))
+    pairs = candidate_pairs(spark, root, model).checkpoint()
+    accepted = entity.score_pairs(spark, root, pairs, model).where(F.col("match_score") >= 0.5).checkpoint()
+    keys = accepted.select(F.explode(F.array("customer_id_a", "customer_id_b")).alias("customer_id")).distinct()
+    hot = hot_keys(legacy_orders(spark, root), "customer_id")
+    # Only orders of these keys can count or move.
+    orders = salted_join(legacy_orders(spark, root).select("order_id", "customer_id"), keys, "customer_id", "left_semi",
+                         hot).distinct().checkpoint()
+    groups = merge_groups(accepted, orders).checkpoint()
     merged = groups.where(F.col("customer_id") != F.col("surviving_customer_id"))
 
     store = TableStore(spark, work_dir or new_work_dir(spark, "merge_proposals"), schemas={MOVES: MOVES_SCHEMA})
     run = M._new_run_id()
-    store.commit(MOVES, salted_join(orders, merged, "customer_id", "inner", hot_keys(legacy_orders(spark, root), "customer_id")).select(
+    store.commit(MOVES, salted_join(orders, merged, "customer_id", "inner", hot).select(
         "order_id", F.col("customer_id").alias("from_customer_id"), F.col("surviving_customer_id").alias("to_customer_id")), run)
     moving = (store.read_batch(MOVES, run).select("order_id", "to_customer_id").distinct()
               .groupBy(F.col("to_customer_id").alias("surviving_customer_id")).agg(F.count("*").alias("orders_to_move")))

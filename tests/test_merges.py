@@ -108,3 +108,17 @@ def test_the_latest_review_decides_and_torn_groups_wait(spark):
     assert {(r.order_id, r.customer_id) for r in store.read(M.ORDERS).collect()} == {
         (i, 9 if c in (8, 10) else c) for i, c in enumerate(orders)}
     assert plain_merges(reviews.collect(), set(range(1, 11)), orders) == ({8: (9, 1), 10: (9, 1)}, {5, 6, 7})
+
+
+def test_namesakes_with_nothing_else_in_common_are_no_candidates(spark):
+    """Made-up customers: 60 namesakes, of whom two also share town, state and day."""
+    root = tempfile.mkdtemp(prefix="namesakes-")
+    rows = [(i, "Anna", "Berglund", None, None, f"Town{i}", None, None) for i in range(60)]
+    rows += [(i, "Anna", "Berglund", None, None, "Lund", "NY", "2020-01-02") for i in (60, 61)]
+    spark.createDataFrame(rows, P.entity.legacy_customers(spark, tables_dir("sf0.001")).schema).write.parquet(
+        f"{root}/legacy_customers.parquet")
+    weights = dict(zip(P.entity.FEATURES, (1.6, -0.4, 1.4, 1.1, 1.9, 1.2, 1.5, 1.4, 0.4)))
+    pairs = P.candidate_pairs(spark, root, P.entity.MatchModel(-3.5, weights))
+    assert [tuple(r) for r in pairs.collect()] == [(60, 61)]
+    eager = P.candidate_pairs(spark, root, P.entity.MatchModel(0.0, weights))
+    assert eager.count() == 62 * 61 // 2  # a model that may accept any namesakes sees them all
