@@ -5,7 +5,9 @@ added up slice by slice, and each cell keeps a level of two bits: 0 when it
 was hit at most once, then up to 15, up to 255 and more hits.  An item has a cell
 in each row of the sketch and its level is the least of them.  Items that share a
 cell can only raise it, so an item at level 0 occurs once for certain.
-The table takes a quarter of a byte a cell; ``bits_for`` fits it to the corpus.
+Where only repeats matter, a level is one bit: 0 for at most one hit, else 1.
+The table takes an eighth of a byte a cell for each bit of its levels; ``bits_for``
+fits it to the corpus.
 """
 
 from __future__ import annotations
@@ -36,14 +38,14 @@ def cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
 class Levels:
     """The merged table, as sent to every task."""
 
-    def __init__(self, packed: np.ndarray, rows: int, bits: int):
-        self.packed, self.rows, self.bits = packed, rows, bits
+    def __init__(self, packed: np.ndarray, rows: int, bits: int, width: int = 2):
+        self.packed, self.rows, self.bits, self.width = packed, rows, bits, width
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
-        found = []
+        found, per_byte = [], np.uint64(8 // self.width)
         for row in range(self.rows):
-            at = cells(hashes, row, self.bits)
-            found.append((self.packed[at >> np.uint64(2)] >> ((at & np.uint64(3)) << np.uint64(1)).astype(np.uint8)) & 3)
+            byte, place = np.divmod(cells(hashes, row, self.bits), per_byte)
+            found.append((self.packed[byte] >> place.astype(np.uint8) * np.uint8(self.width)) & np.uint8((1 << self.width) - 1))
         return np.minimum.reduce(found)
 
 
@@ -59,9 +61,10 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(low + (high.astype(np.uint16) << np.uint16(8)), dtype=np.uint16)
 
 
-def _slices(hashes: list[np.ndarray], rows: int, bits: int) -> pa.RecordBatch:
-    every = np.concatenate(hashes)
-    hit = np.sort(np.concatenate([cells(every, row, bits).astype(np.uint32) for row in range(rows)]))
+def _slices(hits: list[np.ndarray], rows: int, bits: int) -> pa.RecordBatch:
+    hit = np.concatenate(hits)
+    hits.clear()
+    hit.sort()
     cuts = np.searchsorted(hit, np.arange(0, (rows << bits) + 1, SLICE, dtype=np.int64))
     full = np.flatnonzero(np.diff(cuts))
     places = (hit & np.uint32(SLICE - 1)).astype(np.uint16)
@@ -78,11 +81,12 @@ def bits_for(rows: DataFrame, text: str = "text", item_bytes: int = 6, sketch_ro
 
 
 def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
-                  bits: int, sketch_rows: int = 1) -> Levels:
+                  bits: int, sketch_rows: int = 1, width: int = 2) -> Levels:
     """Count the hashed items that ``items`` finds in each batch of ``rows``.
 
     ``sketch_rows`` and ``bits`` fix the number of cells and so the size of the result;
-    a corpus with many more items than cells is still never under-counted.
+    a corpus with many more items than cells is still never under-counted.  Levels have
+    ``width`` bits, two or, to tell repeated items only, one.
     """
     flush = max(FLUSH, (1 << bits) >> 7)  # rows of slices grow no faster than the items
 
@@ -90,7 +94,7 @@ def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np
         held, n = [], 0
         for batch in batches:
             for found in items(batch):
-                held.append(found)
+                held += [cells(found, row, bits).astype(np.uint32) for row in range(sketch_rows)]  # half of the hashes' size
                 n += len(found)
                 if n >= flush:
                     yield _slices(held, sketch_rows, bits)
@@ -106,13 +110,14 @@ def corpus_levels(rows: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np
             for some in itertools.batched(rows, JOINED):
                 places = np.concatenate([_unpack(p.as_py()) for _, p in some])
                 hits += np.bincount(places, minlength=SLICE)
-            level = np.searchsorted(LEVELS, hits, side="right").astype(np.uint8).reshape(-1, 4)
-            packed = level[:, 0] | level[:, 1] << 2 | level[:, 2] << 4 | level[:, 3] << 6
+            level = np.searchsorted(LEVELS[:(1 << width) - 1], hits, side="right").astype(np.uint8).reshape(-1, 8 // width)
+            packed = np.bitwise_or.reduce(level << np.arange(0, 8, width, dtype=np.uint8), axis=1)
             yield pa.record_batch({"slice": pa.array([k], pa.int32()), "levels": pa.array([packed.tobytes()])})
 
     merged = (rows.mapInArrow(count, "slice int, places binary").repartition("slice").sortWithinPartitions("slice")
               .mapInArrow(merge, "slice int, levels binary"))
-    packed = np.zeros((sketch_rows << bits) // 4, np.uint8)
+    size = SLICE * width // 8
+    packed = np.zeros((sketch_rows << bits) * width // 8, np.uint8)
     for row in merged.collect():
-        packed[row["slice"] * SLICE // 4:(row["slice"] + 1) * SLICE // 4] = np.frombuffer(row["levels"], np.uint8)
-    return Levels(packed, sketch_rows, bits)
+        packed[row["slice"] * size:(row["slice"] + 1) * size] = np.frombuffer(row["levels"], np.uint8)
+    return Levels(packed, sketch_rows, bits, width)

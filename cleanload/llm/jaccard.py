@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from ..operators.entity import connected_components
 from ..sources.tables import checkpoint_root
 from .counts import bits_for, corpus_levels
-from .words import WordHashes, texts, windows
+from .words import WordHashes, portions, texts, windows
 
 SHINGLE = 5
 FEW = 64
@@ -66,7 +66,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def ordered(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             for t in texts(batch):
                 found = shingles(t, hashes)
@@ -90,7 +90,7 @@ def around_pivots(members: DataFrame) -> DataFrame:
     own = ["cell", "id", "n", "own", "via", "pivot", "m"]
 
     def differ(batches):
-        for batch in batches:
+        for batch in portions(batches):
             apart = [np.setxor1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), True)
                      for x, y in zip(batch.column("mine"), batch.column("pivots"))]
             yield pa.RecordBatch.from_arrays(

@@ -7,7 +7,7 @@ window that also starts in a document with a smaller key is removed.
    which windows may occur more than once.  It never misses one.  Windows are
    counted by the least hashed run of seven words inside them; neighbouring
    windows mostly share it, so one entry stands for several windows.
-2. Only windows that may repeat are grouped, by 128 bits of hash.  Each task
+2. Only windows that may repeat are grouped, by 96 bits of hash.  Each task
    first settles the windows it holds several times itself, so a passage in
    millions of documents sends one row a task.
 3. Documents receive their removed places and are cut.
@@ -23,11 +23,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..sources.tables import checkpoint_root
 from .counts import bits_for, corpus_levels
-from .words import WordHashes, mix, texts, windows
+from .words import WordHashes, mix, portions, texts, windows
 
 WINDOW = 13
 INNER = 7
 HELD = 500_000
+REST = np.uint64(0xFFFFFFFF00000000)
 ITEM_BYTES = 13  # half the text between two counted items, for twice the cells
 
 
@@ -43,7 +44,10 @@ def least_inner(hashes: np.ndarray) -> np.ndarray:
 
 
 def _settle(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """One task's windows: those after its own smallest key are known repeats."""
+    """One task's windows: those after its own smallest key are known repeats.
+
+    ``at`` holds the place and, above its 32 bits, the rest of the hash: all that
+    can't be compressed lies in few bytes of a row."""
     one, two, doc, place = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((place, doc, two, one))
     one, two, doc, place = one[order], two[order], doc[order], place[order]
@@ -58,13 +62,13 @@ def _settle(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     starts = np.flatnonzero(first)
     runs = np.diff(np.append(starts, len(order)))
     spread = mix(doc_known[starts].view(np.uint64))
-    return _rows(np.append(one[~known], spread).view(np.int64), np.append(two[~known], spread).view(np.int64),
-                 np.append(doc[~known], doc_known[starts]), np.append(place[~known], place_known[starts]),
+    at = np.append(two[~known] | place[~known].astype(np.uint64), place_known[starts].astype(np.uint64))
+    return _rows(np.append(one[~known], spread).view(np.int64), at.view(np.int64), np.append(doc[~known], doc_known[starts]),
                  np.append(np.zeros(len(one) - len(order), np.int64), runs))
 
 
 def _rows(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["one", "two", "doc", "place", "known"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["one", "at", "doc", "known"])
 
 
 def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -78,7 +82,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
             yield low[np.append(True, low[1:] != low[:-1])] if len(low) else low
 
     bits = bits_for(rows, item_bytes=ITEM_BYTES, sketch_rows=2)
-    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, bits, sketch_rows=2))
+    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, bits, sketch_rows=2, width=1))
 
     def candidates(batches):
         hashes, held, n = WordHashes(), [], 0
@@ -87,7 +91,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
                 hashed = hashes.of(t.split())
                 place = np.flatnonzero(levels.value.of(least_inner(hashed)))
                 if len(place):
-                    held.append((windows(hashed, WINDOW)[place], windows(mix(~hashed), WINDOW)[place],
+                    held.append((windows(hashed, WINDOW)[place], windows(mix(~hashed), WINDOW)[place] & REST,
                                  np.full(len(place), doc), place))
                     n += len(place)
                 if n >= HELD:
@@ -100,9 +104,10 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
         """Rows come sorted, so the first of a window's rows has its smallest document."""
         last = None
         for batch in batches:
-            one, two, doc, place, known = (c.to_numpy() for c in batch.columns)
+            one, at, doc, known = (c.to_numpy() for c in batch.columns)
             if not len(one):
                 continue
+            two, place = at >> 32, at & 0xFFFFFFFF
             new = np.ones(len(one), bool)
             new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
             least = doc[np.flatnonzero(new)[np.cumsum(new) - 1]].copy()
@@ -113,8 +118,8 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(doc[hit]), pa.array(place[hit]),
                                               pa.array(np.maximum(known[hit], 1))], ["doc", "place", "length"])
 
-    return (rows.mapInArrow(candidates, "one long, two long, doc long, place long, known long")
-            .repartition("one").sortWithinPartitions("one", "two", "known", "doc")
+    return (rows.mapInArrow(candidates, "one long, at long, doc long, known long")
+            .repartition("one").sortWithinPartitions("one", F.shiftright("at", 32), "known", "doc")
             .mapInArrow(resolve, "doc long, place long, length long"))
 
 
@@ -135,7 +140,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep:
     joined = rows.join(runs, "doc", "left").select("row", "text", "runs")
 
     def cut(batches):
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             for t, given, runs in zip(texts(batch), batch.column("text").is_valid().to_pylist(), batch.column("runs")):
                 words = t.split()

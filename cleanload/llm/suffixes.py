@@ -185,7 +185,7 @@ def repeated_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
             yield following(found, at) if len(at) else at.astype(np.uint64)
 
     bits = bits_for(rows, item_bytes=ITEM_BYTES, sketch_rows=2)
-    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, bits, sketch_rows=2))
+    levels = docs.sparkSession.sparkContext.broadcast(corpus_levels(rows.select("text"), items, bits, sketch_rows=2, width=1))
     names = ["part", "shared", "rest", "before", "docs", "places"]
 
     def send(held):

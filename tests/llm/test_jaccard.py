@@ -3,12 +3,14 @@
 import sys
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 sys.path.insert(0, str(Path(__file__).parent))
 from corpus import documents
 
 from cleanload.llm import jaccard as J
+from cleanload.llm import words
 
 
 def shingle_set(text):
@@ -66,3 +68,10 @@ def test_the_sketch_grows_with_the_corpus(spark):
         levels = counts.corpus_levels(docs, items, bits=bits)
         seen = levels.of(counts.mix(np.arange(n, dtype=np.uint64)))
         assert np.count_nonzero(seen) < 0.4 * n and bits < 24
+
+
+def test_large_batches_are_answered_in_pieces():
+    """A task never holds the shingles of thousands of texts at once."""
+    batch = pa.record_batch({"text": [f"text {i}" for i in range(2500)]})
+    parts = list(words.portions(iter([batch, batch.slice(0, 0)])))
+    assert [p.num_rows for p in parts] == [1000, 1000, 500] and pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
