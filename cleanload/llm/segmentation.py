@@ -48,7 +48,7 @@ class Vocabulary:
         ids = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.pieces = [model.id_to_piece(i) for i in range(len(model))]
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        self.spelled = [p.encode() for p in self.pieces]
+        self.spelled = np.array([p.encode() for p in self.pieces], object)
         for b, i in enumerate(self.bytes.tolist()):
             self.spelled[i] = bytes([b])
         scores = np.array([model.get_score(i) for i in ids])
@@ -64,6 +64,7 @@ class Vocabulary:
         self.unknown = self.scores.min() - 10
         self.maybe, self.goes_on = np.zeros((2, 1 << 22), bool)
         self.maybe[hashes >> np.uint64(42)] = True
+        self.near = np.searchsorted(self.hashes >> np.uint64(46), np.arange(1 << 18)).astype(np.int32)
         self.goes_on[mix(np.array([x for h in begun for x in h[:-1]], np.uint64)) >> np.uint64(42)] = True
 
     @staticmethod
@@ -72,121 +73,223 @@ class Vocabulary:
         return list(itertools.accumulate(piece, lambda h, c: (h * int(MULTIPLIER) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF,
                                          initial=0))[1:]
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each hash among the pieces, -1 if it has none."""
+        place = self.near[keys >> np.uint64(46)]  # few pieces share the first bits
+        below = np.flatnonzero(self.hashes[np.minimum(place, len(self.hashes) - 1)] < keys)
+        while len(below):
+            place[below] += 1
+            below = below[place[below] < len(self.hashes)]
+            below = below[self.hashes[place[below]] < keys[below]]
+        place[place == len(self.hashes)] = -1
+        return np.where(self.hashes[place] == keys, place, -1)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that pieces spell."""
-        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode(errors="replace")
-        return text.replace(SPACE, " ")[1:]
+        text = b"".join(self.spelled[ids].tolist())
+        return text.replace(SPACE.encode(), b" ").decode(errors="replace")[1:]
 
 
 class Lattice:
-    """The pieces of many words: for each character, the chance of each length
-    of the piece that starts there, among all segmentations of the word."""
+    """The pieces of many words: for each character the pieces that start there,
+    shortest first, with their chance among all segmentations of the word.
+
+    Few of the possible lengths are pieces, so those there are lie in flat arrays;
+    ``first`` and ``options`` say where a character's are and how many.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: list[bytes]):
-        text = b"".join(words).decode(errors="replace").replace(" ", SPACE)
-        self.characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        n, longest = len(self.characters), vocabulary.longest
-        lengths = np.fromiter((len(w.decode(errors="replace")) for w in words), np.int64, len(words))
+        decoded = [w.decode(errors="replace") for w in words]
+        self.characters = np.frombuffer("".join(decoded).replace(" ", SPACE).encode("utf-32-le"), np.uint32)
+        n, self.longest = len(self.characters), vocabulary.longest
+        lengths = np.fromiter(map(len, decoded), np.int64, len(words))
         self.ends = np.cumsum(lengths)
         left = np.repeat(self.ends, lengths) - np.arange(n)
-        self.ids = np.full((n, longest), -1, np.int32)
-        score = np.full((n, longest), -np.inf, np.float32)
+        self.options, found = np.zeros(n, np.int32), []
         h, at = np.zeros(n, np.uint64), np.arange(n)
-        for k in range(longest):
-            h = h * MULTIPLIER + self.characters[at + k].astype(np.uint64) + np.uint64(1)
+        for k in range(self.longest):
+            h = h * MULTIPLIER + self.characters[at + k] + np.uint64(1)
             key = mix(h)
             some = np.flatnonzero(vocabulary.maybe[key >> np.uint64(42)])
-            place = np.minimum(np.searchsorted(vocabulary.hashes, key[some]), len(vocabulary.hashes) - 1)
-            hit = vocabulary.hashes[place] == key[some]
-            self.ids[at[some[hit]], k] = vocabulary.ids[place[hit]]
-            score[at[some[hit]], k] = vocabulary.scores[place[hit]]
+            place = vocabulary.find(key[some])
+            some, place = some[place >= 0], place[place >= 0]
+            if k == 0:  # every character is a piece, if only one spelled in bytes
+                places = np.full(n, -1, np.int32)
+                places[some] = place
+                some, place = at, places
+            found.append((at[some], self.options[at[some]], place))
+            self.options[at[some]] += 1
             more = np.flatnonzero(vocabulary.goes_on[key >> np.uint64(42)] & (left[at] > k + 1))
             h, at = h[more], at[more]
-        score[self.ids[:, 0] < 0, 0] = vocabulary.unknown  # spelled in bytes
-        total = np.zeros(n + longest, np.float32)  # log of all ways from a character to the end of its word
-        order = np.argsort(left, kind="stable")
+        # Characters with as many left in their word lie together, those at the ends of words first.
+        order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
+        options = self.options[order]
+        firsts = np.cumsum(options, dtype=np.int32) - options
+        self.first = np.empty(n, np.int32)
+        self.first[order] = firsts
+        self.ids = np.empty(options.sum(), np.int32)
+        self.lengths, score = np.empty(len(self.ids), np.int8), np.empty(len(self.ids), np.float32)
+        for k, (start, rank, place) in enumerate(found):
+            to = self.first[start] + rank
+            self.ids[to] = np.where(place < 0, -1, vocabulary.ids[place])
+            self.lengths[to] = k + 1
+            score[to] = np.where(place < 0, vocabulary.unknown, vocabulary.scores[place])
+        del found
+        total = np.zeros(n + self.longest, np.float32)  # log of all ways from a character to the end of its word
         cuts = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
         for k in range(1, len(cuts)):
-            at, most = order[cuts[k - 1]:cuts[k]], min(k, longest)
-            ways = score[at, :most]
-            ways = ways + np.where(np.arange(1, most + 1) < k, total[at[:, None] + np.arange(1, most + 1)], 0)
-            top = ways.max(1)
-            total[at] = top + np.log(np.exp(ways - top[:, None]).sum(1))
-            score[at, :most] = ways - total[at, None]
+            at, many, begin = (x[cuts[k - 1]:cuts[k]] for x in (order, options, firsts))
+            if not len(at):
+                continue
+            here, row = slice(begin[0], begin[-1] + many[-1]), np.repeat(np.arange(len(at)), many)
+            length = self.lengths[here]
+            ways = score[here] + np.where(length < k, total[at[row] + length], 0)
+            top = np.maximum.reduceat(ways, begin - begin[0])
+            shares = np.zeros((len(at), min(k, self.longest)), np.float32)
+            shares[row, length - 1] = np.exp(ways - top[row])
+            total[at] = top + np.log(shares.sum(1))
+            score[here] = ways - total[at][row]
         self.chance = np.exp(score, out=score)
         self.upto = self.chance.copy()
-        for k in range(1, longest):
-            self.upto[:, k] += self.upto[:, k - 1]
-        self.upto /= self.upto[:, -1:].copy()
-
-    def draw(self, at: np.ndarray, ends: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Pieces from each ``at`` to its end: their first characters, lengths and words."""
-        word, steps = np.arange(len(at)), [np.empty((3, 0), np.int64)]
+        for k in range(1, options.max(initial=0)):
+            at = firsts[options > k] + k
+            self.upto[at] += self.upto[at - 1]
+        self.upto /= np.repeat(self.upto[firsts + options - 1], options)
+        self.beside = 1 - self.chance.astype(np.float64)  # the chance of another piece at the same start
+        alone = np.repeat(options == 1, options)
+        self.beside[alone] = 0
+        small = np.flatnonzero((self.beside < 0.01) & ~alone)  # summed up, not left to rounding
+        at = np.searchsorted(firsts, small, side="right") - 1
+        row = np.repeat(np.arange(len(small)), options[at])
+        piece = np.arange(len(row)) + np.repeat(firsts[at] - np.cumsum(options[at]) + options[at], options[at])
+        others = np.zeros((len(small), self.longest), np.float32)
+        others[row, self.lengths[piece] - 1] = np.where(piece == small[row], 0, self.chance[piece])
+        self.beside[small] = others.sum(1)
+
+    def options_at(self, start: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """The first piece at a character, the lengths of all there, and the chance of every length from 1 on."""
+        first = int(self.first[start])
+        here = slice(first, first + int(self.options[start]))
+        chances = np.zeros(self.longest, np.float32)
+        chances[self.lengths[here] - 1] = self.chance[here]
+        return first, self.lengths[here], chances
+
+    def draw(self, spans: list[tuple], randoms: list[np.random.Generator]) -> list[np.ndarray]:
+        """For each text, pieces that fill its spans: their places, first characters and spans.
+
+        ``spans`` holds the starts and ends for each text, whose noise comes from its own
+        generator.  Many texts are drawn together, a piece of every span at a time.
+        """
+        sizes = np.array([len(starts) for starts, _ in spans])
+        at, ends = (np.concatenate(x) for x in zip(*spans))
+        span, text, steps = np.arange(len(at)), np.repeat(np.arange(len(spans)), sizes), []
         while len(at):
-            length = (self.upto.take(at, axis=0) > random.random(len(at), np.float32)[:, None]).argmax(1) + 1
-            steps.append(np.array([at, length, word]))
-            at = at + length
-            more = at < ends
-            at, ends, word = at[more], ends[more], word[more]
-        drawn = np.hstack(steps)
-        return drawn[:, np.argsort(drawn[2], kind="stable")]
-
-
-def sample(lattice: Lattice, words: np.ndarray, samples: int, random: np.random.Generator) -> list[tuple]:
-    """``(pieces, log probability, score)`` of different segmentations.
-
-    ``words`` are places in the lattice.  ``score`` is the chance that a
-    segmentation is among those sampled, given the noise of the first one left out.
-    """
+            noise = np.empty(len(at), np.float32)
+            cuts = np.flatnonzero(np.diff(text, prepend=-1)).tolist()
+            for i, a, b in zip(text[cuts].tolist(), cuts, [*cuts[1:], len(at)]):
+                randoms[i].random(dtype=np.float32, out=noise[a:b])
+            piece = self.first[at]
+            beyond = np.flatnonzero(self.upto[piece] <= noise)
+            while len(beyond):
+                piece[beyond] += 1
+                beyond = beyond[self.upto[piece[beyond]] <= noise[beyond]]
+            steps.append((span, piece, at))
+            at = at + self.lengths[piece]
+            more = np.flatnonzero(at < ends)
+            at, ends, span, text = at[more], ends[more], span[more], text[more]
+        many = np.zeros(sizes.sum(), np.int64)
+        for drawn, _, _ in steps:
+            many[drawn] += 1
+        first = np.cumsum(many) - many
+        out = np.empty((3, many.sum()), np.int64)
+        for k, (drawn, piece, at) in enumerate(steps):
+            out[:, first[drawn] + k] = piece, at, drawn
+        begins = np.cumsum(sizes) - sizes
+        cuts = np.append(first, many.sum())[np.append(begins, sizes.sum())].tolist()
+        out[2] -= np.repeat(begins, np.diff(cuts))
+        return [out[:, a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def search(lattice: Lattice, words: np.ndarray, samples: int, random: np.random.Generator):
+    """The search for one text's segmentations: yields the spans to draw pieces for,
+    takes those pieces, and returns what ``sample`` does."""
     ends = lattice.ends[words]
     begins = np.where(words > 0, lattice.ends[words - 1], 0)
     found, regions = [], []
-    path, value, split, ruled_out = lattice.draw(begins, ends, random), random.gumbel(), 0, []
+    path = yield begins, ends
+    value, split, ruled_out = random.gumbel(), 0, []
     while True:
-        starts, lengths, _ = path
-        chances = lattice.chance.take(starts * lattice.chance.shape[1] + lengths - 1).astype(np.float64)
-        before = np.append(0, np.cumsum(np.log(chances)))
+        pieces, starts, _ = path
+        before = np.zeros(len(pieces) + 1)
+        np.cumsum(np.log(lattice.chance[pieces].astype(np.float64)), out=before[1:])
         found.append((path, before[-1]))
         # Regions beside this path: the same start and another next piece than those drawn there.
-        beside = 1 - chances[split:]
-        exact = np.flatnonzero(beside < 0.01)  # a small rest is summed up, not left to rounding
-        others = lattice.chance[starts[split + exact]]
-        others[np.arange(len(exact)), lengths[split + exact] - 1] = 0
-        beside[exact] = others.sum(1)
+        beside = lattice.beside[pieces[split:]]
         if ruled_out:
-            beside[0] = np.delete(lattice.chance[starts[split]], np.array([*ruled_out, lengths[split]]) - 1).sum()
-        with np.errstate(divide="ignore"):
-            mass = before[split:-1] + np.log(beside)
-        noisy = -np.logaddexp(-value, -(mass + random.gumbel(size=len(mass))))  # never above this region's own value
+            out = np.array([*ruled_out, lattice.lengths[pieces[split]]])
+            beside[0] = np.delete(lattice.options_at(starts[split])[2], out - 1).sum()
+        mass = before[split:-1] + np.log(beside)
+        noisy = mass + random.gumbel(size=len(mass))
         for t in np.argpartition(-noisy, min(samples, len(noisy) - 1))[:samples].tolist() if len(noisy) else ():
             if mass[t] > -np.inf:
-                out = [*(ruled_out if t == 0 else []), int(lengths[split + t])]
-                heappush(regions, (-noisy[t], len(found), t, path, split + t, out))
+                best = -np.logaddexp(-value, -noisy[t])  # never above this region's own value
+                out = [*(ruled_out if t == 0 else []), int(lattice.lengths[pieces[split + t]])]
+                heappush(regions, (-best, len(found), t, path, split + t, out))
         if not regions or len(found) == samples:
             break
         value, _, _, path, split, ruled_out = heappop(regions)
         value = -value
-        start, _, word = path[:, split]
-        options = lattice.chance[start].astype(np.float64)
+        _, start, word = path[:, split]
+        first, lengths, options = lattice.options_at(start)
+        options = options.astype(np.float64)
         options[np.array(ruled_out) - 1] = 0
         length = random.choice(len(options), p=options / options.sum()) + 1
+        piece = first + np.count_nonzero(lengths < length)
         ended = int(start + length == ends[word])
-        rest = lattice.draw(np.append(start + length, begins[word + 1:])[ended:], ends[word:][ended:], random)
+        rest = yield np.append(start + length, begins[word + 1:])[ended:], ends[word:][ended:]
         rest[2] += word + ended
-        path = np.hstack([path[:, :split], [[start], [length], [word]], rest])
+        path = np.concatenate([path[:, :split], [[piece], [start], [word]], rest], axis=1)
     limit = -regions[0][0] if regions else -np.inf
     return [(path, log, float(-np.expm1(-np.exp(log - limit)))) for path, log in found]
 
 
-def piece_ids(vocabulary: Vocabulary, lattice: Lattice, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def sample_texts(lattice: Lattice, texts: list[np.ndarray], samples: int, randoms: list[np.random.Generator]) -> list[list]:
+    """What ``sample`` returns, for many texts whose pieces are drawn together."""
+    searches = [search(lattice, words, samples, random) for words, random in zip(texts, randoms)]
+    done, waiting = [None] * len(texts), [(i, next(s)) for i, s in enumerate(searches)]
+    with np.errstate(divide="ignore"):
+        while waiting:
+            drawn = lattice.draw([spans for _, spans in waiting], [randoms[i] for i, _ in waiting])
+            asked, waiting = waiting, []
+            for (i, _), pieces in zip(asked, drawn):
+                try:
+                    waiting.append((i, searches[i].send(pieces)))
+                except StopIteration as end:
+                    done[i] = end.value
+    return done
+
+
+def sample(lattice: Lattice, words: np.ndarray, samples: int, random: np.random.Generator) -> list[tuple]:
+    """``(pieces, log probability, score)`` of different segmentations of a text.
+
+    ``words`` are places in the lattice.  ``score`` is the chance that a
+    segmentation is among those sampled, given the noise of the first one left out.
+    """
+    return sample_texts(lattice, [words], samples, [random])[0]
+
+
+def piece_ids(vocabulary: Vocabulary, lattice: Lattice, pieces: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Ids of pieces; characters outside the vocabulary become their bytes."""
-    ids = lattice.ids.take(starts * lattice.ids.shape[1] + lengths - 1)
-    unknown = np.flatnonzero(ids < 0)
-    if not len(unknown):
+    ids = lattice.ids[pieces]
+    unknown = ids < 0
+    if not unknown.any():
         return ids
-    spelled = [vocabulary.bytes[list(chr(c).encode())] for c in lattice.characters[starts[unknown]]]
-    parts = np.split(ids, unknown)
-    return np.concatenate([parts[0], *(x for s, p in zip(spelled, parts[1:]) for x in (s, p[1:]))]).astype(np.int32)
+    characters = lattice.characters[starts[unknown]]
+    sizes = np.ones(len(ids), np.int64)
+    sizes[unknown] += sum((characters >= least).astype(np.int64) for least in (0x80, 0x800, 0x10000))  # in UTF-8
+    ids = np.repeat(ids, sizes)
+    ids[ids < 0] = vocabulary.bytes[np.frombuffer(characters.tobytes().decode("utf-32-le").encode(), np.uint8)]
+    return ids
 
 
 @lru_cache(maxsize=1)
@@ -214,9 +317,10 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
             places: dict[bytes, int] = {}
             rows = [(doc, [places.setdefault(w, len(places)) for w in words]) for doc, words in held]
             lattice, out = Lattice(vocabulary, list(places)), []
-            for doc, words in rows:
-                random = np.random.Generator(np.random.SFC64([seed, doc & 0xFFFFFFFFFFFFFFFF]))
-                for k, (path, log, score) in enumerate(sample(lattice, np.array(words, np.int64), samples, random)):
+            randoms = [np.random.Generator(np.random.SFC64([seed, doc & 0xFFFFFFFFFFFFFFFF])) for doc, _ in rows]
+            drawn = sample_texts(lattice, [np.array(words, np.int64) for _, words in rows], samples, randoms)
+            for (doc, _), segmentations in zip(rows, drawn):
+                for k, (path, log, score) in enumerate(segmentations):
                     ids = piece_ids(vocabulary, lattice, path[0], path[1])
                     out.append((doc, k, ids.tobytes(), len(ids), float(log), score,
                                 *([vocabulary.decode(ids)] if decoded else [])))

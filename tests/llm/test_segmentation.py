@@ -89,5 +89,18 @@ def test_all_segmentations_of_a_short_word():
     assert all(score == 1 for _, _, score in drawn)
 
 
+def test_texts_drawn_together_are_as_drawn_alone():
+    vocabulary, rows = S.vocabulary_at(MODEL), [t.encode() for _, t in documents(8)[:60] if t] + [t.encode() for t in ODD]
+    places = {}
+    texts = [np.array([places.setdefault(w, len(places)) for w in S.WORD.findall(b" " + t)]) for t in rows]
+    lattice = S.Lattice(vocabulary, list(places))
+    assert len(lattice.ids) < 8 * len(lattice.characters)  # only lengths that are pieces take room
+    randoms = [[np.random.Generator(np.random.SFC64(i)) for i in range(len(texts))] for _ in range(2)]
+    together = S.sample_texts(lattice, texts, 2, randoms[0])
+    for text, random, found in zip(texts, randoms[1], together):
+        alone = S.sample(lattice, text, 2, random)
+        assert [(p.tolist(), log, score) for p, log, score in alone] == [(p.tolist(), log, score) for p, log, score in found]
+
+
 def test_empty_table(spark):
     assert S.sample_pieces(spark.createDataFrame([], "doc_id long, text string"), MODEL).count() == 0
