@@ -272,7 +272,8 @@ def _quarantine_load(store: TableStore, classified: DataFrame, table: str, quara
     spark = store.spark
     # Lineage cut: the classified candidates are written once (their outcome
     # counts observed on the way), then both the target batch and the
-    # quarantine rows are read back from that table.
+    # quarantine rows are read back from that table.  Rows to append need only their
+    # cleansed columns there, the others only their raw ones.
     scratch = f"{store.work_dir}/_scratch/{run_id}/{table}"
     stats_obs = Observation(f"stats_{table}_{run_id}")
     classified.observe(
@@ -281,7 +282,10 @@ def _quarantine_load(store: TableStore, classified: DataFrame, table: str, quara
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
         F.count_if(F.col("reason") == REASON_ORPHAN).alias("orphans"),
         F.count_if(F.col("reason") == REASON_DUPLICATE).alias("duplicates"),
-    ).write.mode("errorifexists").parquet(scratch)
+    ).select(key, "reason",
+             *[F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in raw_cols if c != key],
+             *[F.when(F.col("reason").isNull(), F.col(f"clean_{c}")).alias(f"clean_{c}") for c in clean_cols if c != key],
+             ).write.mode("errorifexists").parquet(scratch)
     stats = stats_obs.get
     _stop(stop_at, f"{table}:classified")
     cand = spark.read.parquet(scratch)

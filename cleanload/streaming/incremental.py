@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,7 @@ from ..sources.schemas import (CUSTOMER_COLUMNS, CUSTOMER_FEED, ORDER_COLUMNS, O
                                REPORTING_CUSTOMERS, REPORTING_ORDERS)
 from ..sources.store import TableStore
 from ..sources.tables import new_work_dir, read_table
-from .feeds import first_versions, for_each_batch, not_seen, read_feed_stream, version_counts
+from .feeds import first_versions, for_each_batch, not_seen, read_feed_stream
 
 CUSTOMER_CLASSIFIED = "customer_feed_classified"
 CUSTOMER_INSERTS = "customer_feed_inserts"
@@ -99,48 +99,41 @@ class _Epoch:
         self.frames.clear()
 
 
-def _one_row_per_key(rows: DataFrame, key: str, content: list[str]) -> DataFrame:
-    """Collapse identical first-version rows of a key to one, keeping the
-    smallest feed file name among them."""
-    return rows.groupBy(*content, "ingested_at").agg(F.min("batch_file").alias("batch_file"))
+def _with_versions(first: DataFrame, key: str, content: list[str]) -> DataFrame:
+    """Add ``_several``, whether the key's first-version rows differ (NULL equals NULL), and
+    ``_copy``, which numbers them from 1 by feed file name.  Rows move once, by their key."""
+    of_key, version = Window.partitionBy(key), F.struct(*content)
+    return (first.withColumn("_copy", F.row_number().over(of_key.orderBy(F.asc_nulls_last("batch_file"))))
+            .withColumn("_several", ~F.min(version).over(of_key).eqNullSafe(F.max(version).over(of_key))))
 
 
 def classify_customer_batch(store: TableStore, batch: DataFrame, epoch: _Epoch) -> DataFrame:
-    key, content = "customer_id", CUSTOMER_COLUMNS
+    key = "customer_id"
     first = epoch.keep(_undecided_first_versions(batch, key, [
         store.read(M.CUSTOMERS), store.read(CUSTOMER_FEED_QUARANTINE)]))
-    versions = version_counts(first, key, content)
     mapping = C.cleanse_customer_columns()
     wide = M._any(C.too_wide(mapping[c], w) for c, w in C.CUSTOMER_WIDTHS.items())
-    classified = (first.join(versions, key, "inner")
-                  .withColumn("outcome", F.when(F.col("versions") > 1, F.lit(M.REASON_DUPLICATE))
+    classified = (_with_versions(first, key, CUSTOMER_COLUMNS)
+                  .withColumn("outcome", F.when(F.col("_several"), F.lit(M.REASON_DUPLICATE))
                               .when(wide, F.lit(M.REASON_TOO_WIDE))
                               .otherwise(F.lit(INSERT))))
-    decided = (_one_row_per_key(classified.where(F.col("outcome") == INSERT), key, content)
-               .withColumn("outcome", F.lit(INSERT))
-               .unionByName(classified.where(F.col("outcome") != INSERT).drop("versions")))
+    decided = classified.where((F.col("outcome") != INSERT) | (F.col("_copy") == 1)).drop("_several", "_copy")
     null_keys = batch.where(F.col(key).isNull()).withColumn("outcome", F.lit(M.REASON_NULL_KEY))
     return decided.unionByName(null_keys)
 
 
 def classify_order_batch(store: TableStore, batch: DataFrame, epoch: _Epoch) -> DataFrame:
-    key, content = "order_id", ORDER_COLUMNS
+    key = "order_id"
     first = epoch.keep(_undecided_first_versions(batch, key, [
         store.read(M.ORDERS), store.read(ORDER_FEED_QUARANTINE), store.read(ORDER_PENDING)]))
-    versions = version_counts(first, key, content)
-    classified = L.key_flag(first.join(versions, key, "inner"), store.read(M.CUSTOMERS),
-                            "customer_id", "_has_customer", hot_keys(batch, "customer_id"))
-    classified = classified.withColumn(
-        "outcome", F.when(F.col("versions") > 1, F.lit(M.REASON_DUPLICATE))
+    rows = _with_versions(first, key, ORDER_COLUMNS).where(F.col("_several") | (F.col("_copy") == 1)).drop("_copy")
+    decided = L.key_flag(rows, store.read(M.CUSTOMERS), "customer_id", "_has_customer", hot_keys(batch, "customer_id"))
+    decided = decided.withColumn(
+        "outcome", F.when(F.col("_several"), F.lit(M.REASON_DUPLICATE))
                     .when(F.col("_has_customer"), F.lit(INSERT))
-                    .otherwise(F.lit(PENDING))).drop("_has_customer")
-    keep = classified.where(F.col("outcome") != M.REASON_DUPLICATE)
-    decided = (_one_row_per_key(keep, key, content)
-               .join(keep.select(key, "outcome").distinct(), key, "inner")
-               .unionByName(classified.where(F.col("outcome") == M.REASON_DUPLICATE)
-                            .drop("versions")))
+                    .otherwise(F.lit(PENDING))).drop("_several", "_has_customer")
     null_keys = batch.where(F.col(key).isNull()).withColumn("outcome", F.lit(M.REASON_NULL_KEY))
-    return decided.unionByName(null_keys, allowMissingColumns=False)
+    return decided.unionByName(null_keys)
 
 
 def _classified(store: TableStore, table: str, tag: str, compute) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from cleanload.catalog import QUERIES
 from cleanload.plans import assessment, entity, reporting, validation
+from cleanload.streaming import incremental
 
 from conftest import tables_dir
 
@@ -59,3 +60,13 @@ def test_versions_of_a_key_are_counted_where_a_join_left_the_rows(spark):
     found = versions_per_key(anti_join(rows, spark.range(3, 9).withColumnRenamed("id", "k"), "k"), ["k", "v"], "k")
     assert plan_of(found).count("Exchange hashpartitioning") == 2  # one for each side of the join
     assert sorted(map(tuple, found.collect())) == [(1, "a", 2, 2), (1, "b", 1, 2), (2, "c", 1, 1)]
+
+
+def test_feed_versions_are_told_apart_in_one_move_by_key(spark):
+    rows = [(1, "a", "f2"), (1, "a", "f1"), (2, None, "f1"), (2, "b", "f1"), (3, None, None), (3, None, "f3"), (4, "c", "f1")]
+    first = spark.createDataFrame(rows, "order_id long, order_status string, batch_file string")
+    told = incremental._with_versions(first, "order_id", ["order_id", "order_status"])
+    assert plan_of(told).count("Exchange") == 1
+    assert {r.order_id for r in told.where("_several").collect()} == {2}
+    kept = {(r.order_id, r.batch_file) for r in told.where("_copy = 1 AND NOT _several").collect()}
+    assert kept == {(1, "f1"), (3, "f3"), (4, "f1")}
